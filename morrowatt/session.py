@@ -1,29 +1,44 @@
-"""A Spark session suited to the jobs. Any other session gives the same results."""
+"""Spark settings that suit the jobs. They only affect speed: any session gives the same results."""
 
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where an aggregation on the same key follows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Readings compress to a few bytes each, so even a small file deserves several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Jobs share most of their stages, and code that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+TUNING = {
+    # Readings and text files compress so well that a few hundred kB are already worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a hot join key even where an aggregation on the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the :data:`TUNING` settings that the session has not set itself."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    conf = SparkConf().setAppName("morrowatt").setAll(list({**SETTINGS, **(settings or {})}.items()))
+    conf = SparkConf().setAppName("morrowatt").setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return tune(SparkSession.builder.config(conf=conf).getOrCreate())

@@ -82,7 +82,8 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, into a scratch Parquet table, and return a reader of that table."""
     path = f"{scratch_path(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    # Without dictionaries the table is quicker to write, and its size is a fair guide to its size in memory.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -64,7 +64,7 @@ def assert_same(actual, expected, rtol: float = 1e-9, atol: float = 1e-9) -> Non
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
     keys = [name for name, values in actual.items() if values.dtype.kind != "f" and not _is_array(values)]
-    actual, expected = (result.sort_values(keys, ignore_index=True) for result in (actual, expected))
+    actual, expected = (result.sort_values(keys, kind="stable", ignore_index=True) for result in (actual, expected))
     for name, values in actual.items():
         wanted = expected[name]
         if _is_array(values):
