@@ -142,7 +142,8 @@ def _fit_series(blocks: pa.Table, design: Design) -> dict[str, list]:
 
 def fit_least_squares(train: DataFrame, design: Design, keys: Sequence[str] = SERIES) -> LinearModel:
     """Fit ``y`` on the design's columns for every series, without regularisation."""
-    parameters = apply_to_groups(block_factors(train, design, keys), keys, partial(_fit_series, design=design), PARAMETERS)
+    factors = block_factors(train, design, keys)
+    parameters = apply_to_groups(factors, keys, partial(_fit_series, design=design), PARAMETERS)
     return LinearModel(design, keys, materialize(parameters))
 
 
@@ -167,4 +168,5 @@ def fit_monthly_refits(df: DataFrame, design: Design, min_rows: int, keys: Seque
 
     monthly = [*keys, "month_start"]
     factors = block_factors(df.withColumn("month_start", month_start()), design, monthly)
-    return LinearModel(design, monthly, materialize(apply_to_groups(factors, keys, refit, f"month_start date, {PARAMETERS}")))
+    parameters = apply_to_groups(factors, keys, refit, f"month_start date, {PARAMETERS}")
+    return LinearModel(design, monthly, materialize(parameters))

@@ -102,4 +102,5 @@ def credible_bands(
     figures = [f"{name}{bound}" for name in _parts(design) for bound in ("", "_lower", "_upper")]
     schema = ", ".join(["ds timestamp", *(f"{name} double" for name in ("y", *figures, "y_lower", "y_upper"))])
     together = rows.unionByName(yearly_posteriors, allowMissingColumns=True)
-    return apply_to_groups(together, [*keys, "_year"], partial(_bands, design=design, level=level), schema).drop("_year")
+    bands = apply_to_groups(together, [*keys, "_year"], partial(_bands, design=design, level=level), schema)
+    return bands.drop("_year")

@@ -167,7 +167,7 @@ def bad_days(
 
 
 def error_timeline(scored: DataFrame, models: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per instant: the load, the closest ``model_name`` of all, and forecast and error of each of ``models``."""
+    """One row per instant: the load, the closest model of all, and the forecast and error of each of ``models``."""
     side_by_side = (
         F.max(F.when(F.col("model_name") == model, F.col(col))).alias(f"{col}_{model}")
         for col in ("yhat", "ape")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowatt.defaults import SERIES
@@ -39,13 +39,18 @@ def lag_by_time(df: DataFrame, lags: Lags, keys: Sequence[str] = SERIES) -> Data
     dense the series is, and all lags share one shuffle.
     """
     stride = math.gcd(*_distances(lags)) * MICROS_PER_HOUR
-    timed = df.withColumn("_micros", F.unix_micros("ds")).withColumn("_phase", F.pmod("_micros", F.lit(stride)))
-    window = Window.partitionBy(*keys, "_phase").orderBy("_micros")
-    earlier = {
-        name: F.first(col).over(window.rangeBetween(-hours * MICROS_PER_HOUR, -hours * MICROS_PER_HOUR))
-        for name, (col, hours) in lags.items()
-    }
-    return timed.withColumns(earlier).drop("_micros", "_phase")
+    micros = F.col("_micros")
+    window = Window.partitionBy(*keys, "_phase").orderBy(micros)
+
+    def earlier(col: str, hours: int) -> Column:
+        distance = hours * MICROS_PER_HOUR
+        if distance == stride:
+            # Only the row just before can be that near, and looking at it is cheaper than a range frame.
+            return F.when(F.lag(micros).over(window) == micros - distance, F.lag(col).over(window))
+        return F.first(col).over(window.rangeBetween(-distance, -distance))
+
+    timed = df.withColumn("_micros", F.unix_micros("ds")).withColumn("_phase", F.pmod(micros, F.lit(stride)))
+    return timed.withColumns({name: earlier(*lag) for name, lag in lags.items()}).drop("_micros", "_phase")
 
 
 def lag_by_rows(df: DataFrame, lags: Lags, keys: Sequence[str] = SERIES, block_rows: int = BLOCK_ROWS) -> DataFrame:

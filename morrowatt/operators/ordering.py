@@ -50,7 +50,9 @@ def preview(df: DataFrame, sections: Mapping[str, slice], keys: Sequence[str] =
         return total + index if index < 0 else F.lit(index).cast("long")
 
     wanted = [
-        F.struct(F.lit(name).alias("section"), position(rows.start or 0).alias("_from"), position(rows.stop).alias("_to"))
+        F.struct(
+            F.lit(name).alias("section"), position(rows.start or 0).alias("_from"), position(rows.stop).alias("_to")
+        )
         for name, rows in sections.items()
     ]
     weekly = _by_week(df)

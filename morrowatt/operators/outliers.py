@@ -21,6 +21,9 @@ from morrowatt.workspace import materialize
 # The standard deviation of normal data, in median absolute deviations.
 MAD_TO_SIGMA = 1.4826
 
+# Keeps a value that lies exactly on the clipping limit from being removed by rounding noise.
+LIMIT_SLACK = 1 + 1e-12
+
 CLIPPED_SCHEMA = "n bigint, n_kept bigint, n_rounds int, mean_y double, std_y double, min_y double, max_y double"
 
 
@@ -66,6 +69,7 @@ def clipped_statistics(
     """
     if sigmas <= 1:
         raise ValueError("clipping at one deviation or less could remove every value")
+    sigmas *= LIMIT_SLACK
     small, large = split_by_group_size(df.select(*keys, "y"), keys, group_limit)
     clipped = apply_to_groups(small, keys, partial(_clip_group, sigmas=sigmas), CLIPPED_SCHEMA)
     return clipped if large is None else clipped.unionByName(_clip_distributed(large, keys, sigmas))

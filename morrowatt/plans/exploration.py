@@ -84,7 +84,8 @@ def holiday_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_colour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare hourly load across tariff colours, to judge the price signal as a feature."""
     inputs = Inputs(spark, data_dir)
-    return profile.colour_profile(attach_calendar(inputs.hourly(), tariff_calendar(inputs["tariff_files"]), "tariff_date"))
+    calendar = tariff_calendar(inputs["tariff_files"])
+    return profile.colour_profile(attach_calendar(inputs.hourly(), calendar, "tariff_date"))
 
 
 def lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

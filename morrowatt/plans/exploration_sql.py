@@ -86,7 +86,7 @@ LAG_CORRELATION = f"""
 WITH {CLEANED_INPUTS}
 SELECT series_id, lag_hours, count(x) AS n,
        if(count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1, corr(y, x), NULL) AS corr
-FROM (SELECT series_id, y, unnest([1, 24, 168]) AS lag_hours, unnest([y_lag_1h, y_lag_1d, y_lag_1w]) AS x FROM day_ahead)
+FROM (SELECT *, unnest([1, 24, 168]) AS lag_hours, unnest([y_lag_1h, y_lag_1d, y_lag_1w]) AS x FROM day_ahead)
 GROUP BY ALL
 """
 
@@ -119,7 +119,8 @@ WITH {_STATION_PAIRS}
 SELECT series_id, station_id, count(*) AS n, if({_BOTH_VARY}, corr(a, b), NULL) AS corr,
        if({_BOTH_VARY}, regr_slope(a, b), NULL) AS slope, is_own_station
 FROM (
-    SELECT series_id, o.station_id, y AS a, temp_obs AS b, o.station_id IS NOT DISTINCT FROM s.station_id AS is_own_station
+    SELECT series_id, o.station_id, y AS a, temp_obs AS b,
+           o.station_id IS NOT DISTINCT FROM s.station_id AS is_own_station
     FROM hourly JOIN load_series s USING (series_id) JOIN observed o USING (zone_id, ds))
 GROUP BY ALL
 """

@@ -60,7 +60,8 @@ FROM readings WINDOW w AS (PARTITION BY series_id ORDER BY ds)
 
 PREVIOUS_MONTH_MEAN_LOAD = f"""
 WITH {CLEANED_INPUTS},
-months AS (SELECT series_id, date_trunc('month', ds) AS first_day, avg(y) AS mean, count(*) AS n FROM hourly GROUP BY ALL)
+months AS (
+    SELECT series_id, date_trunc('month', ds) AS first_day, avg(y) AS mean, count(*) AS n FROM hourly GROUP BY ALL)
 SELECT h.*, mean AS prev_month_mean, coalesce(n, 0) AS prev_month_hours
 FROM hourly h
 LEFT JOIN months m ON m.series_id = h.series_id AND first_day = date_trunc('month', ds) - INTERVAL 1 MONTH

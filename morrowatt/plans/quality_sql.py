@@ -71,7 +71,8 @@ FROM (SELECT *, min(ds) OVER (PARTITION BY series_id) AS first_ds FROM hourly) G
 WEATHER_FORECAST_ERROR = f"""
 WITH {CLEANED_INPUTS}
 SELECT station_id, date_trunc('month', ds)::DATE AS month_start, count(*) AS n, avg(temp_obs) AS mean_obs,
-       avg(temp_fcst) AS mean_fcst, avg(abs(temp_fcst - temp_obs)) AS mae, sqrt(avg((temp_fcst - temp_obs) ** 2)) AS rmse
+       avg(temp_fcst) AS mean_fcst, avg(abs(temp_fcst - temp_obs)) AS mae,
+       sqrt(avg((temp_fcst - temp_obs) ** 2)) AS rmse
 FROM station_values WHERE temp_obs IS NOT NULL AND temp_fcst IS NOT NULL GROUP BY ALL
 """
 

@@ -28,7 +28,11 @@ def _training_rows(inputs: Inputs, start: Instant, cutoff: Instant) -> DataFrame
 
 
 def linear_forecast(
-    spark: SparkSession, data_dir: str, start: Instant = TRAIN_START, cutoff: Instant = CUTOFF, end: Instant = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = TRAIN_START,
+    cutoff: Instant = CUTOFF,
+    end: Instant = PERIOD_END,
 ) -> DataFrame:
     """Fit one regression per series on heating, cooling and the calendar, and predict training and test hours."""
     rows = chronological_split(Inputs(spark, data_dir).regression_rows(), start, cutoff, end)
@@ -52,7 +56,11 @@ def workday_linear_coefficients(
 
 
 def linear_temperature_response(
-    spark: SparkSession, data_dir: str, start: Instant = TRAIN_START, cutoff: Instant = CUTOFF, end: Instant = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = TRAIN_START,
+    cutoff: Instant = CUTOFF,
+    end: Instant = PERIOD_END,
 ) -> DataFrame:
     """Set the regression's test forecasts beside the actual load per degree, to see where its two bends misfit."""
     rows = materialize(chronological_split(Inputs(spark, data_dir).regression_rows(), start, cutoff, end))

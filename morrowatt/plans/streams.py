@@ -3,12 +3,13 @@
 Here ``load_readings.parquet``, ``station_weather.parquet`` and ``issued_forecasts.parquet`` are folders
 into which new files are delivered. A job absorbs the files that it has not seen, ``files_per_batch``
 at a time, and returns its table. With ``every``, such as ``"5 minutes"``, it keeps running instead.
-``period`` is the stretch of time that one partition of its tables holds.
+``period`` and ``buckets`` give the :class:`~morrowatt.sources.keyed_table.Layout` of its tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.plans.inputs import Inputs
+from morrowatt.sources.keyed_table import Layout
 from morrowatt.streaming.errors import DailyErrorStream, interleave
 from morrowatt.streaming.load import ExpertForecastStream, FeedHealthStream, HourlyLoadStream
 from morrowatt.streaming.weather import ZoneTemperatureStream
@@ -22,6 +23,7 @@ def follow_hourly_load(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
+    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the hourly load table current as readings, late days and revisions arrive.
@@ -29,7 +31,7 @@ def follow_hourly_load(
     Keeps ``hourly_load`` and ``quarantine``.
     """
     readings = Inputs(spark, data_dir).stream("load_readings", files_per_batch)
-    return HourlyLoadStream(spark, output_dir, period).run(readings, every)
+    return HourlyLoadStream(spark, output_dir, Layout(period, buckets)).run(readings, every)
 
 
 def follow_feed_health(
@@ -38,6 +40,7 @@ def follow_feed_health(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
+    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Watch each series' feed day by day for missing values and for readings that came too late.
@@ -45,7 +48,7 @@ def follow_feed_health(
     Keeps ``feed_health``.
     """
     readings = Inputs(spark, data_dir).stream("load_readings", files_per_batch)
-    return FeedHealthStream(spark, output_dir, period).run(readings, every)
+    return FeedHealthStream(spark, output_dir, Layout(period, buckets)).run(readings, every)
 
 
 def follow_expert_forecast(
@@ -54,13 +57,14 @@ def follow_expert_forecast(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
+    buckets: int = 1,
 ) -> DataFrame:
     """Issue the temperature-corrected forecast for a day later for each reading that has arrived or was revised.
 
     Keeps ``expert_forecast``. The weather is read once per run, so schedule this job rather than leave it running.
     """
-    inputs = Inputs(spark, data_dir)
-    job = ExpertForecastStream(spark, inputs["load_series"], inputs.aligned_weather(), output_dir, period)
+    inputs, layout = Inputs(spark, data_dir), Layout(period, buckets)
+    job = ExpertForecastStream(spark, inputs["load_series"], inputs.aligned_weather(), output_dir, layout)
     return job.run(inputs.stream("load_readings", files_per_batch))
 
 
@@ -70,6 +74,7 @@ def follow_zone_temperature(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
+    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Publish a zone's forecast temperature for an hour once all its stations have reported, and revise it.
@@ -77,7 +82,7 @@ def follow_zone_temperature(
     Keeps ``zone_temperature`` and ``station_forecasts``.
     """
     inputs = Inputs(spark, data_dir)
-    job = ZoneTemperatureStream(spark, inputs["weather_stations"], output_dir, period)
+    job = ZoneTemperatureStream(spark, inputs["weather_stations"], output_dir, Layout(period, buckets))
     return job.run(inputs.stream("station_weather", files_per_batch), every)
 
 
@@ -87,6 +92,7 @@ def follow_daily_errors(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
+    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Monitor each forecaster's daily error as forecasts and actual loads arrive on two separate feeds.
@@ -95,4 +101,4 @@ def follow_daily_errors(
     """
     inputs = Inputs(spark, data_dir)
     feeds = (inputs.stream(name, files_per_batch) for name in ("load_readings", "issued_forecasts"))
-    return DailyErrorStream(spark, output_dir, period).run(interleave(*feeds), every)
+    return DailyErrorStream(spark, output_dir, Layout(period, buckets)).run(interleave(*feeds), every)

@@ -65,11 +65,12 @@ def judge_wide_lines(
         value_columns(text, name_pattern, meaning).alias("columns"),
     )
     date, time = F.get("fields", 0), F.get("fields", 1)
+    cells = F.transform("columns", lambda column: column.withField("text", F.get("fields", column.position)))
     lines = (
         data_lines(headed, F.col("text"), [*labels, "n_fields", "columns"])
         .withColumn("fields", split_fields("line_text", ";"))
         .withColumn("ds", F.when(spelled(date, DATE) & spelled(time, CLOCK), parse_timestamp(date, time)))
-        .withColumn("cells", F.transform("columns", lambda cell: cell.withField("text", F.get("fields", cell.position))))
+        .withColumn("cells", cells)
     )
     numbers_ok = F.forall("cells", lambda cell: is_number_or_missing(cell.text))
     judged = with_verdict(lines, F.col("n_fields"), numbers_ok)

@@ -9,6 +9,7 @@ from morrowatt.functions.times import utc_date
 from morrowatt.operators.evaluation import error_metrics
 from morrowatt.operators.joins import join_on_time
 from morrowatt.operators.revisions import current_forecasts, keep_greatest, usable_readings
+from morrowatt.sources.keyed_table import Layout
 from morrowatt.streaming.runner import StreamJob
 from morrowatt.workspace import run_together
 
@@ -25,9 +26,13 @@ class DailyErrorStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, period: str = "month", alert: float = BAD_DAY_ERROR
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        layout: Layout = Layout(),
+        alert: float = BAD_DAY_ERROR,
     ):
-        super().__init__(spark, output_dir, period)
+        super().__init__(spark, output_dir, layout)
         self.alert = alert
         self.loads = self.keyed_table(
             "loads", "series_id bigint, ds timestamp, y double, received_at timestamp", [*SERIES, "ds"]
@@ -39,7 +44,8 @@ class DailyErrorStream(StreamJob):
         )
         self.days = self.keyed_table(
             "daily_errors",
-            "series_id bigint, model_name string, error_date date, n bigint, mape double, max_ape double, alert boolean",
+            "series_id bigint, model_name string, error_date date,"
+            " n bigint, mape double, max_ape double, alert boolean",
             [*FORECAST, "error_date"],
         )
 
@@ -48,11 +54,11 @@ class DailyErrorStream(StreamJob):
             lambda: self.loads.merge(usable_readings(batch), self._standing_loads),
             lambda: self.forecasts.merge(batch.where(is_finite("yhat")), current_forecasts),
         ]
-        periods = set.union(*run_together(self.output.spark, merges))
+        partitions = set.union(*run_together(self.output.spark, merges))
 
         touched = batch.select(*SERIES, utc_date().alias("error_date")).distinct()
-        forecasts = self.forecasts.read(periods).withColumn("error_date", utc_date())
-        pairs = join_on_time(forecasts.join(touched, touched.columns, "left_semi"), self.loads.read(periods))
+        forecasts = self.forecasts.read(partitions).withColumn("error_date", utc_date())
+        pairs = join_on_time(forecasts.join(touched, touched.columns, "left_semi"), self.loads.read(partitions))
         days = error_metrics(pairs, [*FORECAST, "error_date"])
         self.days.upsert(days.withColumn("alert", F.coalesce(F.col("max_ape") >= self.alert, F.lit(False))))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from morrowatt.defaults import SERIES
 from morrowatt.operators.filters import on_the_hour
 from morrowatt.operators.revisions import usable_readings
-from morrowatt.sources.keyed_table import KeyedTable
+from morrowatt.sources.keyed_table import KeyedTable, Layout
 
 SCHEMA = (
     "series_id bigint, ds timestamp, y double, received_at timestamp, received_y double,"
@@ -17,8 +17,8 @@ SCHEMA = (
 class LoadHistory:
     """Keeps the received and the corrected load apart, so the order of merges never matters. A correction wins."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        self.table = KeyedTable(spark, path, SCHEMA, [*SERIES, "ds"], period)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+        self.table = KeyedTable(spark, path, SCHEMA, [*SERIES, "ds"], layout)
 
     def add_readings(self, readings: DataFrame) -> None:
         self.table.merge(usable_readings(on_the_hour(readings)).withColumnRenamed("y", "received_y"), self._settle)

@@ -13,7 +13,7 @@ from morrowatt.operators.filters import on_the_hour
 from morrowatt.operators.gaps import bit_at
 from morrowatt.operators.revisions import keep_greatest, usable_readings
 from morrowatt.operators.weather import attach_weather
-from morrowatt.sources.keyed_table import KeyedTable
+from morrowatt.sources.keyed_table import KeyedTable, Layout
 from morrowatt.streaming.runner import StreamJob
 from morrowatt.workspace import materialize
 
@@ -54,9 +54,9 @@ class ExpertForecastStream(StreamJob):
         series: DataFrame,
         aligned_weather: DataFrame,
         output_dir: str | None = None,
-        period: str = "month",
+        layout: Layout = Layout(),
     ):
-        super().__init__(spark, output_dir, period)
+        super().__init__(spark, output_dir, layout)
         self.series = series
         self.weather = materialize(aligned_weather.select("zone_id", "ds", "temp_fcst", "temp_obs_lag_1d"))
         schema = "series_id bigint, ds timestamp, y_lag_1d double, yhat double, received_at timestamp"
@@ -70,7 +70,7 @@ class ExpertForecastStream(StreamJob):
         self.table.merge(
             expert_forecast(attach_weather(latest, self.series, self.weather)),
             lambda rows: keep_greatest(rows, HOUR_KEY, ["received_at", "y_lag_1d", "yhat"]),
-            self.table.periods_of(tomorrow),
+            self.table.partitions_of(tomorrow),
         )
 
     def result(self) -> DataFrame:

@@ -5,19 +5,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowatt.sources.keyed_table import KeyedTable
+from morrowatt.sources.keyed_table import KeyedTable, Layout
 from morrowatt.sources.sinks import JobOutput
 
 
 class StreamJob(ABC):
     """Folds a stream into tables in ``output_dir``. The stream's checkpoint lies beside them and belongs with them."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, period: str = "month"):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, layout: Layout = Layout()):
         self.output = JobOutput(spark, output_dir)
-        self.period = period
+        self.layout = layout
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.output.spark, self.output.path(name), schema, keys, self.period)
+        return KeyedTable(self.output.spark, self.output.path(name), schema, keys, self.layout)
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,40 +8,43 @@ from morrowatt.functions.numbers import is_finite
 from morrowatt.operators.filters import drop_missing, on_the_hour
 from morrowatt.operators.revisions import keep_greatest
 from morrowatt.operators.weather import weighted_temperature
+from morrowatt.sources.keyed_table import Layout
 from morrowatt.streaming.runner import StreamJob
 
+# The zone comes first, so that its stations share a bucket.
+STATION_KEY = [*ZONE, *STATION, "ds"]
+STATION_SCHEMA = (
+    "zone_id bigint, station_id string, ds timestamp, temp_fcst double,"
+    " received_at timestamp, first_received_at timestamp"
+)
+ZONE_KEY = [*ZONE, "ds"]
+ZONE_SCHEMA = "zone_id bigint, ds timestamp, temp_fcst double, complete_at timestamp"
+
 
 class ZoneTemperatureStream(StreamJob):
     """Publishes a zone's forecast for an hour once all its stations have reported, and revises it when they do."""
 
-    def __init__(self, spark: SparkSession, stations: DataFrame, output_dir: str | None = None, period: str = "month"):
-        super().__init__(spark, output_dir, period)
+    def __init__(
+        self, spark: SparkSession, stations: DataFrame, output_dir: str | None = None, layout: Layout = Layout()
+    ):
+        super().__init__(spark, output_dir, layout)
         self.stations = stations
-        self.station_hours = self.keyed_table(
-            "station_forecasts",
-            "station_id string, ds timestamp, temp_fcst double, received_at timestamp, first_received_at timestamp",
-            [*STATION, "ds"],
-        )
-        self.zone_hours = self.keyed_table(
-            "zone_temperature", "zone_id bigint, ds timestamp, temp_fcst double, complete_at timestamp", [*ZONE, "ds"]
-        )
+        self.station_hours = self.keyed_table("station_forecasts", STATION_SCHEMA, STATION_KEY)
+        self.zone_hours = self.keyed_table("zone_temperature", ZONE_SCHEMA, ZONE_KEY)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        reports = self._with_zone(on_the_hour(batch).where(is_finite("temp_fcst")))
+        reports = on_the_hour(batch).where(is_finite("temp_fcst")).join(self.stations, list(STATION))
         first_received = F.min("first_received_at").alias("first_received_at")
-        periods = self.station_hours.merge(
+        partitions = self.station_hours.merge(
             reports.withColumn("first_received_at", F.col("received_at")),
-            lambda rows: keep_greatest(rows, [*STATION, "ds"], ["received_at", "temp_fcst"], first_received),
+            lambda rows: keep_greatest(rows, STATION_KEY, ["received_at", "temp_fcst"], first_received),
         )
 
-        touched = reports.select(*ZONE, "ds").distinct()
-        members = self._with_zone(self.station_hours.read(periods)).join(touched, [*ZONE, "ds"], "left_semi")
+        touched = reports.select(ZONE_KEY).distinct()
+        members = self.station_hours.read(partitions).join(touched, ZONE_KEY, "left_semi")
         complete_at = F.max("first_received_at").alias("complete_at")
         zones = weighted_temperature(members.drop(*ZONE), self.stations, ["temp_fcst"], [complete_at])
         self.zone_hours.upsert(drop_missing(zones, ["temp_fcst"]))
 
-    def _with_zone(self, df: DataFrame) -> DataFrame:
-        return df.join(self.stations.select(*STATION, *ZONE), list(STATION))
-
     def result(self) -> DataFrame:
         return self.zone_hours.read()

@@ -61,6 +61,9 @@ class ScratchFolder(Folder):
         self._files.deleteOnExit(self._location)
 
 
+_scratch_folders: list[ScratchFolder] = []
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session can do without one."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -73,12 +76,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until the application ends, or until :func:`release_scratch`."""
     folder = ScratchFolder(spark, shared_root(spark))
     folder.remove_on_exit()
+    _scratch_folders.append(folder)
     return folder.path
 
 
+def release_scratch() -> None:
+    """Free the scratch folders that this process has made, as a long-lived session should between jobs.
+
+    Frames that earlier jobs returned may read from them, so save those first.
+    """
+    while _scratch_folders:
+        _scratch_folders.pop().remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, into a scratch Parquet table, and return a reader of that table."""
     path = f"{scratch_path(df.sparkSession)}/rows"

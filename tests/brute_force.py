@@ -1,4 +1,4 @@
-"""The results that SQL cannot state, worked out in the plainest way: one series, one full matrix, one line at a time."""
+"""The results that SQL cannot state, worked out plainly: one series, one full matrix, one line at a time."""
 
 import io
 import re
@@ -56,8 +56,9 @@ def indicators(values: pd.Series, name: str, levels: range) -> dict[str, pd.Seri
 def calendar_design(rows: pd.DataFrame, workdays: bool = False) -> pd.DataFrame:
     time = rows.ds.dt
     degrees = {"heat_deg": (15 - rows.temp_fcst).clip(0), "cool_deg": (rows.temp_fcst - 18).clip(0)}
-    days = indicators(time.weekday < 5, "workday", range(2)) if workdays else indicators(time.weekday, "weekday", range(7))
-    return pd.DataFrame(degrees | indicators(time.hour, "hour", range(24)) | days | indicators(time.month, "month", range(1, 13)))
+    days = (time.weekday < 5, "workday", range(2)) if workdays else (time.weekday, "weekday", range(7))
+    months = indicators(time.month, "month", range(1, 13))
+    return pd.DataFrame(degrees | indicators(time.hour, "hour", range(24)) | indicators(*days) | months)
 
 
 def regression_hours(data_dir: str) -> pd.DataFrame:
@@ -145,14 +146,16 @@ def regional_models(data_dir: str) -> pd.DataFrame:
 
 
 def forward_feature_selection(data_dir: str) -> pd.DataFrame:
-    rows = split(hours(data_dir).dropna(subset=["y_lag_1d", "y_lag_1w", "temp_fcst"]), "2014-01-15", "2017-12-01", "2018-12-20")
+    complete = hours(data_dir).dropna(subset=["y_lag_1d", "y_lag_1w", "temp_fcst"])
+    rows = split(complete, "2014-01-15", "2017-12-01", "2018-12-20")
     groups = {"degrees": "_deg", **{name: name for name in ("holiday", "hour", "lag_1d", "lag_1w", "month", "weekday")}}
     result = []
     for series, own in rows.groupby("series_id"):
         train = own.split == "train"
         if train.sum() < 336 or train.all():
             continue
-        design = calendar_design(own).assign(holiday=own.holiday.notna() * 1.0, lag_1d=own.y_lag_1d, lag_1w=own.y_lag_1w)
+        design = calendar_design(own).assign(lag_1d=own.y_lag_1d, lag_1w=own.y_lag_1w)
+        design["holiday"] = own.holiday.notna().astype(float)
         chosen, error = [], errors(own.y[~train], own.y[train].mean())["rmse"]
         result.append((series, 0, "intercept", error))
         while unused := [group for group in groups if group not in chosen]:
@@ -365,4 +368,5 @@ def prepare_dataset_issue_time(data_dir: str) -> pd.DataFrame:
         for row in load.itertuples(index=False)
         if (row.zone_id, row.ds) in zones
     ]
-    return pd.DataFrame(result, columns=[*load.columns, "temp_fcst", "temp_obs_lag_1d"]).dropna(subset="temp_obs_lag_1d")
+    prepared = pd.DataFrame(result, columns=[*load.columns, "temp_fcst", "temp_obs_lag_1d"])
+    return prepared.dropna(subset="temp_obs_lag_1d")

@@ -155,7 +155,8 @@ def _hourly_files() -> list[tuple]:
     odd_values = "".join(f"2017-11-20 {hour:02}:00:00Z,{text}\r\n" for hour, text in enumerate(ODD_NUMBERS))
     odd_lines = "ds,y\r\n\r\n  \r\nds,y\r\n" + odd_values + "# 再送\r\n2017-11-21 00:00:00,1\r"
     earlier = "ds,y\n2017-11-20 00:00:00,780.1\n2017-11-20 03:00:00,1\n2017-11-20 05:00:00,2"
-    files = [(1, 3, odd_times), (3, 4, odd_lines), (3, 4, odd_lines), (2, 4, earlier), (4, 4, None), (5, 4, ""), (6, 9, "ds,y")]
+    files = [(1, 3, odd_times), (3, 4, odd_lines), (3, 4, odd_lines), (2, 4, earlier)]
+    files += [(4, 4, None), (5, 4, ""), (6, 9, "ds,y")]
     return [(file_id, series, "load.csv", text) for file_id, series, text in files]
 
 
@@ -169,7 +170,8 @@ def _regional_files(rng: np.random.Generator) -> list[tuple]:
         return f"{first};{second if rng.random() > 0.05 else 'NA'};{first + second + rng.integers(2)};x"
 
     whole = _wide("Load.R01.t0;Load.R 2.t0;Load.NAT.t0;load.R03.t0", _days("2017-11-22", 12, "30min"), loads)
-    odd = _wide(" Load NAT t0 ;Load R01 t0;Load.R01.t0", _days("2017-11-29", 1)[:15], lambda ds: f"9;8;{ODD_NUMBERS[ds.hour]}")
+    header = " Load NAT t0 ;Load R01 t0;Load.R01.t0"
+    odd = _wide(header, _days("2017-11-29", 1)[:15], lambda ds: f"9;8;{ODD_NUMBERS[ds.hour]}")
     odd += "\r\n\r\n2017-11-31;00:00;1;2;3\r\n2017-11-29;7:00;1;2;3\r\n2017-11-29;20:00;1;2\r\ndate;time;a;b;c\r\n"
     only_total = _wide("Load.NAT.t0", _days("2017-11-30", 2), lambda ds: ds.hour)
     files = [(1, 1, whole), (2, 1, odd), (2, 1, odd), (3, 2, only_total), (4, 2, None), (5, 2, "Error 503\nTry again")]
@@ -212,7 +214,8 @@ def _weather_archives() -> list[tuple]:
     header = "X002Th+0;X002Th+24;X010Th+24;X010Th+0;X2Th+0;X2Th+24;X051Th+0;X002Th+48"
     whole = zipped({"notes.txt": "", "weather.csv": _wide(header, _days("2017-11-28", 4, "30min"), temperatures)})
     odd = _wide("X002Th+0;X010Th+0;X010Th+24", _days("2017-11-29", 1)[:15], lambda ds: f"1;2;{ODD_NUMBERS[ds.hour]}")
-    odd = encrypted("weather.csv", odd + "\r\n\r\n2017-11-29;03:00;NA;5;6\r\n2017-11-29;25:00;1;2;3\r\n2017-11-29;20:00;1")
+    odd += "\r\n\r\n2017-11-29;03:00;NA;5;6\r\n2017-11-29;25:00;1;2;3\r\n2017-11-29;20:00;1"
+    odd = encrypted("weather.csv", odd)
     payloads = [
         whole,
         odd,
@@ -227,8 +230,10 @@ def _weather_archives() -> list[tuple]:
 
 
 def _tariff_files() -> list[tuple]:
-    first = "Date\tCatégorie\r\n2017-11-20\tBLUE\r\n2017-11-21\t red \r\n2017-11-22\tWHITE\r\n2017-11-31\tRED\r\nDonnées © à l'essai"
-    second = "2017-11-19\tRED\n2017-11-22\t\n2017-11-23\tRED\tx\n2017-11-20\tRED\n2017-11-20\tindécis\n\n2017-11-29\tblue"
+    first = "Date\tCatégorie\r\n2017-11-20\tBLUE\r\n2017-11-21\t red \r\n2017-11-22\tWHITE\r\n"
+    first += "2017-11-31\tRED\r\nDonnées © à l'essai"
+    second = "2017-11-19\tRED\n2017-11-22\t\n2017-11-23\tRED\tx\n"
+    second += "2017-11-20\tRED\n2017-11-20\tindécis\n\n2017-11-29\tblue"
     return [(1, "a.xls", first.encode("latin-1")), (2, "b.xls", second.encode("latin-1")), (3, "c.xls", None)]
 
 

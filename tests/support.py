@@ -50,7 +50,8 @@ def to_pandas(result: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     if isinstance(result, pd.DataFrame):
         return result
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = pa.timestamp("us")
+    fields = [field.with_type(naive) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields)).to_pandas()
 
 

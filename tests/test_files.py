@@ -53,15 +53,18 @@ def test_a_holiday_listed_twice_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("ending", ["", "\r\n", "\r\nDonnées © à l'essai\tsans garantie\r\n"])
 def test_a_tariff_calendar_is_the_same_with_or_without_a_footer(spark, tmp_path, ending):
-    (tmp_path / "days.xls").write_bytes(f"Date\tCatégorie\r\n2017-09-01\tBLUE\r\n2017-09-02\tindécis{ending}".encode("latin-1"))
+    text = f"Date\tCatégorie\r\n2017-09-01\tBLUE\r\n2017-09-02\tindécis{ending}"
+    (tmp_path / "days.xls").write_bytes(text.encode("latin-1"))
     days = rows_of(read_tariff_calendar(spark, tmp_path), "tariff_date", "colour")
     assert days == [(date(2017, 9, 1), "BLUE"), (date(2017, 9, 2), "INDÉCIS")]
 
 
 def test_zipped_tables_are_read_by_column_name_from_many_archives(spark, tmp_path):
-    (tmp_path / "a.zip").write_bytes(zipped({"t.csv": "ds;id;Load.t0;x\n2017-11-27 01:00:00+01:00;002;1.5;9\n", "u.csv": "?"}))
+    plain = zipped({"t.csv": "ds;id;Load.t0;x\n2017-11-27 01:00:00+01:00;002;1.5;9\n", "u.csv": "?"})
+    (tmp_path / "a.zip").write_bytes(plain)
     (tmp_path / "b.zip").write_bytes(encrypted("t.csv", "Load.t0;ds;id\r\nNA;2017-11-27 01:00;010\r\n", "open sesame"))
-    df = read_zipped_csv(spark, tmp_path / "*.zip", "t.csv", "id string, ds timestamp, `Load.t0` double", ";", "open sesame")
+    schema = "id string, ds timestamp, `Load.t0` double"
+    df = read_zipped_csv(spark, tmp_path / "*.zip", "t.csv", schema, ";", "open sesame")
     assert rows_of(df) == [("002", at(0), 1.5), ("010", at(1), None)]
 
 

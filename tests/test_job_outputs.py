@@ -55,7 +55,8 @@ def test_ingestion_sets_aside_what_it_cannot_read_and_files_the_rest_by_date(spa
     loads = to_pandas(ingestion.ingest_regional_files(spark, odd_dir, tmp_path))
     assert {path.name for path in tmp_path.glob("regional_load/date=*")} == set(loads.ds.dt.strftime("date=%Y-%m-%d"))
     rejected = sql(odd_dir, ingestion_sql.REJECTED_LOAD_LINES)
-    assert_same(spark.read.parquet(f"{tmp_path}/rejected_lines"), rejected[rejected.pop("source_table") == "regional_files"])
+    regional = rejected.pop("source_table") == "regional_files"
+    assert_same(spark.read.parquet(f"{tmp_path}/rejected_lines"), rejected[regional])
 
     ingestion.ingest_weather_archives(spark, odd_dir, tmp_path)
     failed = rows_of(spark.read.parquet(f"{tmp_path}/failed_archives"), "file_id", "status")
@@ -65,7 +66,7 @@ def test_ingestion_sets_aside_what_it_cannot_read_and_files_the_rest_by_date(spa
 def test_a_rerun_of_the_daily_forecast_replaces_its_hours(spark, odd_dir, tmp_path):
     regression.next_day_forecast(spark, odd_dir, tmp_path)
     forecasts = regression.next_day_forecast(spark, odd_dir, tmp_path)
-    assert_same(spark.read.parquet(f"{tmp_path}/forecasts").drop("month_start"), forecasts)
+    assert_same(spark.read.parquet(f"{tmp_path}/forecasts").select(forecasts.columns), forecasts)
     unforecast = dict(rows_of(spark.read.parquet(f"{tmp_path}/unforecast_series")))
     assert unforecast == {
         **dict.fromkeys([1, 4, 10], "no_temperature_forecast"),

@@ -31,7 +31,10 @@ def groups(spark):
 def test_quantiles_are_exact_in_large_and_small_groups(groups):
     quantiles = {"least": 0, "q50": 0.5, "q9975": 0.9975, "most": 1}
     expected = pd.DataFrame(
-        [(name, len(y), y.mean(), *np.quantile(y, list(quantiles.values()))) for name, y in to_pandas(groups).groupby("name").y],
+        [
+            (name, len(y), y.mean(), *np.quantile(y, list(quantiles.values())))
+            for name, y in to_pandas(groups).groupby("name").y
+        ],
         columns=["name", "n", "mean", *quantiles],
     )
     actual = exact_quantiles(groups, "y", quantiles, ["name"], [F.avg("y").alias("mean")], group_limit=20)

@@ -23,7 +23,8 @@ repeatable = settings(max_examples=150, deadline=None, database=None, derandomiz
 @given(st.integers(0, 10_000), st.integers(1, 60), st.integers(1, 5), st.booleans())
 def test_merged_factors_give_the_shortest_least_squares_fit(seed, n_rows, n_blocks, intercept):
     rng = np.random.default_rng(seed)
-    x = np.hstack([rng.normal(0, [100, 0.1], (n_rows, 2)), *(np.eye(k)[rng.integers(k - 1, size=n_rows)] for k in (2, 4, 7))])
+    levels = [np.eye(k)[rng.integers(k - 1, size=n_rows)] for k in (2, 4, 7)]
+    x = np.hstack([rng.normal(0, [100, 0.1], (n_rows, 2)), *levels])
     y = rng.normal(500, 50, n_rows)
     blocks = np.array_split(np.column_stack([np.ones(n_rows), x, y]), min(n_blocks, n_rows))
     factor = condense(np.vstack([condense(block) for block in blocks]))

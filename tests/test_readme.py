@@ -1,0 +1,24 @@
+import math
+import re
+from pathlib import Path
+
+import pytest
+
+from tests.sample import zipped
+from tests.support import at, rows_of
+
+
+def test_the_study_from_loose_files_runs_as_written(spark, tmp_path):
+    temperatures = {at(hour): round(8 + 5 * math.sin(hour / 7), 1) for hour in range(-300, 120)}
+    loads = "".join(f"{ds},{50000 + 2400 * (15 - t)}\n" for ds, t in temperatures.items())
+    wide = "".join(f"{ds},0,{t - 3},0,{t + 1}\n" for ds, t in temperatures.items())
+    (tmp_path / "load.csv").write_text(f"ds,y\n{loads}")
+    (tmp_path / "stations.csv").write_text("id;zone;weight\n002;1;0.25\n010;1;0.75\n")
+    (tmp_path / "weather.zip").write_bytes(zipped({"temperatures.csv": f"ds,X002_0,X002_24,X010_0,X010_24\n{wide}"}))
+
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    (study,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "read_zipped_csv" in code)
+    names = {"spark": spark, "folder": tmp_path}
+    exec(study, names)
+    exact = pytest.approx(0, abs=1e-6)
+    assert rows_of(names["report"], "split", "n", "rmse") == [("test", 24, exact), ("train", 396, exact)]

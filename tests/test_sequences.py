@@ -51,7 +51,9 @@ def test_rows_are_numbered_and_previewed_across_weeks(uneven):
 
     sections = {"head": slice(3), "middle": slice(30, 400), "tail": slice(-5, None), "inner": slice(-50, -2)}
     expected = pd.concat(
-        own.iloc[rows].assign(section=name) for _, own in numbered.groupby("series_id") for name, rows in sections.items()
+        own.iloc[rows].assign(section=name)
+        for _, own in numbered.groupby("series_id")
+        for name, rows in sections.items()
     )
     assert_same(preview(uneven, sections), expected[["series_id", "section", "row_no", "ds", "y"]])
 

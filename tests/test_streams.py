@@ -34,7 +34,7 @@ def follow(spark, odd_dir, tmp_path):
                 pq.write_table(rows.filter(chosen), data / f"{name}.parquet" / f"{delivery}.parquet")
             for commit in output.glob("checkpoint/commits/*"):
                 commit.unlink()
-            result = job(spark, str(data), str(output))
+            result = job(spark, str(data), str(output), period="week", buckets=3)
         assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 2
         return result, Inputs(spark, data)
 
