@@ -56,10 +56,9 @@ def _parts(design: Design) -> dict[str, list[int]]:
     return parts | {"trend": [0, *parts["trend"]], "yhat": list(range(len(design.variables)))}
 
 
-def _bands(group: pa.Table, design: Design, level: float) -> dict[str, np.ndarray]:
-    """``group`` holds up to a year of rows and, as the one row without a time, their series' posterior."""
-    rows = group.filter(pc.is_valid(group["ds"]))
-    (posterior,) = group.filter(pc.is_null(group["ds"])).to_pylist()
+def _bands(rows: pa.Table, posteriors: pa.Table, design: Design, level: float) -> dict[str, np.ndarray]:
+    """The bands of up to a year of one series' rows."""
+    (posterior,) = posteriors.to_pylist()
     mean = np.array(posterior["coefficients"])
     spread = np.reshape(posterior["spread"], (len(mean), -1)) * math.sqrt(posterior["inflation"])
     reach = student_quantile((1 + level) / 2, max(posterior["n_train"] - 1, 1))
@@ -101,6 +100,5 @@ def credible_bands(
     yearly_posteriors = join_summary(years, join_summary(posteriors, inflations, keys), keys)
     figures = [f"{name}{bound}" for name in _parts(design) for bound in ("", "_lower", "_upper")]
     schema = ", ".join(["ds timestamp", *(f"{name} double" for name in ("y", *figures, "y_lower", "y_upper"))])
-    together = rows.unionByName(yearly_posteriors, allowMissingColumns=True)
-    bands = apply_to_groups(together, [*keys, "_year"], partial(_bands, design=design, level=level), schema)
-    return bands.drop("_year")
+    bands = partial(_bands, design=design, level=level)
+    return apply_to_groups(rows, [*keys, "_year"], bands, schema, materialize(yearly_posteriors)).drop("_year")

@@ -20,6 +20,7 @@ from morrowatt.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, epoch_hour,
 from morrowatt.operators.filters import drop_missing
 from morrowatt.operators.groups import apply_to_groups
 from morrowatt.operators.lags import add_lags, lag_name
+from morrowatt.workspace import materialize
 
 TILE_SIZE = 64
 MOMENTS = ["products", *(f"{figure}_{side}" for side in "ab" for figure in ("mean", "squares", "min", "max"))]
@@ -99,7 +100,7 @@ def _tile_counts(members: DataFrame, tile_size: int) -> DataFrame:
 
 def _tile_pairs(members: DataFrame, member: str, own_tiles: DataFrame, partner_tiles: DataFrame) -> DataFrame:
     """Every member with its own ``tile``, once for each ``partner`` tile that it has to meet."""
-    return (
+    return materialize(
         members.join(own_tiles, list(ZONE))
         .select(*ZONE, member, F.pmod(F.xxhash64(member), "n_tiles").alias("tile"))
         .join(partner_tiles, list(ZONE))

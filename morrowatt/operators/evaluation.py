@@ -163,7 +163,8 @@ def daily_max_error(scored: DataFrame, day: str = "calendar", keys: Sequence[str
 def bad_days(
     scored: DataFrame, threshold: float = BAD_DAY_ERROR, day: str = "calendar", keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    return daily_max_error(scored, day, keys).where(F.col("max_ape") >= threshold)
+    """The days whose worst error reaches ``threshold``. Only such errors are shuffled."""
+    return daily_max_error(large_errors(scored, threshold), day, keys)
 
 
 def error_timeline(scored: DataFrame, models: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:

@@ -32,18 +32,25 @@ def split_by_group_size(
 
 
 def apply_to_groups(
-    df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Mapping[str, Sequence]], schema: str
+    df: DataFrame,
+    keys: Sequence[str],
+    work: Callable[..., Mapping[str, Sequence]],
+    schema: str,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``work`` on each group as an Arrow table and label the columns it returns with the group's keys.
 
-    The caller chooses keys that bound the size of a group.
+    With ``beside``, it also gets that frame's rows of the group. The caller chooses keys that bound a group's size.
     """
     result = StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(result)
 
-    def run(group: pa.Table) -> pa.Table:
-        columns = work(group)
+    def run(group: pa.Table, *companions: pa.Table) -> pa.Table:
+        columns = work(group, *companions)
         first_row = np.zeros(len(next(iter(columns.values()))), dtype=np.int64)
         return pa.table({**{key: group[key].take(first_row) for key in keys}, **columns}, schema=arrow_schema)
 
-    return df.groupBy(*keys).applyInArrow(run, result)
+    groups = df.groupBy(*keys)
+    if beside is None:
+        return groups.applyInArrow(lambda group: run(group), result)
+    return groups.cogroup(beside.groupBy(*keys)).applyInArrow(lambda group, companion: run(group, companion), result)

@@ -21,8 +21,9 @@ TEMPERATURE_DECIMALS = 6
 WEIGHT_TOLERANCE = 1e-6
 
 
-def zone_sizes(stations: DataFrame) -> DataFrame:
-    return stations.groupBy(*ZONE).agg(F.count("*").alias("n_stations"))
+def zone_members(stations: DataFrame) -> DataFrame:
+    """``(station_id, zone_id, weight, n_stations)``. Unlike a join, a window leaves Spark's size estimate true."""
+    return stations.select(*STATION, *ZONE, "weight", F.count("*").over(Window.partitionBy(*ZONE)).alias("n_stations"))
 
 
 def check_weights(stations: DataFrame) -> DataFrame:
@@ -62,13 +63,13 @@ def weighted_temperature(
     A temperature is null unless every station of the zone has it, even one of weight 0: a partial sum
     would pass for a cold snap. Adds ``n_stations`` and the aggregates in ``also``.
     """
-    members = stations.select(*STATION, *ZONE, "weight").join(zone_sizes(stations), list(ZONE))
 
     def combined(col: str) -> Column:
         total = F.round(F.sum(F.col("weight") * F.col(col)), TEMPERATURE_DECIMALS)
         return F.when(F.count(col) == F.col("n_stations"), total).alias(col)
 
-    return values.join(members, list(STATION)).groupBy(*ZONE, "ds", "n_stations").agg(*map(combined, cols), *also)
+    weighted = values.join(zone_members(stations), list(STATION))
+    return weighted.groupBy(*ZONE, "ds", "n_stations").agg(*map(combined, cols), *also)
 
 
 def align_weather(
@@ -111,16 +112,11 @@ def attach_weather(load: DataFrame, series: DataFrame, zone_weather: DataFrame)
 
 def station_panel(values: DataFrame, stations: DataFrame, cols: Sequence[str] = TEMPERATURES) -> DataFrame:
     """One row per zone and instant, with an array per column: an entry per station, in order of ``station_id``."""
-    zone = Window.partitionBy(*ZONE)
-    slots = stations.select(
-        *STATION,
-        *ZONE,
-        F.row_number().over(zone.orderBy(*STATION)).alias("slot"),
-        F.count("*").over(zone).cast("int").alias("n_stations"),
-    )
+    slots = zone_members(stations).withColumn("slot", F.row_number().over(Window.partitionBy(*ZONE).orderBy(*STATION)))
     present = F.col("present")
     by_slot = F.map_from_arrays(present["slot"], present)
-    with_holes = F.transform(F.sequence(F.lit(1), "n_stations"), lambda slot: F.try_element_at(by_slot, slot))
+    all_slots = F.sequence(F.lit(1), F.col("n_stations").cast("int"))
+    with_holes = F.transform(all_slots, lambda slot: F.try_element_at(by_slot, slot))
     return (
         values.join(slots, list(STATION))
         .groupBy(*ZONE, "ds", "n_stations")

@@ -21,10 +21,14 @@ TUNING = {
     # Readings and text files compress so well that a few hundred kB are already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason a feed's size on disk understates it, and would get it broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a hot join key even where an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which a wide model's prediction would otherwise become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
