@@ -1,7 +1,8 @@
 """Positions within a series, found without sorting the series in one task.
 
-A series is cut into weeks. Counting each week gives the number of its first row, and then every
-week can be sorted on its own. The input is read twice, so pass a stored table.
+A series is cut into stretches of time, which are cut finer wherever they hold too many rows. Counting
+the stretches gives the number of each one's first row, and then every stretch is sorted on its own.
+The input is read at least twice, so pass a stored table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,38 +11,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowatt.defaults import SERIES
-from morrowatt.functions.times import HOURS_PER_WEEK, epoch_hour
+from morrowatt.operators.groups import GROUP_LIMIT
+from morrowatt.workspace import materialize
 
+# About 13 days, 18 minutes, a second and a millisecond. Each length divides the one before.
+STRETCH_MICROS = (2**40, 2**30, 2**20, 2**10)
 
-def _by_week(df: DataFrame) -> DataFrame:
-    return df.withColumn("_week", F.floor(epoch_hour() / HOURS_PER_WEEK))
 
-
-def _week_spans(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series and week, the range ``[_first, _end)`` of its row numbers."""
-    sizes = weekly.groupBy(*keys, "_week").count()
-    ends = sizes.withColumn("_end", F.sum("count").over(Window.partitionBy(*keys).orderBy("_week")))
-    return ends.withColumn("_first", F.col("_end") - F.col("count")).drop("count")
+def _cut(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the start of their ``_stretch``, and per stretch the range ``[_first, _end)`` of row numbers."""
+    stretch = [*keys, "_stretch"]
+    coarsest, *finer = (F.unix_micros("ds") - F.pmod(F.unix_micros("ds"), F.lit(length)) for length in STRETCH_MICROS)
+    rows = df.withColumn("_stretch", coarsest)
+    while True:
+        sizes = materialize(rows.groupBy(stretch).agg(F.count("*").alias("_size")))
+        crowded = sizes.where(F.col("_size") > limit)
+        if not finer or crowded.isEmpty():
+            break
+        recut = F.when(F.col("_size").isNull(), F.col("_stretch")).otherwise(finer.pop(0))
+        rows = rows.join(materialize(crowded), stretch, "left").withColumn("_stretch", recut).drop("_size")
+    ends = sizes.withColumn("_end", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_stretch")))
+    return rows, ends.withColumn("_first", F.col("_end") - F.col("_size")).drop("_size")
 
 
 def _row_number(keys: Sequence[str]) -> Column:
-    return F.col("_first") + F.row_number().over(Window.partitionBy(*keys, "_week").orderBy("ds")) - 1
+    return F.col("_first") + F.row_number().over(Window.partitionBy(*keys, "_stretch").orderBy("ds")) - 1
 
 
-def number_rows(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str] = SERIES, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Add ``row_no``, which counts each series' rows from 0 in order of time."""
-    weekly = _by_week(df)
-    placed = weekly.join(_week_spans(weekly, keys), [*keys, "_week"])
-    return placed.select(*df.columns, _row_number(keys).alias("row_no"))
+    rows, spans = _cut(df, keys, group_limit)
+    return rows.join(spans, [*keys, "_stretch"]).select(*df.columns, _row_number(keys).alias("row_no"))
 
 
-def preview(df: DataFrame, sections: Mapping[str, slice], keys: Sequence[str] = SERIES) -> DataFrame:
-    """Named stretches of every series, such as ``{"head": slice(5), "tail": slice(-5, None)}``.
+def preview(
+    df: DataFrame, sections: Mapping[str, slice], keys: Sequence[str] = SERIES, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """Named sections of every series, such as ``{"head": slice(5), "tail": slice(-5, None)}``.
 
-    Adds ``section`` and ``row_no``. Only the weeks that a stretch touches are sorted.
+    Adds ``section`` and ``row_no``. Only the stretches that a section touches are sorted.
     """
-    if any(rows.step not in (None, 1) for rows in sections.values()):
-        raise ValueError("a section must be a stretch of consecutive rows")
+    if any(section.step not in (None, 1) for section in sections.values()):
+        raise ValueError("a section must consist of consecutive rows")
     total = F.col("_total")
 
     def position(index: int | None) -> Column:
@@ -49,21 +60,15 @@ def preview(df: DataFrame, sections: Mapping[str, slice], keys: Sequence[str] =
             return total
         return total + index if index < 0 else F.lit(index).cast("long")
 
-    wanted = [
-        F.struct(
-            F.lit(name).alias("section"), position(rows.start or 0).alias("_from"), position(rows.stop).alias("_to")
-        )
-        for name, rows in sections.items()
-    ]
-    weekly = _by_week(df)
+    wanted = [F.struct(F.lit(name), position(part.start or 0), position(part.stop)) for name, part in sections.items()]
+    rows, spans = _cut(df, keys, group_limit)
     touched = (
-        _week_spans(weekly, keys)
-        .withColumn("_total", F.max("_end").over(Window.partitionBy(*keys)))
-        .select("*", F.inline(F.array(*wanted)))
+        spans.withColumn("_total", F.max("_end").over(Window.partitionBy(*keys)))
+        .select("*", F.inline(F.array([part.cast("struct<section string, _from long, _to long>") for part in wanted])))
         .where((F.col("_first") < F.col("_to")) & (F.col("_end") > F.col("_from")))
     )
     return (
-        weekly.join(touched, [*keys, "_week"])
+        rows.join(materialize(touched), [*keys, "_stretch"])
         .withColumn("row_no", _row_number([*keys, "section"]))
         .where((F.col("row_no") >= F.col("_from")) & (F.col("row_no") < F.col("_to")))
         .select(*keys, "section", "row_no", *(name for name in df.columns if name not in keys))

@@ -15,6 +15,7 @@ from morrowatt.operators.filters import drop_missing, on_the_hour
 from morrowatt.operators.joins import attach_register, left_join_on_time
 from morrowatt.operators.lags import lag_name, previous_day
 from morrowatt.operators.revisions import TEMPERATURES, last_finite
+from morrowatt.operators.smoothing import exponential_smooth
 
 # Rounding makes a zone's temperature independent of the order in which its stations were added up.
 TEMPERATURE_DECIMALS = 6
@@ -133,6 +134,18 @@ def align_station_panel(panel: DataFrame) -> DataFrame:
     return lagged.withColumns({lag: F.coalesce(lag, unknown) for lag in ("temp_fcst_lag_1d", "temp_obs_lag_1d")})
 
 
+def detailed_forecasts(values: DataFrame, stations: DataFrame) -> DataFrame:
+    """The zone hours for which every station has a forecast, and had one a day earlier.
+
+    Beside the zone's ``temp_fcst`` and its smoothed ``temp_smooth`` stands the array ``station_fcst``,
+    heaviest station first. Both forecasts come with their ``_lag_1d``.
+    """
+    by_weight = F.sort_array(F.collect_list(F.struct(-F.col("weight"), *STATION, "temp_fcst")))
+    zones = weighted_temperature(values, stations, ["temp_fcst"], [by_weight["temp_fcst"].alias("station_fcst")])
+    smoothed = exponential_smooth(zones, "temp_fcst", keys=ZONE, output="temp_smooth")
+    return drop_missing(previous_day(smoothed, ["temp_fcst", "station_fcst"], ZONE), ["temp_fcst", "temp_fcst_lag_1d"])
+
+
 def station_snapshot(weather: DataFrame, stations: DataFrame, ts: Instant | None = None) -> DataFrame:
     """Every station with its observation at ``ts``, by default the first hour at which its zone has any.
 

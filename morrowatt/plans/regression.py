@@ -16,7 +16,7 @@ from morrowatt.operators.profile import temperature_response
 from morrowatt.operators.splits import chronological_split, is_test, is_train
 from morrowatt.plans.inputs import Inputs
 from morrowatt.sources import load_files
-from morrowatt.sources.keyed_table import KeyedTable
+from morrowatt.sources.keyed_table import KeyedTable, Layout
 from morrowatt.sources.sinks import JobOutput
 from morrowatt.workspace import materialize, materialize_all
 
@@ -98,7 +98,9 @@ def linear_model_diagnostics(
     return breakdown.withColumn("mape_pct", 100 * F.col("mape")).drop("mape")
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month", buckets: int = 1
+) -> DataFrame:
     """Issue tomorrow's 24 hourly forecasts for every series, from its whole history and the temperature forecast.
 
     Publishes to ``forecasts``, where a rerun replaces the same series and hours and leaves earlier days
@@ -111,7 +113,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str, output_dir: str | None
     model = linear.fit_linear(drop_missing(inputs.with_weather(inputs.hourly(), temperatures), ["temp_fcst"]))
     predicted = model.predict(linear.linear_features(inputs.with_weather(hours, temperatures)))
 
-    table = KeyedTable(spark, output.path("forecasts"), PUBLISHED_SCHEMA, [*SERIES, "ds"])
+    table = KeyedTable(spark, output.path("forecasts"), PUBLISHED_SCHEMA, [*SERIES, "ds"], Layout(period, buckets))
     forecasts = materialize(predicted.join(model.parameters, list(SERIES)).to(table.schema))
     table.upsert(forecasts)
     output.write(parquet={"unforecast_series": _unforecast_series(inputs["load_series"], hours, forecasts)})

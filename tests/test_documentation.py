@@ -4,9 +4,17 @@ from pathlib import Path
 
 import pytest
 
+from morrowatt.cli import jobs
 from tests.sample import zipped
 from tests.support import at, rows_of
 
+ROOT = Path(__file__).parents[1]
+
+
+def test_the_list_of_jobs_is_current():
+    listed = re.findall(r"^- `(\w+)`: (.*)$", (ROOT / "JOBS.md").read_text(), re.MULTILINE)
+    assert listed == [(name, job.__doc__.splitlines()[0]) for name, job in jobs().items()]
+
 
 def test_the_study_from_loose_files_runs_as_written(spark, tmp_path):
     temperatures = {at(hour): round(8 + 5 * math.sin(hour / 7), 1) for hour in range(-300, 120)}
@@ -16,7 +24,7 @@ def test_the_study_from_loose_files_runs_as_written(spark, tmp_path):
     (tmp_path / "stations.csv").write_text("id;zone;weight\n002;1;0.25\n010;1;0.75\n")
     (tmp_path / "weather.zip").write_bytes(zipped({"temperatures.csv": f"ds,X002_0,X002_24,X010_0,X010_24\n{wide}"}))
 
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    readme = (ROOT / "README.md").read_text()
     (study,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "read_zipped_csv" in code)
     names = {"spark": spark, "folder": tmp_path}
     exec(study, names)

@@ -75,3 +75,15 @@ def test_the_password_opens_archives_but_stays_out_of_the_plan(spark, capsys):
     assert rows_of(opened) == [("ok", True, "text")]
     opened.explain(extended=True)
     assert "sesame" not in capsys.readouterr().out
+
+
+def test_no_damage_to_an_archive_stops_the_job_or_slips_through(spark):
+    text = "date;time\n" * 20
+    damaged = [
+        (bytes([*whole[:place], byte, *whole[place + 1 :]]),)
+        for whole in (zipped({"t.csv": text}), encrypted("t.csv", text, "open sesame"))
+        for place in range(len(whole))
+        for byte in (0, 12, 14, 64, 255)
+    ]
+    opened = unzip_member(frame(spark, damaged, "payload binary"), "t.csv", "open sesame")
+    assert set(rows_of(opened, "status", "text")) == {("ok", text), ("no_member", None), ("unreadable", None)}

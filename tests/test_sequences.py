@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from morrowatt.operators import gaps
 from morrowatt.operators.lags import add_lags, lag_by_rows
@@ -44,10 +45,11 @@ def test_lags_by_rows_cross_blocks(uneven, block_rows):
     assert_same(lag_by_rows(uneven, {"back_1": ("y", 1), "back_30": ("y", 30)}, block_rows=block_rows), expected)
 
 
-def test_rows_are_numbered_and_previewed_across_weeks(uneven):
+@pytest.mark.parametrize("group_limit", [60, 1000])
+def test_rows_are_numbered_and_previewed_across_stretches(uneven, group_limit):
     numbered = to_pandas(uneven)
     numbered["row_no"] = numbered.groupby("series_id").cumcount()
-    assert_same(number_rows(uneven), numbered)
+    assert_same(number_rows(uneven, group_limit=group_limit), numbered)
 
     sections = {"head": slice(3), "middle": slice(30, 400), "tail": slice(-5, None), "inner": slice(-50, -2)}
     expected = pd.concat(
@@ -55,7 +57,13 @@ def test_rows_are_numbered_and_previewed_across_weeks(uneven):
         for _, own in numbered.groupby("series_id")
         for name, rows in sections.items()
     )
-    assert_same(preview(uneven, sections), expected[["series_id", "section", "row_no", "ds", "y"]])
+    actual = preview(uneven, sections, group_limit=group_limit)
+    assert_same(actual, expected[["series_id", "section", "row_no", "ds", "y"]])
+
+
+def test_a_burst_of_readings_is_cut_down_to_milliseconds(spark):
+    burst = spark.range(-50, 250).select(F.timestamp_micros(F.col("id") * F.abs("id")).alias("ds"), "id")
+    assert rows_of(number_rows(burst, (), group_limit=10), "id", "row_no") == [(n - 50, n) for n in range(300)]
 
 
 def test_smoothing_skips_missing_values_but_counts_their_rows(spark):
