@@ -2,7 +2,7 @@
 
 ``scored`` is a frame with ``ds``, the actual load ``y`` and the forecast ``yhat``; rows that lack
 either are left out. ``keys`` tells one forecast from another. Quantiles, histograms and calibration
-read their input twice, so give them a stored table.
+read their input several times, so give them a stored table.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,11 @@ from morrowatt.functions.numbers import as_percent
 from morrowatt.functions.times import hour_of, round_to_day, shift_hours, utc_date, weekday_of
 from morrowatt.operators.features import holiday_flag
 from morrowatt.operators.filters import drop_missing
-from morrowatt.operators.groups import join_summary
+from morrowatt.operators.groups import GROUP_LIMIT, join_summary, split_by_group_size
 from morrowatt.operators.joins import attach_calendar
+from morrowatt.operators.ordering import number_rows
 from morrowatt.operators.quantiles import exact_quantiles
+from morrowatt.workspace import materialize
 
 
 def within_forecast_span(readings: DataFrame, forecasts: DataFrame, hours_before: int = 0) -> DataFrame:
@@ -95,7 +97,8 @@ def _binned(df: DataFrame, col: str, bins: int, keys: Sequence[str]) -> DataFram
     margin = F.when(F.min(col) == F.max(col), 0.5).otherwise(0.0)
     bounds = df.groupBy(*keys).agg((F.min(col) - margin).alias("low"), (F.max(col) + margin).alias("high"))
     position = F.try_divide(bins * (F.col(col) - F.col("low")), F.col("high") - F.col("low"))
-    return join_summary(df, bounds, keys).withColumn("bin_no", F.least(F.floor(position), F.lit(bins - 1)).cast("int"))
+    bin_no = F.least(F.floor(position), F.lit(bins - 1)).cast("int")
+    return join_summary(df, materialize(bounds), keys).withColumn("bin_no", bin_no)
 
 
 def error_histogram(scored: DataFrame, bins: int = 100, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -131,14 +134,24 @@ def error_quantile(scored: DataFrame, q: float = WORST_ERROR_QUANTILE, keys: Seq
     return exact_quantiles(with_errors(scored), "ape", {"threshold": q}, keys).drop("n")
 
 
-def worst_errors(scored: DataFrame, q: float = WORST_ERROR_QUANTILE, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The rows at or above the error quantile, ties included, with ``error_rank`` 1 for the worst."""
-    worst_first = Window.partitionBy(*keys).orderBy(F.desc("ape"), "ds")
-    return (
-        join_summary(with_errors(scored), error_quantile(scored, q, keys), keys)
-        .where(F.col("ape") >= F.col("threshold"))
-        .withColumn("error_rank", F.row_number().over(worst_first).cast("long"))
-    )
+def worst_errors(
+    scored: DataFrame, q: float = WORST_ERROR_QUANTILE, keys: Sequence[str] = SERIES, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """The rows at or above the error quantile, ties included, with ``error_rank`` 1 for the worst.
+
+    Only the share ``1 - q`` of a forecast can lie above the threshold, but all of it can tie there, as when
+    it is all zeros. So many ties are numbered without sorting them in one task.
+    """
+    ape, threshold = F.col("ape"), F.col("threshold")
+    judged = join_summary(with_errors(scored), materialize(error_quantile(scored, q, keys)), keys)
+    above = judged.where(ape > threshold)
+    few_ties, many_ties = split_by_group_size(judged.where(ape == threshold), keys, group_limit)
+    worst_first = Window.partitionBy(*keys).orderBy(ape.desc(), "ds")
+    ranked = above.union(few_ties).withColumn("error_rank", F.row_number().over(worst_first).cast("long"))
+    if many_ties is None:
+        return ranked
+    ties = join_summary(number_rows(many_ties, keys, group_limit), above.groupBy(*keys).count(), keys, "left")
+    return ranked.union(ties.select(*judged.columns, F.coalesce("count", F.lit(0)) + F.col("row_no") + 1))
 
 
 def large_errors(scored: DataFrame, threshold: float = LARGE_ERROR) -> DataFrame:

@@ -16,7 +16,11 @@ GROUP_LIMIT = 1_000_000
 
 
 def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give every row its group's summary. With no keys the whole frame is the one group."""
+    """Give every row its group's summary. With no keys the whole frame is the one group.
+
+    Spark knows the size of a stored summary, so it broadcasts a small one before any row is shuffled.
+    A large one is joined by a shuffle, in which adaptive execution splits a hot group.
+    """
     return df.join(summary, list(keys) or None, how)
 
 
