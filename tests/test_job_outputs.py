@@ -6,9 +6,9 @@ import pytest
 from morrowatt import cli
 from morrowatt.operators.checks import DataError
 from morrowatt.operators.datasets import TARGET_SCHEMA
-from morrowatt.plans import ingestion, ingestion_sql, preparation, preparation_sql, quality_sql, regression
+from morrowatt.plans import ingestion, ingestion_sql, preparation, preparation_sql, quality_sql, regression, seasonality
 from morrowatt.sources.delimited import read_delimited
-from tests import sample
+from tests import brute_force, sample
 from tests.support import arrow_table, assert_same, rows_of, sql, to_pandas
 
 
@@ -75,6 +75,32 @@ def test_a_rerun_of_the_daily_forecast_replaces_its_hours(spark, odd_dir, tmp_pa
     }
 
 
+def written(spark, folder, name):
+    return to_pandas(spark.read.parquet(f"{folder}/{name}"))
+
+
+def test_the_diagnostics_write_their_evidence(spark, odd_dir, tmp_path):
+    regression.linear_model_diagnostics(spark, odd_dir, tmp_path)
+    scored = brute_force.linear_forecast(odd_dir)
+    test = scored.query("split == 'test'")
+    assert len(written(spark, tmp_path, "coefficients")) == 45 * scored.series_id.nunique()
+    assert written(spark, tmp_path, "metrics").n.sum() == len(scored)
+    assert written(spark, tmp_path, "temperature_response").n.sum() == len(test)
+    assert written(spark, tmp_path, "error_histogram").n.sum() == (test.y != 0).sum()
+    worst = written(spark, tmp_path, "worst_errors").query("series_id == 1 and error_rank == 1")
+    assert list(worst.ape) == pytest.approx([(test.yhat / test.y - 1).abs()[test.series_id == 1].max()])
+
+
+def test_the_seasonal_study_writes_its_evidence(spark, odd_dir, tmp_path):
+    report = to_pandas(seasonality.seasonal_model_study(spark, odd_dir, tmp_path))
+    errors = written(spark, tmp_path, "error_timeline").set_index(["series_id", "ds"]).filter(like="ape_").stack()
+    assert sorted(errors.groupby(level=[0, 2]).mean()) == pytest.approx(sorted(report.mape))
+    assert written(spark, tmp_path, "error_histogram").n.sum() == len(errors)
+    assert len(written(spark, tmp_path, "large_errors")) == (errors >= 0.18).sum() > 0
+    bad_days = {(series, ds.date(), model) for series, ds, model in errors[errors >= 0.15].index}
+    assert len(written(spark, tmp_path, "bad_days")) == len(bad_days)
+
+
 def test_the_command_line_passes_typed_options(spark, odd_dir, tmp_path):
     output, saved = tmp_path / "output", tmp_path / "saved"
     options = ["--gradient", "0", "--cutoff", "2018-12-20", "--output-dir", str(output), "--save", str(saved)]

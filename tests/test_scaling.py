@@ -59,6 +59,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(workspace.shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_releasing_scratch_removes_only_what_was_made(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(workspace, "_scratch_folders", [])
+    (tmp_path / "morrowatt-of-another-run").mkdir()
+    workspace.materialize(spark.range(3))
+    assert len(list(tmp_path.iterdir())) == 2
+    workspace.release_scratch()
+    assert [path.name for path in tmp_path.iterdir()] == ["morrowatt-of-another-run"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
