@@ -1,15 +1,19 @@
 """Bayesian credible bands for the seasonal model.
 
-With Gaussian noise and a wide Gaussian prior on the coefficients, the posterior has a closed form, in
-which every linear function of the coefficients follows Student's t (Gelman et al., "Bayesian Data
-Analysis", chapter 14). It comes from the same factors as the least-squares fit, so nothing is sampled.
+With Gaussian noise and Gaussian priors, the posterior of the coefficients is Gaussian too (Gelman et
+al., "Bayesian Data Analysis", chapter 14). It comes from the same factors as the least-squares fit, so
+nothing is sampled. The noise is estimated from the residuals.
+
+The priors allow what least squares does not: the yearly cycle stays in the model however short the
+history. One winter cannot tell that cycle from a trend, and the bands widen into the summer to say so.
 
 Hourly residuals are far from independent, and treating them so would make the bands much too narrow.
-The posterior covariance is therefore widened by ``(1 + r) / (1 - r)``, the cost in sample size of a
-lag-one autocorrelation ``r``. That suits slow terms such as the trend and errs on the wide side for fast ones.
+Each hour therefore counts as ``(1 - r) / (1 + r)`` of an observation, for a lag-one autocorrelation
+``r``. That suits slow terms such as the trend and errs on the wide side for fast ones.
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 from statistics import NormalDist
 
@@ -20,33 +24,61 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.numbers import correlation
 from morrowatt.functions.times import year_of
-from morrowatt.models.design import Design
-from morrowatt.models.least_squares import LinearModel, block_factors, complete_rows, merged_factor, row_count
-from morrowatt.models.seasonal import SeasonalSpec
+from morrowatt.models.design import Design, Harmonics
+from morrowatt.models.least_squares import (
+    LinearModel,
+    block_factors,
+    complete_rows,
+    merged_factor,
+    row_count,
+    squared_error,
+)
+from morrowatt.models.seasonal import DAILY, WEEKLY, YEARLY, SeasonalSpec
 from morrowatt.operators.groups import apply_to_groups, join_summary
 from morrowatt.operators.lags import add_lags
 from morrowatt.workspace import materialize
 
-# The prior deviation of each coefficient but the intercept, in deviations of the noise.
-PRIOR_SCALE = 100.0
-POSTERIOR = "n_train bigint, coefficients array<double>, noise double, spread array<double>"
+ALL_CYCLES = SeasonalSpec((DAILY, WEEKLY, replace(YEARLY, min_days=0, min_months=0)))
+
+# Shares of a series' root mean square load: the prior deviation of a year's trend and of a cycle's first
+# harmonic (harmonic k has a k-th of it), and the least noise that is assumed.
+PRIOR_SHARE = 0.1
+LEAST_NOISE = 1e-4
+
+POSTERIOR = "coefficients array<double>, noise double, spread array<double>"
 
 
-def student_quantile(p: float, freedom: int) -> float:
-    """Fisher's expansion of Student's t around the normal quantile, good to 0.001 from 20 degrees of freedom."""
-    z = NormalDist().inv_cdf(p)
-    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+def _prior_precisions(design: Design) -> list[int]:
+    """One over each variable's prior deviation, in units of the trend's. The intercept is free."""
+    precisions = [0]
+    for term in design.terms:
+        precisions += 2 * [*range(1, term.order + 1)] if isinstance(term, Harmonics) else [1] * len(term.variables)
+    return precisions
 
 
 def _posterior(blocks: pa.Table, design: Design) -> dict[str, list]:
     """The mean, the noise deviation, and ``spread``: the matrix whose product with its transpose is the covariance."""
-    n, width = row_count(blocks), len(design.variables)
-    prior = np.diag([0.0, *[1 / PRIOR_SCALE] * (width - 1), 0.0])
-    triangle = np.linalg.qr(np.vstack([merged_factor(blocks, design), prior]), mode="r")
-    inverse = np.linalg.inv(triangle[:width, :width])
-    noise = abs(triangle[width, width]) / math.sqrt(max(n - 1, 1))
-    mean = inverse @ triangle[:width, width]
-    return {"n_train": [n], "coefficients": [mean], "noise": [noise], "spread": [(noise * inverse).ravel()]}
+    factor, n = merged_factor(blocks, design), row_count(blocks)
+    size = np.linalg.norm(factor[:, -1]) / math.sqrt(n) or 1.0
+    prior = np.diag([*_prior_precisions(design), 0]) / (PRIOR_SHARE * size)
+
+    def given(deviation: float) -> tuple[np.ndarray, np.ndarray]:
+        triangle = np.linalg.qr(np.vstack([factor / deviation, prior]), mode="r")
+        spread = np.linalg.inv(triangle[:-1, :-1])
+        return spread @ triangle[:-1, -1], spread
+
+    closest_fit, _ = given(LEAST_NOISE * size)
+    noise = max(math.sqrt(squared_error(factor, closest_fit) / n), LEAST_NOISE * size)
+    mean, spread = given(noise / math.sqrt(blocks["worth"][0].as_py()))
+    return {"coefficients": [mean], "noise": [noise], "spread": [spread.ravel()]}
+
+
+def _hourly_worth(model: LinearModel, train: DataFrame) -> DataFrame:
+    """The share of an independent observation that each of a series' hours is ``worth``; all are worth one at least."""
+    residuals = model.score(train).select(*model.keys, "ds", (F.col("y") - F.col("yhat")).alias("residual"))
+    r = F.greatest(correlation("residual", "residual_lag_1h"), F.lit(0.0))
+    worth = F.greatest((1 - r) / (1 + r), F.try_divide(F.lit(1), F.count("*")))
+    return add_lags(residuals, "residual", [1], keys=model.keys).groupBy(*model.keys).agg(worth.alias("worth"))
 
 
 def _parts(design: Design) -> dict[str, list[int]]:
@@ -55,12 +87,11 @@ def _parts(design: Design) -> dict[str, list[int]]:
     return parts | {"trend": [0, *parts["trend"]], "yhat": list(range(len(design.variables)))}
 
 
-def _bands(rows: pa.Table, posteriors: pa.Table, design: Design, level: float) -> dict[str, np.ndarray]:
-    """The bands of up to a year of one series' rows."""
+def _bands(rows: pa.Table, posteriors: pa.Table, design: Design, reach: float) -> dict[str, np.ndarray]:
+    """The bands of up to a year of one series' rows, ``reach`` deviations to either side."""
     (posterior,) = posteriors.to_pylist()
     mean = np.array(posterior["coefficients"])
-    spread = np.reshape(posterior["spread"], (len(mean), -1)) * math.sqrt(posterior["inflation"])
-    reach = student_quantile((1 + level) / 2, max(posterior["n_train"] - 1, 1))
+    spread = np.reshape(posterior["spread"], (len(mean), -1))
 
     matrix, bands = design.matrix(rows), {"ds": rows["ds"], "y": rows["y"]}
     for name, at in _parts(design).items():
@@ -71,7 +102,7 @@ def _bands(rows: pa.Table, posteriors: pa.Table, design: Design, level: float) -
 
 
 def credible_bands(
-    train: DataFrame, future: DataFrame, spec: SeasonalSpec = SeasonalSpec(), level: float = 0.8
+    train: DataFrame, future: DataFrame, spec: SeasonalSpec = ALL_CYCLES, level: float = 0.8
 ) -> DataFrame:
     """For each hour of ``future``: every component and ``yhat``, each with a ``_lower`` and an ``_upper`` bound.
 
@@ -81,23 +112,18 @@ def credible_bands(
     keys, design = spec.keys, spec.design
     histories = spec.histories(train)
     train = spec.features(train, histories)
-    fits = apply_to_groups(block_factors(train, design, keys), keys, partial(_posterior, design=design), POSTERIOR)
-    posteriors = materialize(fits)
+    factors = materialize(block_factors(train, design, keys))
 
-    fitted = LinearModel(design, keys, posteriors.select(*keys, "coefficients")).score(train)
-    residuals = fitted.select(*keys, "ds", (F.col("y") - F.col("yhat")).alias("residual"))
-    r = F.greatest(correlation("residual", "residual_lag_1h"), F.lit(0.0))
-    inflations = (
-        add_lags(residuals, "residual", [1], keys=keys)
-        .groupBy(*keys)
-        .agg(F.least(F.try_divide(1 + r, 1 - r), F.count("*")).alias("inflation"))
-    )
+    def posteriors(weighted_factors: DataFrame) -> DataFrame:
+        return apply_to_groups(weighted_factors, keys, partial(_posterior, design=design), POSTERIOR)
+
+    pilot = materialize(posteriors(factors.withColumn("worth", F.lit(1.0))).select(*keys, "coefficients"))
+    final = posteriors(join_summary(factors, _hourly_worth(LinearModel(design, keys, pilot), train), keys))
 
     rows = complete_rows(spec.features(future, histories), design)
     rows = rows.select(*keys, year_of().alias("_year"), "ds", "y", *design.columns)
-    years = rows.select(*keys, "_year").distinct()
-    yearly_posteriors = join_summary(years, join_summary(posteriors, inflations, keys), keys)
+    yearly_posteriors = materialize(join_summary(rows.select(*keys, "_year").distinct(), final, keys))
     figures = [f"{name}{bound}" for name in _parts(design) for bound in ("", "_lower", "_upper")]
     schema = ", ".join(["ds timestamp", *(f"{name} double" for name in ("y", *figures, "y_lower", "y_upper"))])
-    bands = partial(_bands, design=design, level=level)
-    return apply_to_groups(rows, [*keys, "_year"], bands, schema, materialize(yearly_posteriors)).drop("_year")
+    bands = partial(_bands, design=design, reach=NormalDist().inv_cdf((1 + level) / 2))
+    return apply_to_groups(rows, [*keys, "_year"], bands, schema, yearly_posteriors).drop("_year")

@@ -26,7 +26,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.name = self.path.rpartition("/")[2]
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -54,6 +53,9 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/morrowatt-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
 
+    def unmark(self, name: str) -> None:
+        self._files.delete((self / name)._location, False)
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
 

@@ -261,6 +261,39 @@ def seasonal_model_study(data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(result, columns=["series_id", "model_name", "n", "mape", "max_ape", "rmse"])
 
 
+def seasonal_posterior_uncertainty(data_dir: str) -> pd.DataFrame:
+    """The textbook posterior, by inverting the full precision matrix."""
+    result, reach = [], 1.2815515655446004
+    for own, _ in seasonal_fits(data_dir):
+        train, y = (own.split == "train").to_numpy(), own.y[own.split == "train"].to_numpy()
+        time = ((own.ds - own.ds[train].max()) / HOUR).to_numpy()
+        terms = [("trend", 0, np.ones(len(own))), ("trend", 1, time / 8766)]
+        for name, period, order in (("daily", 24, 4), ("weekly", 168, 3), ("yearly", 8766, 10)):
+            for k in range(1, order + 1):
+                terms += [(name, k, wave(2 * np.pi * k * time / period)) for wave in (np.sin, np.cos)]
+        names, orders, x = map(np.array, zip(*terms))
+        seen, future, size = x.T[train], x.T[~train], np.sqrt(np.mean(y**2))
+
+        def given(variance, seen=seen, y=y, prior=np.diag((orders / (0.1 * size)) ** 2)):
+            precision = seen.T @ seen / variance + prior
+            return np.linalg.solve(precision, seen.T @ y / variance), np.linalg.inv(precision)
+
+        noise = max(np.mean((y - seen @ given((1e-4 * size) ** 2)[0]) ** 2), (1e-4 * size) ** 2)
+        residuals = pd.Series(y - seen @ given(noise)[0], own.ds[train])
+        r = max(0, residuals.corr(residuals.shift(freq=HOUR)))
+        mean, covariance = given(noise / max((1 - r) / (1 + r), 1 / len(y)))
+
+        bands = own.loc[~train, ["series_id", "ds", "y"]].copy()
+        for name in ("trend", "daily", "weekly", "yearly", "yhat"):
+            part = future * ((names == name) | (name == "yhat"))
+            bands[name], variance = part @ mean, np.sum(part @ covariance * part, axis=1)
+            bands[f"{name}_lower"] = bands[name] - reach * np.sqrt(variance)
+            bands[f"{name}_upper"] = bands[name] + reach * np.sqrt(variance)
+        margin = reach * np.sqrt(variance + noise)
+        result.append(bands.assign(y_lower=bands.yhat - margin, y_upper=bands.yhat + margin))
+    return pd.concat(result)
+
+
 def clipped_load_statistics(data_dir: str) -> pd.DataFrame:
     readings = cleaned(data_dir, "SELECT series_id, date_trunc('month', ds)::DATE AS month_start, y FROM readings")
     return clipped_statistics(readings, ["series_id", "month_start"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.models.least_squares import condense, solve, squared_error
 from morrowatt.models.linear import fit_linear, linear_forecast
-from morrowatt.models.posterior import credible_bands, student_quantile
+from morrowatt.models.posterior import credible_bands
 from morrowatt.models.robust import huber_line
 from morrowatt.models.seasonal import DAILY, SeasonalSpec
 from morrowatt.operators.splits import chronological_split, is_test, is_train
@@ -51,11 +51,6 @@ def test_a_perfect_line_needs_no_reweighting():
     assert line == {"plain_gradient": 2, "delta": 0, "base_load": 5, "gradient": 2}
 
 
-def test_student_quantiles_match_the_tables():
-    assert student_quantile(0.975, 20) == pytest.approx(2.086, abs=1e-3)
-    assert student_quantile(0.9, 400) == pytest.approx(1.2837, abs=1e-4)
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     rng = np.random.default_rng(4)
@@ -78,12 +73,11 @@ def test_the_loads_of_the_test_period_never_reach_the_fit(planted):
     assert_same(*(linear_forecast(df, keys=()).drop("y") for df in (planted, tampered)))
 
 
-def test_credible_bands_hold_the_truth_and_widen_with_what_is_unknown(spark):
-    rng, n_series = np.random.default_rng(6), 60
-    hours = np.arange(700)
-    trend = 100 + 0.01 * hours
-    loads = trend + 10 * np.sin(2 * np.pi * hours / 24) + rng.normal(0, 2, (n_series + 1, 700))
-    loads[n_series] = trend + np.repeat(rng.normal(0, 2, 70), 10)
+def test_credible_bands_hold_a_truth_drawn_from_the_prior_and_widen_for_sluggish_noise(spark):
+    rng, n_series, hours = np.random.default_rng(6), 60, np.arange(700)
+    trends = 100 + np.outer(rng.normal(0, 10, n_series + 1), hours / 8766)
+    noise = np.vstack([rng.normal(0, 2, (n_series, 700)), np.repeat(rng.normal(0, 2, 70), 10)])
+    loads = trends + 10 * np.sin(2 * np.pi * hours / 24) + noise
     rows = [(series, at(hour), y) for series, own in enumerate(loads.tolist()) for hour, y in enumerate(own)]
     df = chronological_split(frame(spark, rows, "series_id int, ds timestamp, y double"), None, at(500))
     bands = to_pandas(credible_bands(df.where(is_train()), df.where(is_test()), SeasonalSpec([DAILY])))
@@ -91,17 +85,22 @@ def test_credible_bands_hold_the_truth_and_widen_with_what_is_unknown(spark):
     independent, sluggish = bands[bands.series_id < n_series], bands[bands.series_id == n_series]
 
     assert independent.y.between(independent.y_lower, independent.y_upper).mean() == pytest.approx(0.8, abs=0.02)
-    truth = np.tile(trend[500:], n_series)
+    truth = trends[:n_series, 500:].ravel()
     assert ((independent.trend - truth).abs() < independent.width / 2).mean() == pytest.approx(0.8, abs=0.15)
     assert bands.groupby("series_id").width.is_monotonic_increasing.all()
     assert sluggish.width.mean() > 2 * independent.width.mean()
 
 
-def test_the_posterior_centres_on_the_least_squares_fit(spark, odd_dir):
+def test_the_posterior_matches_the_textbook_formula_on_odd_tables(spark, odd_dir):
     bands = to_pandas(seasonality.seasonal_posterior_uncertainty(spark, odd_dir))
-    expected = brute_force.seasonal_components(odd_dir)
-    assert_same(bands[["series_id", "ds"]], expected[["series_id", "ds"]])
-    both = bands.merge(expected, on=["series_id", "ds"], suffixes=("", "_plain"))
-    for name in ("trend", "daily", "weekly", "yearly", "yhat"):
-        assert ((both[name] - both[f"{name}_plain"]).abs() <= 0.05 * (both[f"{name}_upper"] - both[name]) + 1e-6).all()
-    assert ((bands.y_lower <= bands.yhat_lower) & (bands.yhat_upper <= bands.y_upper)).all()
+    expected = brute_force.seasonal_posterior_uncertainty(odd_dir)
+    assert_same(bands.query("series_id != 4"), expected.query("series_id != 4"), rtol=1e-6, atol=1e-6)
+    # The residuals of the constant series are rounding noise, which no two methods share.
+    np.testing.assert_allclose(bands.query("series_id == 4").yhat, 780.1, rtol=1e-6)
+
+
+def test_credible_bands_cover_held_out_summers_after_one_winter(spark, data_dir):
+    bands = to_pandas(seasonality.seasonal_posterior_uncertainty(spark, data_dir))
+    coverage = bands.y.between(bands.y_lower, bands.y_upper).groupby(bands.series_id).mean()
+    assert coverage.min() > 0.7
+    assert 0.75 < coverage.mean() < 0.95
