@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "password":
         # Other users of the machine can read a command line.
         command.epilog = f"The archives' password is taken from the environment variable {PASSWORD_VARIABLE}."
+    elif parameter.name == "output_dir":
+        command.add_argument(flag, help="the folder for what the job writes; without it nothing is kept")
     elif default is None:
         command.add_argument(flag)
     elif isinstance(default, tuple):
@@ -65,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="morrowatt", description="Day-ahead electricity load forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
+        about = re.sub(r":\w+:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", help="a new folder for the job's main result as Parquet; otherwise it is shown")

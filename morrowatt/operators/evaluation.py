@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from morrowatt.defaults import BAD_DAY_ERROR, LARGE_ERROR, SERIES, WORST_ERROR_QUANTILE
 from morrowatt.functions.errors import r_squared, relative_error, root_mean_squared_error
 from morrowatt.functions.numbers import as_percent
-from morrowatt.functions.times import hour_of, round_to_day, shift_hours, utc_date, weekday_of
+from morrowatt.functions.times import hour_of, round_to_day, utc_date, weekday_of
 from morrowatt.operators.features import holiday_flag
 from morrowatt.operators.filters import drop_missing
 from morrowatt.operators.groups import GROUP_LIMIT, join_summary, split_by_group_size
@@ -23,13 +23,6 @@ from morrowatt.operators.quantiles import exact_quantiles
 from morrowatt.workspace import materialize
 
 
-def within_forecast_span(readings: DataFrame, forecasts: DataFrame, hours_before: int = 0) -> DataFrame:
-    """Narrow years of readings, at the scan, to the span that the forecasts cover."""
-    first = forecasts.agg(shift_hours(F.min("ds"), -hours_before)).scalar()
-    last = forecasts.agg(F.max("ds")).scalar()
-    return readings.where(F.col("ds").between(first, last))
-
-
 def with_errors(scored: DataFrame) -> DataFrame:
     """Add ``ape``, the absolute error as a fraction of the load, null where the load is zero."""
     return drop_missing(scored, ["y", "yhat"]).withColumn("ape", relative_error())

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from morrowatt.defaults import SERIES
 from morrowatt.functions import verbatim
-from morrowatt.functions.times import Instant, instant, is_whole_hour, month_of, to_datetime
+from morrowatt.functions.times import Instant, instant, is_whole_hour, month_of, shift_hours, to_datetime
 
 WINTER = (12, 1, 2)
 SUMMER = (6, 7, 8)
@@ -41,6 +41,13 @@ def trim_period(df: DataFrame, start: Instant, end: Instant | None = None) -> Da
     return df.where(in_period(start, end))
 
 
+def within_forecast_span(history: DataFrame, forecasts: DataFrame, hours_before: int = 0) -> DataFrame:
+    """Narrow years of history, at the scan, to the span that the forecasts cover."""
+    first = forecasts.agg(shift_hours(F.min("ds"), -hours_before)).scalar()
+    last = forecasts.agg(F.max("ds")).scalar()
+    return history.where(F.col("ds").between(first, last))
+
+
 def value_at(df: DataFrame, ts: Instant, cols: Sequence[str], keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series' values at one instant."""
     return df.where(F.col("ds") == instant(ts)).select(*keys, *cols)
@@ -64,7 +71,7 @@ def _any_missing(df: DataFrame, cols: Sequence[str]) -> Column:
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """The rows that have neither null nor NaN in ``subset``. Unlike ``dropna``, this turns outer joins inner."""
+    """The rows that have neither null nor NaN in ``subset``. Unlike ``dropna``, this reaches the scans."""
     return df.where(~_any_missing(df, subset))
 
 

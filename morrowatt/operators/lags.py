@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.defaults import SERIES
 from morrowatt.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, MICROS_PER_HOUR, month_of, year_of
+from morrowatt.operators.filters import drop_missing
 from morrowatt.operators.ordering import number_rows, overlapping_blocks
 
 # The name of a new column -> the column it is taken from, and how far back.
@@ -86,8 +87,8 @@ def previous_day(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = SERIE
 
 def previous_month_mean(df: DataFrame, col: str = "y", keys: Sequence[str] = SERIES) -> DataFrame:
     """Add the mean of ``col`` over the previous calendar month, and the number of hours behind it."""
-    # A key that cannot be null needs no filter on either side of the join, so both reuse one shuffle.
-    monthly = df.withColumn("_month", F.coalesce(year_of() * 12 + month_of(), F.lit(0)))
+    # For join keys that could be null, Spark filters one side only, and the sides then cannot share a shuffle.
+    monthly = drop_missing(df, keys).withColumn("_month", F.coalesce(year_of() * 12 + month_of(), F.lit(0)))
     means = (
         monthly.groupBy(*keys, "_month")
         .agg(F.avg(col).alias("prev_month_mean"), F.count(col).alias("prev_month_hours"))

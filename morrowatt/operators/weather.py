@@ -13,7 +13,7 @@ from morrowatt.functions.times import HOURS_PER_DAY, Instant, instant, month_sta
 from morrowatt.operators.columns import coerce_numeric, select_family
 from morrowatt.operators.filters import drop_missing, on_the_hour
 from morrowatt.operators.joins import attach_register, left_join_on_time
-from morrowatt.operators.lags import lag_name, previous_day
+from morrowatt.operators.lags import add_lags, lag_name, previous_day
 from morrowatt.operators.revisions import TEMPERATURES, last_finite
 from morrowatt.operators.smoothing import exponential_smooth
 
@@ -106,9 +106,14 @@ def align_weather(
     )
 
 
-def attach_weather(load: DataFrame, series: DataFrame, zone_weather: DataFrame) -> DataFrame:
-    """Give every load its series' ``zone_id`` and ``size_ratio`` and that zone's weather, all null if unknown."""
-    return left_join_on_time(attach_register(load, series, *ZONE, "size_ratio"), zone_weather, ZONE)
+def attach_weather(load: DataFrame, series: DataFrame, zone_weather: DataFrame, lags: Sequence[int] = ()) -> DataFrame:
+    """Give every load its series' ``zone_id`` and ``size_ratio`` and that zone's weather, all null if unknown.
+
+    Any ``lags`` of the load are taken between the two joins. Where the register is too large to
+    broadcast, they then reuse its shuffle.
+    """
+    listed = attach_register(load, series, *ZONE, "size_ratio")
+    return left_join_on_time(add_lags(listed, "y", lags) if lags else listed, zone_weather, ZONE)
 
 
 def station_panel(values: DataFrame, stations: DataFrame, cols: Sequence[str] = TEMPERATURES) -> DataFrame:

@@ -70,7 +70,7 @@ def station_expert_forecast(
 ) -> DataFrame:
     """Forecast from yesterday's load and, in cold hours, the change in the forecast of the series' own station."""
     inputs = Inputs(spark, data_dir)
-    load = attach_register(previous_day(inputs.hourly(), ["y"]), inputs["load_series"], *STATION, "size_ratio")
+    load = previous_day(attach_register(inputs.hourly(), inputs["load_series"], *STATION, "size_ratio"), ["y"])
     forecasts = previous_day(inputs.station_values(["temp_fcst"]), ["temp_fcst"], STATION)
     rows = drop_missing(join_on_time(load, forecasts, STATION), ["y_lag_1d", "temp_fcst_lag_1d", "size_ratio"])
     scored = baselines.station_expert_forecast(rows, gradient, gate)

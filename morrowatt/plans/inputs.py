@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame
 from morrowatt.defaults import FORECAST, PERIOD_END, PERIOD_START, SERIES, ZONE
 from morrowatt.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK, Instant
 from morrowatt.operators import datasets, revisions
-from morrowatt.operators.evaluation import within_forecast_span
-from morrowatt.operators.filters import drop_missing, on_the_hour, trim_period
+from morrowatt.operators.filters import drop_missing, on_the_hour, trim_period, within_forecast_span
 from morrowatt.operators.joins import attach_calendar, join_on_time
-from morrowatt.operators.lags import add_lags
 from morrowatt.operators.weather import align_weather, attach_weather, weighted_temperature
 from morrowatt.sources.tables import Tables
 
@@ -39,8 +37,8 @@ class Inputs(Tables):
         """What was known a day ahead about each zone and hour."""
         return align_weather(self.zone_temperatures())
 
-    def with_weather(self, load: DataFrame, zone_weather: DataFrame) -> DataFrame:
-        return attach_weather(load, self["load_series"], zone_weather)
+    def with_weather(self, load: DataFrame, zone_weather: DataFrame, lags: Sequence[int] = ()) -> DataFrame:
+        return attach_weather(load, self["load_series"], zone_weather, lags)
 
     def with_holidays(self, df: DataFrame) -> DataFrame:
         return attach_calendar(df, self["holidays"])
@@ -56,7 +54,7 @@ class Inputs(Tables):
 
     def day_ahead_rows(self, lags: Sequence[int] = (HOURS_PER_DAY,)) -> DataFrame:
         """Every hourly load with its lags, its series' ``size_ratio`` and the aligned weather."""
-        return self.with_weather(add_lags(self.hourly(), "y", lags), self.aligned_weather())
+        return self.with_weather(self.hourly(), self.aligned_weather(), lags)
 
     def enriched_rows(self, start: Instant = PERIOD_START, end: Instant = PERIOD_END) -> DataFrame:
         """The prepared hours of a period, with calendar fields and past values."""

@@ -61,10 +61,10 @@ def follow_expert_forecast(
 ) -> DataFrame:
     """Issue the temperature-corrected forecast for a day later for each reading that has arrived or was revised.
 
-    Keeps ``expert_forecast``. The weather is read once per run, so schedule this job rather than leave it running.
+    Keeps ``expert_forecast``. A run sees the weather files as they were at its start, so it cannot be left running.
     """
     inputs, layout = Inputs(spark, data_dir), Layout(period, buckets)
-    job = ExpertForecastStream(spark, inputs["load_series"], inputs.aligned_weather(), output_dir, layout)
+    job = ExpertForecastStream(spark, inputs["load_series"], inputs.zone_temperatures(), output_dir, layout)
     return job.run(inputs.stream("load_readings", files_per_batch))
 
 

@@ -25,15 +25,17 @@ def data_lines(files: DataFrame, text: Column, labels: Sequence[str]) -> DataFra
     )
 
 
-def with_verdict(lines: DataFrame, n_fields: Column | int, numbers_ok: Column) -> DataFrame:
-    """Add the first ``reason`` that applies to lines that have ``fields`` and a parsed ``ds``."""
+def with_verdict(lines: DataFrame, n_fields: Column | int, numbers_ok: Column, keep: Sequence[str]) -> DataFrame:
+    """Judge lines that have ``fields`` and a parsed ``ds`` by the first ``reason`` that applies."""
     reason = (
         F.when(F.size("fields") != n_fields, "field_count")
         .when(F.col("ds").isNull(), "bad_time")
         .when(~numbers_ok, "bad_number")
     )
     judged = lines.withColumn("reason", reason)
-    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    judged = judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    # No filter can pass a generator. One that was pushed below here would parse the line again for every mention.
+    return judged.select(F.inline(F.array(F.struct(*keep, "line_no", "ds", "reason", "line_text"))))
 
 
 def _header(text: Column) -> Column:
@@ -73,8 +75,7 @@ def judge_wide_lines(
         .withColumn("cells", cells)
     )
     numbers_ok = F.forall("cells", lambda cell: is_number_or_missing(cell.text))
-    judged = with_verdict(lines, F.col("n_fields"), numbers_ok)
-    return judged.select(*labels, "line_no", "ds", "cells", "reason", "line_text")
+    return with_verdict(lines, F.col("n_fields"), numbers_ok, [*labels, "cells"])
 
 
 def accepted(judged: DataFrame) -> DataFrame:

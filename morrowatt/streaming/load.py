@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from morrowatt.defaults import SERIES
 from morrowatt.functions.numbers import is_finite
-from morrowatt.functions.times import hour_of, is_whole_hour, midnight, shift_days, shift_hours, utc_date
+from morrowatt.functions.times import HOURS_PER_DAY, hour_of, is_whole_hour, midnight, shift_days, shift_hours, utc_date
 from morrowatt.models.baselines import expert_forecast
-from morrowatt.operators.filters import on_the_hour
+from morrowatt.operators.filters import on_the_hour, within_forecast_span
 from morrowatt.operators.gaps import bit_at
 from morrowatt.operators.revisions import keep_greatest, usable_readings
-from morrowatt.operators.weather import attach_weather
+from morrowatt.operators.weather import align_weather, attach_weather
 from morrowatt.sources.keyed_table import KeyedTable, Layout
 from morrowatt.streaming.runner import StreamJob
-from morrowatt.workspace import materialize
 
 HOUR_KEY = (*SERIES, "ds")
 DAY_KEY = (*SERIES, "load_date")
@@ -52,13 +51,13 @@ class ExpertForecastStream(StreamJob):
         self,
         spark: SparkSession,
         series: DataFrame,
-        aligned_weather: DataFrame,
+        zone_temperatures: DataFrame,
         output_dir: str | None = None,
         layout: Layout = Layout(),
     ):
         super().__init__(spark, output_dir, layout)
         self.series = series
-        self.weather = materialize(aligned_weather.select("zone_id", "ds", "temp_fcst", "temp_obs_lag_1d"))
+        self.zone_temperatures = zone_temperatures
         schema = "series_id bigint, ds timestamp, y_lag_1d double, yhat double, received_at timestamp"
         self.table = self.keyed_table("expert_forecast", schema, HOUR_KEY)
 
@@ -67,8 +66,9 @@ class ExpertForecastStream(StreamJob):
             *SERIES, shift_days("ds", 1).alias("ds"), F.col("y").alias("y_lag_1d"), "received_at"
         )
         latest = keep_greatest(tomorrow, HOUR_KEY, ["received_at", "y_lag_1d"])
+        weather = align_weather(within_forecast_span(self.zone_temperatures, tomorrow, HOURS_PER_DAY))
         self.table.merge(
-            expert_forecast(attach_weather(latest, self.series, self.weather)),
+            expert_forecast(attach_weather(latest, self.series, weather)),
             lambda rows: keep_greatest(rows, HOUR_KEY, ["received_at", "y_lag_1d", "yhat"]),
             self.table.partitions_of(tomorrow),
         )

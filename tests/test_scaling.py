@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from morrowatt import session, workspace
+from morrowatt.operators.filters import within_forecast_span
 from morrowatt.plans import baselines, evaluation, exploration, features, quality, regression
+from morrowatt.plans.inputs import Inputs
 
 LAZY_JOBS = [
     features.hourly_load,
@@ -54,6 +56,20 @@ def test_time_filters_reach_every_scan_of_a_feed(plan_of, job):
     assert scans and all(re.search(r"(GreaterThanOrEqual|EqualTo)\(ds,", filters) for filters in scans)
 
 
+def test_monthly_means_reuse_the_shuffle_of_the_hours(spark, data_dir, capsys):
+    means = features.previous_month_mean_load(spark, data_dir)
+    means.toArrow()
+    means.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_the_span_of_the_forecasts_reaches_the_scan_of_the_history(spark, odd_dir, capsys):
+    inputs = Inputs(spark, odd_dir)
+    within_forecast_span(inputs.zone_temperatures(), inputs["issued_forecasts"]).explain("formatted")
+    filters = re.findall(r"Filter\nInput .*received_at.*\nCondition : (.*)", capsys.readouterr().out)
+    assert filters and all("Subquery" in condition for condition in filters)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(workspace.shared_root(spark).removeprefix("file:") in file for file in files)
