@@ -8,11 +8,13 @@ from morrowatt.functions import ColumnOrName, as_column
 
 
 def heating_degrees(col: ColumnOrName, below: float = HEATING_BELOW) -> Column:
+    """``max(0, below - T)``."""
     temperature = as_column(col)
     return F.when(temperature >= below, 0.0).otherwise(below - temperature)
 
 
 def cooling_degrees(col: ColumnOrName, above: float = COOLING_ABOVE) -> Column:
+    """``max(0, T - above)``."""
     temperature = as_column(col)
     return F.when(temperature <= above, 0.0).otherwise(temperature - above)
 

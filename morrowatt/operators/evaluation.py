@@ -148,6 +148,7 @@ def worst_errors(
 
 
 def large_errors(scored: DataFrame, threshold: float = LARGE_ERROR) -> DataFrame:
+    """The rows whose relative error, in either direction, reaches ``threshold``."""
     return with_errors(scored).where(F.col("ape") >= threshold)
 
 

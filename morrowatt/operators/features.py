@@ -37,11 +37,12 @@ def degree_features(
 
 
 def holiday_names(holidays: DataFrame) -> list[str]:
-    """The distinct names of the holiday calendar, sorted. They become part of a model's layout."""
+    """The sorted names that a model's layout needs. They are few: a calendar does not grow with the grid."""
     return sorted(row.holiday for row in holidays.select("holiday").distinct().collect())
 
 
 def holiday_flag() -> Column:
+    """1 where ``holiday`` has a name, else 0."""
     return F.col("holiday").isNotNull().cast("int")
 
 

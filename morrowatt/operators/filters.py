@@ -28,6 +28,7 @@ def in_slice(start: Instant, days: int = 1) -> Column:
 
 
 def time_slice(df: DataFrame, start: Instant, days: int = 1) -> DataFrame:
+    """The rows :func:`in_slice`: 25 hourly ones for a day."""
     return df.where(in_slice(start, days))
 
 
@@ -38,6 +39,7 @@ def in_period(start: Instant, end: Instant | None = None) -> Column:
 
 
 def trim_period(df: DataFrame, start: Instant, end: Instant | None = None) -> DataFrame:
+    """The rows :func:`in_period`. Take lags first, or those at the start of the period are lost."""
     return df.where(in_period(start, end))
 
 
@@ -54,6 +56,7 @@ def value_at(df: DataFrame, ts: Instant, cols: Sequence[str], keys: Sequence[str
 
 
 def filter_months(df: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The rows of these UTC months, such as :data:`WINTER`, in any year."""
     return df.where(month_of().isin(*months))
 
 

@@ -31,17 +31,13 @@ def bind_columns(left: DataFrame, right: DataFrame, keys: Sequence[str] = SERIES
     return join_on_time(left, right, keys)
 
 
-def lookup_offset(
-    df: DataFrame, cols: Mapping[str, str], hours: int, keys: Sequence[str] = SERIES, source: DataFrame | None = None
-) -> DataFrame:
-    """Add the values that ``source`` (``df`` itself by default) has exactly ``hours`` earlier.
+def lookup_offset(df: DataFrame, cols: Mapping[str, str], hours: int, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add the values of exactly ``hours`` earlier; ``cols`` maps the columns to fetch to their new names.
 
-    ``cols`` maps the columns to fetch to their new names.
+    Unlike a window, a join lets a later filter on ``ds`` reach the scan, which suits looking up a few instants.
     """
-    earlier = (df if source is None else source).select(
-        *keys, shift_hours("ds", hours).alias("ds"), *(F.col(old).alias(new) for old, new in cols.items())
-    )
-    return left_join_on_time(df, earlier, keys)
+    renamed = (F.col(old).alias(new) for old, new in cols.items())
+    return left_join_on_time(df, df.select(*keys, shift_hours("ds", hours).alias("ds"), *renamed), keys)
 
 
 def attach_calendar(df: DataFrame, calendar: DataFrame, day: str = "holiday_date") -> DataFrame:

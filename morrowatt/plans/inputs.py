@@ -14,6 +14,8 @@ from morrowatt.sources.tables import Tables
 
 
 class Inputs(Tables):
+    """The input tables by name, and what is derived from them as methods."""
+
     def readings(self) -> DataFrame:
         """``(series_id, ds, y)`` at full resolution, revisions settled."""
         return revisions.current_readings(self["load_readings"])
