@@ -137,14 +137,15 @@ def worst_errors(
     """
     ape, threshold = F.col("ape"), F.col("threshold")
     judged = join_summary(with_errors(scored), materialize(error_quantile(scored, q, keys)), keys)
-    above = judged.where(ape > threshold)
-    few_ties, many_ties = split_by_group_size(judged.where(ape == threshold), keys, group_limit)
+    worst = materialize(judged.where(ape >= threshold))
+    above = worst.where(ape > threshold)
+    few_ties, many_ties = split_by_group_size(worst.where(ape == threshold), keys, group_limit)
     worst_first = Window.partitionBy(*keys).orderBy(ape.desc(), "ds")
     ranked = above.union(few_ties).withColumn("error_rank", F.row_number().over(worst_first).cast("long"))
     if many_ties is None:
         return ranked
     ties = join_summary(number_rows(many_ties, keys, group_limit), above.groupBy(*keys).count(), keys, "left")
-    return ranked.union(ties.select(*judged.columns, F.coalesce("count", F.lit(0)) + F.col("row_no") + 1))
+    return ranked.union(ties.select(*worst.columns, F.coalesce("count", F.lit(0)) + F.col("row_no") + 1))
 
 
 def large_errors(scored: DataFrame, threshold: float = LARGE_ERROR) -> DataFrame:
