@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.operators.checks import require_schema
-from morrowatt.session import tune
 
 SCHEMAS = {
     "load_readings": "series_id bigint, ds timestamp, y double, received_at timestamp, remark string",
@@ -27,7 +26,7 @@ class Tables:
     """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:

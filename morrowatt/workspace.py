@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,8 @@ class ScratchFolder(Folder):
         self._files.deleteOnExit(self._location)
 
 
-_scratch_folders: list[ScratchFolder] = []
+_scratch_folders: dict[str, ScratchFolder] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -81,7 +83,7 @@ def scratch_path(spark: SparkSession) -> str:
     """A new shared folder that lasts until the application ends, or until :func:`release_scratch`."""
     folder = ScratchFolder(spark, shared_root(spark))
     folder.remove_on_exit()
-    _scratch_folders.append(folder)
+    _scratch_folders[folder.path] = folder
     return folder.path
 
 
@@ -91,15 +93,24 @@ def release_scratch() -> None:
     Frames that earlier jobs returned may read from them, so save those first.
     """
     while _scratch_folders:
-        _scratch_folders.pop().remove()
+        _scratch_folders.popitem()[1].remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, into a scratch Parquet table, and return a reader of that table."""
-    path = f"{scratch_path(df.sparkSession)}/rows"
+    folder = scratch_path(df.sparkSession)
     # Without dictionaries the table is quicker to write, and its size is a fair guide to its size in memory.
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(_scratch_tables.pop(table, None), None):
+            folder.remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
