@@ -1,14 +1,13 @@
 """Toxicity from a weighted lexicon, matched in folded text by one Aho-Corasick automaton."""
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from morrowatt.llm.folding import fold
@@ -22,9 +21,8 @@ EXCEPTIONS = (
     "pond scum", "soap scum", "take out the trash", "trash bag*", "trash bin*", "trash can", "trash cans",
 )
 
-_STEM_LENGTHS = range(3, 10)
+_STEM_LENGTHS = (3, 10)
 _LONGEST_TERM = 40
-_MATCHES_WANTED = 2
 _VERDICT = "score double, evidence double, terms array<string>"
 
 
@@ -102,36 +100,36 @@ def fit_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
-    min_support: int = 3,
-    min_precision: float = 0.9,
-    max_terms: int = 2000,
+    min_precision: float = 0.6,
+    min_significance: float = 10.0,
+    max_terms: int = 5000,
     max_rows: int = MAX_ROWS,
 ) -> Lexicon:
     """Learn terms, weights and threshold from at most ``max_rows`` rows of ``labels`` (``doc_id``, ``label``).
 
-    Candidates are the ``max_terms`` most frequent words and stems of which ``min_precision`` of the texts are
-    toxic; copies of a text count once. Going by frequency, one is kept if it adds a match to ``min_support``
-    toxic texts that had fewer than two, which leaves out words that are merely in bad company. Its weight is the
-    log ratio of its frequencies in toxic and other texts. Without toxic rows the lexicon is empty.
+    A word or stem is a term if ``min_precision`` of its uses are in toxic texts, and the log-likelihood ratio
+    against chance reaches ``min_significance``. The best ``max_terms`` are tested a second time, counting uses
+    beside the same neighbour once, so that the words of one much-copied toxic text do not all become terms. A
+    weight is the log ratio of the term's rates in toxic and other text. Unless both labels occur, none is learned.
     """
     with labelled_sample(docs, labels, max_rows) as sample:
         texts = store(sample.select(per_text(_fold_all, "string").alias("text"), "label").distinct())
-    counts = texts.mapInArrow(_count_terms, "term string, toxic long, clean long").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    likely = counts.where((toxic >= min_support) & (toxic >= min_precision * (toxic + clean)))
-    # Of terms that match the same texts the narrowest comes first: the longest, and a word before its stem.
-    order = toxic.desc(), clean, F.length(F.btrim("term", F.lit("*"))).desc(), "term"
-    candidates = {row.term: row for row in likely.orderBy(*order).take(max_terms)}
-
-    sizes = Counter(dict(texts.groupBy("label").count().collect()))
-    prior = (sizes[0] + 1) / (sizes[1] + 1)
-    terms = _needed_terms(texts.where(F.col("label") == 1), list(candidates), exceptions, min_support)
-    ratios = {term: prior * (candidates[term].toxic + 0.5) / (candidates[term].clean + 0.5) for term in terms}
+    length = F.length("text")
+    chance = texts.agg(F.try_divide(F.sum(length * F.col("label")), F.sum(length))).first()[0] or 0.0
+
+    def telling(uses: DataFrame) -> DataFrame:
+        significance = _significance(chance)
+        precise = F.col("toxic") >= max(min_precision, chance) * (F.col("toxic") + F.col("clean"))
+        return uses.where(precise & (significance >= min_significance)).orderBy(significance.desc(), *_narrowest())
+
+    candidates = store(telling(_uses_of_terms(texts)).limit(max_terms))
+    independent = _independent_uses(texts.where(F.col("label") == 1), [row.term for row in candidates.collect()])
+    terms = _unrelated(telling(candidates.drop("toxic").join(independent, "term")).collect())
+    ratios = {row.term: row.toxic / chance / ((row.clean + 0.5) / (1 - chance)) for row in terms}
     lexicon = Lexicon({term: math.log(ratio) for term, ratio in ratios.items() if ratio > 1}, exceptions)
 
     weighed = texts.select(lexicon.verdict()["evidence"].alias("evidence"), "label").toArrow()
-    release(texts)
+    release(texts, candidates)
     threshold = _best_threshold(weighed["evidence"].to_numpy(), weighed["label"].to_numpy())
     return replace(lexicon, threshold=threshold or lexicon.threshold)
 
@@ -140,39 +138,56 @@ def _fold_all(texts: pa.Array) -> pa.Array:
     return pa.array([fold(text) for text in texts.to_pylist()], pa.string())
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each word and stem occurs, a thousand texts at a time."""
-    for rows in (batch.slice(start, 1000) for batch in batches for start in range(0, len(batch), 1000)):
-        clean, toxic = Counter(), Counter()
-        for text, label in zip(rows["text"].to_pylist(), rows["label"].to_pylist()):
-            words = {word for word in text.split() if len(word) <= _LONGEST_TERM}
-            stems = {word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
-            (toxic if label else clean).update(words | stems)
-        terms = list(clean.keys() | toxic.keys())
-        columns = {"term": terms, "toxic": [toxic[term] for term in terms], "clean": [clean[term] for term in terms]}
-        yield pa.record_batch(columns, pa.schema({"term": pa.string(), "toxic": pa.int64(), "clean": pa.int64()}))
-
-
-def _needed_terms(toxic: DataFrame, candidates: list[str], exceptions: Sequence[str], min_support: int) -> list[str]:
-    """A greedy cover of the toxic texts, from where each candidate first occurs in each."""
-    matcher = _Matcher(candidates, exceptions)
-
-    def first_places(texts: pa.Array) -> pa.Array:
-        places = [{term: start for start, term in reversed(matcher.matches(text))} for text in texts.to_pylist()]
-        return pa.array(places, pa.map_(pa.string(), pa.int64()))
-
-    places = defaultdict(list)
-    for number, (found,) in enumerate(toxic.select(per_text(first_places, "map<string, long>")).collect()):
-        for term, start in found.items():
-            places[term].append((number, start))
-    needed, matched = [], defaultdict(set)
-    for term in candidates:
-        gains = [n for n, start in places[term] if len(matched[n]) < _MATCHES_WANTED and start not in matched[n]]
-        if len(gains) >= min_support:
-            needed.append(term)
-            for number, start in places[term]:
-                matched[number].add(start)
-    return needed
+def _uses_of_terms(texts: DataFrame) -> DataFrame:
+    """``(term, toxic, clean)`` for all words and their stems. A word counts once per text."""
+    words = texts.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    words = words.where(F.length("word").between(1, _LONGEST_TERM)).groupBy("word")
+    words = words.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length <= F.length("word"))
+    stems = F.transform(lengths, lambda length: F.concat(F.left("word", length), F.lit("*")))
+    terms = words.withColumn("term", F.explode(F.array_append(stems, F.col("word"))))
+    return terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _independent_uses(toxic: DataFrame, terms: list[str]) -> DataFrame:
+    """``(term, toxic)``: the number of different words before its uses, or after them if those are fewer."""
+    matcher = _Matcher(terms, ())
+
+    def neighbours(text: str, start: int) -> tuple[str, str]:
+        end = text.find(" ", start + 1)
+        return text[text.rfind(" ", 0, start) + 1 : end], text[start : text.find(" ", end + 1)]
+
+    def uses(texts: pa.Array) -> pa.Array:
+        found = [[(term, *neighbours(text, at)) for at, term in matcher.matches(text)] for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(["term", "before", "after"], pa.string()))))
+
+    found = toxic.select(F.inline(per_text(uses, "array<struct<term: string, before: string, after: string>>")))
+    return found.groupBy("term").agg(F.least(F.count_distinct("before"), F.count_distinct("after")).alias("toxic"))
+
+
+def _significance(chance: float) -> Column:
+    """The log-likelihood ratio of the term's own share of toxic uses against that of all text."""
+    total = F.col("toxic") + F.col("clean")
+    sides = (F.col("toxic"), chance), (F.col("clean"), 1 - chance)
+    return sum(F.coalesce(uses * F.log(F.try_divide(uses, total * share)), F.lit(0.0)) for uses, share in sides)
+
+
+def _narrowest() -> list[Column]:
+    """Of terms with the same uses the longest comes first, and a word before its stem."""
+    return [F.length(F.btrim("term", F.lit("*"))).desc(), F.col("term")]
+
+
+def _unrelated(ranked: list[Row]) -> list[Row]:
+    """Leave out each term that is a stem of a better one, or has a better one as its stem."""
+
+    def covers(stem: str, term: str) -> bool:
+        return stem.endswith("*") and term.startswith(stem[:-1])
+
+    kept = []
+    for row in ranked:
+        if not any(covers(better.term, row.term) or covers(row.term, better.term) for better in kept):
+            kept.append(row)
+    return kept
 
 
 def _best_threshold(evidence: np.ndarray, labels: np.ndarray) -> float | None:
