@@ -77,6 +77,17 @@ def lookup(df: DataFrame, facts: DataFrame, keys: dict[str, Column], how: str =
     return joined.withColumns(added).drop(*ours.values(), *theirs.values())
 
 
+def join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give rows the summary of their group, where one group may be a large share of them.
+
+    Adaptive execution splits a hot key only in a join of two fresh shuffles. Joining on a struct of the keys keeps
+    Spark from sharing a partitioning with the aggregate before the join, or with one after it.
+    """
+    key = spare_name("key")
+    left, right = (side.withColumn(key, F.struct(*keys)) for side in (df, summary))
+    return left.join(right.drop(*keys), key, how).drop(key)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder, free the shuffle files that made it, and read it back."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

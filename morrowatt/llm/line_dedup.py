@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
-from morrowatt.llm.frames import WORD, identified, identity, let, lookup, store, with_fields
+from morrowatt.llm.frames import WORD, identified, identity, join_back, let, lookup, store, with_fields
 from morrowatt.llm.hashing import mix, pieces, split_lines
 from morrowatt.llm.minhash import Banding, character_shingles
 from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
@@ -83,7 +83,7 @@ class LineDedup:
     def _cut_into_tiles(self, members: DataFrame, *keys: str) -> DataFrame:
         counts = members.groupBy(*keys).agg(F.ceil(F.count("*") / self.tile_size).alias("n_tiles"))
         index = F.pmod(F.xxhash64(*keys, "node"), F.col("n_tiles"))
-        return members.join(counts, list(keys)).withColumn("tile", F.xxhash64(*keys, index))
+        return join_back(members, counts, keys).withColumn("tile", F.xxhash64(*keys, index))
 
     def _cells_across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
         """In buckets of several tiles, put each tile of lines outside the main component beside every other tile."""
@@ -91,7 +91,7 @@ class LineDedup:
         members = members.select("bucket", "node", F.coalesce("root", "node").alias("root"))
         sizes = members.groupBy("bucket", "root").count()
         main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-        members = members.join(main, "bucket").withColumn("in_main", F.col("root") == F.col("main"))
+        members = join_back(members, main, ["bucket"]).withColumn("in_main", F.col("root") == F.col("main"))
         tiles = _gather_tiles(self._cut_into_tiles(members, "bucket", "in_main"), "bucket", "in_main")
         strays = tiles.where(~F.col("in_main")).select("bucket", "tile", "nodes").toDF("bucket", "own", "strays")
         cells = strays.join(tiles, "bucket").where(F.col("in_main") | (F.col("own") <= F.col("tile")))
@@ -128,7 +128,7 @@ class _BandSearch:
     def _keys(self, rows: pa.RecordBatch) -> tuple[pa.Array, Ragged]:
         lines = pc.unique(pc.split_pattern(rows["text"], "\n").flatten())
         lines = lines.filter(pc.match_substring_regex(lines, WORD))
-        keys = [self.banding.keys(character_shingles(few.to_pylist(), self.width)).ravel() for few in pieces(lines)]
+        keys = [self.banding.keys(few.to_pylist(), self.width).ravel() for few in pieces(lines)]
         keys = fingerprints(np.concatenate(keys), self.n_buckets)
         return lines, Ragged.of_sizes(keys, np.full(len(lines), self.banding.bands))
 
@@ -174,5 +174,5 @@ def _later_occurrences(docs: DataFrame, components: DataFrame) -> DataFrame:
     lines = lines.where(F.col("line").rlike(WORD)).select(place, _digest("line").alias("node"))
     lines = lines.join(components, "node", "left").select("place", F.coalesce("root", "node").alias("root"))
     firsts = lines.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    later = lines.join(firsts, "root").where(F.col("place") != F.col("first")).select("place.*")
+    later = join_back(lines, firsts, ["root"]).where(F.col("place") != F.col("first")).select("place.*")
     return later.groupBy(*identity()).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))

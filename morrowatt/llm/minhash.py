@@ -6,57 +6,63 @@ hashing with the densification of Shrivastava, "Optimal Densification for Fast a
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 
 from morrowatt.llm.hashing import BASE, WHITESPACE, mix
 from morrowatt.llm.ragged import Ragged
 
+_EMPTY = 0xFFFFFFFF
+_SCRAMBLER = 0x85EBCA6B
 
-def character_shingles(lines: Sequence[str], width: int) -> Ragged:
+
+def character_shingles(lines: Sequence[str], width: int, dtype: type = np.uint64) -> Ragged:
     """The hash of every ``width`` code points in a row, blanks at a line's ends aside. A shorter line is one."""
     padded = [line.strip(WHITESPACE).ljust(width, "\n") for line in lines]
-    points = np.frombuffer("".join([*padded, "\n" * (width - 1)]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    hashes = Ragged.of_sizes(np.zeros(len(points) - width + 1, np.uint64), [len(line) for line in padded])
-    rolled = hashes.values
+    points = np.frombuffer("".join([*padded, "\n" * (width - 1)]).encode("utf-32-le"), np.uint32)
+    hashes = Ragged.of_sizes(np.zeros(len(points) - width + 1, dtype), [len(line) for line in padded])
+    rolled, base = hashes.values, np.uint64(BASE).astype(dtype)
     for shift in range(width):
         rolled += points[shift : shift + len(rolled)]
-        rolled *= BASE
+        rolled *= base
     within_line = np.ones(len(rolled), bool)
     within_line[hashes.offsets[1:, None] - np.arange(1, width)] = False
-    return Ragged.of_sizes(mix(rolled[within_line]), hashes.sizes - width + 1)
+    return Ragged.of_sizes(rolled[within_line], hashes.sizes - width + 1)
 
 
-@dataclass(frozen=True)
 class Banding:
     """Lines of Jaccard similarity ``s`` share a band key with a probability of ``1 - (1 - s ** rows) ** bands``.
 
     By default that is 99.6% at 0.75 and 99.98% at 0.8.
     """
 
-    bands: int = 28
-    rows: int = 6
+    def __init__(self, bands: int = 28, rows: int = 6):
+        self.bands, self.rows = bands, rows
+        n_bins = bands * rows
+        noise = mix(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins)
+        self._factors = noise[0] | 1
+        # A row per attempt: how far from each bin is the one that it tries to copy.
+        self._steps = (noise.argsort(axis=0) - np.arange(n_bins)).astype(np.int32)
 
-    def signatures(self, shingles: Ragged) -> np.ndarray:
-        """A row of ``bands * rows`` minima per line. Every line must have a shingle."""
-        n_bins, empty = self.bands * self.rows, np.iinfo(np.uint64).max
-        bins = ((shingles.values >> 32) * n_bins >> 32).view(np.int64)
-        minima = np.full(len(shingles) * n_bins, empty, np.uint64)
-        np.minimum.at(minima, shingles.spread(np.arange(len(shingles)) * n_bins) + bins, shingles.values >> 1)
+    def signatures(self, lines: Sequence[str], width: int) -> np.ndarray:
+        """A row of ``bands * rows`` minima per line."""
+        shingles, n_bins = character_shingles(lines, width, np.uint32), self.bands * self.rows
+        hashes = (shingles.values ^ (shingles.values >> 15)) * _SCRAMBLER
+        cells = shingles.spread(np.arange(len(lines)) * n_bins)
+        cells += (hashes >> 16) * n_bins >> 16
+        minima = np.full(len(lines) * n_bins, _EMPTY, np.uint32)
+        np.minimum.at(minima, cells, hashes >> 1)
 
-        donors = mix(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort(axis=1)
-        dense, waiting = minima.copy(), np.flatnonzero(minima == empty)
+        dense, waiting = minima.copy(), np.flatnonzero(minima == _EMPTY)
         own_bin = waiting % n_bins
-        for step in donors.T - np.arange(n_bins):
+        for step in self._steps:
             dense[waiting] = offered = minima[waiting + step[own_bin]]
-            unlucky = np.flatnonzero(offered == empty)
+            unlucky = np.flatnonzero(offered == _EMPTY)
             if not len(unlucky):
                 break
             waiting, own_bin = waiting[unlucky], own_bin[unlucky]
         return dense.reshape(-1, n_bins)
 
-    def keys(self, shingles: Ragged) -> np.ndarray:
+    def keys(self, lines: Sequence[str], width: int) -> np.ndarray:
         """A row of band keys per line."""
-        factors = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | 1
-        return mix((self.signatures(shingles) * factors).reshape(-1, self.bands, self.rows).sum(axis=2))
+        return mix((self.signatures(lines, width) * self._factors).reshape(-1, self.bands, self.rows).sum(axis=2))
