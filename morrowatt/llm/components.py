@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.frames import store
+from morrowatt.llm.frames import join_back, store
 from morrowatt.workspace import release
 
 
@@ -51,9 +51,10 @@ def _smallest_parents(forest: DataFrame) -> DataFrame:
 
 def _unite_parents(forest: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return forest.join(_smallest_parents(forest), "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    return join_back(forest, _smallest_parents(forest), ["node"]).select(moved, "smallest").toDF("node", "root")
 
 
 def _halve_paths(forest: DataFrame) -> DataFrame:
     grandparents = _smallest_parents(forest).withColumnRenamed("node", "root")
-    return forest.join(grandparents, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    joined = join_back(forest, grandparents, ["root"], "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))

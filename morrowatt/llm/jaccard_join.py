@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
-from morrowatt.llm.frames import LAST_ID, identified, identity, lookup, row_hash, spare_name, store
+from morrowatt.llm.frames import LAST_ID, identified, identity, join_back, lookup, row_hash, spare_name, store
 from morrowatt.llm.hashing import shingle_sets, split_words
 from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
 from morrowatt.llm.ragged import Ragged
@@ -88,22 +88,22 @@ class JaccardJoin:
 
         classes = store(_classes(sets))
         families = store(_families(classes, threshold))
-        members = store(_set_apart_cliques(families, threshold, self.tile_size))
-        links = store(self._counted_links(members, threshold).unionByName(_clique_links(members)))
+        members = store(_set_apart_cliques(families, classes, threshold, self.tile_size))
+        links = store(self._counted_links(members, classes, threshold).unionByName(_clique_links(members)))
         roots = connected_components(links.select("node", "partner"))
         linked = store(_per_document(sets, _per_class(classes, links, roots, threshold)))
         release(sets, classes, families, members, links, roots)
         return linked
 
-    def _counted_links(self, members: DataFrame, threshold: Fraction) -> DataFrame:
+    def _counted_links(self, members: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
         """``(node, partner, n_links)`` from the partial overlaps of all pairs of tiles that can hold a link."""
         needed = F.greatest(F.count("*") / self.tile_size, F.sum("n_shared") / _TILE_NGRAMS)
         tile_counts = members.groupBy("family").agg(F.count("*").alias("n_classes"), F.ceil(needed).alias("n_tiles"))
         tile = _tile("family", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-        tiled = members.join(tile_counts.drop("n_classes"), "family").withColumn("tile", tile)
+        tiled = join_back(members, tile_counts, ["family"]).withColumn("tile", tile)
 
-        segments = _segments(tiled, _pivots(members, self.fragments))
-        meetings = _tile_pairs(members, tile_counts, threshold)
+        segments = _segments(tiled.join(classes.select("node", "ranks"), "node"), _pivots(classes, self.fragments))
+        meetings = _tile_pairs(members.join(classes.select("node", _prefix(threshold)), "node"), tile_counts)
         meetings = meetings.join(segments.toDF("left", "fragment", "left_segments"), "left")
         meetings = meetings.join(segments.toDF("right", "fragment", "right_segments"), ["right", "fragment"])
         count = F.arrow_udf(_partial_overlaps, "array<int>")("left_segments", "right_segments")
@@ -147,7 +147,10 @@ class _GlobalOrder:
             hashlib.blake2b(size.tobytes() + row.tobytes(), digest_size=16).digest() if len(row) else None
             for size, row in zip(sets.sizes, ordered)
         ]
-        found = {"size": sets.sizes, "node": pa.array(nodes, pa.binary()), "ranks": ordered.to_arrow()}
+        # One document of a class is enough to carry its n-grams.
+        carries = np.isin(np.arange(len(nodes)), list({node: row for row, node in enumerate(nodes)}.values()))
+        carried = ordered.to_arrow().take(pa.array(np.arange(len(nodes)), mask=~carries))
+        found = {"size": sets.sizes, "node": pa.array(nodes, pa.binary()), "ranks": carried}
         return pa.table({"doc_order": rows["doc_order"], "text_hash": rows["text_hash"], **found})
 
 
@@ -157,44 +160,45 @@ def _frequency_levels(counts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _classes(sets: DataFrame) -> DataFrame:
-    alike = [F.first(name).alias(name) for name in ("size", "ranks")]
+    alike = [F.first(name, ignorenulls=True).alias(name) for name in ("size", "ranks")]
     first = F.min(F.struct(*identity())).alias("first_doc")
     classes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(F.count("*").alias("n_docs"), first, *alike)
     return classes.withColumn("n_shared", F.size("ranks").cast("long"))
 
 
-def _prefix_ranks(threshold: Fraction) -> Column:
-    """One row per shared n-gram of the prefix. A partner cannot do without all of them and still be similar."""
+def _prefix(threshold: Fraction) -> Column:
+    """The shared n-grams of the prefix. A partner cannot do without all of them and still be similar."""
     least_overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    return F.explode(F.slice("ranks", 1, (F.col("n_shared") - least_overlap + 1).cast("int"))).alias("rank")
+    return F.slice("ranks", 1, (F.col("n_shared") - least_overlap + 1).cast("int")).alias("prefix")
 
 
 def _families(classes: DataFrame, threshold: Fraction) -> DataFrame:
     """Each class draws an even ticket, and joins the lowest among those it shares a prefix n-gram with."""
     ticket = F.shiftleft(F.xxhash64(F.lit("ticket"), "node"), 1).alias("ticket")
-    prefixes = classes.select("node", ticket, _prefix_ranks(threshold))
+    prefixes = classes.select("node", _prefix(threshold)).select("node", ticket, F.explode("prefix").alias("rank"))
     lowest = prefixes.groupBy("rank").agg(F.min("ticket").alias("family"))
-    chosen = prefixes.join(lowest, "rank").groupBy("node").agg(F.min("family").alias("family"))
-    return classes.drop("first_doc").join(chosen, "node")
+    chosen = join_back(prefixes, lowest, ["rank"]).groupBy("node").agg(F.min("family").alias("family"))
+    return classes.select("node", "n_docs", "size", "n_shared").join(chosen, "node")
 
 
 def _in_clique() -> Column:
     return F.col("family").bitwiseAND(1) == 1
 
 
-def _set_apart_cliques(members: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+def _set_apart_cliques(members: DataFrame, classes: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
     """Move the classes that are certainly all similar from a large family to the odd number after it.
 
     The core is what most of the family has. Two sets with ``a`` and ``b`` of its ``c`` n-grams share at least
     ``a + b - c``. The test for similarity is linear, so if each would pass it with its own twin, they pass together.
     """
     large = members.groupBy("family").agg(F.count("*").alias("n_classes")).where(F.col("n_classes") > tile_size)
-    held = members.join(large, "family").select("family", "n_classes", "node", "size", F.explode("ranks").alias("rank"))
+    held = join_back(members, large, ["family"]).join(classes.select("node", "ranks"), "node")
+    held = held.select("family", "n_classes", "node", "size", F.explode("ranks").alias("rank"))
     core = held.groupBy("family", "n_classes", "rank").count().where(2 * F.col("count") > F.col("n_classes"))
     core_sizes = core.groupBy("family").agg(F.count("*").alias("core_size"))
-    in_core = held.join(core, ["family", "rank"], "semi").groupBy("family", "node", "size").count()
+    in_core = join_back(held, core, ["family", "rank"], "semi").groupBy("family", "node", "size").count()
     certain = is_similar(2 * F.col("count") - F.col("core_size"), F.col("size"), F.col("size"), threshold)
-    tight = in_core.join(core_sizes, "family").where(certain).select("node", F.lit(1).alias("step"))
+    tight = join_back(in_core, core_sizes, ["family"]).where(certain).select("node", F.lit(1).alias("step"))
     moved = F.col("family") + F.coalesce("step", F.lit(0))
     return members.join(tight, "node", "left").withColumn("family", moved).drop("step")
 
@@ -202,24 +206,25 @@ def _set_apart_cliques(members: DataFrame, threshold: Fraction, tile_size: int)
 def _clique_links(members: DataFrame) -> DataFrame:
     tight = members.where(_in_clique())
     cliques = tight.groupBy("family").agg(F.min("node").alias("partner"), F.sum("n_docs").alias("n_all"))
-    return tight.join(cliques, "family").select("node", "partner", (F.col("n_all") - F.col("n_docs")).alias("n_links"))
+    n_others = (F.col("n_all") - F.col("n_docs")).alias("n_links")
+    return join_back(tight, cliques, ["family"]).select("node", "partner", n_others)
 
 
 def _tile(family: str, index: Column) -> Column:
     return F.struct(F.col(family).alias("family"), index.alias("index"))
 
 
-def _tile_pairs(members: DataFrame, tile_counts: DataFrame, threshold: Fraction) -> DataFrame:
+def _tile_pairs(members: DataFrame, tile_counts: DataFrame) -> DataFrame:
     """``(left, right)``: the tiles that must meet, each pair once."""
-    prefixes = members.select("family", _prefix_ranks(threshold)).distinct()
+    prefixes = members.select("family", F.explode("prefix").alias("rank")).distinct()
     across = prefixes.toDF("left", "rank").join(prefixes.toDF("right", "rank"), "rank")
     across = across.where(F.col("left") < F.col("right")).select("left", "right").distinct()
     within = tile_counts.where(~_in_clique() & (F.col("n_classes") > 1)).select("family", "family")
     pairs = across.unionAll(within)
     for side in ("left", "right"):
-        pairs = pairs.join(tile_counts.select(F.col("family").alias(side), "n_tiles"), side)
+        pairs = join_back(pairs, tile_counts.select(F.col("family").alias(side), "n_tiles"), [side])
         pairs = pairs.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        pairs = pairs.withColumn(side, _tile(side, F.col("index"))).select("left", "right")
+        pairs = pairs.withColumn(side, _tile(side, F.col("index"))).select("left", "right").hint("rebalance", side)
     return pairs.where(F.col("left") <= F.col("right"))
 
 
@@ -279,7 +284,7 @@ def _per_class(classes: DataFrame, links: DataFrame, roots: DataFrame, threshold
     linked = classes.join(outside, "node", "left").join(roots, "node", "left")
     linked = linked.select("node", "first_doc", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
     leaders = linked.groupBy("root").agg(F.min("first_doc").alias("leader"))
-    return linked.where(F.col("n_links") > 0).join(leaders, "root").select("node", "n_links", "leader")
+    return join_back(linked.where(F.col("n_links") > 0), leaders, ["root"]).select("node", "n_links", "leader")
 
 
 def _per_document(sets: DataFrame, linked_classes: DataFrame) -> DataFrame:
