@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,18 @@ from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
 from morrowatt.llm.ragged import Ragged, group_by
 from morrowatt.workspace import release
 
-_SEVERAL = 0
+_TILE_CHARACTERS = 1 << 19
 
 
 @dataclass(frozen=True)
 class LineDedup:
     """Links lines whose sets of ``width``-character shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Equal lines are always linked, and near ones as often as ``banding`` finds them. No link is ever false.
+    Equal lines are always linked, and near ones as often as ``banding`` finds them. No link is ever false. Shorter
+    shingles forgive more edits, but unrelated lines share them, and such pairs grow with the square of the corpus.
     """
 
-    width: int = 5
+    width: int = 8
     threshold: float = 0.75
     banding: Banding = Banding()
     tile_size: int = 128
@@ -68,10 +70,10 @@ class LineDedup:
         """``(node, root)`` by line digest, for the lines that are linked to a different one."""
         bundles = Bundles(identified(docs, F.col("text").cast("string")).drop("text_hash"), self.bundle_bytes)
         search = _BandSearch(self.width, self.banding, bundles.count)
-        crowded = bundles.poll(search.report, _held_by_several, np.uint32, np.uint16)
+        crowded = bundles.poll(search.report, _held_by_several, np.uint32, np.uint32)
         suspects = bundles.apply(search.suspects, crowded, "line string, buckets array<long>")
         lines = store(suspects.distinct().withColumn("node", _digest("line")))
-        members = lines.select("node", F.explode("buckets").alias("bucket"))
+        members = lines.select("node", F.length("line").alias("length"), F.explode("buckets").alias("bucket"))
         tiled = store(self._cut_into_tiles(members, "bucket"))
 
         first_roots = connected_components(self._verify(_gather_tiles(tiled, "bucket"), lines))
@@ -81,14 +83,15 @@ class LineDedup:
         return roots
 
     def _cut_into_tiles(self, members: DataFrame, *keys: str) -> DataFrame:
-        counts = members.groupBy(*keys).agg(F.ceil(F.count("*") / self.tile_size).alias("n_tiles"))
+        needed = F.greatest(F.count("*") / self.tile_size, F.sum("length") / _TILE_CHARACTERS)
+        counts = members.groupBy(*keys).agg(F.ceil(needed).alias("n_tiles"))
         index = F.pmod(F.xxhash64(*keys, "node"), F.col("n_tiles"))
         return join_back(members, counts, keys).withColumn("tile", F.xxhash64(*keys, index))
 
     def _cells_across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
         """In buckets of several tiles, put each tile of lines outside the main component beside every other tile."""
         members = tiled.where(F.col("n_tiles") > 1).join(roots, "node", "left")
-        members = members.select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        members = members.select("bucket", "node", "length", F.coalesce("root", "node").alias("root"))
         sizes = members.groupBy("bucket", "root").count()
         main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
         members = join_back(members, main, ["bucket"]).withColumn("in_main", F.col("root") == F.col("main"))
@@ -109,9 +112,11 @@ class LineDedup:
 
 def _link_cells(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, partners = batch["members"].flatten().field("node"), []
-        for cell in batch["members"]:
-            sets = character_shingles(cell.values.field("line").to_pylist(), width).distinct()
+        nodes, lines = batch["members"].flatten().flatten()
+        shingled = (row for few in pieces(lines) for row in character_shingles(few.to_pylist(), width).distinct())
+        partners = []
+        for n_members in batch["members"].value_lengths().to_pylist():
+            sets = Ragged.of_rows(list(islice(shingled, n_members)))
             similar = is_similar(overlap_matrix(sets, sets), sets.sizes[:, None], sets.sizes, threshold)
             partners.extend(len(partners) + local_roots(len(sets), *np.nonzero(similar)))
         yield pa.record_batch({"node": nodes, "partner": nodes.take(pa.array(partners, pa.int64()))})
@@ -125,32 +130,44 @@ class _BandSearch:
     banding: Banding
     n_buckets: int
 
-    def _keys(self, rows: pa.RecordBatch) -> tuple[pa.Array, Ragged]:
-        lines = pc.unique(pc.split_pattern(rows["text"], "\n").flatten())
-        lines = lines.filter(pc.match_substring_regex(lines, WORD))
+    def _keys(self, lines: pa.Array) -> Ragged:
         keys = [self.banding.keys(few.to_pylist(), self.width).ravel() for few in pieces(lines)]
         keys = fingerprints(np.concatenate(keys), self.n_buckets)
-        return lines, Ragged.of_sizes(keys, np.full(len(lines), self.banding.bands))
+        return Ragged.of_sizes(keys, np.full(len(lines), self.banding.bands))
 
     def report(self, rows: pa.RecordBatch) -> Report:
-        """Each key with a short hash of its line, or the mark that several lines here have it."""
-        lines, keys = self._keys(rows)
-        marks = 1 + mix(keys.spread(split_lines(lines).hashes.values) + keys.values) % np.iinfo(np.uint16).max
-        distinct, marks = group_by(keys.values, marks)
-        lowest = marks.reduce(np.minimum)
-        return fingerprint_report(distinct, np.where(lowest == marks.reduce(np.maximum), lowest, _SEVERAL))
+        """Each band key once, with the mark of a line that has it; an odd mark tells that several do.
+
+        Those several also report their marks under keys of their own, only to get them back in the second pass.
+        """
+        lines, marks = _marked_lines(rows)
+        bands = self._keys(lines)
+        keys, holders = group_by(bands.values, bands.spread(marks))
+        several = holders.sizes > 1
+        reminders = np.unique(holders.values[holders.spread(several)]) | 1
+        keys = np.append(keys, fingerprints(mix(reminders), self.n_buckets))
+        return fingerprint_report(keys, np.append(holders.values[holders.offsets[:-1]] | several, reminders))
 
     def suspects(self, rows: pa.RecordBatch, crowded: Answers) -> pa.Table:
-        lines, keys = self._keys(rows)
-        shared = keys.where(crowded.find(keys.values)[0])
+        """The lines whose marks came back, with their crowded band keys. Only these are signed a second time."""
+        lines, marks = _marked_lines(rows)
+        lines = lines.filter(np.isin(marks | 1, crowded.values | 1))
+        bands = self._keys(lines)
+        shared = bands.where(crowded.find(bands.values)[0])
         buckets = shared.to_arrow(pa.array(shared.values.view(np.int64)))
         return pa.table({"line": lines, "buckets": buckets}).filter(shared.sizes > 0)
 
 
+def _marked_lines(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The distinct lines that have a word, and an even 32-bit hash of each."""
+    lines = pc.unique(pc.split_pattern(rows["text"], "\n").flatten())
+    lines = lines.filter(pc.match_substring_regex(lines, WORD))
+    return lines, split_lines(lines).hashes.values >> 33 << 1
+
+
 def _held_by_several(marks: Ragged) -> tuple[np.ndarray, np.ndarray]:
     lowest = marks.reduce(np.minimum)
-    several = marks.spread((lowest == _SEVERAL) | (lowest < marks.reduce(np.maximum)))
-    return several, several
+    return marks.values, marks.spread((lowest % 2 == 1) | (lowest < marks.reduce(np.maximum)))
 
 
 def _lines() -> Column:

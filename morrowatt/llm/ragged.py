@@ -19,6 +19,10 @@ class Ragged:
     def of_sizes(cls, values: np.ndarray, sizes: Sequence[int]) -> "Ragged":
         return cls(values, running_total(np.asarray(sizes, np.int64)))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[np.ndarray]) -> "Ragged":
+        return cls.of_sizes(np.concatenate(rows), [len(row) for row in rows])
+
     @classmethod
     def ranges(cls, starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> "Ragged":
         """Row ``i`` counts ``sizes[i]`` values up from ``starts[i]``."""
@@ -66,10 +70,6 @@ class Ragged:
         """Fold each row into one value. No row may be empty."""
         return operation.reduceat(self.values, self.offsets[:-1])
 
-    def rows(self, start: int, end: int) -> "Ragged":
-        offsets = self.offsets[start : end + 1]
-        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
-
     def where(self, mask: np.ndarray) -> "Ragged":
         return Ragged(self.values[mask], running_total(mask)[self.offsets])
 

@@ -69,9 +69,9 @@ def jaccard_groups(rows: Rows, percent: int = 75) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), component[doc_id], len(linked[doc_id])) for doc_id in sorted(sets)]
 
 
-def kept_lines(rows: Rows) -> list[tuple[int, str]]:
+def kept_lines(rows: Rows, width: int) -> list[tuple[int, str]]:
     lines = {line for _, text in rows for line in (text or "").split("\n") if words(line)}
-    component = smallest_reachable(links({line: shingles(line.strip(" \t\v\f\r")) for line in lines}))
+    component = smallest_reachable(links({line: shingles(line.strip(" \t\v\f\r"), width) for line in lines}))
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         kept = []
