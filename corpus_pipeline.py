@@ -5,6 +5,8 @@ the last return the columns that they were given, unchanged. Null and empty text
 columns and empty tables pass through every stage; :mod:`morrowatt.llm` gives the rules.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.llm import jobs
@@ -13,7 +15,8 @@ from morrowatt.llm.frames import store
 from morrowatt.llm.jaccard_join import JaccardJoin
 from morrowatt.llm.mixing import repeat_documents
 from morrowatt.llm.quality_classifier import fit_quality_model
-from morrowatt.llm.sharding import assign_shards
+from morrowatt.llm.sharding import assign_shards, write_shards
+from morrowatt.session import build_session
 from morrowatt.workspace import release
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("shard_dir", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.shard_dir)
+
+
+if __name__ == "__main__":
+    main()
