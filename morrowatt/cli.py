@@ -3,16 +3,18 @@
 import argparse
 import inspect
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from morrowatt.plans import (
     baselines,
+    deployment,
     ensembles,
     evaluation,
     exploration,
     features,
+    folders,
     ingestion,
     preparation,
     quality,
@@ -24,8 +26,11 @@ from morrowatt.session import build_session
 from morrowatt.sources.archives import PASSWORD_VARIABLE
 from morrowatt.sources.sinks import write_dataset
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     ingestion,
+    folders,
     quality,
     features,
     preparation,
@@ -34,12 +39,13 @@ JOB_MODULES = (
     regression,
     seasonality,
     ensembles,
+    deployment,
     evaluation,
     streams,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The public functions that the job modules define, by name."""
     return {
         name: job
@@ -64,10 +70,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="morrowatt", description="Day-ahead electricity load forecasting on Spark.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="morrowatt", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = re.sub(r":\w+:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -78,9 +84,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, save = jobs()[options.pop("job")], options.pop("save")
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run the job that ``argv`` names, of those ``offered``; by default the forecasting jobs."""
+    options = vars(build_parser(offered).parse_args(argv))
+    job, save = (offered or jobs())[options.pop("job")], options.pop("save")
     result = job(build_session(options.pop("master")), **options)
     if save:
         write_dataset(result, save, "parquet")

@@ -13,6 +13,9 @@ PERIOD_END = "2018-12-20"
 TRAIN_START = "2014-01-15"
 CUTOFF = "2017-12-01"
 
+# A series' model is chosen by the errors from this date up to the cutoff.
+VALIDATION_START = "2017-11-01"
+
 # The earlier split, with a longer test period, of the seasonal and station models.
 EARLY_TRAIN_START = "2013-01-07"
 EARLY_CUTOFF = "2017-05-01"

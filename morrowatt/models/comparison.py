@@ -1,33 +1,44 @@
-"""Several models on one split, side by side."""
+"""Several models on one split, side by side, and the choice among them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from morrowatt.defaults import SERIES
 from morrowatt.models.baselines import expert_forecast, persistence_forecast
+from morrowatt.models.least_squares import LinearModel
 from morrowatt.models.linear import fit_linear, linear_features
 from morrowatt.models.pooling import FeatureSet
-from morrowatt.models.trees import fit_boosted, fit_forest
+from morrowatt.models.trees import TreeModel, fit_boosted, fit_forest
 from morrowatt.operators.filters import drop_missing
-from morrowatt.operators.splits import is_train
+from morrowatt.operators.groups import join_summary
 from morrowatt.workspace import run_together
 
-# Keeps the rows that a model can predict, and adds ``yhat``.
-Scorer = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Rule:
+    """A model with nothing to fit."""
 
-def _rule(forecast: Scorer) -> Scorer:
-    return lambda rows: drop_missing(forecast(rows), ["yhat"])
+    forecast: Callable[[DataFrame], DataFrame]
 
+    def score(self, df: DataFrame) -> DataFrame:
+        return drop_missing(self.forecast(df), ["yhat"])
 
-MODELS: dict[str, Callable[[DataFrame, FeatureSet], Scorer]] = {
-    "persistence": lambda train, features: _rule(persistence_forecast),
-    "expert": lambda train, features: _rule(expert_forecast),
-    "linear": lambda train, features: fit_linear(train).score,
-    "forest": lambda train, features: fit_forest(train, features).score,
-    "boosted": lambda train, features: fit_boosted(train, features).score,
+
+# Each one's ``score`` keeps the rows that it can predict, and adds ``yhat``.
+Model = Rule | LinearModel | TreeModel
+
+RULES = {"persistence": Rule(persistence_forecast), "expert": Rule(expert_forecast)}
+LEARNERS: dict[str, Callable[[DataFrame, FeatureSet], Model]] = {
+    "linear": lambda train, features: fit_linear(train),
+    "forest": fit_forest,
+    "boosted": fit_boosted,
 }
+MODELS = (*RULES, *LEARNERS)
+FALLBACK = "persistence"
 
 
 def require_models(models: Sequence[str]) -> None:
@@ -35,15 +46,32 @@ def require_models(models: Sequence[str]) -> None:
         raise ValueError(f"choose models from {', '.join(MODELS)}, each at most once")
 
 
-def common_predictions(df: DataFrame, models: Sequence[str], features: FeatureSet) -> DataFrame:
-    """Fit ``models`` on the training rows of a stored table, and give each a column on the rows that all predict.
+def fit_models(train: DataFrame, models: Sequence[str], features: FeatureSet) -> dict[str, Model]:
+    """Fit each named model on all the rows of a stored table that it can use. ``features`` is what the trees see."""
+
+    def fit(name: str) -> Model:
+        return RULES[name] if name in RULES else LEARNERS[name](train, features)
 
-    Every model trains on all the rows that it can use. ``features`` is what the trees see.
-    """
     require_models(models)
-    scorers = run_together(df.sparkSession, [partial(MODELS[name], df.where(is_train()), features) for name in models])
+    return dict(zip(models, run_together(train.sparkSession, [partial(fit, name) for name in models])))
+
+
+def common_predictions(df: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """The rows that all the models predict, with a column for each."""
     # Passing the rows from one model to the next finds the common ones without a join.
     common = linear_features(df)
-    for name, score in zip(models, scorers):
-        common = score(common).withColumnRenamed("yhat", name)
+    for name, model in models.items():
+        common = model.score(common).withColumnRenamed("yhat", name)
     return common.select(*df.columns, *models)
+
+
+def best_models(metrics: DataFrame) -> DataFrame:
+    """``(series_id, validation_mape, model_name)`` of each series' lowest ``mape``; of equals, the first by name."""
+    best = F.min(F.struct(F.col("mape").alias("validation_mape"), "model_name")).alias("best")
+    return drop_missing(metrics, ["mape"]).groupBy(*SERIES).agg(best).select(*SERIES, "best.*")
+
+
+def chosen_predictions(predictions: DataFrame, models: Sequence[str], choices: DataFrame) -> DataFrame:
+    """Add each series' choice to :func:`common_predictions`, or :data:`FALLBACK`, and that model's ``yhat``."""
+    chosen = join_summary(predictions, choices, SERIES, "left").fillna({"model_name": FALLBACK})
+    return chosen.withColumn("yhat", F.map_from_arrays(F.lit(list(models)), F.array(*models))[F.col("model_name")])

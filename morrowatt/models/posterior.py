@@ -2,54 +2,51 @@
 
 With Gaussian noise and Gaussian priors, the posterior of the coefficients is Gaussian too (Gelman et
 al., "Bayesian Data Analysis", chapter 14). It comes from the same factors as the least-squares fit, so
-nothing is sampled. The noise is estimated from the residuals.
+nothing is sampled. Both scales come from quantiles of the training rows, which spikes do not move: the noise from
+the residuals, and the priors' width from how far the load itself strays from its median.
 
 The priors allow what least squares does not: the yearly cycle stays in the model however short the
 history. One winter cannot tell that cycle from a trend, and the bands widen into the summer to say so.
 
 Hourly residuals are far from independent, and treating them so would make the bands much too narrow.
 Each hour therefore counts as ``(1 - r) / (1 + r)`` of an observation, for a lag-one autocorrelation
-``r``. That suits slow terms such as the trend and errs on the wide side for fast ones.
+``r``, estimated from the residuals' signs. That suits slow terms such as the trend, and errs on the wide side for
+fast ones.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.functions.numbers import correlation
 from morrowatt.functions.times import year_of
 from morrowatt.models.design import Design, Harmonics
-from morrowatt.models.least_squares import (
-    LinearModel,
-    block_factors,
-    complete_rows,
-    merged_factor,
-    row_count,
-    squared_error,
-)
+from morrowatt.models.least_squares import LinearModel, block_factors, complete_rows, merged_factor, row_count
 from morrowatt.models.seasonal import DAILY, WEEKLY, YEARLY, SeasonalSpec
 from morrowatt.operators.groups import apply_to_groups, join_summary
 from morrowatt.operators.lags import add_lags
-from morrowatt.workspace import materialize
+from morrowatt.operators.quantiles import exact_quantiles
+from morrowatt.workspace import materialize, release
 
 ALL_CYCLES = SeasonalSpec((DAILY, WEEKLY, replace(YEARLY, min_days=0, min_months=0)))
 
-# Shares of a series' root mean square load: the prior deviation of a year's trend and of a cycle's first
-# harmonic (harmonic k has a k-th of it), and the least noise that is assumed.
-PRIOR_SHARE = 0.1
-LEAST_NOISE = 1e-4
+# The least deviation that is assumed of noise or priors, as a share of a series' root mean square load.
+LEAST_DEVIATION = 1e-4
+
+# The noise is that of a normal law whose band of this level holds as many training residuals.
+NOISE_LEVEL = 0.8
 
 POSTERIOR = "coefficients array<double>, noise double, spread array<double>"
 
 
 def _prior_precisions(design: Design) -> list[int]:
-    """One over each variable's prior deviation, in units of the trend's. The intercept is free."""
+    """One over each prior deviation: 1 for a year's trend, k for a cycle's harmonic k, 0 for the free intercept."""
     precisions = [0]
     for term in design.terms:
         precisions += 2 * [*range(1, term.order + 1)] if isinstance(term, Harmonics) else [1] * len(term.variables)
@@ -58,27 +55,35 @@ def _prior_precisions(design: Design) -> list[int]:
 
 def _posterior(blocks: pa.Table, design: Design) -> dict[str, list]:
     """The mean, the noise deviation, and ``spread``: the matrix whose product with its transpose is the covariance."""
-    factor, n = merged_factor(blocks, design), row_count(blocks)
-    size = np.linalg.norm(factor[:, -1]) / math.sqrt(n) or 1.0
-    prior = np.diag([*_prior_precisions(design), 0]) / (PRIOR_SHARE * size)
-
-    def given(deviation: float) -> tuple[np.ndarray, np.ndarray]:
-        triangle = np.linalg.qr(np.vstack([factor / deviation, prior]), mode="r")
-        spread = np.linalg.inv(triangle[:-1, :-1])
-        return spread @ triangle[:-1, -1], spread
-
-    closest_fit, _ = given(LEAST_NOISE * size)
-    noise = max(math.sqrt(squared_error(factor, closest_fit) / n), LEAST_NOISE * size)
-    mean, spread = given(noise / math.sqrt(blocks["worth"][0].as_py()))
-    return {"coefficients": [mean], "noise": [noise], "spread": [spread.ravel()]}
-
-
-def _hourly_worth(model: LinearModel, train: DataFrame) -> DataFrame:
-    """The share of an independent observation that each of a series' hours is ``worth``; all are worth one at least."""
+    factor, scales = merged_factor(blocks, design), blocks.select(["noise", "variation", "worth"]).to_pylist()[0]
+    least = LEAST_DEVIATION * (np.linalg.norm(factor[:, -1]) / math.sqrt(row_count(blocks)) or 1.0)
+    noise, variation = max(scales["noise"], least), max(scales["variation"], least)
+    # The components share the load's variance equally.
+    prior = np.diag([*_prior_precisions(design), 0]) * math.sqrt(len(design.groups)) / variation
+    triangle = np.linalg.qr(np.vstack([factor * math.sqrt(scales["worth"]) / noise, prior]), mode="r")
+    spread = np.linalg.inv(triangle[:-1, :-1])
+    return {"coefficients": [spread @ triangle[:-1, -1]], "noise": [noise], "spread": [spread.ravel()]}
+
+
+def _robust_deviation(df: DataFrame, col: str, keys: Sequence[str], name: str, *also: Column) -> DataFrame:
+    """The deviation of the normal law that has the same central range as ``col`` in a stored table."""
+    upper = (1 + NOISE_LEVEL) / 2
+    ranges = exact_quantiles(df, col, {"low": 1 - upper, "high": upper}, keys, also)
+    deviation = (F.col("high") - F.col("low")) / (2 * NormalDist().inv_cdf(upper))
+    return materialize(ranges.withColumn(name, deviation).drop("n", "low", "high"))
+
+
+def _noise(model: LinearModel, train: DataFrame) -> DataFrame:
+    """A series' ``noise``, and the share of an independent observation that an hour is ``worth``."""
     residuals = model.score(train).select(*model.keys, "ds", (F.col("y") - F.col("yhat")).alias("residual"))
-    r = F.greatest(correlation("residual", "residual_lag_1h"), F.lit(0.0))
-    worth = F.greatest((1 - r) / (1 + r), F.try_divide(F.lit(1), F.count("*")))
-    return add_lags(residuals, "residual", [1], keys=model.keys).groupBy(*model.keys).agg(worth.alias("worth"))
+    residuals = materialize(add_lags(residuals, "residual", [1], keys=model.keys))
+    agreement = F.avg(F.signum("residual") * F.signum("residual_lag_1h"))
+    r = F.greatest(F.sin(math.pi / 2 * agreement), F.lit(0.0))
+    # All hours together are worth one observation at least.
+    worth = F.greatest((1 - r) / (1 + r), F.try_divide(F.lit(1), F.count("*"))).alias("worth")
+    noise = _robust_deviation(residuals, "residual", model.keys, "noise", worth)
+    release(residuals)
+    return noise
 
 
 def _parts(design: Design) -> dict[str, list[int]]:
@@ -112,13 +117,15 @@ def credible_bands(
     keys, design = spec.keys, spec.design
     histories = spec.histories(train)
     train = spec.features(train, histories)
-    factors = materialize(block_factors(train, design, keys))
+    variation = _robust_deviation(train, "y", keys, "variation")
+    factors = materialize(join_summary(block_factors(train, design, keys), variation, keys))
 
-    def posteriors(weighted_factors: DataFrame) -> DataFrame:
-        return apply_to_groups(weighted_factors, keys, partial(_posterior, design=design), POSTERIOR)
+    def posteriors(scaled_factors: DataFrame) -> DataFrame:
+        return apply_to_groups(scaled_factors, keys, partial(_posterior, design=design), POSTERIOR)
 
-    pilot = materialize(posteriors(factors.withColumn("worth", F.lit(1.0))).select(*keys, "coefficients"))
-    final = posteriors(join_summary(factors, _hourly_worth(LinearModel(design, keys, pilot), train), keys))
+    # Before any residuals exist, all of the load's variation counts as noise.
+    pilot = materialize(posteriors(factors.withColumns({"noise": F.col("variation"), "worth": F.lit(1.0)})))
+    final = posteriors(join_summary(factors, _noise(LinearModel(design, keys, pilot), train), keys))
 
     rows = complete_rows(spec.features(future, histories), design)
     rows = rows.select(*keys, year_of().alias("_year"), "ds", "y", *design.columns)

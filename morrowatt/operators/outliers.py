@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.numbers import deviation, quantile_of_sorted
 from morrowatt.operators.groups import GROUP_LIMIT, apply_to_groups, join_summary, split_by_group_size
 from morrowatt.operators.quantiles import narrowed_quantiles
-from morrowatt.workspace import materialize
+from morrowatt.workspace import materialize, release
 
 # The standard deviation of normal data, in median absolute deviations.
 MAD_TO_SIGMA = 1.4826
@@ -115,5 +115,7 @@ def _clip_distributed(df: DataFrame, keys: Sequence[str], sigmas: float) -> Data
             .groupBy(*keys, "n", (F.col("n_rounds") + 1).alias("n_rounds"))
             .agg(*figures)
         )
-        groups = materialize(groups.where(~unsettled).unionByName(clipped))
+        previous, groups = groups, materialize(groups.where(~unsettled).unionByName(clipped))
+        release(previous)
+    release(values)
     return groups

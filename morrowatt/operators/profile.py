@@ -1,6 +1,6 @@
 """Summaries of tables and load curves, for getting to know the data before modelling it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from morrowatt.functions import verbatim
 from morrowatt.functions.numbers import deviation
 from morrowatt.functions.temperature import cap_temperature, cooling_degrees, heating_degrees
 from morrowatt.functions.times import hour_of, month_of, month_start, shift_days, utc_date, weekday_of, workday_flag
+from morrowatt.operators.columns import coerce_numeric, project, select_family
 from morrowatt.operators.filters import SUMMER, WINTER, drop_missing, filter_months, is_missing, is_nan
 from morrowatt.operators.quantiles import QUARTILES, exact_quantiles
+from morrowatt.workspace import materialize
 
 WEEKDAY_NAMES = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
@@ -48,6 +50,29 @@ def describe_numeric(df: DataFrame, col: str, keys: Sequence[str] = SERIES) -> D
     return exact_quantiles(df, col, QUARTILES, keys, moments).select(*keys, "n", mean, std, least, *QUARTILES, greatest)
 
 
+def describe_families(df: DataFrame, families: Mapping[str, Sequence[str]], keys: Sequence[str] = SERIES) -> DataFrame:
+    """:func:`describe_numeric` for many columns at once: a row per group and ``column_name``, with its ``family``.
+
+    A family lists case-sensitive parts of column names; a part that is a whole name picks only that column. A
+    column belongs to the first family that picks it, and is described over its own values, whatever the others
+    lack. Text counts as numbers, and text that is no number stops the job.
+    """
+    family_of = {}
+    for family, parts in families.items():
+        for part in parts:
+            picked = [part] if part in df.columns else select_family(df.drop(*keys), contains=part).columns
+            family_of = dict.fromkeys(picked, family) | family_of
+    if not family_of:
+        raise ValueError("the families pick no column")
+    numbers = materialize(coerce_numeric(project(df, [*keys, *family_of]), list(family_of)))
+    values = numbers.unpivot(list(keys), [verbatim(name) for name in family_of], "column_name", "value")
+    described = describe_numeric(values, "value", [*keys, "column_name"])
+
+    names = F.map_from_arrays(F.lit(list(family_of)), F.lit(list(family_of.values())))
+    columns = numbers.groupBy(*keys).count().select(*keys, F.explode(names).alias("column_name", "family"))
+    return columns.join(described, [*keys, "column_name"], "left").fillna({"n": 0})
+
+
 def describe_time(df: DataFrame, keys: Sequence[str] = SERIES, also: Sequence[Column] = ()) -> DataFrame:
     """The period each series covers: its rows, those with a time, its distinct times, the first and the last."""
     return df.groupBy(*keys).agg(

@@ -20,11 +20,12 @@ from morrowatt.defaults import (
 from morrowatt.functions.errors import relative_error
 from morrowatt.functions.times import HOURS_PER_DAY, Instant, hour_of, to_datetime
 from morrowatt.models import baselines
-from morrowatt.operators.evaluation import readable_report, train_test_report, with_errors
+from morrowatt.operators.evaluation import error_metrics, readable_report, train_test_report, with_errors
 from morrowatt.operators.filters import drop_missing, time_slice, value_at
 from morrowatt.operators.joins import attach_register, join_on_time, lookup_offset
 from morrowatt.operators.lags import previous_day
 from morrowatt.operators.quantiles import approx_quantiles
+from morrowatt.operators.replay import known_at_midnight
 from morrowatt.operators.splits import chronological_split
 from morrowatt.operators.weather import align_weather
 from morrowatt.plans.inputs import Inputs
@@ -92,6 +93,18 @@ def point_forecast_check(spark: SparkSession, data_dir: str, at: Instant = "2016
     )
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the same-hour forecast with only what had arrived by each midnight, to see what late data cost.
+
+    Writes ``forecasts``, and both forecasts' ``metrics`` on the hours that have both.
+    """
+    output, both = JobOutput(spark, output_dir), ["yhat_known", "yhat_hindsight"]
+    forecasts = output.store("forecasts", known_at_midnight(Inputs(spark, data_dir)["load_readings"]))
+    scored = drop_missing(forecasts, both).unpivot([*SERIES, "y"], both, "model_name", "yhat")
+    output.write(parquet={"metrics": error_metrics(scored, FORECAST)})
+    return forecasts
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0001) -> DataFrame:
     """Estimate typical and extreme errors of the same hour yesterday, per hour of day, to set alert thresholds.
 

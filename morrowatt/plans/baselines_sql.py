@@ -32,3 +32,19 @@ SELECT series_id, y, y_lag_1d, temp_fcst, temp_obs_lag_1d, expert AS expert_yhat
        100 * abs((y - expert) / nullif(y, 0)) AS expert_error_pct
 FROM day_ahead WHERE ds = '2016-12-20 14:00:00'
 """
+
+POINT_IN_TIME_FORECASTS = f"""
+WITH {CLEANED_INPUTS},
+known AS (
+    SELECT h.series_id, h.ds, max(r.ds) AS known_ds
+    FROM hourly h JOIN raw_load r ON r.series_id = h.series_id AND r.ds::TIME = h.ds::TIME
+    WHERE r.usable AND r.ds < h.ds AND r.received_at <= date_trunc('day', h.ds) GROUP BY ALL)
+SELECT h.series_id, h.ds, h.y, known_ds, first(r.y ORDER BY r.received_at DESC, r.y DESC) AS yhat_known,
+       earlier.y AS yhat_hindsight
+FROM hourly h
+LEFT JOIN known k ON k.series_id = h.series_id AND k.ds = h.ds
+LEFT JOIN (FROM raw_load WHERE usable) r
+    ON r.series_id = h.series_id AND r.ds = known_ds AND r.received_at <= date_trunc('day', h.ds)
+LEFT JOIN hourly earlier ON earlier.series_id = h.series_id AND earlier.ds = h.ds - INTERVAL 24 HOUR
+GROUP BY ALL
+"""

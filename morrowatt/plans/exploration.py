@@ -1,5 +1,7 @@
 """Jobs that give the tables behind the charts of a load study: curves, distributions and correlations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from morrowatt.sources.tariffs import tariff_calendar
 from morrowatt.workspace import materialize
 
 PREVIEW_SECTIONS = {"head": slice(5), "slice": slice(450, 501), "tail": slice(-5, None)}
+FEATURE_FAMILIES = ("load=y,y_lag_", "temperature=temp_", "calendar=month,hour,weekday,day_of_year")
 
 
 def load_week_slice(spark: SparkSession, data_dir: str, start: Instant = "2016-12-20", days: int = 7) -> DataFrame:
@@ -40,6 +43,19 @@ def describe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_numeric(materialize(Inputs(spark, data_dir).readings().drop("ds")), "y")
 
 
+def describe_features(
+    spark: SparkSession, data_dir: str, feature_table: str | None = None, families: Sequence[str] = FEATURE_FAMILIES
+) -> DataFrame:
+    """Describe all numeric columns of the feature table together, per series, picked by families of names.
+
+    ``feature_table`` is the path of a Parquet table; without it the enriched features are built. A family is
+    given as ``name=part,part``, with case-sensitive parts of column names.
+    """
+    table = spark.read.parquet(feature_table) if feature_table else Inputs(spark, data_dir).enriched_rows()
+    named = (family.split("=", 1) for family in families)
+    return profile.describe_families(table, {name: parts.split(",") for name, parts in named})
+
+
 def describe_zone_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each zone's observed and forecast temperature, to see that the weighted values are plausible."""
     zones = Inputs(spark, data_dir).zone_temperatures()

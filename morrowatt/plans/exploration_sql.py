@@ -2,6 +2,7 @@
 
 from morrowatt.plans.ingestion_sql import TARIFF_FILES
 from morrowatt.plans.inputs_sql import CLEANED_INPUTS
+from morrowatt.plans.preparation_sql import ENRICHED_FEATURES
 
 LOAD_WEEK_SLICE = f"""
 WITH {CLEANED_INPUTS}
@@ -33,6 +34,17 @@ SELECT series_id, count(*) AS n, avg(y) AS mean_y, stddev_samp(y) AS std_y, min(
 FROM readings GROUP BY ALL
 """
 
+FEATURE_DESCRIPTION = f"""
+SELECT series_id, column_name,
+       CASE WHEN column_name LIKE 'y%' THEN 'load' WHEN column_name LIKE 'temp%' THEN 'temperature'
+            ELSE 'calendar' END AS family,
+       count(v) AS n, avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value
+FROM (SELECT series_id, COLUMNS(* EXCLUDE (series_id, ds, holiday))::DOUBLE FROM ({ENRICHED_FEATURES}))
+UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (series_id))))
+GROUP BY series_id, column_name
+"""
+
 ZONE_TEMPERATURE_DESCRIPTION = f"""
 WITH {CLEANED_INPUTS}
 SELECT zone_id, measure, count(*) AS n, avg(t) AS mean_temp, stddev_samp(t) AS std_temp, min(t) AS min_temp,

@@ -58,6 +58,10 @@ class Inputs(Tables):
         """Every hourly load with its lags, its series' ``size_ratio`` and the aligned weather."""
         return self.with_weather(self.hourly(), self.aligned_weather(), lags)
 
+    def model_rows(self) -> DataFrame:
+        """Every hourly load with all that any model may know of it a day ahead."""
+        return self.with_holidays(self.day_ahead_rows((HOURS_PER_DAY, HOURS_PER_WEEK))).drop(*ZONE, "reported")
+
     def enriched_rows(self, start: Instant = PERIOD_START, end: Instant = PERIOD_END) -> DataFrame:
         """The prepared hours of a period, with calendar fields and past values."""
         lagged = self.day_ahead_rows((1, HOURS_PER_DAY, HOURS_PER_WEEK))

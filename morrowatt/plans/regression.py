@@ -99,7 +99,7 @@ def linear_model_diagnostics(
 
 
 def next_day_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month", buckets: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "day"
 ) -> DataFrame:
     """Issue tomorrow's 24 hourly forecasts for every series, from its whole history and the temperature forecast.
 
@@ -113,9 +113,10 @@ def next_day_forecast(
     model = linear.fit_linear(drop_missing(inputs.with_weather(inputs.hourly(), temperatures), ["temp_fcst"]))
     predicted = model.predict(linear.linear_features(inputs.with_weather(hours, temperatures)))
 
-    table = KeyedTable(spark, output.path("forecasts"), PUBLISHED_SCHEMA, [*SERIES, "ds"], Layout(period, buckets))
+    keys = [*SERIES, "ds"]
+    table = KeyedTable(spark, output.path("forecasts"), PUBLISHED_SCHEMA, keys, lambda rows: rows, Layout(period))
     forecasts = materialize(predicted.join(model.parameters, list(SERIES)).to(table.schema))
-    table.upsert(forecasts)
+    table.replace(forecasts)
     output.write(parquet={"unforecast_series": _unforecast_series(inputs["load_series"], hours, forecasts)})
     return forecasts
 

@@ -3,7 +3,7 @@
 Here ``load_readings.parquet``, ``station_weather.parquet`` and ``issued_forecasts.parquet`` are folders
 into which new files are delivered. A job absorbs the files that it has not seen, ``files_per_batch``
 at a time, and returns its table. With ``every``, such as ``"5 minutes"``, it keeps running instead.
-``period`` and ``buckets`` give the :class:`~morrowatt.sources.keyed_table.Layout` of its tables.
+``period`` gives the :class:`~morrowatt.sources.keyed_table.Layout` of its tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,6 @@ def follow_hourly_load(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
-    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the hourly load table current as readings, late days and revisions arrive.
@@ -31,7 +30,7 @@ def follow_hourly_load(
     Keeps ``hourly_load`` and ``quarantine``.
     """
     readings = Inputs(spark, data_dir).stream("load_readings", files_per_batch)
-    return HourlyLoadStream(spark, output_dir, Layout(period, buckets)).run(readings, every)
+    return HourlyLoadStream(spark, output_dir, Layout(period)).run(readings, every)
 
 
 def follow_feed_health(
@@ -40,7 +39,6 @@ def follow_feed_health(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
-    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Watch each series' feed day by day for missing values and for readings that came too late.
@@ -48,7 +46,7 @@ def follow_feed_health(
     Keeps ``feed_health``.
     """
     readings = Inputs(spark, data_dir).stream("load_readings", files_per_batch)
-    return FeedHealthStream(spark, output_dir, Layout(period, buckets)).run(readings, every)
+    return FeedHealthStream(spark, output_dir, Layout(period)).run(readings, every)
 
 
 def follow_expert_forecast(
@@ -57,13 +55,13 @@ def follow_expert_forecast(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
-    buckets: int = 1,
 ) -> DataFrame:
     """Issue the temperature-corrected forecast for a day later for each reading that has arrived or was revised.
 
     Keeps ``expert_forecast``. A run sees the weather files as they were at its start, so it cannot be left running.
+    It first fills in the forecasts that earlier runs could not make for lack of weather.
     """
-    inputs, layout = Inputs(spark, data_dir), Layout(period, buckets)
+    inputs, layout = Inputs(spark, data_dir), Layout(period)
     job = ExpertForecastStream(spark, inputs["load_series"], inputs.zone_temperatures(), output_dir, layout)
     return job.run(inputs.stream("load_readings", files_per_batch))
 
@@ -74,7 +72,6 @@ def follow_zone_temperature(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
-    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Publish a zone's forecast temperature for an hour once all its stations have reported, and revise it.
@@ -82,7 +79,7 @@ def follow_zone_temperature(
     Keeps ``zone_temperature`` and ``station_forecasts``.
     """
     inputs = Inputs(spark, data_dir)
-    job = ZoneTemperatureStream(spark, inputs["weather_stations"], output_dir, Layout(period, buckets))
+    job = ZoneTemperatureStream(spark, inputs["weather_stations"], output_dir, Layout(period))
     return job.run(inputs.stream("station_weather", files_per_batch), every)
 
 
@@ -92,7 +89,6 @@ def follow_daily_errors(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     period: str = "month",
-    buckets: int = 1,
     every: str | None = None,
 ) -> DataFrame:
     """Monitor each forecaster's daily error as forecasts and actual loads arrive on two separate feeds.
@@ -101,4 +97,4 @@ def follow_daily_errors(
     """
     inputs = Inputs(spark, data_dir)
     feeds = (inputs.stream(name, files_per_batch) for name in ("load_readings", "issued_forecasts"))
-    return DailyErrorStream(spark, output_dir, Layout(period, buckets)).run(interleave(*feeds), every)
+    return DailyErrorStream(spark, output_dir, Layout(period)).run(interleave(*feeds), every)

@@ -1,5 +1,6 @@
 """Spark settings that suit the jobs. They only affect speed: any session gives the same results."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -41,18 +42,28 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_changes_lock = threading.Lock()
+_changes: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting for the actions inside the block, and then put back what the session had."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one setting for the actions inside the block. When the last such block ends, the session's own is back."""
+    with _changes_lock:
+        n_blocks, before = _changes.get((spark, key), (0, spark.conf.get(key, None)))
+        _changes[spark, key] = n_blocks + 1, before
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _changes_lock:
+            n_blocks, _ = _changes.pop((spark, key))
+            if n_blocks > 1:
+                _changes[spark, key] = n_blocks - 1, before
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -10,11 +10,13 @@ import os
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from morrowatt.functions import verbatim
@@ -22,6 +24,7 @@ from morrowatt.functions.parsing import MISSING, to_utc
 
 PASSWORD_VARIABLE = "MORROWATT_ARCHIVE_PASSWORD"
 CHUNK_ROWS = 50_000
+CHUNK_BYTES = 4 << 20
 
 # What zipfile raises for a cut-off or damaged archive, a wrong password or an unknown method.
 _ARCHIVE_ERRORS = (
@@ -43,40 +46,63 @@ def _key(password: str | None) -> bytes | None:
     return password.encode() if password else None
 
 
-def _extract(payload: bytes | None, member: str, key: bytes | None) -> tuple[str, bool | None, str | None]:
+def _chunks(archive: zipfile.ZipFile, member: str, key: bytes | None, size: int) -> Iterator[tuple[int, bytes]]:
+    """The header with about ``size`` bytes of whole lines at a time, and how many lines lie between the two."""
+    with archive.open(member, pwd=key) as stream:
+        header, n_skipped = stream.readline(), 0
+        while True:
+            lines = stream.read(size) + stream.readline()
+            yield n_skipped, header + lines
+            n_skipped += lines.count(b"\n")
+            if not stream.peek(1):
+                return
+
+
+def _extract(payload: bytes | None, member: str, key: bytes | None, size: int) -> Iterator[tuple]:
+    """``(status, encrypted, lines_skipped, text)`` for each chunk, or once for an archive that gives none."""
     if payload is None:
-        return "no_payload", None, None
+        yield "no_payload", None, 0, None
+        return
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            if member not in archive.namelist():
-                return "no_member", None, None
-            encrypted = bool(archive.getinfo(member).flag_bits & 1)
-            return "ok", encrypted, archive.read(member, key).decode(errors="replace")
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        encrypted = bool(archive.getinfo(member).flag_bits & 1)
+        # Damage shows only in the checksum at the end, so a long member is read through before any of it is used.
+        (last,) = deque(_chunks(archive, member, key, size), maxlen=1)
+    except KeyError:
+        yield "no_member", None, 0, None
     except _ARCHIVE_ERRORS:
-        return "unreadable", None, None
+        yield "unreadable", None, 0, None
+    else:
+        for n_skipped, text in _chunks(archive, member, key, size) if last[0] else [last]:
+            yield "ok", encrypted, n_skipped, text.decode(errors="replace")
 
 
-def unzip_member(archives: DataFrame, member: str, password: str | None = None) -> DataFrame:
-    """Replace ``payload`` by ``status``, ``encrypted`` and ``text``, the UTF-8 content of ``member``.
+def unzip_member(
+    archives: DataFrame, member: str, password: str | None = None, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Replace ``payload`` by ``status``, ``encrypted``, ``lines_skipped`` and the UTF-8 ``text`` of ``member``.
+
+    A long member gives several rows. The text of each is the first line and about ``chunk_bytes`` of whole lines,
+    with ``lines_skipped`` lines left out between the two; that is 0 in exactly one row of every archive.
 
     ``status`` is ``ok``, ``no_payload``, ``unreadable`` or ``no_member``: a bad archive never stops the
     job. Without ``password``, that of the environment variable :data:`PASSWORD_VARIABLE` is used.
     """
     key = _key(password)
-    added = pa.schema({"status": pa.string(), "encrypted": pa.bool_(), "text": pa.string()})
+    added = StructType.fromDDL("status string, encrypted boolean, lines_skipped int, text string")
+    fields = to_arrow_schema(added)
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("payload")
-            # One archive at a time, so that a task never holds more than one inflated text.
             for row, payload in enumerate(batch["payload"]):
-                result = labels.slice(row, 1)
-                for field, value in zip(added, _extract(payload.as_py(), member, key)):
-                    result = result.append_column(field, pa.array([value], field.type))
-                yield result
+                for chunk in _extract(payload.as_py(), member, key, chunk_bytes):
+                    result = labels.slice(row, 1)
+                    for field, value in zip(fields, chunk):
+                        result = result.append_column(field, pa.array([value], field.type))
+                    yield result
 
-    schema = [*archives.drop("payload").schema, *StructType.fromDDL("status string, encrypted boolean, text string")]
-    return archives.mapInArrow(unzip, StructType(schema))
+    return archives.mapInArrow(unzip, StructType([*archives.drop("payload").schema, *added]))
 
 
 def read_zipped_csv(

@@ -1,9 +1,12 @@
 """Delimited text files with a header. Schemas are declared, since inference would turn station ``002`` into 2."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrowatt.operators.checks import require_unique
+from morrowatt.operators.checks import DataError, require_unique
 from morrowatt.sources.tables import SCHEMAS
 
 # Quoting as in RFC 4180, with padding kept and times in UTC.
@@ -16,30 +19,68 @@ CSV_DIALECT = {
 }
 
 # With a null marker that no text uses, an empty field still reads as null and a quoted one as empty text.
-_UNUSED_NULL_MARKER = "\0"
+_READING = CSV_DIALECT | {"nullValue": "\0"}
+
+# The wanted columns of a register are looked for among this many.
+WIDEST_REGISTER = 64
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", **options: str | bool
 ) -> DataFrame:
-    """Read files whose columns stand in the order of ``schema``. A line that does not fit stops the job.
+    """Read files whose header names the columns of ``schema`` in order. Any other header or a bad line stops the job.
 
-    Quoted fields may hold line ends, so each file is read by one task. Pass ``multiLine=False`` to let
-    Spark split a very large file.
+    Spark splits a large file among tasks. Where quoted fields can hold line ends, pass ``multiLine=True``, which
+    gives each file to one task.
     """
-    settings = {**CSV_DIALECT, "nullValue": _UNUSED_NULL_MARKER, "multiLine": True, "mode": "FAILFAST", **options}
-    return spark.read.options(**settings).csv(str(path), schema, sep=sep)
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_READING | strict | options).csv(str(path), schema, sep=sep)
+
+
+def file_name() -> Column:
+    """The path of the file that a row was read from, without the escapes of a URI."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def read_by_header(
+    spark: SparkSession, path: str, schema: str, optional: Sequence[str] = (), sep: str = ";"
+) -> DataFrame:
+    """Read registers, taking the columns of ``schema`` by name from wherever each file's own header has them.
+
+    Adds ``file_name``. A column in ``optional`` is null where a file lacks it; a file that lacks another is refused.
+    Fields may hold line ends, so a file is read by one task.
+    """
+    declared = StructType.fromDDL(schema)
+    required = [name for name in declared.names if name not in optional]
+    places = ", ".join(f"field_{place} string" for place in range(WIDEST_REGISTER))
+    records = spark.read.options(**_READING | {"header": False, "multiLine": True}).csv(str(path), places, sep=sep)
+    records = records.select(file_name(), F.array(*records.columns).alias("fields"))
+    names = F.transform("fields", lambda name: F.trim(name))
+    is_header = F.size(F.array_intersect(names, F.lit(required))) == len(required)
+    headers = records.groupBy("file_name").agg(F.max(F.when(is_header, names)).alias("header"))
+    if headless := headers.where(F.col("header").isNull()).first():
+        raise DataError(f"{headless.file_name} has no header with {', '.join(required)}")
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    rows = records.where(~is_header).join(headers, "file_name")
+    return rows.select(*(field(each.name).cast(each.dataType).alias(each.name) for each in declared), "file_name")
 
 
 def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     """Read ``ds;holiday`` lines. A date listed twice is refused, as it would double that day's loads in a join."""
-    holidays = read_delimited(spark, path, "ds date, holiday string", ";").withColumnRenamed("ds", "holiday_date")
+    holidays = read_by_header(spark, path, "ds date, holiday string").drop("file_name").toDF("holiday_date", "holiday")
     require_unique(holidays, ["holiday_date"])
     return holidays
 
 
-def read_stations(spark: SparkSession, path: str, schema: str = SCHEMAS["weather_stations"]) -> DataFrame:
-    """Read the semicolon-separated station register. A station listed twice is refused."""
-    stations = read_delimited(spark, path, schema, ";")
+def read_stations(spark: SparkSession, path: str) -> DataFrame:
+    """Read the semicolon-separated station register, which needs only ``station_id`` and ``weight``.
+
+    Stations without a zone form zone 0. A station listed twice is refused.
+    """
+    optional = ("zone_id", "station_name", "longitude", "latitude")
+    stations = read_by_header(spark, path, SCHEMAS["weather_stations"], optional).drop("file_name")
     require_unique(stations, ["station_id"])
-    return stations
+    return stations.fillna({"zone_id": 0})

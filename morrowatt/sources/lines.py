@@ -5,23 +5,40 @@ the line is accepted. Only a rejected line keeps its ``line_text``. All parsing
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.functions.parsing import CLOCK, DATE, is_number_or_missing, parse_timestamp, spelled, split_fields
+from morrowatt.functions.parsing import (
+    CLOCK,
+    DATE,
+    TIMESTAMP,
+    is_number_or_missing,
+    parse_timestamp,
+    spelled,
+    split_fields,
+    to_utc,
+)
+
+
+def file_key(files: DataFrame) -> list[str]:
+    """The columns that identify a file. Zones may number theirs independently."""
+    return [name for name in ("file_id", "zone_id") if name in files.columns]
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
     """Each file once. Copies are dropped before the shuffle, which also deals the files out to the tasks."""
-    return files.dropDuplicates(["file_id"])
+    return files.dropDuplicates(file_key(files))
 
 
 def data_lines(files: DataFrame, text: Column, labels: Sequence[str]) -> DataFrame:
-    """The lines after the header that are not empty. ``line_no`` counts all lines from 1."""
-    lines = files.select(*labels, F.posexplode(F.split(text, "\r?\n")).alias("position", "line_text"))
+    """The lines after the header that are not empty. ``line_no`` counts all lines from 1, also across chunks."""
+    first = F.col("lines_skipped") + 1 if "lines_skipped" in files.columns else F.lit(1)
+    split = F.posexplode(F.split(text, "\r?\n")).alias("position", "line_text")
+    lines = files.select(*labels, first.alias("first"), split)
     return lines.where((F.col("position") > 0) & (F.col("line_text") != "")).select(
-        *labels, (F.col("position") + 1).alias("line_no"), "line_text"
+        *labels, (F.col("first") + F.col("position")).alias("line_no"), "line_text"
     )
 
 
@@ -38,41 +55,50 @@ def with_verdict(lines: DataFrame, n_fields: Column | int, numbers_ok: Column, k
     return judged.select(F.inline(F.array(F.struct(*keep, "line_no", "ds", "reason", "line_text"))))
 
 
-def _header(text: Column) -> Column:
-    return split_fields(F.get(F.split(text, "\r?\n", 2), 0), ";")
+@dataclass(frozen=True)
+class WideFormat:
+    """Lines of a time and many values. The time is one field, or a date and a clock time in two.
+
+    Values are in the columns whose names match ``name_pattern``, and ``meaning`` interprets such a name.
+    """
 
+    sep: str
+    time_fields: int
+    name_pattern: str
+    meaning: Callable[[Column], Column]
 
-def value_columns(text: Column, name_pattern: str, meaning: Callable[[Column], Column]) -> Column:
-    """``(position, meaning)`` for each column after date and time whose name matches ``name_pattern``."""
+    def header(self, text: Column) -> Column:
+        return split_fields(F.get(F.split(text, "\r?\n", 2), 0), self.sep)
 
-    def describe(name: Column, position: Column) -> Column:
-        wanted = (position >= 2) & spelled(name, name_pattern)
-        return F.when(wanted, F.struct(position.alias("position"), meaning(name).alias("meaning")))
+    def value_columns(self, text: Column) -> Column:
+        """``(position, meaning)`` for each column of values."""
 
-    return F.array_compact(F.transform(_header(text), describe))
+        def describe(name: Column, position: Column) -> Column:
+            wanted = (position >= self.time_fields) & spelled(name, self.name_pattern)
+            return F.when(wanted, F.struct(position.alias("position"), self.meaning(name).alias("meaning")))
 
+        return F.array_compact(F.transform(self.header(text), describe))
 
-def judge_wide_lines(
-    files: DataFrame, text: Column, labels: Sequence[str], name_pattern: str, meaning: Callable[[Column], Column]
-) -> DataFrame:
-    """Judge ``date;time;value;value...`` lines by each file's own header, which is interpreted once per file.
+    def time(self, fields: Column) -> Column:
+        first, second = F.get(fields, 0), F.get(fields, 1)
+        if self.time_fields == 1:
+            return F.when(spelled(first, TIMESTAMP), to_utc(first))
+        return F.when(spelled(first, DATE) & spelled(second, CLOCK), parse_timestamp(first, second))
 
-    The :func:`value_columns` must hold numbers or missing values, and come back in ``cells`` with their
-    ``text``. Other columns are ignored.
+
+def judge_wide_lines(files: DataFrame, text: Column, layout: WideFormat) -> DataFrame:
+    """Judge wide lines by each file's own header, which is interpreted once per file.
+
+    The columns of values must hold numbers or missing values, and come back in ``cells`` with their ``text``.
+    Other columns are ignored.
     """
-    headed = files.select(
-        *labels,
-        text.alias("text"),
-        F.size(_header(text)).alias("n_fields"),
-        value_columns(text, name_pattern, meaning).alias("columns"),
-    )
-    date, time = F.get("fields", 0), F.get("fields", 1)
+    labels = file_key(files)
+    headed = files.withColumns({"n_fields": F.size(layout.header(text)), "columns": layout.value_columns(text)})
     cells = F.transform("columns", lambda column: column.withField("text", F.get("fields", column.position)))
     lines = (
-        data_lines(headed, F.col("text"), [*labels, "n_fields", "columns"])
-        .withColumn("fields", split_fields("line_text", ";"))
-        .withColumn("ds", F.when(spelled(date, DATE) & spelled(time, CLOCK), parse_timestamp(date, time)))
-        .withColumn("cells", cells)
+        data_lines(headed, text, [*labels, "n_fields", "columns"])
+        .withColumn("fields", split_fields("line_text", layout.sep))
+        .withColumns({"ds": layout.time(F.col("fields")), "cells": cells})
     )
     numbers_ok = F.forall("cells", lambda cell: is_number_or_missing(cell.text))
     return with_verdict(lines, F.col("n_fields"), numbers_ok, [*labels, "cells"])
@@ -82,6 +108,6 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull())
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(judged: DataFrame, labels: Sequence[str] = ("file_id",)) -> DataFrame:
     """What a supplier needs to find and mend each rejected line."""
-    return judged.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line_text")
+    return judged.where(F.col("reason").isNotNull()).select(*labels, "line_no", "reason", "line_text")

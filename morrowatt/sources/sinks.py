@@ -9,13 +9,13 @@ from morrowatt.functions.times import utc_date
 from morrowatt.sources.delimited import CSV_DIALECT
 from morrowatt.workspace import run_together, scratch_path
 
-CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ssxxx"
+CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 
 def write_dataset(
     df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write a table in any of Spark's formats. CSV gets a header and times in UTC, to the second."""
+    """Write a table in any of Spark's formats. CSV gets a header and times in UTC, to the microsecond."""
     options = {**CSV_DIALECT, "timestampFormat": CSV_TIMESTAMP} if fmt == "csv" else {}
     if partition_by:
         # Gathers each folder's rows into few files, yet splits a folder that is too large for one task.
@@ -37,6 +37,9 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
     def write(
         self,
         parquet: Mapping[str, DataFrame] | None = None,

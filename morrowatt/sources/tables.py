@@ -18,6 +18,7 @@ SCHEMAS = {
     "hourly_files": "file_id bigint, series_id bigint, file_name string, csv_text string",
     "regional_files": "file_id bigint, zone_id bigint, file_name string, csv_text string",
     "weather_archives": "file_id bigint, zone_id bigint, file_name string, payload binary",
+    "target_weather_archives": "file_id bigint, zone_id bigint, file_name string, payload binary",
     "tariff_files": "file_id bigint, file_name string, payload binary",
 }
 

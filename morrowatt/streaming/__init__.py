@@ -2,6 +2,6 @@
 
 Readings come weeks late and are revised long after that, and none may be lost for being late. No
 watermark could ever release such state, so the state lives in :class:`~morrowatt.sources.keyed_table.KeyedTable`
-tables rather than on the executors, and a batch touches only the partitions it has rows for. Every merge
+tables rather than on the executors, and a batch writes only rows of its own keys. Every upsert
 gives the same table if it is repeated, which makes Spark's replay of an unfinished batch harmless.
 """

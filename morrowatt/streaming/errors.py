@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.defaults import BAD_DAY_ERROR, FORECAST, SERIES
-from morrowatt.functions.numbers import is_finite
-from morrowatt.functions.times import utc_date
+from morrowatt.functions.times import midnight, utc_date
 from morrowatt.operators.evaluation import error_metrics
 from morrowatt.operators.joins import join_on_time
 from morrowatt.operators.revisions import current_forecasts, keep_greatest, usable_readings
 from morrowatt.sources.keyed_table import Layout
 from morrowatt.streaming.runner import StreamJob
-from morrowatt.workspace import run_together
+from morrowatt.workspace import cached, run_together
 
 
 def interleave(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -35,14 +34,18 @@ class DailyErrorStream(StreamJob):
         super().__init__(spark, output_dir, layout)
         self.alert = alert
         self.loads = self.keyed_table(
-            "loads", "series_id bigint, ds timestamp, y double, received_at timestamp", [*SERIES, "ds"]
+            "loads",
+            "series_id bigint, ds timestamp, y double, received_at timestamp",
+            [*SERIES, "ds"],
+            lambda rows: keep_greatest(rows, [*SERIES, "ds"], ["received_at", "y"]),
         )
         self.forecasts = self.keyed_table(
             "forecasts",
             "series_id bigint, model_name string, ds timestamp, yhat double, issued_at timestamp",
             [*FORECAST, "ds"],
+            current_forecasts,
         )
-        self.days = self.keyed_table(
+        self.days = self.derived_table(
             "daily_errors",
             "series_id bigint, model_name string, error_date date,"
             " n bigint, mape double, max_ape double, alert boolean",
@@ -50,21 +53,14 @@ class DailyErrorStream(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        merges = [
-            lambda: self.loads.merge(usable_readings(batch), self._standing_loads),
-            lambda: self.forecasts.merge(batch.where(is_finite("yhat")), current_forecasts),
-        ]
-        partitions = set.union(*run_together(self.output.spark, merges))
+        upserts = [lambda: self.loads.upsert(usable_readings(batch)), lambda: self.forecasts.upsert(batch)]
+        run_together(self.output.spark, upserts)
 
-        touched = batch.select(*SERIES, utc_date().alias("error_date")).distinct()
-        forecasts = self.forecasts.read(partitions).withColumn("error_date", utc_date())
-        pairs = join_on_time(forecasts.join(touched, touched.columns, "left_semi"), self.loads.read(partitions))
-        days = error_metrics(pairs, [*FORECAST, "error_date"])
-        self.days.upsert(days.withColumn("alert", F.coalesce(F.col("max_ape") >= self.alert, F.lit(False))))
-
-    @staticmethod
-    def _standing_loads(rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, [*SERIES, "ds"], ["received_at", "y"])
+        with cached(batch.select(*SERIES, midnight(utc_date()).alias("ds")).distinct()) as touched:
+            pairs = join_on_time(self.forecasts.read(touched), self.loads.read(touched))
+            days = error_metrics(pairs.withColumn("error_date", utc_date()), [*FORECAST, "error_date"])
+            alert = F.coalesce(F.col("max_ape") >= self.alert, F.lit(False))
+            self.days.upsert(days.withColumns({"alert": alert, "batch_id": F.lit(batch_id)}))
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().drop("batch_id")

@@ -18,14 +18,14 @@ class LoadHistory:
     """Keeps the received and the corrected load apart, so the order of merges never matters. A correction wins."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
-        self.table = KeyedTable(spark, path, SCHEMA, [*SERIES, "ds"], layout)
+        self.table = KeyedTable(spark, path, SCHEMA, [*SERIES, "ds"], self._settle, layout)
 
     def add_readings(self, readings: DataFrame) -> None:
-        self.table.merge(usable_readings(on_the_hour(readings)).withColumnRenamed("y", "received_y"), self._settle)
+        self.table.upsert(usable_readings(on_the_hour(readings)).withColumnRenamed("y", "received_y"))
 
     def correct(self, corrections: DataFrame) -> None:
         """Merge ``(series_id, ds, y, file_id)``. An hour keeps a correction that came from a later file."""
-        self.table.merge(usable_readings(on_the_hour(corrections)).withColumnRenamed("y", "corrected_y"), self._settle)
+        self.table.upsert(usable_readings(on_the_hour(corrections)).withColumnRenamed("y", "corrected_y"))
 
     @staticmethod
     def _settle(rows: DataFrame) -> DataFrame:

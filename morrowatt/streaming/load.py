@@ -1,5 +1,6 @@
 """Streams of load readings: the hourly table, the rolling forecast and the health of the feeds."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.defaults import SERIES
 from morrowatt.functions.numbers import is_finite
-from morrowatt.functions.times import HOURS_PER_DAY, hour_of, is_whole_hour, midnight, shift_days, shift_hours, utc_date
+from morrowatt.functions.times import hour_of, is_whole_hour, midnight, shift_days, shift_hours, utc_date
 from morrowatt.models.baselines import expert_forecast
 from morrowatt.operators.filters import on_the_hour, within_forecast_span
 from morrowatt.operators.gaps import bit_at
@@ -15,6 +16,7 @@ from morrowatt.operators.revisions import keep_greatest, usable_readings
 from morrowatt.operators.weather import align_weather, attach_weather
 from morrowatt.sources.keyed_table import KeyedTable, Layout
 from morrowatt.streaming.runner import StreamJob
+from morrowatt.workspace import materialize
 
 HOUR_KEY = (*SERIES, "ds")
 DAY_KEY = (*SERIES, "load_date")
@@ -29,16 +31,19 @@ class HourlyLoadStream(StreamJob):
     @cached_property
     def table(self) -> KeyedTable:
         schema = "series_id bigint, ds timestamp, y double, received_at timestamp, first_received_at timestamp"
-        return self.keyed_table("hourly_load", schema, HOUR_KEY)
+        return self.keyed_table("hourly_load", schema, HOUR_KEY, self._standing)
+
+    @staticmethod
+    def _standing(rows: DataFrame) -> DataFrame:
+        first_received = F.min("first_received_at").alias("first_received_at")
+        return keep_greatest(rows, HOUR_KEY, ["received_at", "y"], first_received)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.when(F.col("ds").isNull(), "no_time").when(~is_finite("y"), "no_load")
         unusable = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
         self.output.write(parquet={f"quarantine/batch_id={batch_id}": unusable})
 
-        hours = usable_readings(on_the_hour(batch)).withColumn("first_received_at", F.col("received_at"))
-        first_received = F.min("first_received_at").alias("first_received_at")
-        self.table.merge(hours, lambda rows: keep_greatest(rows, HOUR_KEY, ["received_at", "y"], first_received))
+        self.table.upsert(usable_readings(on_the_hour(batch)).withColumn("first_received_at", F.col("received_at")))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -57,21 +62,29 @@ class ExpertForecastStream(StreamJob):
     ):
         super().__init__(spark, output_dir, layout)
         self.series = series
-        self.zone_temperatures = zone_temperatures
+        self.weather = materialize(align_weather(zone_temperatures).sortWithinPartitions("ds"))
         schema = "series_id bigint, ds timestamp, y_lag_1d double, yhat double, received_at timestamp"
-        self.table = self.keyed_table("expert_forecast", schema, HOUR_KEY)
+        self.table = self.keyed_table("expert_forecast", schema, HOUR_KEY, self._standing)
+
+    @staticmethod
+    def _standing(rows: DataFrame) -> DataFrame:
+        # Null sorts first, so for the same reading a forecast replaces the lack of one.
+        return keep_greatest(rows, HOUR_KEY, ["received_at", "y_lag_1d", "yhat"])
+
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """First make the forecasts whose weather has come since their reading did."""
+        unmade = F.col("yhat").isNull()
+        waiting = self.table.read(self.table.versions().where(unmade)).where(unmade)
+        self.table.upsert(expert_forecast(attach_weather(waiting, self.series, self.weather)).where(~unmade))
+        return super().run(stream, every)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         tomorrow = usable_readings(on_the_hour(batch)).select(
             *SERIES, shift_days("ds", 1).alias("ds"), F.col("y").alias("y_lag_1d"), "received_at"
         )
         latest = keep_greatest(tomorrow, HOUR_KEY, ["received_at", "y_lag_1d"])
-        weather = align_weather(within_forecast_span(self.zone_temperatures, tomorrow, HOURS_PER_DAY))
-        self.table.merge(
-            expert_forecast(attach_weather(latest, self.series, weather)),
-            lambda rows: keep_greatest(rows, HOUR_KEY, ["received_at", "y_lag_1d", "yhat"]),
-            self.table.partitions_of(tomorrow),
-        )
+        weather = within_forecast_span(self.weather, tomorrow)
+        self.table.upsert(expert_forecast(attach_weather(latest, self.series, weather)))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("received_at")
@@ -86,7 +99,7 @@ class FeedHealthStream(StreamJob):
             "series_id bigint, load_date date, n_rows bigint, n_missing bigint, n_late bigint, hours_seen bigint,"
             " last_received_at timestamp, batch_id bigint"
         )
-        return self.keyed_table("feed_health", schema, DAY_KEY)
+        return self.keyed_table("feed_health", schema, DAY_KEY, self._add_up)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         deadline = shift_hours(midnight(utc_date()), DEADLINE_HOURS)
@@ -101,22 +114,18 @@ class FeedHealthStream(StreamJob):
                 F.max("received_at").alias("last_received_at"),
             )
         )
-        self.table.merge(days.withColumn("batch_id", F.lit(batch_id)), self._add_up)
+        self.table.upsert(days.withColumn("batch_id", F.lit(batch_id)))
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        # A stored day that already carries this batch's id includes its counts, so it must not get them again.
-        replayed = F.min("batch_id") == F.max("batch_id")
-
-        def total(count: str) -> Column:
-            return F.when(replayed, F.max(count)).otherwise(F.sum(count)).alias(count)
-
-        return rows.groupBy(*DAY_KEY).agg(
-            *map(total, ("n_rows", "n_missing", "n_late")),
-            F.bit_or("hours_seen").alias("hours_seen"),
-            F.max("last_received_at").alias("last_received_at"),
-            F.max("batch_id").alias("batch_id"),
-        )
+        def figures(combine: Callable[[str], Column]) -> list[Column]:
+            counts = (combine(count).alias(count) for count in ("n_rows", "n_missing", "n_late"))
+            latest = F.max("last_received_at").alias("last_received_at")
+            return [*counts, F.bit_or("hours_seen").alias("hours_seen"), latest]
+
+        # A batch that is replayed counts once: a row of the same id equals it, or was compacted and includes it.
+        batches = rows.groupBy(*DAY_KEY, "batch_id").agg(*figures(F.max))
+        return batches.groupBy(*DAY_KEY).agg(*figures(F.sum), F.max("batch_id").alias("batch_id"))
 
     def result(self) -> DataFrame:
         n_hours = F.bit_count("hours_seen").alias("n_hours")

@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from morrowatt.sources.keyed_table import KeyedTable, Layout
+from morrowatt.operators.revisions import keep_greatest
+from morrowatt.sources.keyed_table import KeyedTable, Layout, Reducer
 from morrowatt.sources.sinks import JobOutput
 
 
@@ -16,8 +18,13 @@ class StreamJob(ABC):
         self.output = JobOutput(spark, output_dir)
         self.layout = layout
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.output.spark, self.output.path(name), schema, keys, self.layout)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], reduce: Reducer) -> KeyedTable:
+        return KeyedTable(self.output.spark, self.output.path(name), schema, keys, reduce, self.layout)
+
+    def derived_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """A table of rows that are computed anew: they get a ``batch_id``, and that of the latest batch stands."""
+        order = ["batch_id", *(column for column in StructType.fromDDL(schema).names if column not in keys)]
+        return self.keyed_table(name, f"{schema}, batch_id bigint", keys, lambda rows: keep_greatest(rows, keys, order))
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

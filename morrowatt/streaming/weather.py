@@ -10,8 +10,8 @@ from morrowatt.operators.revisions import keep_greatest
 from morrowatt.operators.weather import weighted_temperature
 from morrowatt.sources.keyed_table import Layout
 from morrowatt.streaming.runner import StreamJob
+from morrowatt.workspace import cached
 
-# The zone comes first, so that its stations share a bucket.
 STATION_KEY = [*ZONE, *STATION, "ds"]
 STATION_SCHEMA = (
     "zone_id bigint, station_id string, ds timestamp, temp_fcst double,"
@@ -29,22 +29,23 @@ class ZoneTemperatureStream(StreamJob):
     ):
         super().__init__(spark, output_dir, layout)
         self.stations = stations
-        self.station_hours = self.keyed_table("station_forecasts", STATION_SCHEMA, STATION_KEY)
-        self.zone_hours = self.keyed_table("zone_temperature", ZONE_SCHEMA, ZONE_KEY)
+        self.station_hours = self.keyed_table("station_forecasts", STATION_SCHEMA, STATION_KEY, self._standing)
+        self.zone_hours = self.derived_table("zone_temperature", ZONE_SCHEMA, ZONE_KEY)
+
+    @staticmethod
+    def _standing(rows: DataFrame) -> DataFrame:
+        first_received = F.min("first_received_at").alias("first_received_at")
+        return keep_greatest(rows, STATION_KEY, ["received_at", "temp_fcst"], first_received)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         reports = on_the_hour(batch).where(is_finite("temp_fcst")).join(self.stations, list(STATION))
-        first_received = F.min("first_received_at").alias("first_received_at")
-        partitions = self.station_hours.merge(
-            reports.withColumn("first_received_at", F.col("received_at")),
-            lambda rows: keep_greatest(rows, STATION_KEY, ["received_at", "temp_fcst"], first_received),
-        )
+        self.station_hours.upsert(reports.withColumn("first_received_at", F.col("received_at")))
 
-        touched = reports.select(ZONE_KEY).distinct()
-        members = self.station_hours.read(partitions).join(touched, ZONE_KEY, "left_semi")
-        complete_at = F.max("first_received_at").alias("complete_at")
-        zones = weighted_temperature(members.drop(*ZONE), self.stations, ["temp_fcst"], [complete_at])
-        self.zone_hours.upsert(drop_missing(zones, ["temp_fcst"]))
+        with cached(reports.select(ZONE_KEY).distinct()) as touched:
+            members = self.station_hours.read(touched).join(touched, ZONE_KEY, "left_semi")
+            complete_at = F.max("first_received_at").alias("complete_at")
+            zones = weighted_temperature(members.drop(*ZONE), self.stations, ["temp_fcst"], [complete_at])
+            self.zone_hours.upsert(drop_missing(zones, ["temp_fcst"]).withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.zone_hours.read()
+        return self.zone_hours.read().drop("batch_id")

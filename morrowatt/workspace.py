@@ -36,6 +36,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches the path, taken as a glob."""
+        return bool(self._files.globStatus(self._location))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is absent."""
         if not self.exists():
