@@ -4,13 +4,13 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cache
 
 import numpy as np
 import pandas as pd
 
-from morrowatt.plans.ingestion_sql import REGIONAL_FILES
+from morrowatt.plans import ingestion_sql
 from morrowatt.plans.inputs_sql import CLEANED_INPUTS
 from morrowatt.plans.preparation_sql import ENCODED_FEATURES
 from tests.sample import PASSWORD
@@ -20,7 +20,7 @@ HOUR = pd.Timedelta(hours=1)
 
 
 def cleaned(data_dir: str, statement: str) -> pd.DataFrame:
-    return sql(data_dir, f"WITH {CLEANED_INPUTS}, {REGIONAL_FILES} {statement}")
+    return sql(data_dir, f"WITH {CLEANED_INPUTS}, {ingestion_sql.REGIONAL_FILES} {statement}")
 
 
 @cache
@@ -274,13 +274,16 @@ def seasonal_posterior_uncertainty(data_dir: str) -> pd.DataFrame:
         names, orders, x = map(np.array, zip(*terms))
         seen, future, size = x.T[train], x.T[~train], np.sqrt(np.mean(y**2))
 
-        def given(variance, seen=seen, y=y, prior=np.diag((orders / (0.1 * size)) ** 2)):
+        def robust_variance(values, size=size):
+            return max(np.ptp(np.quantile(values, [0.1, 0.9])) / (2 * reach), 1e-4 * size) ** 2
+
+        def given(variance, seen=seen, y=y, prior=np.diag(4 * orders**2 / robust_variance(y))):
             precision = seen.T @ seen / variance + prior
             return np.linalg.solve(precision, seen.T @ y / variance), np.linalg.inv(precision)
 
-        noise = max(np.mean((y - seen @ given((1e-4 * size) ** 2)[0]) ** 2), (1e-4 * size) ** 2)
-        residuals = pd.Series(y - seen @ given(noise)[0], own.ds[train])
-        r = max(0, residuals.corr(residuals.shift(freq=HOUR)))
+        residuals = pd.Series(y - seen @ given(robust_variance(y))[0], own.ds[train])
+        noise, agreement = robust_variance(residuals), np.sign(residuals * residuals.shift(freq=HOUR)).mean()
+        r = max(0, np.sin(np.pi / 2 * agreement))
         mean, covariance = given(noise / max((1 - r) / (1 + r), 1 / len(y)))
 
         bands = own.loc[~train, ["series_id", "ds", "y"]].copy()
@@ -383,6 +386,86 @@ def ingest_weather_archives(data_dir: str) -> pd.DataFrame:
     return pd.DataFrame([(*key, *values) for key, values in latest.items()], columns=columns)
 
 
+def _target_time(text: str) -> datetime | None:
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?", text, re.ASCII):
+        return None
+    try:
+        time = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def _read_target_archive(payload: bytes) -> dict:
+    try:
+        text = zipfile.ZipFile(io.BytesIO(payload)).read("temperature.csv", PASSWORD.encode()).decode()
+    except (KeyError, zipfile.BadZipFile, RuntimeError):
+        return {"status": "failed", "numbers": []}
+    header, *lines = re.split("\r?\n", text)
+    names, *lines = ([field.strip(" ") for field in line.split(",")] for line in (header, *filter(None, lines)))
+    numbers, n_accepted = [], 0
+    for time, *fields in lines:
+        cells = [(name, field) for name, field in zip(names[1:], fields) if name.endswith(("_0", "_24"))]
+        cells = [(name, field) for name, field in cells if field not in ("", "NA", "NaN")]
+        numeric = all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", field) for _, field in cells)
+        if len(fields) + 1 == len(names) and _target_time(time) and numeric:
+            n_accepted += 1
+            numbers += [(*name.rsplit("_", 1), _target_time(time), float(field)) for name, field in cells]
+    return {"status": "ok", "n_accepted": n_accepted, "n_rejected": len(lines) - n_accepted, "numbers": numbers}
+
+
+@cache
+def _target_archives(data_dir: str) -> list[dict]:
+    files = sql(data_dir, "SELECT DISTINCT * FROM target_weather_archives WHERE payload IS NOT NULL ORDER BY file_id")
+    return [file | _read_target_archive(file["payload"]) for file in files.to_dict("records")]
+
+
+def ingest_target_time_weather(data_dir: str) -> pd.DataFrame:
+    latest = {}
+    for archive in _target_archives(data_dir):
+        for station, lead, time, value in archive["numbers"]:
+            row = latest.setdefault((archive["zone_id"], station, time), [np.nan, np.nan, None])
+            row[lead == "24"], row[2] = value, archive["file_id"]
+    columns = ["zone_id", "station_id", "ds", "temp_obs", "temp_fcst", "file_id"]
+    return pd.DataFrame([(*key, *values) for key, values in latest.items()], columns=columns)
+
+
+def typed_tables(data_dir: str) -> dict[str, pd.DataFrame]:
+    return {
+        "hourly_files": sql(data_dir, ingestion_sql.HOURLY_FILE_VALUES),
+        "regional_files": sql(data_dir, ingestion_sql.REGIONAL_FILE_VALUES),
+        "weather_archives": ingest_weather_archives(data_dir),
+        "target_weather_archives": ingest_target_time_weather(data_dir),
+        "tariff_files": sql(data_dir, ingestion_sql.TARIFF_CALENDAR),
+    }
+
+
+def _is_tariff(line: str) -> bool:
+    day, *rest = (field.strip(" ") for field in line.split("\t"))
+    return len(rest) == 1 and rest[0] != "" and _target_time(f"{day} 00:00:00") is not None
+
+
+def delivery_ledger(data_dir: str) -> pd.DataFrame:
+    """What each file of the five file tables contributes."""
+    rejected = sql(data_dir, ingestion_sql.REJECTED_LOAD_LINES).value_counts(["source_table", "file_id"])
+    archives = {("weather_archives", file["file_id"]): file for file in _archives(data_dir)}
+    archives |= {("target_weather_archives", file["file_id"]): file for file in _target_archives(data_dir)}
+    result = []
+    for name, table in typed_tables(data_dir).items():
+        content = "encode(csv_text)" if name in ("hourly_files", "regional_files") else "payload"
+        for file_id, data in sql(data_dir, f"SELECT DISTINCT file_id, {content} FROM {name}").dropna().values:
+            if archive := archives.get((name, file_id)):
+                counts = archive["status"] == "ok", archive.get("n_accepted", 0), archive.get("n_rejected", 0)
+            else:
+                lines = list(filter(None, re.split("\r?\n", data.decode("latin-1"))[1:]))
+                n_bad = sum(not _is_tariff(line) for line in lines) if name == "tariff_files" else 0
+                n_bad += rejected.get((name, file_id), 0)
+                counts = True, len(lines) - n_bad, n_bad
+            result.append((name, file_id, len(data), *counts, (table.file_id == file_id).sum()))
+    columns = ["source_table", "file_id", "n_bytes", "readable", "n_accepted", "n_rejected", "n_current"]
+    return pd.DataFrame(result, columns=columns)
+
+
 def prepare_dataset_issue_time(data_dir: str) -> pd.DataFrame:
     issues = ingest_weather_archives(data_dir).merge(cleaned(data_dir, "FROM members"))
     zones = {

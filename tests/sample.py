@@ -229,6 +229,20 @@ def _weather_archives() -> list[tuple]:
     return [(file_id, 1, "weather.zip", payload) for file_id, payload in [*enumerate(payloads), (1, odd)]]
 
 
+def _target_weather_archives() -> list[tuple]:
+    def line(ds: pd.Timestamp) -> str:
+        return f"{ds},{','.join(f'{_temperature(ds) + column:.1f}' for column in range(7))},cloudy"
+
+    header = "target_time,002_0,002_24,010_24,010_0,2_0,2_24,7_0_0,002_48"
+    whole = zipped({"temperature.csv": "\n".join([header, *map(line, _days("2017-11-19", 3, "30min"))])})
+    odd = "at_0, 002_0 ,010_24,010_24\r\n"
+    odd += "".join(f"2017-11-20 {hour:02}:00:00+01:00,NA,2,{text}\r\n" for hour, text in enumerate(ODD_NUMBERS))
+    odd += "\r\n2017-11-20 03:00:00,4,,\r\n2017-11-31 00:00:00,1,2,3\r\n2017-12-24 00:00:00Z,,NA,NaN"
+    odd = encrypted("temperature.csv", odd)
+    payloads = [whole, odd, None, whole[:-30], zipped({"other.csv": header}), zipped({"temperature.csv": header}), b""]
+    return [(file_id, 1, "month.zip", payload) for file_id, payload in [*enumerate(payloads), (1, odd)]]
+
+
 def _tariff_files() -> list[tuple]:
     first = "Date\tCatégorie\r\n2017-11-20\tBLUE\r\n2017-11-21\t red \r\n2017-11-22\tWHITE\r\n"
     first += "2017-11-31\tRED\r\nDonnées © à l'essai"
@@ -257,5 +271,6 @@ def odd_tables() -> dict[str, list[tuple]]:
         "hourly_files": _hourly_files(),
         "regional_files": _regional_files(rng),
         "weather_archives": _weather_archives(),
+        "target_weather_archives": _target_weather_archives(),
         "tariff_files": _tariff_files(),
     }

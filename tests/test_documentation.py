@@ -21,7 +21,7 @@ def test_the_study_from_loose_files_runs_as_written(spark, tmp_path):
     loads = "".join(f"{ds},{50000 + 2400 * (15 - t)}\n" for ds, t in temperatures.items())
     wide = "".join(f"{ds},0,{t - 3},0,{t + 1}\n" for ds, t in temperatures.items())
     (tmp_path / "load.csv").write_text(f"ds,y\n{loads}")
-    (tmp_path / "stations.csv").write_text("id;zone;weight\n002;1;0.25\n010;1;0.75\n")
+    (tmp_path / "stations.csv").write_text("station_id;weight\n002;0.25\n010;0.75\n")
     (tmp_path / "weather.zip").write_bytes(zipped({"temperatures.csv": f"ds,X002_0,X002_24,X010_0,X010_24\n{wide}"}))
 
     readme = (ROOT / "README.md").read_text()

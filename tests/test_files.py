@@ -1,13 +1,15 @@
 """Readers and writers of files on disk. The contents and passwords are made up for the tests."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from morrowatt.operators.checks import DataError
 from morrowatt.plans.ingestion import ingest_registers
 from morrowatt.sources.archives import read_zipped_csv, unzip_member
-from morrowatt.sources.delimited import read_delimited, read_holidays
+from morrowatt.sources.delimited import read_delimited, read_holidays, read_stations
+from morrowatt.sources.lines import data_lines
 from morrowatt.sources.sinks import write_dataset
 from morrowatt.sources.tables import Tables
 from morrowatt.sources.tariffs import read_tariff_calendar
@@ -19,10 +21,11 @@ from tests.support import at, frame, rows_of
 def test_awkward_values_survive_writing_and_reading(spark, tmp_path, fmt):
     schema = "ds timestamp, y double, holiday string"
     names = [None, "", " padded ", 'Millers, "Weavers"', "Fête", "two\nlines", "back\\slash", "#hash"]
-    df = frame(spark, [(at(hour), None if hour == 1 else hour / 3, name) for hour, name in enumerate(names)], schema)
-    path = str(tmp_path / "table")
+    rows = [(at(0) + timedelta(microseconds=n), None if n == 1 else n / 3, name) for n, name in enumerate(names)]
+    df, path = frame(spark, rows, schema), str(tmp_path / "table")
     write_dataset(df, path, fmt)
-    assert rows_of(read_delimited(spark, path, schema) if fmt == "csv" else spark.read.parquet(path)) == rows_of(df)
+    read = read_delimited(spark, path, schema, multiLine=True) if fmt == "csv" else spark.read.parquet(path)
+    assert rows_of(read) == rows
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_dataset(df, path, fmt)
 
@@ -33,8 +36,30 @@ def test_a_line_that_does_not_fit_stops_the_reader(spark, tmp_path):
         read_delimited(spark, tmp_path, "ds timestamp, y double").collect()
 
 
+def test_columns_in_another_order_are_refused(spark, tmp_path):
+    (tmp_path / "places.csv").write_text("latitude,longitude\n45,2\n")
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_delimited(spark, tmp_path, "longitude double, latitude double").collect()
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "load.csv").write_text("y\n" + "1234.5678\n" * 200_000)
+    shares = rows_of(read_delimited(spark, tmp_path, "y double").groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) > 1 and sum(n for (n,) in shares) == 200_000
+
+
+def test_registers_are_read_by_each_files_own_header_and_need_no_zones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("latitude;longitude;note;weight;station_id\n45;2;x;0.4;002\n")
+    (tmp_path / "b.csv").write_text("station_id;weight\n010;0.6\n")
+    assert rows_of(read_stations(spark, tmp_path)) == [("002", 0, None, 2, 45, 0.4), ("010", 0, None, None, None, 0.6)]
+    (tmp_path / "c.csv").write_text("id;weight\n011;0\n")
+    with pytest.raises(DataError, match="c.csv has no header with station_id"):
+        read_stations(spark, tmp_path)
+
+
 def test_registers_keep_padded_ids_and_become_input_tables(spark, tmp_path):
-    stations = 'id;zone;name;x;y;weight\r\n002;1;" A; ""B"" ";1.5;;0.4\r\n2;1;;;;0.6\r\n03;2;È;0;0;0.9\r\n\r\n'
+    stations = "station_id;zone_id;station_name;longitude;latitude;weight\r\n"
+    stations += '002;1;" A; ""B"" ";1.5;;0.4\r\n2;1;;;;0.6\r\n03;2;È;0;0;0.9\r\n\r\n'
     (tmp_path / "stations.csv").write_bytes(stations.encode())
     (tmp_path / "holidays.csv").write_bytes("ds;holiday\n2017-12-25;Fête, givre\n".encode())
     assert rows_of(ingest_registers(spark, tmp_path, tmp_path / "tables")) == [
@@ -70,13 +95,25 @@ def test_zipped_tables_are_read_by_column_name_from_many_archives(spark, tmp_pat
 
 def test_the_password_opens_archives_but_stays_out_of_the_plan(spark, capsys):
     archives = frame(spark, [(encrypted("t.csv", "text", "open sesame"),)], "payload binary")
-    assert rows_of(unzip_member(archives, "t.csv", "wrong")) == [("unreadable", None, None)]
+    assert rows_of(unzip_member(archives, "t.csv", "wrong")) == [("unreadable", None, 0, None)]
     opened = unzip_member(archives, "t.csv", "open sesame")
-    assert rows_of(opened) == [("ok", True, "text")]
+    assert rows_of(opened) == [("ok", True, 0, "text")]
     opened.explain(extended=True)
     assert "sesame" not in capsys.readouterr().out
 
 
+def test_a_long_member_comes_in_chunks_with_true_line_numbers_or_not_at_all(spark):
+    text = "header\r\n" + "".join(f"é{number}\r\n" if number % 7 else "\n" for number in range(2, 3000))
+    whole = encrypted("t.csv", text, "open sesame")
+    damaged_near_the_end = whole[:-100] + bytes([whole[-100] ^ 1]) + whole[-99:]
+    archives = frame(spark, [(1, whole), (2, damaged_near_the_end)], "file_id int, payload binary")
+    opened = unzip_member(archives, "t.csv", "open sesame", chunk_bytes=500)
+    assert max(len(text or "") for (text,) in rows_of(opened, "text")) < 520
+    assert rows_of(opened.where("lines_skipped = 0"), "file_id", "status") == [(1, "ok"), (2, "unreadable")]
+    lines = rows_of(data_lines(opened, F.col("text"), ["file_id"]))
+    assert lines == [(1, number, f"é{number}") for number in range(2, 3000) if number % 7]
+
+
 def test_no_damage_to_an_archive_stops_the_job_or_slips_through(spark):
     text = "date;time\n" * 20
     damaged = [

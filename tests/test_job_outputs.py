@@ -1,15 +1,27 @@
 """What jobs write beside their result, and the command line."""
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from morrowatt import cli
 from morrowatt.operators.checks import DataError
 from morrowatt.operators.datasets import TARGET_SCHEMA
-from morrowatt.plans import ingestion, ingestion_sql, preparation, preparation_sql, quality_sql, regression, seasonality
+from morrowatt.plans import (
+    baselines,
+    exploration,
+    ingestion,
+    ingestion_sql,
+    preparation,
+    preparation_sql,
+    quality_sql,
+    regression,
+    seasonality,
+)
 from morrowatt.sources.delimited import read_delimited
 from tests import brute_force, sample
-from tests.support import arrow_table, assert_same, rows_of, sql, to_pandas
+from tests.support import arrow_table, assert_same, at, rows_of, sql, to_pandas
 
 
 def test_a_second_preparation_replaces_the_first(spark, odd_dir, tmp_path):
@@ -63,6 +75,61 @@ def test_ingestion_sets_aside_what_it_cannot_read_and_files_the_rest_by_date(spa
     assert failed == [(2, "no_payload"), (3, "unreadable"), (4, "no_member"), (7, "unreadable")]
 
 
+def test_hourly_and_target_time_ingestion_set_aside_what_they_cannot_read(spark, odd_dir, tmp_path):
+    ingestion.ingest_hourly_files(spark, odd_dir, tmp_path)
+    rejected = sql(odd_dir, ingestion_sql.REJECTED_LOAD_LINES)
+    hourly = rejected.pop("source_table") == "hourly_files"
+    assert_same(written(spark, tmp_path, "rejected_lines"), rejected[hourly])
+
+    ingestion.ingest_target_time_weather(spark, odd_dir, tmp_path)
+    assert sorted(written(spark, tmp_path, "failed_archives").file_id) == [2, 3, 4, 6]
+    assert sorted(written(spark, tmp_path, "rejected_lines").line_no) == [*range(7, 17), 19]
+
+
+def test_preparation_by_issue_time_writes_its_tables_and_its_quarantine(spark, odd_dir, tmp_path):
+    prepared = to_pandas(preparation.prepare_dataset_issue_time(spark, odd_dir, tmp_path))
+    target = read_delimited(spark, tmp_path / "target", "zone_id bigint, ds timestamp, y double")
+    assert_same(target, prepared[target.columns])
+    schema = "zone_id bigint, ds timestamp, holiday string, temp_fcst double, temp_obs_lag_1d double"
+    assert_same(read_delimited(spark, tmp_path / "features", schema), prepared.drop(columns="y"))
+
+    rejected, audit = sql(odd_dir, ingestion_sql.REJECTED_LOAD_LINES), brute_force.weather_archive_audit(odd_dir)
+    regional = rejected.pop("source_table") == "regional_files"
+    assert_same(written(spark, tmp_path, "rejected_load_lines"), rejected[regional])
+    assert len(written(spark, tmp_path, "rejected_weather_lines")) == audit.n_rejected.sum() > 0
+    failed = written(spark, tmp_path, "failed_archives")[["file_id", "status"]]
+    assert_same(failed, audit.query("status != 'ok'")[failed.columns])
+
+
+def test_the_intervals_write_their_coverage(spark, odd_dir, tmp_path):
+    covered = to_pandas(seasonality.seasonal_intervals(spark, odd_dir, tmp_path)).groupby("series_id").covered
+    assert_same(written(spark, tmp_path, "coverage"), covered.agg(n="size", coverage="mean").reset_index())
+
+
+def test_the_replay_knows_only_what_had_arrived_and_reports_both_errors(spark, tmp_path):
+    readings = [(1, at(5), 10.0, at(24)), (1, at(5), 12.0, at(24.001))]
+    readings += [(1, at(29), 20.0, at(73)), (1, at(53), 40.0, at(0))]
+    data = sample.write_tables(tmp_path / "data", {"load_readings": readings})
+    assert rows_of(baselines.point_in_time_backtest(spark, data, tmp_path)) == [
+        (1, at(5), 12, None, None, None),
+        (1, at(29), 20, at(5), 10, 12),
+        (1, at(53), 40, at(5), 12, 20),
+    ]
+    mape = written(spark, tmp_path, "metrics").set_index("model_name").mape.to_dict()
+    assert mape == pytest.approx({"yhat_known": 0.6, "yhat_hindsight": 0.45})
+
+
+def test_a_feature_table_is_described_by_family_as_pandas_would(spark, tmp_path):
+    table = pd.DataFrame({"series_id": 1, "y": [1.0, 4, None, 9], "Th_a": ["2", None, "-3.5", "8"], "Th_b": np.nan})
+    table.assign(th_c=1, weekday="x").to_parquet(path := str(tmp_path / "features.parquet"))
+    described = to_pandas(exploration.describe_features(spark, "", path, ["load=y", "heat=Th_"]))
+    described = described.set_index("column_name").sort_index()
+    assert described.family.to_dict() == {"Th_a": "heat", "Th_b": "heat", "y": "load"}
+    np.testing.assert_allclose(described.iloc[:, 2:], table[described.index].astype(float).describe().T)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        exploration.describe_features(spark, "", path, ["calendar=day"])
+
+
 def test_a_rerun_of_the_daily_forecast_replaces_its_hours(spark, odd_dir, tmp_path):
     regression.next_day_forecast(spark, odd_dir, tmp_path)
     forecasts = regression.next_day_forecast(spark, odd_dir, tmp_path)

@@ -75,7 +75,8 @@ def test_the_loads_of_the_test_period_never_reach_the_fit(planted):
 
 def test_credible_bands_hold_a_truth_drawn_from_the_prior_and_widen_for_sluggish_noise(spark):
     rng, n_series, hours = np.random.default_rng(6), 60, np.arange(700)
-    trends = 100 + np.outer(rng.normal(0, 10, n_series + 1), hours / 8766)
+    # The load varies by about 7.6, and the prior gives the trend half of that variance.
+    trends = 100 + np.outer(rng.normal(0, 7.6 / np.sqrt(2), n_series + 1), hours / 8766)
     noise = np.vstack([rng.normal(0, 2, (n_series, 700)), np.repeat(rng.normal(0, 2, 70), 10)])
     loads = trends + 10 * np.sin(2 * np.pi * hours / 24) + noise
     rows = [(series, at(hour), y) for series, own in enumerate(loads.tolist()) for hour, y in enumerate(own)]
@@ -91,6 +92,17 @@ def test_credible_bands_hold_a_truth_drawn_from_the_prior_and_widen_for_sluggish
     assert sluggish.width.mean() > 2 * independent.width.mean()
 
 
+def test_spikes_in_training_do_not_blow_up_the_credible_bands(spark):
+    rng, hours = np.random.default_rng(7), np.arange(2500)
+    loads = 100 + 10 * np.sin(2 * np.pi * hours / 24) + rng.normal(0, 2, (12, len(hours)))
+    for own in loads:
+        own[rng.choice(2000, 4)] *= 3
+    rows = [(series, at(hour), y) for series, own in enumerate(loads.tolist()) for hour, y in enumerate(own)]
+    df = chronological_split(frame(spark, rows, "series_id int, ds timestamp, y double"), None, at(2000))
+    bands = to_pandas(credible_bands(df.where(is_train()), df.where(is_test()), SeasonalSpec([DAILY])))
+    assert 0.7 < bands.y.between(bands.y_lower, bands.y_upper).mean() < 0.9
+
+
 def test_the_posterior_matches_the_textbook_formula_on_odd_tables(spark, odd_dir):
     bands = to_pandas(seasonality.seasonal_posterior_uncertainty(spark, odd_dir))
     expected = brute_force.seasonal_posterior_uncertainty(odd_dir)

@@ -77,9 +77,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
 
 def test_releasing_scratch_removes_only_what_was_made(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
-    monkeypatch.setattr(workspace, "_scratch_folders", [])
+    monkeypatch.setattr(workspace, "_scratch_folders", {})
     (tmp_path / "morrowatt-of-another-run").mkdir()
     workspace.materialize(spark.range(3))
+    superseded = workspace.materialize(spark.range(3))
+    workspace.release(superseded, superseded, spark.range(3))
     assert len(list(tmp_path.iterdir())) == 2
     workspace.release_scratch()
     assert [path.name for path in tmp_path.iterdir()] == ["morrowatt-of-another-run"]
@@ -92,6 +94,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_root(cluster)
 
 
+def test_reading_tables_changes_no_setting(spark, odd_dir):
+    own = spark.newSession()
+    before = own.conf.getAll
+    Inputs(own, odd_dir).hourly()
+    with session.setting(own, "spark.sql.files.openCostInBytes", "8m"):
+        assert own.conf.getAll != before
+    assert own.conf.getAll == before
+
+
 def test_tuning_leaves_the_users_own_settings_alone(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.files.openCostInBytes", "8m")

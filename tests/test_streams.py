@@ -12,8 +12,9 @@ from morrowatt.operators.evaluation import error_metrics
 from morrowatt.plans import baselines, streams
 from morrowatt.plans.inputs import Inputs
 from morrowatt.sources.tables import SCHEMAS
+from tests import sample
 from tests.brute_force import cleaned
-from tests.support import assert_same, at, rows_of
+from tests.support import arrow_table, assert_same, at, frame, rows_of
 
 
 @pytest.fixture
@@ -34,7 +35,7 @@ def follow(spark, odd_dir, tmp_path):
                 pq.write_table(rows.filter(chosen), data / f"{name}.parquet" / f"{delivery}.parquet")
             for commit in output.glob("checkpoint/commits/*"):
                 commit.unlink()
-            result = job(spark, str(data), str(output), period="week", buckets=3)
+            result = job(spark, str(data), str(output), period="week")
         assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 2
         return result, Inputs(spark, data)
 
@@ -76,9 +77,25 @@ def test_expert_forecasts_follow_revisions(spark, follow):
     assert_same(table.join(inputs.hourly(), ["series_id", "ds"], "left_semi"), expected)
 
 
+def test_weather_that_comes_after_its_reading_fills_the_forecast(spark, tmp_path):
+    registers = {"load_series": sample.SERIES, "weather_stations": [("002", 1, None, None, None, 1.0)]}
+    data, feed = sample.write_tables(tmp_path / "data", registers), tmp_path / "data" / "load_readings.parquet"
+    feed.unlink()
+    frame(spark, [(1, at(0), 50_000.0, at(1)), (1, at(1), 51_000.0, at(2))], "load_readings").write.parquet(str(feed))
+    assert rows_of(streams.follow_expert_forecast(spark, data, tmp_path), "yhat") == [(None,), (None,)]
+
+    weather = [("002", at(0), 10.0, None, at(3)), ("002", at(24), None, 8.0, at(3))]
+    pq.write_table(arrow_table(weather, SCHEMAS["station_weather"]), f"{data}/station_weather.parquet")
+    assert rows_of(streams.follow_expert_forecast(spark, data, tmp_path), "yhat") == [(54_800,), (None,)]
+
+
 def test_zone_temperatures_wait_for_every_station(follow):
     table, inputs = follow(streams.follow_zone_temperature, "station_weather")
     assert_same(table.drop("complete_at"), inputs.zone_temperatures(["temp_fcst"]).dropna())
+    firsts = "SELECT station_id, ds, min(received_at) AS r FROM raw_weather WHERE isfinite(temp_fcst) GROUP BY ALL"
+    completions = f"""SELECT zone_id, ds, max(r) AS complete_at FROM ({firsts}) JOIN members USING (station_id)
+        GROUP BY ALL HAVING count(*) = max(n_stations)"""
+    assert_same(table.drop("temp_fcst"), cleaned(inputs.data_dir, completions))
 
 
 def test_daily_errors_whichever_side_comes_first(follow):
