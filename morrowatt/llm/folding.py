@@ -1,7 +1,6 @@
 """Folding disguised spellings, such as ``1d10t`` or a Cyrillic ``о``, onto one plain form."""
 
 import re
-import string
 import unicodedata
 
 # Lower-case Cyrillic and Greek letters, and below them the Latin letters that they or their capitals pass for.
