@@ -240,7 +240,9 @@ def _target_weather_archives() -> list[tuple]:
     odd += "\r\n2017-11-20 03:00:00,4,,\r\n2017-11-31 00:00:00,1,2,3\r\n2017-12-24 00:00:00Z,,NA,NaN"
     odd = encrypted("temperature.csv", odd)
     payloads = [whole, odd, None, whole[:-30], zipped({"other.csv": header}), zipped({"temperature.csv": header}), b""]
-    return [(file_id, 1, "month.zip", payload) for file_id, payload in [*enumerate(payloads), (1, odd)]]
+    elsewhere = [header.replace("002", "051").replace("010", "052"), *map(line, _days("2017-11-19", 2)[2:])]
+    files = [(file_id, 1, "month.zip", payload) for file_id, payload in [*enumerate(payloads), (1, odd)]]
+    return [*files, (7, 2, "month.zip", zipped({"temperature.csv": "\n".join(elsewhere)}))]
 
 
 def _tariff_files() -> list[tuple]:
