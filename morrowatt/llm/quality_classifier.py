@@ -5,6 +5,7 @@ run them side by side on shares of the training rows, and their states are avera
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.frames import per_text, store
+from morrowatt.llm.frames import per_text
 from morrowatt.llm.hashing import Spans, mix, recurring, split_words, window_hashes, window_starts
 from morrowatt.llm.ragged import Ragged
 from morrowatt.llm.training import MAX_ROWS, labelled_sample, sigmoid
-from morrowatt.workspace import release
+from morrowatt.workspace import cached
 
 _INTERCEPT = 0
-_FEATURES_PER_TASK = 2_000_000
 
 
 class SparseRows(NamedTuple):
@@ -118,11 +118,12 @@ def fit_quality_model(
     rounds: int = 5,
     ftrl: Ftrl = Ftrl(),
     max_rows: int = MAX_ROWS,
+    share_rows: int = 2500,
 ) -> QualityModel:
     """Fit on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``label``), in ``rounds`` passes over them.
 
-    The shares and the order of the rows follow from their ids, not from the cluster or its partitions. Without
-    labelled rows all weights are zero, and every text scores 0.5.
+    They are dealt out once, in shares of about ``share_rows``. Shares and order follow from the ids, not from the
+    cluster. Without labelled rows all weights are zero, and every text scores 0.5.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -130,34 +131,27 @@ def fit_quality_model(
         lists = [indices.to_arrow(), indices.to_arrow(pa.array(values, pa.float32()))]
         return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
+    state = np.zeros((2, 1 << bits), np.float32)
     with labelled_sample(docs, labels, max_rows) as sample:
+        n_shares, turn = max(math.ceil(sample.count() / share_rows), 1), F.xxhash64("doc_id")
+        shares = sample.repartitionById(n_shares, F.pmod(turn, F.lit(n_shares)).cast("int")).sortWithinPartitions(turn)
         features = per_text(encode, "indices array<int>, values array<float>").alias("features")
-        rows = store(sample.select("doc_id", "label", features).select("doc_id", "label", "features.*"))
-    n_shares = math.ceil((rows.agg(F.sum(F.size("indices"))).first()[0] or 0) / _FEATURES_PER_TASK)
-    state = np.zeros((2, 1 << bits), np.float32)
-    for number in range(rounds if n_shares else 0):
-        state = state + _mean_change(rows, state, ftrl, n_shares, number)
-    release(rows)
+        with cached(shares.select("label", features).select("label", "features.*")) as rows:
+            for _ in range(rounds):
+                state = _one_round(rows, state, ftrl)
     return QualityModel(ftrl.weights(*state))
 
 
-def _mean_change(rows: DataFrame, state: np.ndarray, ftrl: Ftrl, n_shares: int, seed: int) -> np.ndarray:
-    """Let each share of the rows continue from ``state``, and average what they change."""
+def _one_round(rows: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+    """Let each partition of the rows continue from ``state``, and average the states that they reach."""
 
-    def learn(share: pa.Table) -> pa.Table:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         z, n = learned = state.astype(np.float64)
-        indices, values = (list(Ragged.from_arrow(share[name].combine_chunks())) for name in ("indices", "values"))
-        labels = share["label"].to_pylist()
-        for row in np.argsort(share["turn"].to_numpy()):
-            ftrl.update(z, n, indices[row], values[row], labels[row])
-        change = learned - state
-        touched = np.flatnonzero(change.any(axis=0))
-        return pa.table({"index": touched, "z": change[0, touched], "n": change[1, touched]})
-
-    dealt = rows.withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
-    shares = dealt.withColumn("share", F.pmod("turn", F.lit(n_shares))).groupBy("share")
-    sums = shares.applyInArrow(learn, "index long, z double, n double").groupBy("index").sum("z", "n").toArrow()
-    index, z, n = (column.to_numpy() for column in sums.columns)
-    change = np.zeros_like(state)
-    change[:, index] = z / n_shares, n / n_shares
-    return change
+        for batch in batches:
+            indices, values = Ragged.from_arrow(batch["indices"]), Ragged.from_arrow(batch["values"])
+            for row in zip(indices, values, batch["label"].to_pylist()):
+                ftrl.update(z, n, *row)
+        yield pa.record_batch({"state": [learned.astype(np.float32).tobytes()]})
+
+    reached = [np.frombuffer(row.state, np.float32) for row in rows.mapInArrow(learn, "state binary").collect()]
+    return np.mean(reached, axis=0).reshape(state.shape)

@@ -9,7 +9,6 @@ import random
 import numpy as np
 import pytest
 
-from morrowatt.llm import quality_classifier
 from morrowatt.llm.boosting import Booster
 from morrowatt.llm.folding import fold
 from morrowatt.llm.quality_classifier import Ftrl, fit_quality_model, score_quality
@@ -68,13 +67,12 @@ def graded(spark):
     return documents(spark, rows), frame(spark, [(n, int(n % 5 > 0)) for n in range(300)], LABELS)
 
 
-def test_the_classifier_generalises_and_does_not_depend_on_partitions(graded, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "_FEATURES_PER_TASK", 20_000)
+def test_the_classifier_generalises_and_does_not_depend_on_partitions(graded):
     docs, labels = graded
-    model = fit_quality_model(docs, labels)
+    model = fit_quality_model(docs, labels, share_rows=100)
     rejected = score_quality(docs, model).where("doc_id >= 300 AND score < 0.3")
     assert rows_of(rejected, "doc_id") == [(n,) for n in range(300, 450, 5)]
-    np.testing.assert_allclose(fit_quality_model(docs.repartition(3), labels).weights, model.weights, atol=1e-5)
+    assert (fit_quality_model(docs.repartition(3), labels, share_rows=100).weights == model.weights).all()
 
 
 def test_the_updates_reach_the_likelihood_optimum_and_keep_weak_weights_at_zero():
