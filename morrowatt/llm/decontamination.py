@@ -16,8 +16,8 @@ from morrowatt.workspace import release
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A number with its separators, a sign for a unit, or a word.
-TOKEN = r"\p{N}++(?:[.,:/]\p{N}++){0,8}+|[\p{Sc}%°]|[\p{L}\p{M}]++"
+# A word, a number with its separators, or the sign of a unit beside a number.
+TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,:/]\p{N}++){0,8}+|[\p{Sc}%°](?:(?=\p{N})|(?<=\p{N} ?.))"
 
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
@@ -88,8 +88,9 @@ class Decontaminator:
         return leaks
 
     def _index(self, benchmark: DataFrame) -> DataFrame:
-        """A row per distinct window. Items also enter in lower case, where no name shows, as in a caseless copy."""
-        forms = benchmark.select("item_id", F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"))
+        """A row per distinct window. Items also enter as recased copies show them: with no names, or only names."""
+        spellings = F.array("text", F.lower("text"), F.initcap("text"))
+        forms = benchmark.select("item_id", F.posexplode(spellings).alias("form", "text"))
 
         def windows(tokens: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - self.width + 1, F.lit(1)))
