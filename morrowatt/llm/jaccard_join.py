@@ -89,31 +89,34 @@ class JaccardJoin:
         classes = store(_classes(sets))
         families = store(_families(classes, threshold))
         members = store(_set_apart_cliques(families, classes, threshold, self.tile_size))
-        links = store(self._counted_links(members, classes, threshold).unionByName(_clique_links(members)))
+        links = self._links(members, classes, threshold)
         roots = connected_components(links.select("node", "partner"))
         linked = store(_per_document(sets, _per_class(classes, links, roots, threshold)))
         release(sets, classes, families, members, links, roots)
         return linked
 
-    def _counted_links(self, members: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-        """``(node, partner, n_links)`` from the partial overlaps of all pairs of tiles that can hold a link."""
+    def _links(self, members: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
+        """A stored ``(node, partner, n_links)``, from the cliques and from all pairs of tiles that can hold a link."""
         needed = F.greatest(F.count("*") / self.tile_size, F.sum("n_shared") / _TILE_NGRAMS)
         tile_counts = members.groupBy("family").agg(F.count("*").alias("n_classes"), F.ceil(needed).alias("n_tiles"))
         tile = _tile("family", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-        tiled = join_back(members, tile_counts, ["family"]).withColumn("tile", tile)
+        tiled = store(join_back(members, tile_counts, ["family"]).withColumn("tile", tile))
+        pairs = store(_tile_pairs(members.join(classes.select("node", _prefix(threshold)), "node"), tile_counts))
 
         segments = _segments(tiled.join(classes.select("node", "ranks"), "node"), _pivots(classes, self.fragments))
-        meetings = _tile_pairs(members.join(classes.select("node", _prefix(threshold)), "node"), tile_counts)
-        meetings = meetings.join(segments.toDF("left", "fragment", "left_segments"), "left")
+        meetings = pairs.join(segments.toDF("left", "fragment", "left_segments"), "left")
         meetings = meetings.join(segments.toDF("right", "fragment", "right_segments"), ["right", "fragment"])
         count = F.arrow_udf(_partial_overlaps, "array<int>")("left_segments", "right_segments")
         partials = meetings.select("left", "right", count.alias("counts"))
+        partials = partials.groupBy("left", "right").agg(F.collect_list("counts").alias("partials"))
 
-        pairs = partials.groupBy("left", "right").agg(F.collect_list("counts").alias("partials"))
         rosters = tiled.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct("node", "size", "n_docs"))))
-        for side in ("left", "right"):
-            pairs = pairs.join(rosters.toDF(side, f"{side}_roster"), side)
-        return pairs.mapInArrow(partial(_sum_and_link, threshold), "node binary, partner binary, n_links long")
+        named = pairs.join(rosters.toDF("left", "left_roster"), "left")
+        named = named.join(rosters.toDF("right", "right_roster"), "right").join(partials, ["left", "right"])
+        counted = named.mapInArrow(partial(_sum_and_link, threshold), "node binary, partner binary, n_links long")
+        links = store(counted.unionByName(_clique_links(members)))
+        release(tiled, pairs)
+        return links
 
 
 _RANKED_SET = "doc_order long, text_hash long, size long, node binary, ranks array<long>"
