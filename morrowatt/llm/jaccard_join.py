@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
 from morrowatt.llm.frames import LAST_ID, identified, identity, join_back, lookup, row_hash, spare_name, store
-from morrowatt.llm.hashing import shingle_sets, split_words
+from morrowatt.llm.hashing import pieces, shingle_sets, split_words
 from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
 from morrowatt.llm.ragged import Ragged
 from morrowatt.workspace import release
@@ -131,7 +131,8 @@ class _GlobalOrder:
     n_buckets: int
 
     def _sets(self, rows: pa.RecordBatch) -> Ragged:
-        return shingle_sets(split_words(pc.ascii_lower(rows["text"])).hashes, self.width)
+        words = (split_words(pc.ascii_lower(few)).hashes for few in pieces(rows["text"]))
+        return Ragged.of_rows([row for few in words for row in shingle_sets(few, self.width)])
 
     def count(self, rows: pa.RecordBatch) -> Report:
         keys, counts = np.unique(fingerprints(self._sets(rows).values, self.n_buckets), return_counts=True)
