@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from morrowatt.llm.hashing import raw_bytes
 from morrowatt.llm.ragged import Ragged, group_by
 
 BUNDLE_BYTES = 6 << 20
@@ -129,11 +130,12 @@ def _one_batch(rows: pa.Table) -> pa.RecordBatch:
 
 def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     receivers, parcels = group_by(receivers.astype(np.int32), records)
-    packed = pa.array([parcel.tobytes() for parcel in parcels], pa.binary())
+    buffers = [None, pa.py_buffer(parcels.offsets * records.itemsize), pa.py_buffer(parcels.values.tobytes())]
+    packed = pa.Array.from_buffers(pa.large_binary(), len(parcels), buffers).cast(pa.binary())
     return pa.table({"receiver": receivers, "sender": np.full_like(receivers, sender), "records": packed})
 
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    packed = parcels["records"].to_pylist()
-    sizes = [len(parcel) // record.itemsize for parcel in packed]
-    return parcels["sender"].to_numpy().astype(np.uint64).repeat(sizes), np.frombuffer(b"".join(packed), record)
+    packed = raw_bytes(parcels["records"].combine_chunks())
+    senders = parcels["sender"].to_numpy().astype(np.uint64)
+    return senders.repeat(packed.sizes // record.itemsize), packed.values.view(record)

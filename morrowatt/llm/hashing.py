@@ -38,11 +38,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def utf8_bytes(texts: pa.Array) -> Ragged:
-    """The bytes of each text; a null has none."""
+def raw_bytes(texts: pa.Array) -> Ragged:
+    """The bytes of each binary value or UTF-8 text; a null has none."""
     if not len(texts):
         return Ragged.of_sizes(np.empty(0, np.uint8), [])
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
@@ -50,19 +50,19 @@ def utf8_bytes(texts: pa.Array) -> Ragged:
 
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes, which keep working arrays small. No text is cut."""
-    bytes_before = utf8_bytes(texts).offsets[:-1] + _ROW_BYTES * np.arange(len(texts))
+    bytes_before = raw_bytes(texts).offsets[:-1] + _ROW_BYTES * np.arange(len(texts))
     cuts = np.flatnonzero(starts_of_runs(bytes_before // size))
     return (texts[start:end] for start, end in pairwise([0, *cuts[1:], len(texts)]))
 
 
 def split_words(texts: pa.Array) -> Spans:
-    raw = utf8_bytes(texts)
+    raw = raw_bytes(texts)
     return _split(raw, (raw.values != 32) & ((raw.values < 9) | (raw.values > 13)))
 
 
 def split_lines(texts: pa.Array) -> Spans:
     """The lines that are not empty."""
-    raw = utf8_bytes(texts)
+    raw = raw_bytes(texts)
     return _split(raw, raw.values != 10)
 
 

@@ -12,10 +12,10 @@ from morrowatt.llm.boosting import Booster, FlatTrees
 from morrowatt.llm.frames import per_text, with_fields
 from morrowatt.llm.hashing import (
     WHITESPACE,
+    raw_bytes,
     recurring,
     split_lines,
     split_words,
-    utf8_bytes,
     window_hashes,
     window_starts,
 )
@@ -56,7 +56,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     ``word_chars`` counts the code points in words. Lines count if they have a word, and are duplicates if they
     equal an earlier one. ``n_repeat_words`` counts the words within any five in a row that occur twice or more.
     """
-    raw, words, lines = utf8_bytes(texts), split_words(texts), split_lines(texts)
+    raw, words, lines = raw_bytes(texts), split_words(texts), split_lines(texts)
     by_byte = np.bincount(raw.owners * 256 + raw.values, minlength=256 * len(raw)).reshape(-1, 256)
 
     def occurrences(characters: str) -> np.ndarray:
