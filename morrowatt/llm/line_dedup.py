@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from morrowatt.llm.components import connected_components, local_roots
 from morrowatt.llm.frames import WORD, identified, identity, join_back, let, lookup, store, with_fields
 from morrowatt.llm.hashing import mix, pieces, split_lines
 from morrowatt.llm.minhash import Banding, character_shingles
-from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
-from morrowatt.llm.ragged import Ragged, group_by
+from morrowatt.llm.overlaps import exact_threshold, similar_within_groups
+from morrowatt.llm.ragged import Ragged, group_by, running_total
 from morrowatt.workspace import release
 
 _TILE_CHARACTERS = 1 << 19
@@ -76,7 +75,7 @@ class LineDedup:
         members = lines.select("node", F.length("line").alias("length"), F.explode("buckets").alias("bucket"))
         tiled = store(self._cut_into_tiles(members, "bucket"))
 
-        first_roots = connected_components(self._verify(_gather_tiles(tiled, "bucket"), lines))
+        first_roots = connected_components(self._verify(self._cells_within_tiles(tiled), lines))
         open_cells = store(self._cells_across_tiles(tiled, first_roots))
         roots = connected_components(first_roots.unionAll(self._verify(open_cells, lines)))
         release(lines, tiled, first_roots, open_cells)
@@ -88,6 +87,13 @@ class LineDedup:
         index = F.pmod(F.xxhash64(*keys, "node"), F.col("n_tiles"))
         return join_back(members, counts, keys).withColumn("tile", F.xxhash64(*keys, index))
 
+    def _cells_within_tiles(self, tiled: DataFrame) -> DataFrame:
+        """Near copies meet in many bands, so the small tiles with the same first line, one per band, become one."""
+        tiles = _gather_tiles(tiled)
+        small = (F.size("nodes") <= self.tile_size / 4) & (F.col("length") <= _TILE_CHARACTERS / self.banding.bands)
+        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("nodes")))).alias("nodes")
+        return tiles.groupBy(F.when(small, F.slice("nodes", 1, 1)).otherwise(F.col("nodes")).alias("key")).agg(merged)
+
     def _cells_across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
         """In buckets of several tiles, put each tile of lines outside the main component beside every other tile."""
         members = tiled.where(F.col("n_tiles") > 1).join(roots, "node", "left")
@@ -98,28 +104,33 @@ class LineDedup:
         tiles = _gather_tiles(self._cut_into_tiles(members, "bucket", "in_main"), "bucket", "in_main")
         strays = tiles.where(~F.col("in_main")).select("bucket", "tile", "nodes").toDF("bucket", "own", "strays")
         cells = strays.join(tiles, "bucket").where(F.col("in_main") | (F.col("own") <= F.col("tile")))
-        return cells.select(F.array_union("strays", "nodes").alias("nodes"))
+        return cells.select(F.array_union("strays", "nodes").alias("nodes")).distinct()
 
     def _verify(self, cells: DataFrame, lines: DataFrame) -> DataFrame:
-        """Links enough to connect all similar lines within each cell's ``nodes``. Equal cells are verified once."""
+        """Links enough to connect all similar lines within each cell's ``nodes``."""
         cell = F.xxhash64("nodes").alias("cell")
-        members = cells.select("nodes").distinct().select(cell, F.explode("nodes").alias("node"))
+        members = cells.select(cell, F.explode("nodes").alias("node"))
         gathered = F.collect_list(F.struct("node", "line")).alias("members")
         texts = members.join(lines, "node").groupBy("cell").agg(gathered)
+        texts = texts.select(F.col("members.node").alias("nodes"), F.array_join("members.line", "\n").alias("lines"))
         link = partial(_link_cells, self.width, exact_threshold(self.threshold))
-        return texts.select("members").mapInArrow(link, "node binary, partner binary")
+        return texts.mapInArrow(link, "node binary, partner binary")
 
 
 def _link_cells(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, lines = batch["members"].flatten().flatten()
-        shingled = (row for few in pieces(lines) for row in character_shingles(few.to_pylist(), width).distinct())
-        partners = []
-        for n_members in batch["members"].value_lengths().to_pylist():
-            sets = Ragged.of_rows(list(islice(shingled, n_members)))
-            similar = is_similar(overlap_matrix(sets, sets), sets.sizes[:, None], sets.sizes, threshold)
-            partners.extend(len(partners) + local_roots(len(sets), *np.nonzero(similar)))
-        yield pa.record_batch({"node": nodes, "partner": nodes.take(pa.array(partners, pa.int64()))})
+        nodes = batch["nodes"].flatten()
+        for few in pieces(batch["lines"]):
+            roots = _roots_in_cells([cell.split("\n") for cell in few.to_pylist()], width, threshold)
+            yield pa.record_batch({"node": nodes[: len(roots)], "partner": nodes.take(roots)})
+            nodes = nodes[len(roots) :]
+
+
+def _roots_in_cells(cells: list[list[str]], width: int, threshold: Fraction) -> np.ndarray:
+    """For the lines of all cells, numbered through, the first line that links within its cell lead to."""
+    shingles = character_shingles([line for cell in cells for line in cell], width)
+    bounds = running_total(np.array([len(cell) for cell in cells]))
+    return local_roots(len(shingles), *similar_within_groups(shingles, bounds, threshold))
 
 
 @dataclass(frozen=True)
@@ -179,9 +190,9 @@ def _digest(line: str) -> Column:
 
 
 def _gather_tiles(tiled: DataFrame, *keys: str) -> DataFrame:
-    """``nodes`` per tile. Grouping by the tile alone deals a bucket's tiles out to different tasks."""
+    """``nodes`` and ``length`` per tile. Grouping by the tile alone deals a bucket's tiles out to different tasks."""
     nodes = F.sort_array(F.collect_list("node")).alias("nodes")
-    return tiled.groupBy("tile").agg(nodes, *(F.first(key).alias(key) for key in keys))
+    return tiled.groupBy("tile").agg(nodes, F.sum("length").alias("length"), *(F.first(key).alias(key) for key in keys))
 
 
 def _later_occurrences(docs: DataFrame, components: DataFrame) -> DataFrame:

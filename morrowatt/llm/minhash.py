@@ -9,9 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from morrowatt.llm.hashing import BASE, WHITESPACE, mix
+from morrowatt.llm.hashing import WHITESPACE, mix
 from morrowatt.llm.ragged import Ragged
 
+_FACTORS = mix(np.arange(1, 33, dtype=np.uint64)) | 1
 _EMPTY = 0xFFFFFFFF
 _SCRAMBLER = 0x85EBCA6B
 
@@ -19,15 +20,15 @@ _SCRAMBLER = 0x85EBCA6B
 def character_shingles(lines: Sequence[str], width: int, dtype: type = np.uint64) -> Ragged:
     """The hash of every ``width`` code points in a row, blanks at a line's ends aside. A shorter line is one."""
     padded = [line.strip(WHITESPACE).ljust(width, "\n") for line in lines]
-    points = np.frombuffer("".join([*padded, "\n" * (width - 1)]).encode("utf-32-le"), np.uint32)
-    hashes = Ragged.of_sizes(np.zeros(len(points) - width + 1, dtype), [len(line) for line in padded])
-    rolled, base = hashes.values, np.uint64(BASE).astype(dtype)
-    for shift in range(width):
-        rolled += points[shift : shift + len(rolled)]
-        rolled *= base
-    within_line = np.ones(len(rolled), bool)
-    within_line[hashes.offsets[1:, None] - np.arange(1, width)] = False
-    return Ragged.of_sizes(rolled[within_line], hashes.sizes - width + 1)
+    hashes = np.frombuffer("".join([*padded, "\n" * (width - 1)]).encode("utf-32-le"), np.uint32)
+    # Each step joins two hashes into one of twice as many code points, or as many as are still needed.
+    factors, reach = iter(_FACTORS.astype(dtype)), 1
+    while step := min(reach, width - reach):
+        hashes, reach = hashes[:-step] * next(factors) + hashes[step:], reach + step
+    sizes = np.array([len(line) for line in padded], np.int64)
+    within_line = np.ones(len(hashes), bool)
+    within_line[sizes.cumsum()[:, None] - np.arange(1, width)] = False
+    return Ragged.of_sizes(hashes[within_line] * next(factors), sizes - width + 1)
 
 
 class Banding:

@@ -1,10 +1,11 @@
 """Exact intersection sizes and Jaccard thresholds for small tiles of sets."""
 
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 
-from morrowatt.llm.ragged import Ragged
+from morrowatt.llm.ragged import Ragged, starts_of_runs
 
 _SLAB = 4096
 
@@ -36,6 +37,31 @@ def overlap_matrix(left: Ragged, right: Ragged) -> np.ndarray:
     return overlaps
 
 
+def similar_within_groups(hashes: Ragged, bounds: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The pairs of rows whose sets of hashes are similar, among the rows from each bound up to the next.
+
+    A row's number replaces the last bits of its hashes. One sort per group then drops repeats and brings the
+    holders of each hash together, and only hashes with several holders enter a matrix.
+    """
+    bits = len(hashes).bit_length()
+    groups = Ragged(hashes.values.view(np.int64) >> bits << bits | hashes.owners, hashes.offsets[bounds]).distinct()
+    sizes = np.bincount(groups.values & (1 << bits) - 1, minlength=len(hashes))
+    fresh = starts_of_runs(groups.values >> bits)
+    has_company = ~(fresh & np.append(fresh[1:], True))
+    shared = groups.where(has_company)
+    holders = Ragged(shared.values & (1 << bits) - 1, shared.offsets)
+    numbers = Ragged(fresh[has_company].cumsum(), shared.offsets)
+
+    pairs = [np.empty((0, 2), np.int64)]
+    for (first, end), rows, columns in zip(pairwise(bounds.tolist()), holders, numbers):
+        if len(rows):
+            slabs = pairwise([*range(columns[0], columns[-1] + 1, _SLAB), columns[-1] + 1])
+            matrices = (_incidence(end - first, rows - first, columns, *slab) for slab in slabs)
+            overlaps = sum((matrix @ matrix.T).astype(np.int64) for matrix in matrices)
+            pairs.append(first + np.argwhere(is_similar(overlaps, sizes[first:end, None], sizes[first:end], threshold)))
+    return np.concatenate(pairs).T
+
+
 def _incidence(n_rows: int, rows: np.ndarray, columns: np.ndarray, start: int, end: int) -> np.ndarray:
     inside = (columns >= start) & (columns < end)
     matrix = np.zeros((n_rows, end - start), np.float32)

@@ -71,14 +71,17 @@ class Ragged:
         return operation.reduceat(self.values, self.offsets[:-1])
 
     def where(self, mask: np.ndarray) -> "Ragged":
-        return Ragged(self.values[mask], running_total(mask)[self.offsets])
+        kept = np.flatnonzero(mask)
+        return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""
         ordered = Ragged(self.values.copy(), self.offsets)
         for row in ordered:
             row.sort()
-        return ordered.where(starts_of_runs(ordered.values) | starts_of_runs(ordered.owners))
+        fresh = starts_of_runs(ordered.values)
+        fresh[self.offsets[self.offsets < len(fresh)]] = True
+        return ordered.where(fresh)
 
 
 def running_total(values: np.ndarray) -> np.ndarray:
