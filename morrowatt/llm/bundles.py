@@ -4,20 +4,21 @@ A row per window or n-gram would shuffle several times the corpus, and pile a co
 documents are grouped into bundles of a few megabytes. A bundle reports each of its keys once, in packed arrays
 that are grouped by key into as many buckets. A bucket combines the reports and answers only for the few keys
 that matter, and the answers are cogrouped with the bundles again. A key that a third of all documents hold thus
-costs one report per bundle. Copies of a text spread over all bundles; only rows equal in id too stay together.
+costs one report per bundle. Copies of a text spread over all bundles by their ids.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from morrowatt.llm.frames import identified, identity
 from morrowatt.llm.hashing import raw_bytes
 from morrowatt.llm.ragged import Ragged, group_by
 
@@ -67,14 +68,28 @@ def fingerprint_report(keys: np.ndarray, values: np.ndarray) -> Report:
 
 
 class Bundles:
-    """The rows of a frame with ``doc_order`` and ``text``, in ``count`` groups of about ``bundle_bytes`` at most."""
+    """Documents in ``count`` groups of about ``bundle_bytes`` at most.
+
+    A bundle's rows have the documents' identity, ``text``, ``n_rows`` and the columns in ``carry``. Rows that are
+    equal in id and text cannot be spread. If their repeats would overfill a bundle, all rows are ``collapsed``:
+    each comes once, with its number in ``n_rows`` and without ``carry``.
+    """
+
+    def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES, carry: Sequence[Column] = ()):
+        rows = identified(docs, F.col("text").cast("string"), *carry)
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        sizes = rows.groupBy(*identity()).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, once, repeated = sizes.agg(F.sum("all"), F.sum("one"), F.max(F.col("all") - F.col("one"))).first()
+        self.collapsed = (repeated or 0) > bundle_bytes
+        if self.collapsed:
+            rows, total = rows.groupBy(*identity(), "text").agg(F.count("*").alias("n_rows")), once
+        else:
+            rows, total = rows.withColumn("n_rows", F.lit(1).cast("long")), total or 1
 
-    def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES):
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.count = max(math.ceil(size / bundle_bytes), min(partitions, size // _SMALLEST_BUNDLE_BYTES))
-        bundle = F.pmod(F.xxhash64("doc_order", "text"), F.lit(self.count)).cast("int")
-        self._groups = docs.withColumn("bundle", bundle).groupBy("bundle")
+        self.count = max(math.ceil(total / bundle_bytes), min(partitions, total // _SMALLEST_BUNDLE_BYTES))
+        rows = rows.withColumn("bundle", F.pmod(F.xxhash64(*identity()), F.lit(self.count)).cast("int"))
+        self.schema, self._groups = rows.schema, rows.groupBy("bundle")
 
     def poll(
         self,

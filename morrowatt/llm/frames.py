@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from morrowatt.functions import verbatim
 from morrowatt.llm.hashing import pieces
 from morrowatt.session import setting
 from morrowatt.workspace import materialize
@@ -31,8 +32,7 @@ def identified(docs: DataFrame, *cols: str | Column) -> DataFrame:
 
 def row_hash(df: DataFrame) -> Column:
     """A hash of all the frame's columns, of whatever types, to settle ties the same way in every run."""
-    quoted = (F.col("`" + name.replace("`", "``") + "`") for name in df.columns)
-    return F.xxhash64(F.struct(*quoted).cast("string"))
+    return F.xxhash64(F.struct(*map(verbatim, df.columns)).cast("string"))
 
 
 def uniform(*cols: Column) -> Column:

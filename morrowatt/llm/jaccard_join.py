@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
-from morrowatt.llm.frames import LAST_ID, identified, identity, join_back, lookup, row_hash, spare_name, store
+from morrowatt.llm.frames import LAST_ID, identity, join_back, lookup, row_hash, spare_name, store
 from morrowatt.llm.hashing import pieces, shingle_sets, split_words
 from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
 from morrowatt.llm.ragged import Ragged
@@ -81,7 +81,7 @@ class JaccardJoin:
     def _link(self, docs: DataFrame) -> DataFrame:
         """Per distinct document: its set's size, its number of links and the identity of its group's first."""
         threshold = exact_threshold(self.threshold)
-        bundles = Bundles(identified(docs, F.col("text").cast("string")), self.bundle_bytes)
+        bundles = Bundles(docs, self.bundle_bytes)
         order = _GlobalOrder(self.width, threshold, bundles.count)
         frequencies = bundles.poll(order.count, _frequency_levels, np.uint32, np.uint8)
         sets = store(bundles.apply(order.rank, frequencies, _RANKED_SET))
@@ -119,7 +119,7 @@ class JaccardJoin:
         return links
 
 
-_RANKED_SET = "doc_order long, text_hash long, size long, node binary, ranks array<long>"
+_RANKED_SET = "doc_order long, text_hash long, n_rows long, size long, node binary, ranks array<long>"
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ class _GlobalOrder:
         carries = np.isin(np.arange(len(nodes)), list({node: row for row, node in enumerate(nodes)}.values()))
         carried = ordered.to_arrow().take(pa.array(np.arange(len(nodes)), mask=~carries))
         found = {"size": sets.sizes, "node": pa.array(nodes, pa.binary()), "ranks": carried}
-        return pa.table({"doc_order": rows["doc_order"], "text_hash": rows["text_hash"], **found})
+        return pa.table({name: rows[name] for name in ("doc_order", "text_hash", "n_rows")} | found)
 
 
 def _frequency_levels(counts: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +166,7 @@ def _frequency_levels(counts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 def _classes(sets: DataFrame) -> DataFrame:
     alike = [F.first(name, ignorenulls=True).alias(name) for name in ("size", "ranks")]
     first = F.min(F.struct(*identity())).alias("first_doc")
-    classes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(F.count("*").alias("n_docs"), first, *alike)
+    classes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(F.sum("n_rows").alias("n_docs"), first, *alike)
     return classes.withColumn("n_shared", F.size("ranks").cast("long"))
 
 

@@ -67,7 +67,7 @@ class LineDedup:
 
     def _components(self, docs: DataFrame) -> DataFrame:
         """``(node, root)`` by line digest, for the lines that are linked to a different one."""
-        bundles = Bundles(identified(docs, F.col("text").cast("string")).drop("text_hash"), self.bundle_bytes)
+        bundles = Bundles(docs, self.bundle_bytes)
         search = _BandSearch(self.width, self.banding, bundles.count)
         crowded = bundles.poll(search.report, _held_by_several, np.uint32, np.uint32)
         suspects = bundles.apply(search.suspects, crowded, "line string, buckets array<long>")

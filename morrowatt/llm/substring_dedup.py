@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from morrowatt.functions import verbatim
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
-from morrowatt.llm.frames import identity, spare_name
+from morrowatt.llm.frames import identity, lookup, spare_name
 from morrowatt.llm.hashing import OTHER_BASE, Spans, runs, sequence_hashes, split_words, window_starts
 from morrowatt.llm.ragged import Ragged, covered, group_by, running_total
 
@@ -44,18 +45,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, bundle_bytes: int = BUN
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    carried = {spare_name("carried"): name for name in docs.columns if name not in ("doc_id", "text")}
-    rows = docs.withColumnsRenamed({name: spare for spare, name in carried.items()})
-    rows = rows.withColumn("text", F.col("text").cast("string"))
-    bundles = Bundles(rows.withColumn("doc_order", identity()["doc_order"]), bundle_bytes)
+    result = StructType.fromDDL(_RESULT)
+    docs = docs.drop(*result.names)
+    # The other columns travel with the texts, which saves shuffling those a second time to join them.
+    carried = {name: spare_name("carried") for name in docs.columns if name != "text"}
+    bundles = Bundles(docs, bundle_bytes, [verbatim(name).alias(spare) for name, spare in carried.items()])
     search = _AnchorSearch(min_words, bundles.count)
 
     hits = bundles.poll(search.index_and_probe, _hits_on_blocks, np.uint32, np.uint8)
     sources = bundles.poll(search.extend, _earlier_sources, np.uint64, np.int64, after=hits)
-    result = StructType.fromDDL(_RESULT)
-    cut = bundles.apply(search.cut, sources, StructType([*rows.schema, *result]).toNullable())
-    replaced = [spare for spare, name in carried.items() if name.lower() in result.names]
-    return cut.drop(*replaced).withColumnsRenamed(carried)
+    cut = bundles.apply(search.cut, sources, StructType([*bundles.schema, *result]).toNullable())
+    if bundles.collapsed:
+        return lookup(docs, cut.select(*identity(), *result.names), identity())
+    return cut.select(*(F.col(carried.get(name, name)).alias(name) for name in docs.columns), *result.names)
 
 
 def _hits_on_blocks(flags: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +127,7 @@ class _AnchorSearch:
             "repeats": _maximal_repeats(removed, starts, source[later]),
             "kept_text": _join_words(spans, ~removed.values),
         }
-        return pa.table({name: rows[name] for name in rows.drop_columns(["doc_order", "bundle"]).column_names} | result)
+        return pa.table({name: rows[name] for name in rows.column_names} | result)
 
 
 def _maximal_repeats(removed: Ragged, extensions: np.ndarray, sources: np.ndarray) -> pa.ListArray:
