@@ -23,7 +23,7 @@ def test_deliveries_load_once_in_any_order_and_across_a_stop(spark, odd_dir, tmp
     for name, kind in KINDS.items():
         for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist():
             if (content := row.get("csv_text", row.get("payload"))) is not None:
-                files[name, row["file_id"]] = inbox / name / f"{'_'.join(str(row[i]) for i in kind.ids)}.dat", content
+                files[name, row["file_id"]] = inbox / name / f"{'_'.join(str(row[i]) for i in kind.ids)}.[v]", content
 
     def deliver(parity):
         for (_, file_id), file in files.items():
