@@ -154,4 +154,4 @@ def _one_round(rows: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
         yield pa.record_batch({"state": [learned.astype(np.float32).tobytes()]})
 
     reached = [np.frombuffer(row.state, np.float32) for row in rows.mapInArrow(learn, "state binary").collect()]
-    return np.mean(reached, axis=0).reshape(state.shape)
+    return np.mean(reached, axis=0).reshape(state.shape) if reached else state
