@@ -99,13 +99,30 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
 
 
 def group_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, Ragged]:
-    """The distinct keys in ascending order, and a row of values for each."""
-    order = np.argsort(keys)
-    keys = keys[order]
+    """The distinct whole-number keys in ascending order, and a row of values for each."""
+    keys, order = _sort_with_positions(keys)
     starts = np.flatnonzero(starts_of_runs(keys))
     return keys[starts], Ragged(values[order], np.append(starts, len(keys)))
 
 
+def _sort_with_positions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and where each one stood.
+
+    Sorting numbers is several times quicker than ``argsort``, so each position is packed behind its key's leading
+    bits. The few keys that differ only in later bits are put right afterwards, by a sort that is quick on such runs.
+    """
+    position_bits = len(keys).bit_length()
+    excess_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys.astype(np.uint64) >> excess_bits << position_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << position_bits) - 1).view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        return keys[mended], order[mended]
+    return keys, order
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Which of ``length`` places lie in one of the half-open spans."""
     change = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)

@@ -13,7 +13,7 @@ from morrowatt.llm.components import local_roots
 from morrowatt.llm.minhash import Banding, character_shingles
 from morrowatt.llm.overlaps import exact_threshold, overlap_matrix, similar_within_groups
 from morrowatt.llm.quality_rules import REPORTED, text_statistics
-from morrowatt.llm.ragged import Ragged
+from morrowatt.llm.ragged import Ragged, group_by
 from morrowatt.llm.secret_scan import window_entropies
 from tests.llm import brute_force
 from tests.llm.corpus import edited, prose
@@ -41,6 +41,15 @@ def test_shingle_sets_overlap_as_the_sets_of_words_do(texts, width):
     assert overlap_matrix(sets, sets).tolist() == [[len(a & b) for b in expected] for a in expected]
 
 
+@quick
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)), st.sampled_from(["uint64", "int64", "int32"]))
+def test_grouping_tells_apart_keys_that_differ_only_in_their_last_bits(numbers, dtype):
+    keys = np.array(numbers, np.uint64).astype(dtype)
+    distinct, positions = group_by(keys, np.arange(len(keys)))
+    assert distinct.dtype == dtype and distinct.tolist() == sorted(set(keys.tolist()))
+    assert [row.tolist() for row in positions] == [np.flatnonzero(keys == key).tolist() for key in distinct]
+
+
 def test_overlaps_of_sets_wider_than_one_matrix():
     left = Ragged.ranges(np.array([0, 9000]), np.array([10_000, 3000]))
     right = Ragged.ranges(np.array([5000, 50_000, 0]), np.array([20_000, 1, 0]))
