@@ -1,8 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-MinHash band keys put lines into buckets, and only the lines that share one with a different line go on. Within
-a bucket, exact Jaccard similarities of character shingles decide the links. Union-find joins the links into
-components, and of all occurrences of a component's lines the first stays.
+MinHash band keys put lines into buckets. Only the lines that share one with a different line, or that occur twice,
+go on. Within a bucket, exact Jaccard similarities of character shingles decide the links. Union-find joins the
+links into components, and of all occurrences of a component's lines the first stays.
 
 No task gets a whole bucket. A large one is cut into tiles, each verified on its own; since every band cuts
 differently, that connects nearly all of a large group of near copies. Only lines that are still outside their
@@ -19,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
-from morrowatt.llm.frames import WORD, identified, identity, join_back, let, lookup, store, with_fields
-from morrowatt.llm.hashing import mix, pieces, split_lines
+from morrowatt.llm.frames import WORD, identity, join_back, let, lookup, store, with_fields
+from morrowatt.llm.hashing import pieces, raw_bytes
 from morrowatt.llm.minhash import Banding, character_shingles
 from morrowatt.llm.overlaps import exact_threshold, similar_within_groups
 from morrowatt.llm.ragged import Ragged, group_by, running_total
@@ -31,6 +32,13 @@ from morrowatt.workspace import release
 
 _TILE_CHARACTERS = 1 << 19
 
+# The last two bits of a line's mark: it shares a band key within its bundle; it is reported under its own key.
+_CROWDED, _OWN_KEY = np.uint32(1), np.uint32(2)
+_FLAGS = _CROWDED | _OWN_KEY
+
+_PLACE = "struct<doc_order: long, text_hash: long, number: int>"
+_SUSPECT = f"node binary, line string, buckets array<long>, places array<{_PLACE}>"
+
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -53,9 +61,10 @@ class LineDedup:
         topmost. Lines without a word always stay, and a null text is one empty line. Repeated rows are one
         document and get one result. Other columns pass through.
         """
-        components = self._components(docs)
-        repeats = store(_later_occurrences(docs, components))
-        release(components)
+        suspects = store(self._suspects(docs))
+        components = self._components(suspects)
+        repeats = store(_later_occurrences(suspects, components))
+        release(suspects, components)
         marked = lookup(docs, repeats, identity()).withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
 
         def without_repeats(lines: Column) -> Column:
@@ -65,13 +74,19 @@ class LineDedup:
 
         return with_fields(marked, let(_lines(), without_repeats))
 
-    def _components(self, docs: DataFrame) -> DataFrame:
-        """``(node, root)`` by line digest, for the lines that are linked to a different one."""
+    def _suspects(self, docs: DataFrame) -> DataFrame:
+        """A row per bundle and line that may have a copy, with its digest as ``node`` and its ``places`` there.
+
+        Only a line that shares ``buckets`` with a different one carries its text.
+        """
         bundles = Bundles(docs, self.bundle_bytes)
         search = _BandSearch(self.width, self.banding, bundles.count)
         crowded = bundles.poll(search.report, _held_by_several, np.uint32, np.uint32)
-        suspects = bundles.apply(search.suspects, crowded, "line string, buckets array<long>")
-        lines = store(suspects.distinct().withColumn("node", _digest("line")))
+        return bundles.apply(search.suspects, crowded, _SUSPECT)
+
+    def _components(self, suspects: DataFrame) -> DataFrame:
+        """``(node, root)`` for the lines that are linked to a different one."""
+        lines = store(suspects.where(F.col("line").isNotNull()).drop("places").distinct())
         members = lines.select("node", F.length("line").alias("length"), F.explode("buckets").alias("bucket"))
         tiled = store(self._cut_into_tiles(members, "bucket"))
 
@@ -83,9 +98,9 @@ class LineDedup:
 
     def _cut_into_tiles(self, members: DataFrame, *keys: str) -> DataFrame:
         needed = F.greatest(F.count("*") / self.tile_size, F.sum("length") / _TILE_CHARACTERS)
-        counts = members.groupBy(*keys).agg(F.ceil(needed).alias("n_tiles"))
-        index = F.pmod(F.xxhash64(*keys, "node"), F.col("n_tiles"))
-        return join_back(members, counts, keys).withColumn("tile", F.xxhash64(*keys, index))
+        large = members.groupBy(*keys).agg(F.ceil(needed).alias("n_tiles")).where(F.col("n_tiles") > 1)
+        tile = F.xxhash64(*keys, F.pmod(F.xxhash64(*keys, "node"), F.col("n_tiles")))
+        return join_back(members, large, keys, "left").fillna(1, "n_tiles").withColumn("tile", tile)
 
     def _cells_within_tiles(self, tiled: DataFrame) -> DataFrame:
         """Near copies meet in many bands, so the small tiles with the same first line, one per band, become one."""
@@ -133,9 +148,49 @@ def _roots_in_cells(cells: list[list[str]], width: int, threshold: Fraction) ->
     return local_roots(len(shingles), *similar_within_groups(shingles, bounds, threshold))
 
 
+@dataclass(frozen=True)
+class _BundleLines:
+    """A bundle's distinct lines that have a word. ``codes`` tells which of them each line of a text is, or -1."""
+
+    texts: pa.Array
+    digests: pa.Array
+    codes: Ragged
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_BundleLines":
+        split = pc.split_pattern(rows["text"].fill_null(""), "\n")
+        coded = split.flatten().dictionary_encode()
+        has_word = pc.match_substring_regex(coded.dictionary, WORD).to_numpy(zero_copy_only=False)
+        codes = np.where(has_word, has_word.cumsum() - 1, -1)[coded.indices.to_numpy()]
+        texts = coded.dictionary.filter(has_word)
+        digests = pa.array([xxh3_128_digest(line) for line in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return cls(texts, digests, Ragged(codes, split.offsets.to_numpy()))
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The first half of each digest."""
+        return raw_bytes(self.digests).values.view(np.uint64)[::2]
+
+    @property
+    def marks(self) -> np.ndarray:
+        """The last quarter of each digest, with room for the flags."""
+        return raw_bytes(self.digests).values.view(np.uint32)[3::4] & ~_FLAGS
+
+    def named_in(self, marks: np.ndarray) -> np.ndarray:
+        return np.isin(self.marks, marks & ~_FLAGS)
+
+    def places(self, rows: pa.RecordBatch, chosen: np.ndarray) -> pa.ListArray:
+        """For each chosen line, the documents and line numbers at which it stands."""
+        found = np.flatnonzero(np.isin(self.codes.values, np.flatnonzero(chosen)))
+        _, by_line = group_by(self.codes.values[found], found)
+        holders = rows.select(["doc_order", "text_hash"]).take(self.codes.owners[by_line.values])
+        numbers = pa.array(self.codes.positions[by_line.values], pa.int32())
+        return by_line.to_arrow(holders.append_column("number", numbers).to_struct_array())
+
+
 @dataclass(frozen=True)
 class _BandSearch:
-    """The two passes over a bundle that find the lines which share a band key with a different line."""
+    """The two passes over a bundle that find the lines which repeat, or share a band key with a different line."""
 
     width: int
     banding: Banding
@@ -147,60 +202,65 @@ class _BandSearch:
         return Ragged.of_sizes(keys, np.full(len(lines), self.banding.bands))
 
     def report(self, rows: pa.RecordBatch) -> Report:
-        """Each band key once, with the mark of a line that has it; an odd mark tells that several do.
+        """Each band key once, with the mark of a line that has it, and each line's mark under a key of its own.
 
-        Those several also report their marks under keys of their own, only to get them back in the second pass.
+        That key finds the line's exact copies, so a line that repeats here reports it twice. It also brings back
+        the marks of all lines that share a band key here, of which the band key can carry only one.
         """
-        lines, marks = _marked_lines(rows)
-        bands = self._keys(lines)
-        keys, holders = group_by(bands.values, bands.spread(marks))
+        lines = _BundleLines.of(rows)
+        marks, bands = lines.marks, self._keys(lines.texts)
+        band_keys, holders = group_by(bands.values, bands.owners)
         several = holders.sizes > 1
-        reminders = np.unique(holders.values[holders.spread(several)]) | 1
-        keys = np.append(keys, fingerprints(mix(reminders), self.n_buckets))
-        return fingerprint_report(keys, np.append(holders.values[holders.offsets[:-1]] | several, reminders))
+        band_marks = marks[holders.values[holders.offsets[:-1]]] | several * _CROWDED
+
+        own_keys, own_marks = fingerprints(lines.hashes, self.n_buckets), marks | _OWN_KEY
+        own_marks[holders.values[holders.spread(several)]] |= _CROWDED
+        twice = np.bincount(lines.codes.values[lines.codes.values >= 0]) > 1
+        keys = np.concatenate([band_keys, own_keys, own_keys[twice]])
+        return fingerprint_report(keys, np.concatenate([band_marks, own_marks, own_marks[twice]]))
 
     def suspects(self, rows: pa.RecordBatch, crowded: Answers) -> pa.Table:
-        """The lines whose marks came back, with their crowded band keys. Only these are signed a second time."""
-        lines, marks = _marked_lines(rows)
-        lines = lines.filter(np.isin(marks | 1, crowded.values | 1))
-        bands = self._keys(lines)
+        """The lines whose marks came back. Those that came back for a band key are signed again, to tell which."""
+        lines = _BundleLines.of(rows)
+        near = np.flatnonzero(lines.named_in(crowded.values[crowded.values & _FLAGS != _OWN_KEY]))
+        bands = self._keys(lines.texts.take(near))
         shared = bands.where(crowded.find(bands.values)[0])
-        buckets = shared.to_arrow(pa.array(shared.values.view(np.int64)))
-        return pa.table({"line": lines, "buckets": buckets}).filter(shared.sizes > 0)
+        n_shared = np.zeros(len(lines.texts), np.int64)
+        n_shared[near] = shared.sizes
 
-
-def _marked_lines(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    """The distinct lines that have a word, and an even 32-bit hash of each."""
-    lines = pc.unique(pc.split_pattern(rows["text"], "\n").flatten())
-    lines = lines.filter(pc.match_substring_regex(lines, WORD))
-    return lines, split_lines(lines).hashes.values >> 33 << 1
+        chosen = lines.named_in(crowded.values)
+        buckets = Ragged.of_sizes(shared.values.view(np.int64), n_shared[chosen])
+        return pa.table(
+            {
+                "node": lines.digests.filter(chosen),
+                "line": pc.if_else(buckets.sizes > 0, lines.texts.filter(chosen), None),
+                "buckets": buckets.to_arrow(),
+                "places": lines.places(rows, chosen),
+            }
+        )
 
 
 def _held_by_several(marks: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Send back the marks under a band key of different lines, and under the own key of a line that repeats."""
     lowest = marks.reduce(np.minimum)
-    return marks.values, marks.spread((lowest % 2 == 1) | (lowest < marks.reduce(np.maximum)))
+    different = (lowest & _CROWDED > 0) | (lowest < marks.reduce(np.maximum))
+    repeated = (lowest & _OWN_KEY > 0) & (marks.sizes > 1)
+    return marks.values, marks.spread(different | repeated)
 
 
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _digest(line: str) -> Column:
-    return F.unhex(F.md5(line))
-
-
 def _gather_tiles(tiled: DataFrame, *keys: str) -> DataFrame:
     """``nodes`` and ``length`` per tile. Grouping by the tile alone deals a bucket's tiles out to different tasks."""
     nodes = F.sort_array(F.collect_list("node")).alias("nodes")
     return tiled.groupBy("tile").agg(nodes, F.sum("length").alias("length"), *(F.first(key).alias(key) for key in keys))
 
 
-def _later_occurrences(docs: DataFrame, components: DataFrame) -> DataFrame:
-    """``removed_lines`` per document that has any."""
-    lines = identified(docs, "text").select(*identity(), F.posexplode(_lines()).alias("number", "line"))
-    place = F.struct(*identity(), "number").alias("place")
-    lines = lines.where(F.col("line").rlike(WORD)).select(place, _digest("line").alias("node"))
-    lines = lines.join(components, "node", "left").select("place", F.coalesce("root", "node").alias("root"))
-    firsts = lines.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    later = join_back(lines, firsts, ["root"]).where(F.col("place") != F.col("first")).select("place.*")
+def _later_occurrences(suspects: DataFrame, components: DataFrame) -> DataFrame:
+    """``removed_lines`` per document that has any. However common a line is, it is one row per bundle."""
+    lines = suspects.join(components, "node", "left").select("places", F.coalesce("root", "node").alias("root"))
+    firsts = lines.groupBy("root").agg(F.min(F.array_min("places")).alias("first"))
+    later = join_back(lines, firsts, ["root"]).select(F.inline(F.array_remove("places", F.col("first"))))
     return later.groupBy(*identity()).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
