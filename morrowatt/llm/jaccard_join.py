@@ -135,7 +135,12 @@ class _GlobalOrder:
         return Ragged.of_rows([row for few in words for row in shingle_sets(few, self.width)])
 
     def count(self, rows: pa.RecordBatch) -> Report:
-        keys, counts = np.unique(fingerprints(self._sets(rows).values, self.n_buckets), return_counts=True)
+        """In how many rows each n-gram is. A collapsed row counts for all the rows that it stands for."""
+        sets, n_repeats = self._sets(rows), rows["n_rows"].to_numpy() - 1
+        held = fingerprints(sets.values, self.n_buckets)
+        keys, counts = np.unique(held, return_counts=True)
+        repeated = Ragged(held, sets.offsets).where(sets.spread(n_repeats > 0))
+        np.add.at(counts, np.searchsorted(keys, repeated.values), repeated.spread(n_repeats))
         # Any order that all documents share is exact, so one byte per bundle is precise enough.
         return fingerprint_report(keys, np.minimum(counts, 255))
 
