@@ -44,11 +44,11 @@ _SUSPECT = f"node binary, line string, buckets array<long>, places array<{_PLACE
 class LineDedup:
     """Links lines whose sets of ``width``-character shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Equal lines are always linked, and near ones as often as ``banding`` finds them. No link is ever false. Shorter
-    shingles forgive more edits, but unrelated lines share them, and such pairs grow with the square of the corpus.
+    Equal lines are always linked, and near ones as often as ``banding`` finds them. No link is ever false. Short
+    shingles let a short line differ by a word. Unrelated lines share some too, and long bands keep most of them apart.
     """
 
-    width: int = 8
+    width: int = 5
     threshold: float = 0.75
     banding: Banding = Banding()
     tile_size: int = 128

@@ -34,10 +34,10 @@ def character_shingles(lines: Sequence[str], width: int, dtype: type = np.uint64
 class Banding:
     """Lines of Jaccard similarity ``s`` share a band key with a probability of ``1 - (1 - s ** rows) ** bands``.
 
-    By default that is 99.6% at 0.75 and 99.98% at 0.8.
+    By default that is 99.6% at 0.75 and 99.99% at 0.8.
     """
 
-    def __init__(self, bands: int = 28, rows: int = 6):
+    def __init__(self, bands: int = 39, rows: int = 7):
         self.bands, self.rows = bands, rows
         n_bins = bands * rows
         noise = mix(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins)
