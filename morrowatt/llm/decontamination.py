@@ -34,6 +34,8 @@ _OTHER_UNITS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec m
 UNITS = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS.split()]
 
 _PIECE_TOKENS = 256
+_MIN_LITERALS = 2
+_TITLE_CASE_FORM = 2
 
 
 def placeholder(token: Column) -> Column:
@@ -48,8 +50,9 @@ class Decontaminator:
     """Matches windows of ``width`` tokens with a benchmark of ``item_id`` and ``text``.
 
     A shorter item is one window. Items of fewer than ``min_width`` tokens are too common to tell anything, and
-    they and null items match nothing. A window that is mostly slots says too little as a template, so it must be
-    quoted. The benchmark's windows are broadcast up to a count of ``max_broadcast_windows``, and shuffled beyond.
+    they and null items match nothing. A window with fewer than two literal words says too little as a template, so
+    it must be quoted. The benchmark's windows are broadcast up to a count of ``max_broadcast_windows``, and
+    shuffled beyond.
     """
 
     width: int = 10
@@ -104,8 +107,11 @@ class Decontaminator:
         )
         distinct = rows.groupBy("kinds", "asked").agg(F.min("origin").alias("origin"))
         n_slots = F.size(F.filter("kinds", _is_slot))
-        described = {"template": F.xxhash64("kinds"), "must_quote": 2 * n_slots > F.size("kinds")}
-        described = distinct.select("kinds", "asked", "origin.item_id", "origin.offset").withColumns(described)
+        bare = F.size("kinds") - n_slots < _MIN_LITERALS
+        # Title case turns an item's plain words into names, and as free slots they would fit unrelated headings.
+        heading = (F.col("form") == _TITLE_CASE_FORM) & (2 * n_slots > F.size("kinds"))
+        described = {"template": F.xxhash64("kinds"), "must_quote": bare | heading}
+        described = distinct.select("kinds", "asked", "origin.*").withColumns(described).drop("form")
         return described.withColumn("quote", _quote("asked"))
 
 
