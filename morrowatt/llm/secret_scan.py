@@ -43,13 +43,14 @@ KNOWN_PATTERNS = (
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
-# A candidate is of the first class that fits. Each limit is one that nearly all random strings of the class
-# reach. Letters of one case alone are in no class, since a long word is as varied as they are.
+# A candidate is of the first class that fits. Each limit is a low quantile of the entropy of one random window:
+# about 0.6% of those of mixed-case letters and digits fall short of it, and about 3% in the other classes.
+# Letters of one case alone are in no class, since a long word is as varied as they are.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_digits", r"[0-9]+", 20, 2.6),
     CharacterClass("entropy_hex", r"[0-9a-f]+|[0-9A-F]+", 20, 3.0),
     CharacterClass("entropy_base36", r"(?=.*[0-9])(?:[0-9a-z]+|[0-9A-Z]+)", 20, 3.5),
-    CharacterClass("entropy_base64", r"(?=.*[0-9]).+|(?=.*[a-z])(?=.*[A-Z]{2}).+", 20, 3.9),
+    CharacterClass("entropy_base64", r"(?=.*[0-9]).+|(?=.*[a-z])(?=.*[A-Z]{2}).+", 20, 3.6),
 )
 
 # Candidates in which one of these is found are no secrets: UUIDs, published checksums, placeholders, counting

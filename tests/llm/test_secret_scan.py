@@ -38,6 +38,14 @@ def test_nearly_all_random_strings_of_each_class_are_found(spark, alphabet):
     assert sum(map(bool, found)) >= 0.95 * 300
 
 
+@pytest.mark.parametrize("length", [20, 24, 32, 40])
+def test_nearly_all_random_keys_are_found_and_covered_from_end_to_end(spark, length):
+    rng, alphabet = random.Random(length), string.ascii_letters + string.digits
+    found = findings(spark, [f"use {''.join(rng.choices(alphabet, k=length))} here" for _ in range(5000)])
+    assert sum(map(bool, found)) >= 0.99 * 5000
+    assert sum([span[1:] for span in spans] == [(4, 4 + length)] for spans in found) >= 0.98 * 5000
+
+
 def test_prose_and_allowed_strings_are_left_alone(spark):
     harmless = [
         sentence(random.Random(3), 5000),
