@@ -48,6 +48,18 @@ def raw_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def binary_array(rows: Ragged) -> pa.LargeBinaryArray:
+    """Each row of bytes as one binary value."""
+    buffers = [None, pa.py_buffer(rows.offsets.astype(np.int64, copy=False)), pa.py_buffer(rows.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+
+
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """A hash of each whole binary value or text."""
+    raw = raw_bytes(values)
+    return _hash_spans(raw.values, raw.offsets[:-1], raw.offsets[1:])
+
+
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes, which keep working arrays small. No text is cut."""
     bytes_before = raw_bytes(texts).offsets[:-1] + _ROW_BYTES * np.arange(len(texts))
