@@ -14,6 +14,9 @@ OFFERED = (
     jobs.decontamination,
     jobs.source_mixing,
     jobs.sharding,
+    jobs.license_scan,
+    jobs.token_alignment,
+    jobs.collocations,
 )
 
 if __name__ == "__main__":
