@@ -3,8 +3,8 @@
 Byte offsets at which tokens of both end cut a text into *groups*, and two tokens whose bytes overlap are a *link*.
 Both come from a galloping intersection of the two lists of token ends.
 
-Where both tokenizers are known to stop at the space after a word, a text is cut there into *stretches*. Each
-distinct stretch of a block of texts is encoded and aligned once, which gives the same tokens for a sixth of the work.
+Where both tokenizers are known to stop at the space after a word, a text is cut there into *stretches*. A task
+encodes each distinct stretch once and aligns it once per block of texts, which gives the same tokens for far less work.
 """
 
 from collections.abc import Iterator, Sequence
@@ -47,11 +47,15 @@ _SPACE = 32
 
 @dataclass(frozen=True)
 class TokenAligner:
-    """Aligns the tokens that ``a`` and ``b`` make of a space followed by the text."""
+    """Aligns the tokens that ``a`` and ``b`` make of a space followed by the text.
+
+    A task works on ``block_bytes`` of text at a time, and remembers up to ``memo_bytes`` of stretches and tokens.
+    """
 
     a: Vocabulary
     b: Vocabulary
-    block_bytes: int = 16 << 20
+    block_bytes: int = 2 << 20
+    memo_bytes: int = 32 << 20
 
     def align(self, docs: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """Add those of these ``fields`` that are asked for, without a shuffle.
@@ -69,9 +73,9 @@ class TokenAligner:
         kept, results = docs.drop(*fields), to_arrow_schema(added)
 
         def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            a, b = self.a.load(), self.b.load()
+            memo = _Memo(self.a.load(), self.b.load(), self.memo_bytes)
             for batch in batches:
-                for texts in self._aligned(batch["text"].cast(pa.large_string()).fill_null(""), a, b):
+                for texts in self._aligned(batch["text"].cast(pa.large_string()).fill_null(""), memo):
                     rows, batch = batch[: len(texts)], batch[len(texts) :]
                     for field in results:
                         rows = rows.append_column(field, pa.array(getattr(texts, field.name)()).cast(field.type))
@@ -81,12 +85,12 @@ class TokenAligner:
         plain = kept.toDF(*(name if name == "text" else spare_name("column") for name in kept.columns))
         return plain.mapInArrow(align_batches, StructType([*plain.schema, *added])).toDF(*kept.columns, *fields)
 
-    def _aligned(self, texts: pa.Array, a: Encoder, b: Encoder) -> Iterator["_AlignedTexts"]:
+    def _aligned(self, texts: pa.Array, memo: "_Memo") -> Iterator["_AlignedTexts"]:
         for block in pieces(texts, self.block_bytes):
-            distinct, codes = _cut_into_stretches(block, a.stops_at_spaces and b.stops_at_spaces)
-            stretches = _AlignedStretches(distinct, a, b)
-            codes = codes.where(codes.spread(codes.total(~stretches.is_spelled[codes.values]) == 0)).to_arrow()
-            for few in pieces(block, self.block_bytes // 16 + 1):
+            distinct, codes = _cut_into_stretches(block, memo.a.stops_at_spaces and memo.b.stops_at_spaces)
+            stretches = _AlignedStretches(distinct, memo)
+            codes = codes.where(codes.spread(codes.total(stretches.a_ids.sizes[codes.values] == 0) == 0)).to_arrow()
+            for few in pieces(block):
                 yield _AlignedTexts(stretches, Ragged.from_arrow(codes[: len(few)]))
                 codes = codes[len(few) :]
 
@@ -110,15 +114,38 @@ def _cut_into_stretches(texts: pa.Array, at_spaces: bool) -> tuple[pa.LargeBinar
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
+class _Memo:
+    """The tokens of the stretches that a task met first, among which are all the common ones."""
+
+    def __init__(self, a: Encoder, b: Encoder, capacity: int):
+        self.a, self.b, self._capacity = a, b, capacity
+        self._known = self._encode(pa.array([], pa.large_binary()))
+
+    def ids(self, stretches: pa.LargeBinaryArray) -> list[Ragged]:
+        """The A and the B ids of distinct stretches. One that a tokenizer does not spell back has none."""
+        found = self._known.filter(pc.is_in(self._known["stretch"], stretches))
+        new = self._encode(stretches.filter(pc.invert(pc.is_in(stretches, found["stretch"]))))
+        if self._known.nbytes < self._capacity:
+            self._known = pa.concat_tables([self._known, new])
+        tokens = pa.concat_tables([found, new])
+        tokens = tokens.take(pc.index_in(stretches, tokens["stretch"]))
+        return [Ragged.from_arrow(tokens[side].combine_chunks()) for side in "ab"]
+
+    def _encode(self, stretches: pa.LargeBinaryArray) -> pa.Table:
+        texts = [stretch.decode(errors="replace") for stretch in stretches.to_numpy(zero_copy_only=False)]
+        a_ids, b_ids = self.a.ids(texts), self.b.ids(texts)
+        is_spelled = self.a.spells(a_ids, stretches) & self.b.spells(b_ids, stretches)
+        a_ids, b_ids = (ids.where(ids.spread(is_spelled)).to_arrow() for ids in (a_ids, b_ids))
+        return pa.table({"stretch": stretches, "a": a_ids, "b": b_ids})
+
+
 class _AlignedStretches:
-    """Tokens, groups and links of distinct stretches. One that a tokenizer does not spell back has none."""
-
-    def __init__(self, stretches: pa.LargeBinaryArray, a: Encoder, b: Encoder):
-        texts = [stretch.decode(errors="replace") for stretch in stretches.to_pylist()]
-        a_ids, b_ids = a.ids(texts), b.ids(texts)
-        self.is_spelled = a.spells(a_ids, stretches) & b.spells(b_ids, stretches)
-        self.a_ids, self.b_ids = (ids.where(ids.spread(self.is_spelled)) for ids in (a_ids, b_ids))
-        self.last_a, self.last_b, self.linked_a, self.linked_b = intersect_ends(a.ends(self.a_ids), b.ends(self.b_ids))
+    """Tokens, groups and links of distinct stretches."""
+
+    def __init__(self, stretches: pa.LargeBinaryArray, memo: _Memo):
+        self.a_ids, self.b_ids = memo.ids(stretches)
+        ends = memo.a.ends(self.a_ids), memo.b.ends(self.b_ids)
+        self.last_a, self.last_b, self.linked_a, self.linked_b = intersect_ends(*ends)
 
     @cached_property
     def groups(self) -> pa.StringArray:

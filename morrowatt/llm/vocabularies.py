@@ -21,7 +21,7 @@ from morrowatt.llm.ragged import Ragged, running_total
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _INNER_SPACE = re.compile(rb"[^\s\xa0] ")
-_TEXTS_PER_CALL = 8192
+_TEXTS_PER_CALL = 1024
 
 
 class Encoder:
