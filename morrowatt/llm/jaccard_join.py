@@ -8,8 +8,8 @@ Three exact filters decide which pairs need counting at all:
 
 - An n-gram that only one document has adds to no overlap. Documents of equal size that agree in all the other
   n-grams are one *class*, so exact copies and filled-in forms are compared once, however many they are.
-- Similar sets share one of their rarest n-grams, their *prefix*. Classes gather in *families* by those, and only
-  families with a common prefix n-gram meet. A passage that is common everywhere is in hardly any prefix.
+- Similar sets share one of their rarest n-grams, as :mod:`morrowatt.llm.prefixes` tells. Classes gather in *families*
+  by those, and only tiles that could hold such a pair meet. Shared boilerplate alone brings no tiles together.
 - Classes so near the core of a large family that any two must be similar are linked without being compared.
 
 Families are cut into tiles of bounded size. A pair of tiles keeps its counts in one matrix, and gives a number
@@ -27,14 +27,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
 from morrowatt.llm.frames import LAST_ID, identity, join_back, lookup, row_hash, spare_name, store
 from morrowatt.llm.hashing import pieces, shingle_sets, split_words
 from morrowatt.llm.overlaps import exact_threshold, is_similar, overlap_matrix
+from morrowatt.llm.prefixes import beside_hosts, is_host, prefix, prefix_entries
 from morrowatt.llm.ragged import Ragged
 from morrowatt.workspace import release
 
@@ -97,11 +100,8 @@ class JaccardJoin:
 
     def _links(self, members: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
         """A stored ``(node, partner, n_links)``, from the cliques and from all pairs of tiles that can hold a link."""
-        needed = F.greatest(F.count("*") / self.tile_size, F.sum("n_shared") / _TILE_NGRAMS)
-        tile_counts = members.groupBy("family").agg(F.count("*").alias("n_classes"), F.ceil(needed).alias("n_tiles"))
-        tile = _tile("family", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-        tiled = store(join_back(members, tile_counts, ["family"]).withColumn("tile", tile))
-        pairs = store(_tile_pairs(members.join(classes.select("node", _prefix(threshold)), "node"), tile_counts))
+        tiled = store(_cut_into_tiles(members, self.tile_size))
+        pairs = store(_tile_pairs(tiled, classes, threshold))
 
         segments = _segments(tiled.join(classes.select("node", "ranks"), "node"), _pivots(classes, self.fragments))
         meetings = pairs.join(segments.toDF("left", "fragment", "left_segments"), "left")
@@ -175,18 +175,16 @@ def _classes(sets: DataFrame) -> DataFrame:
     return classes.withColumn("n_shared", F.size("ranks").cast("long"))
 
 
-def _prefix(threshold: Fraction) -> Column:
-    """The shared n-grams of the prefix. A partner cannot do without all of them and still be similar."""
-    least_overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
-    return F.slice("ranks", 1, (F.col("n_shared") - least_overlap + 1).cast("int")).alias("prefix")
-
-
 def _families(classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each class draws an even ticket, and joins the lowest among those it shares a prefix n-gram with."""
+    """The classes that may link with another. Each draws an even ticket, and joins the lowest among its hosts.
+
+    Its ``kin`` is the lowest where it is a host itself, which keeps near copies together among a family's guests.
+    """
     ticket = F.shiftleft(F.xxhash64(F.lit("ticket"), "node"), 1).alias("ticket")
-    prefixes = classes.select("node", _prefix(threshold)).select("node", ticket, F.explode("prefix").alias("rank"))
-    lowest = prefixes.groupBy("rank").agg(F.min("ticket").alias("family"))
-    chosen = join_back(prefixes, lowest, ["rank"]).groupBy("node").agg(F.min("family").alias("family"))
+    entries = prefix_entries(classes.select("*", prefix(threshold)), threshold, "node", ticket)
+    hosted = beside_hosts(entries, "ticket", F.min(F.when(is_host(), F.col("ticket"))).alias("lowest"))
+    kin = F.min(F.when(is_host(), F.col("lowest"))).alias("kin")
+    chosen = hosted.groupBy("node").agg(F.min("lowest").alias("family"), kin)
     return classes.select("node", "n_docs", "size", "n_shared").join(chosen, "node")
 
 
@@ -219,22 +217,48 @@ def _clique_links(members: DataFrame) -> DataFrame:
     return join_back(tight, cliques, ["family"]).select("node", "partner", n_others)
 
 
-def _tile(family: str, index: Column) -> Column:
-    return F.struct(F.col(family).alias("family"), index.alias("index"))
+def _cut_into_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Add ``tile``, an even number. Families are sorted over many tasks, and cut wherever a tile is full."""
 
+    def number_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, current, n_classes, n_ngrams = TaskContext.get().partitionId() << 34, None, 0, 0
+        for batch in batches:
+            tiles = []
+            for family, n_shared in zip(batch["family"].to_pylist(), batch["n_shared"].to_pylist()):
+                if family != current or n_classes == tile_size or n_ngrams >= _TILE_NGRAMS:
+                    tile, current, n_classes, n_ngrams = tile + 2, family, 0, 0
+                n_classes, n_ngrams = n_classes + 1, n_ngrams + n_shared
+                tiles.append(tile)
+            yield batch.append_column("tile", pa.array(tiles, pa.int64()))
 
-def _tile_pairs(members: DataFrame, tile_counts: DataFrame) -> DataFrame:
-    """``(left, right)``: the tiles that must meet, each pair once."""
-    prefixes = members.select("family", F.explode("prefix").alias("rank")).distinct()
-    across = prefixes.toDF("left", "rank").join(prefixes.toDF("right", "rank"), "rank")
-    across = across.where(F.col("left") < F.col("right")).select("left", "right").distinct()
-    within = tile_counts.where(~_in_clique() & (F.col("n_classes") > 1)).select("family", "family")
-    pairs = across.unionAll(within)
+    order = "family", "kin", "size", "node"
+    ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(number_tiles, StructType([*members.schema]).add("tile", "long"))
+
+
+def _tile_pairs(tiled: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(left, right)``: the tiles that must meet, each pair once.
+
+    The tiles of a clique need not meet each other, so until the end they are one unit.
+    """
+    units = tiled.withColumn("unit", F.when(_in_clique(), F.col("family")).otherwise(F.col("tile")))
+    entries = prefix_entries(units.join(classes.select("node", prefix(threshold)), "node"), threshold, "unit")
+    held = entries.groupBy("rank", "unit").agg(
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.bool_or(is_host()).alias("hosts"),
+        ((F.count("*") > 1) & (F.col("unit") % 2 == 0)).alias("meets_itself"),
+    )
+    hosts = held.where("hosts").select("rank", F.struct("unit", "size", "reach").alias("host"))
+    host, unit = F.col("host"), F.col("unit")
+    fits = (host["size"] <= F.col("reach")) & (F.col("size") <= host["reach"])
+    met = held.join(hosts, "rank").where(fits & ((host["unit"] != unit) | F.col("meets_itself")))
+    pairs = met.select(F.least(host["unit"], unit), F.greatest(host["unit"], unit)).toDF("left", "right").distinct()
+    tiles = units.select("unit", "tile").distinct()
     for side in ("left", "right"):
-        pairs = join_back(pairs, tile_counts.select(F.col("family").alias(side), "n_tiles"), [side])
-        pairs = pairs.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        pairs = pairs.withColumn(side, _tile(side, F.col("index"))).select("left", "right").hint("rebalance", side)
-    return pairs.where(F.col("left") <= F.col("right"))
+        pairs = join_back(pairs, tiles.withColumnRenamed("unit", side), [side])
+        pairs = pairs.withColumn(side, F.col("tile")).select("left", "right").hint("rebalance", side)
+    return pairs
 
 
 def _pivots(members: DataFrame, fragments: int) -> list[int]:

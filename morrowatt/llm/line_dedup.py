@@ -7,12 +7,17 @@ links into components, and of all occurrences of a component's lines the first s
 No task gets a whole bucket. A large one is cut into tiles, each verified on its own; since every band cuts
 differently, that connects nearly all of a large group of near copies. Only lines that are still outside their
 bucket's main component are then compared with its other tiles, so no link that could join two components is lost.
+
+Where such strays are many, as among lines that fill in one template, that would cost the square of their number. The
+lines of those buckets get new ones instead, by their rarest shingles, with the exact filters of
+:mod:`morrowatt.llm.prefixes`. A template's own shingles are too common to bring any two of them together.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +28,22 @@ from xxhash import xxh3_128_digest
 
 from morrowatt.llm.bundles import BUNDLE_BYTES, Answers, Bundles, Report, fingerprint_report, fingerprints
 from morrowatt.llm.components import connected_components, local_roots
-from morrowatt.llm.frames import WORD, identity, join_back, let, lookup, store, with_fields
+from morrowatt.llm.frames import WORD, identity, join_back, let, lookup, per_text, store, with_fields
 from morrowatt.llm.hashing import pieces, raw_bytes
 from morrowatt.llm.minhash import Banding, character_shingles
 from morrowatt.llm.overlaps import exact_threshold, similar_within_groups
+from morrowatt.llm.prefixes import beside_hosts, is_host, prefix_entries
 from morrowatt.llm.ragged import Ragged, group_by, running_total
 from morrowatt.workspace import release
 
 _TILE_CHARACTERS = 1 << 19
+_FREQUENCY_BITS = 20
 
 # The last two bits of a line's mark: it shares a band key within its bundle; it is reported under its own key.
 _CROWDED, _OWN_KEY = np.uint32(1), np.uint32(2)
 _FLAGS = _CROWDED | _OWN_KEY
 
+_ROLE = ("bucket", "in_main", "hosts")
 _PLACE = "struct<doc_order: long, text_hash: long, number: int>"
 _SUSPECT = f"node binary, line string, buckets array<long>, places array<{_PLACE}>"
 
@@ -91,11 +99,27 @@ class LineDedup:
         tiled = store(self._cut_into_tiles(members, "bucket"))
 
         first_roots = connected_components(self._verify(self._cells_within_tiles(tiled), lines))
-        open_cells = store(self._cells_across_tiles(tiled, first_roots))
+        unsettled = store(_with_standing(tiled.where(F.col("n_tiles") > 1).join(first_roots, "node", "left")))
+        is_crowded = F.col("n_strays") > self.tile_size
+        members = unsettled.where(~is_crowded).withColumn("hosts", F.lit(True))
+        if not unsettled.where(is_crowded).isEmpty():
+            members = members.unionByName(self._by_rarest_shingles(unsettled.where(is_crowded), lines))
+        open_cells = store(self._cells_across_tiles(members))
         roots = connected_components(first_roots.unionAll(self._verify(open_cells, lines)))
-        release(lines, tiled, first_roots, open_cells)
+        release(lines, tiled, first_roots, unsettled, open_cells)
         return roots
 
+    def _by_rarest_shingles(self, members: DataFrame, lines: DataFrame) -> DataFrame:
+        """A stored bucket per shingle, such that any two similar lines of different components share one."""
+        threshold = exact_threshold(self.threshold)
+        chosen = store(lines.select("node", "line").join(members.select("node", "root", "length").distinct(), "node"))
+        sets = store(with_fields(chosen, _rarest_shingles(chosen, self.width, threshold)).drop("line"))
+        entries = prefix_entries(sets, threshold, "node", "root", "length", F.xxhash64("root").alias("component"))
+        hosted = beside_hosts(entries, "component").withColumns({"bucket": F.col("rank"), "hosts": is_host()})
+        buckets = store(_with_standing(hosted, "hosts"))
+        release(chosen, sets)
+        return buckets
+
     def _cut_into_tiles(self, members: DataFrame, *keys: str) -> DataFrame:
         needed = F.greatest(F.count("*") / self.tile_size, F.sum("length") / _TILE_CHARACTERS)
         large = members.groupBy(*keys).agg(F.ceil(needed).alias("n_tiles")).where(F.col("n_tiles") > 1)
@@ -109,17 +133,18 @@ class LineDedup:
         merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("nodes")))).alias("nodes")
         return tiles.groupBy(F.when(small, F.slice("nodes", 1, 1)).otherwise(F.col("nodes")).alias("key")).agg(merged)
 
-    def _cells_across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
-        """In buckets of several tiles, put each tile of lines outside the main component beside every other tile."""
-        members = tiled.where(F.col("n_tiles") > 1).join(roots, "node", "left")
-        members = members.select("bucket", "node", "length", F.coalesce("root", "node").alias("root"))
-        sizes = members.groupBy("bucket", "root").count()
-        main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-        members = join_back(members, main, ["bucket"]).withColumn("in_main", F.col("root") == F.col("main"))
-        tiles = _gather_tiles(self._cut_into_tiles(members, "bucket", "in_main"), "bucket", "in_main")
-        strays = tiles.where(~F.col("in_main")).select("bucket", "tile", "nodes").toDF("bucket", "own", "strays")
-        cells = strays.join(tiles, "bucket").where(F.col("in_main") | (F.col("own") <= F.col("tile")))
-        return cells.select(F.array_union("strays", "nodes").alias("nodes")).distinct()
+    def _cells_across_tiles(self, members: DataFrame) -> DataFrame:
+        """Put two tiles of a bucket into a cell, unless both are of its main component or neither is of hosts."""
+        tiles = _gather_tiles(self._cut_into_tiles(members, *_ROLE), *_ROLE)
+        in_main, hosts = F.col("in_main"), F.col("hosts")
+        # Naming the roles of its partners keeps a tile from being joined with all the others only to be filtered.
+        roles = F.array(*(F.struct(*map(F.lit, role)) for role in product((False, True), repeat=2)))
+        sought = F.filter(roles, lambda role: hosts | (role["col1"] & role["col2"]))
+        strays = tiles.where(~in_main).select("tile", "nodes", "bucket", F.inline(sought))
+        cells = strays.toDF("own", "strays", *_ROLE).join(tiles, list(_ROLE))
+        cells = cells.where(in_main | ~hosts | (F.col("own") <= F.col("tile")))
+        nodes = F.sort_array(F.array_union("strays", "nodes")).alias("nodes")
+        return cells.select(nodes).where(F.size("nodes") > 1).distinct()
 
     def _verify(self, cells: DataFrame, lines: DataFrame) -> DataFrame:
         """Links enough to connect all similar lines within each cell's ``nodes``."""
@@ -132,6 +157,43 @@ class LineDedup:
         return texts.mapInArrow(link, "node binary, partner binary")
 
 
+def _with_standing(members: DataFrame, *carry: str) -> DataFrame:
+    """The members of buckets with several components: whether each is ``in_main``, and the bucket's ``n_strays``."""
+    members = members.select("bucket", "node", "length", F.coalesce("root", "node").alias("root"), *carry)
+    sizes = members.groupBy("bucket", "root").count()
+    main, n_strays = F.max(F.struct("count", "root"))["root"], F.sum("count") - F.max("count")
+    split = sizes.groupBy("bucket").agg(main.alias("main"), n_strays.alias("n_strays")).where(F.col("n_strays") > 0)
+    return join_back(members, split, ["bucket"]).withColumn("in_main", F.col("root") == F.col("main")).drop("main")
+
+
+def _rarest_shingles(lines: DataFrame, width: int, threshold: Fraction) -> Column:
+    """A line's ``size``, ``n_shared`` and ``prefix``, with shingles in the order of their frequency among ``lines``.
+
+    Any order that all lines share is exact, so shingles are counted in a table of fixed size, by their first bits.
+    """
+    shift = 64 - _FREQUENCY_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _FREQUENCY_BITS, np.int64)
+        for few in (few for batch in batches for few in pieces(batch["line"])):
+            np.add.at(counts, character_shingles(few.to_pylist(), width).values >> shift, 1)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    totals = lines.select("line").mapInArrow(count, "slot long, count long").groupBy("slot").sum("count").toArrow()
+    frequencies = np.zeros(1 << _FREQUENCY_BITS, np.float32)
+    frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
+
+    def rarest(texts: pa.Array) -> pa.Array:
+        sets = character_shingles(texts.to_pylist(), width).distinct()
+        ordered = Ragged(sets.values[np.lexsort((frequencies[sets.values >> shift], sets.owners))], sets.offsets)
+        n_spare = sets.sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+        first = ordered.where(ordered.positions <= ordered.spread(n_spare))
+        fields = [sets.sizes, sets.sizes, first.to_arrow(pa.array(first.values.view(np.int64)))]
+        return pa.StructArray.from_arrays(fields, ["size", "n_shared", "prefix"])
+
+    return per_text(rarest, "size long, n_shared long, prefix array<long>", "line")
+
+
 def _link_cells(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch["nodes"].flatten()
