@@ -1,58 +1,55 @@
 """Find benchmark questions in a corpus, also with other numbers, names and units, in Spark SQL functions alone.
 
-Both sides become templates: "Ann walks 3 km" and "Bob walks 12 miles" are both "<name> walks <number> <unit>".
-Windows of the templates are joined by hash. Matches that lie in line with each other form a passage, which is a
-leak if it quotes the item, or else fills the item's slots consistently: whatever the item says twice, the passage
-must too, and different people must stay different. Case and punctuation are ignored.
+Both sides become templates: "Ann walks 3 km" and "Mary Jane walks twelve miles" are both "<name> walks <number>
+<unit>". Windows of the templates are joined by hash. Matches that lie in line with each other form a passage, which is
+a leak if it quotes the item, or else fills the item's slots consistently: whatever the item says twice, the passage
+must too, in any spelling, and different people must stay different.
+
+Two plainer views of the texts go through the same join, for what templates cannot tell: their bare words, for quotes
+in another case or with hardly a literal word, and their sentences, for items too short to mean anything elsewhere.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morrowatt.llm import templates
 from morrowatt.llm.frames import identified, identity, let, lookup, spare_name, store
 from morrowatt.workspace import release
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+_PIECE_TOKENS = 256
+_MIN_LITERALS = 2
 
-# A word, a number with its separators, or the sign of a unit beside a number.
-TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,:/]\p{N}++){0,8}+|[\p{Sc}%°](?:(?=\p{N})|(?<=\p{N} ?.))"
 
-NUMBER_WORDS = (
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
-    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
-).split()
+class _View(NamedTuple):
+    """How a text is cut into tokens, each of one word or several, and what of a token must match."""
 
-# Units of length, mass, volume, time, money and others: those with a plural in s, and the rest.
-_REGULAR_UNITS = (
-    "millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile "
-    "milligram gram kilogram ton tonne ounce pound milliliter liter millilitre litre cup pint quart gallon "
-    "second minute hour day week month year cent dollar euro degree watt volt joule"
-).split()
-_OTHER_UNITS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec min hr $ £ € ¥ mph kph percent % °"
-UNITS = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS.split()]
+    number: int
+    tokens: Callable[[Column], Column]
+    kind: Callable[[Column], Column] = lambda token: token
 
-_PIECE_TOKENS = 256
-_MIN_LITERALS = 2
-_TITLE_CASE_FORM = 2
+    def keys(self, tokens: Column | str) -> Column:
+        return F.transform(tokens, lambda token: F.xxhash64(self.kind(token)))
 
 
-def placeholder(token: Column) -> Column:
-    """What a token is in a template. A name is a capital with small letters after it, even to open a sentence."""
-    word = F.lower(token)
-    number = token.rlike(r"^\p{N}") | word.isin(NUMBER_WORDS)
-    return F.when(number, NUMBER).when(word.isin(UNITS), UNIT).when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME).otherwise(word)
+_TEMPLATE = _View(0, templates.tokens, templates.placeholder)
+_WORDS = _View(1, templates.words)
+_SENTENCES = _View(2, templates.sentences)
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """Matches windows of ``width`` tokens with a benchmark of ``item_id`` and ``text``.
+    """Matches windows of ``width`` tokens with a benchmark of ``item_id`` and ``text``. Punctuation is ignored.
+
+    A shorter item is one window. A window with fewer than two literal words says too little as a template, so it must
+    be quoted. An item of fewer than ``min_width`` words must be quoted as a whole line or sentence. In scripts without
+    spaces each letter is a word, and windows are twice as wide. Null and wordless items match nothing.
 
-    A shorter item is one window. Items of fewer than ``min_width`` tokens are too common to tell anything, and
-    they and null items match nothing. A window with fewer than two literal words says too little as a template, so
-    it must be quoted. The benchmark's windows are broadcast up to a count of ``max_broadcast_windows``, and
-    shuffled beyond.
+    The benchmark's windows are broadcast up to a count of ``max_broadcast_windows``, and shuffled beyond.
     """
 
     width: int = 10
@@ -60,7 +57,7 @@ class Decontaminator:
     max_broadcast_windows: int = 250_000
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Add ``contaminated`` and ``leaks``, the passages in order of their half-open token positions.
+        """Add ``contaminated`` and ``leaks``, the passages in order of their half-open positions in words.
 
         Each has ``start``, ``end``, ``item_id`` and ``reparameterised``, which tells that a slot has another value.
         A window that several items share goes to the smallest id. Null and empty texts are clean. Every row is
@@ -77,92 +74,137 @@ class Decontaminator:
         return lookup(docs, marks, identity()).where(F.col(leaking).isNull()).drop(leaking)
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """Texts are probed only with each view's narrowest window, and the index tells which wider ones to try."""
         index = store(self._index(benchmark))
-        counts = dict(index.groupBy(F.size("asked")).count().collect())
-        # Each template comes first and once, so that a run of bare slots does not meet every item that has one.
-        templates, entries = index.select("template", "must_quote").distinct(), index.drop("must_quote")
-        if sum(counts.values()) <= self.max_broadcast_windows:
-            templates, entries = F.broadcast(templates), F.broadcast(entries)
-        hits = _windows(identified(docs, "text"), sorted(counts) or [self.width]).join(templates, "template")
-        hits = hits.withColumn("found", F.transform("tokens", lambda token: F.lower(token)))
-        hits = hits.withColumn("quote", _quote("found")).join(entries, ["template", "quote"])
-        leaks = store(_consistent_passages(hits))
+        spans = index.groupBy("view").agg(F.min("width"), F.max("width")).collect()
+        widths = {number: bounds for number, *bounds in spans} or {_WORDS.number: (self.width, self.width)}
+        narrowest = F.coalesce(*(F.when(F.col("view") == number, least) for number, (least, _) in widths.items()))
+        openings = index.select(_window_hash(narrowest).alias("opening"), "width").distinct()
+        entries = index.select(_window_hash("width").alias("window"), "kinds", "asked", "item_id", "offset")
+        if index.count() <= self.max_broadcast_windows:
+            openings, entries = F.broadcast(openings), F.broadcast(entries)
+
+        hits = _places(identified(docs, "text"), widths).join(openings, "opening")
+        leaks = store(_consistent_passages(hits.withColumn("window", _window_hash("width")).join(entries, "window")))
         release(index)
         return leaks
 
     def _index(self, benchmark: DataFrame) -> DataFrame:
-        """A row per distinct window. Items also enter as recased copies show them: with no names, or only names."""
-        spellings = F.array("text", F.lower("text"), F.initcap("text"))
-        forms = benchmark.select("item_id", F.posexplode(spellings).alias("form", "text"))
+        """A row per distinct window of each view. Templates also enter as a copy in lower case shows them."""
+        text = F.col("text")
+        n_words = F.size(templates.words(text))
+        items = benchmark.select("item_id", text, n_words.alias("n_words")).where(F.col("n_words") > 0)
+        width = F.when(2 * F.regexp_count(text, F.lit(templates.UNSPACED)) > F.col("n_words"), 2).otherwise(1)
+        items = items.withColumn("width", width * self.width)
+        long, short = items.where(F.col("n_words") >= self.min_width), items.where(F.col("n_words") < self.min_width)
+
+        is_telling = F.size(F.filter("kinds", lambda kind: ~templates.is_slot(kind))) >= _MIN_LITERALS
+        forms = [
+            _item_windows(long, _TEMPLATE).where(is_telling),
+            _item_windows(long.withColumn("text", F.lower(text)), _TEMPLATE).where(is_telling),
+            _item_windows(long, _WORDS),
+            _item_windows(short.withColumn("width", F.col("n_words")), _SENTENCES),
+        ]
+        windows = reduce(DataFrame.union, (rows.withColumn("form", F.lit(form)) for form, rows in enumerate(forms)))
+        origin = F.min(F.struct("item_id", "form", "offset")).alias("origin")
+        distinct = windows.groupBy("view", "keys", "kinds", "asked").agg(origin)
+        return distinct.select("view", "keys", "kinds", "asked", "origin.*", F.size("keys").alias("width"))
+
+
+def _window_hash(width: Column | str, at: Column | int = 1) -> Column:
+    return F.xxhash64("view", F.slice("keys", at, F.col(width) if isinstance(width, str) else width))
+
+
+def _lower_case(tokens: Column | str) -> Column:
+    return F.transform(tokens, lambda token: F.lower(token))
+
+
+def _item_windows(items: DataFrame, view: _View) -> DataFrame:
+    def windows(tokens: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - F.col("width") + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.slice(tokens, start, F.col("width")))
+
+    rows = items.select("item_id", F.posexplode(let(view.tokens(F.col("text")), windows)).alias("offset", "tokens"))
+    return rows.select(
+        "item_id",
+        "offset",
+        F.lit(view.number).alias("view"),
+        view.keys("tokens").alias("keys"),
+        F.transform("tokens", view.kind).alias("kinds"),
+        _lower_case("tokens").alias("asked"),
+    )
 
-        def windows(tokens: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - self.width + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.slice(tokens, start, self.width))
 
-        rows = forms.select("item_id", "form", F.posexplode(let(_tokens(), windows)).alias("offset", "tokens"))
-        rows = rows.where(F.size("tokens") >= min(self.min_width, self.width)).select(
-            F.transform("tokens", placeholder).alias("kinds"),
-            F.transform("tokens", lambda token: F.lower(token)).alias("asked"),
-            F.struct("item_id", "form", "offset").alias("origin"),
-        )
-        distinct = rows.groupBy("kinds", "asked").agg(F.min("origin").alias("origin"))
-        n_slots = F.size(F.filter("kinds", _is_slot))
-        bare = F.size("kinds") - n_slots < _MIN_LITERALS
-        # Title case turns an item's plain words into names, and as free slots they would fit unrelated headings.
-        heading = (F.col("form") == _TITLE_CASE_FORM) & (2 * n_slots > F.size("kinds"))
-        described = {"template": F.xxhash64("kinds"), "must_quote": bare | heading}
-        described = distinct.select("kinds", "asked", "origin.*").withColumns(described).drop("form")
-        return described.withColumn("quote", _quote("asked"))
+def _pieces(view: _View, narrowest: int, widest: int) -> Column:
+    """The view of a text in overlapping pieces, so that no row carries a long one.
 
+    A piece knows where it starts, and lists in ``joins`` a token's place once for each further word of the token.
+    """
 
-def _tokens() -> Column:
-    return F.regexp_extract_all("text", F.lit(TOKEN), 0)
+    def joins(own: Column) -> Column:
+        if view is _WORDS:
+            return F.array().cast("array<int>")
+        repeated = F.transform(own, lambda token, at: F.array_repeat(at, F.regexp_count(token, F.lit("[ -]"))))
+        return F.when(F.array_join(own, "").rlike("[ -]"), F.flatten(repeated)).otherwise(F.array())
 
+    def cut(tokens: Column) -> Column:
+        def piece(own: Column) -> Column:
+            constants = F.lit(view.number).alias("view"), F.lit(narrowest).alias("narrowest")
+            return F.struct(*constants, own.alias("tokens"), view.keys(own).alias("keys"), joins(own).alias("joins"))
 
-def _is_slot(kind: Column) -> Column:
-    return kind.isin(NUMBER, NAME, UNIT)
+        starts = F.sequence(F.lit(1), F.size(tokens) + 1, F.lit(_PIECE_TOKENS))
+        return F.transform(starts, lambda start: let(F.slice(tokens, start, _PIECE_TOKENS + widest - 1), piece))
 
+    def placed(piece: Column, number: Column, sizes: Column) -> Column:
+        first_word = F.aggregate(F.slice(sizes, 1, number), F.lit(0), lambda total, size: total + size)
+        return piece.withField("first_token", number * _PIECE_TOKENS).withField("first_word", first_word)
 
-def _quote(words: str) -> Column:
-    return F.when(F.col("must_quote"), F.xxhash64(words)).otherwise(0)
+    def place(pieces: Column) -> Column:
+        sizes = F.transform(pieces, lambda piece: _n_words(F.lit(_PIECE_TOKENS), piece["joins"]))
+        return let(sizes, lambda sizes: F.transform(pieces, lambda piece, number: placed(piece, number, sizes)))
 
+    return let(let(view.tokens(F.col("text")), cut), place)
 
-def _windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """Every window of every text. Texts are cut into overlapping pieces first, so no row carries a long one."""
 
-    def pieces(tokens: Column) -> Column:
-        def piece(start: Column) -> Column:
-            own = F.slice(tokens, start + 1, _PIECE_TOKENS + max(widths) - 1)
-            return F.struct(start.alias("piece"), own.alias("tokens"), F.transform(own, placeholder).alias("kinds"))
+def _n_words(n_tokens: Column, joins: Column) -> Column:
+    """The number of words in the first tokens of a piece."""
+    return n_tokens + F.size(F.filter(joins, lambda at: at < n_tokens))
 
-        return F.transform(F.sequence(F.lit(0), F.size(tokens), F.lit(_PIECE_TOKENS)), piece)
 
-    rows = docs.where(F.col("text").isNotNull()).select(*identity(), F.inline(let(_tokens(), pieces)))
-    rows = rows.withColumn("width", F.explode(F.lit(widths))).where(F.size("kinds") >= F.col("width"))
-    last = F.least(F.size("kinds") - F.col("width") + 1, F.lit(_PIECE_TOKENS))
-    return rows.withColumn("at", F.explode(F.sequence(F.lit(1), last))).select(
+def _places(docs: DataFrame, widths: dict[int, tuple[int, int]]) -> DataFrame:
+    """Every place ``at`` in every piece of every view, with the hash of its ``opening`` and what follows it."""
+    views = (_pieces(view, *widths[view.number]) for view in (_TEMPLATE, _WORDS, _SENTENCES) if view.number in widths)
+    rows = docs.where(F.col("text").isNotNull()).select(*identity(), F.inline(F.concat(*views)))
+    last = F.least(F.size("keys") - F.col("narrowest") + 1, F.lit(_PIECE_TOKENS))
+    at, widest = F.col("at"), max(most for _, most in widths.values())
+    return rows.where(last > 0).withColumn("at", F.explode(F.sequence(F.lit(1), last))).select(
         *identity(),
-        (F.col("piece") + F.col("at") - 1).alias("start"),
-        F.xxhash64(F.slice("kinds", F.col("at"), F.col("width"))).alias("template"),
-        F.slice("tokens", F.col("at"), F.col("width")).alias("tokens"),
+        *("view", "first_token", "first_word", "joins", "at"),
+        _window_hash("narrowest", at).alias("opening"),
+        *(F.slice(name, at, widest).alias(name) for name in ("keys", "tokens")),
     )
 
 
 def _consistent_passages(hits: DataFrame) -> DataFrame:
     """``leaks`` per document. A passage has at most as many windows as its item."""
-    slots = F.filter(F.arrays_zip("kinds", "asked", "found"), lambda slot: _is_slot(slot["kinds"]))
-    passages = hits.groupBy(*identity(), "item_id", (F.col("start") - F.col("offset")).alias("alignment")).agg(
+    before, width = F.col("at") - 1, F.col("width")
+    start, end = (F.col("first_word") + _n_words(n_tokens, F.col("joins")) for n_tokens in (before, before + width))
+    hits = hits.withColumns({"start": start, "end": end, "found": _lower_case(F.slice("tokens", 1, width))})
+    meant = F.arrays_zip("kinds", "asked", F.transform("found", templates.canonical).alias("meant"))
+    slots = F.filter(meant, lambda slot: templates.is_slot(slot["kinds"]))
+    alignment = F.col("first_token") + before - F.col("offset")
+    passages = hits.groupBy(*identity(), "view", "item_id", alignment.alias("alignment")).agg(
         F.min("start").alias("start"),
-        F.max(F.col("start") + F.size("asked")).alias("end"),
+        F.max("end").alias("end"),
         F.bool_or(F.col("asked") == F.col("found")).alias("quoted"),
+        F.bool_or(F.col("asked") != F.col("found")).alias("reparameterised"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
     )
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    names = F.filter("slots", lambda slot: slot["kinds"] == NAME)
-    consistent = all_differ(F.col("slots.asked")) & all_differ(names["found"])
-    changed = F.exists("slots", lambda slot: slot["asked"] != slot["found"]).alias("reparameterised")
-    leaks = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", changed))).alias("leaks")
+    names = F.filter("slots", lambda slot: slot["kinds"] == templates.NAME)
+    consistent = all_differ(F.col("slots.asked")) & all_differ(names["meant"])
+    leaks = F.sort_array(F.collect_set(F.struct("start", "end", "item_id", "reparameterised"))).alias("leaks")
     return passages.where(F.col("quoted") | consistent).groupBy(*identity()).agg(leaks)

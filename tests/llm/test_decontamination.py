@@ -1,10 +1,12 @@
 """The questions here are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
 from morrowatt.llm.decontamination import Decontaminator
+from tests.llm import brute_force
 from tests.llm.corpus import BENCHMARK, documents, sentence
 from tests.support import frame, rows_of
 
@@ -30,6 +32,7 @@ VERDICTS = {
     STORY.format("Carl", "Carl", 7, 8, "miles", "Carl").partition(" more")[0]: [],
     "Quiz: which gas do green plants take in?": [(2, False)],
     "so what is it": [],
+    "Look. What is it? A bird.": [(3, False)],
     "9 8 7 6 5 4 3 2 1 0 10 11": [],
     "see 1, 2, 3, 5, 8, 13, 21, 34, 55, 89": [(4, False)],
     "Ann walks 3 km to visit Bob and stays there for the whole of the long day": [],
@@ -65,6 +68,85 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
     assert {row.text: [(leak.item_id, leak.reparameterised) for leak in row.leaks] for row in flagged} == verdicts
 
 
+def leaks_of(spark, items, texts):
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, list(enumerate(items)), BENCHMARK)
+    return {row.text: [tuple(leak) for leak in row.leaks] for row in Decontaminator().flag(docs, benchmark).collect()}
+
+
+def test_a_short_item_is_found_as_a_whole_line_or_sentence(spark):
+    verdicts = {
+        "Who wrote Pride and Prejudice?": [(0, 5, 0, False)],
+        "Quiz 3.5: WHO wrote 'Pride and Prejudice'\nNobody knew": [(2, 7, 0, False)],
+        "She is the one who wrote Pride and Prejudice.": [],
+        "Who wrote Pride and Prejudice and Zombies?": [],
+        "Well, then. " * 700 + "True. Why not?": [(1400, 1403, 1, False)],
+        "Why not?": [],
+    }
+    assert leaks_of(spark, ["Who wrote Pride and Prejudice?", "True! Why not?", "?!", ""], verdicts) == verdicts
+
+
+def test_scripts_without_spaces_are_matched_letter_by_letter(spark):
+    verdicts = {
+        "他问世界上最高的山峰是哪一座呢": [(2, 14, 0, False)],
+        "世界上最长的河流是哪一条？": [],
+        "老师说小明有12个苹果，又买了7个，现在他一共有几个苹果？": [(3, 25, 1, True)],
+    }
+    items = ["世界上最高的山峰是哪一座？", "小明有3个苹果，又买了5个，现在他一共有几个苹果？"]
+    assert leaks_of(spark, items, verdicts) == verdicts
+
+
+def test_slots_are_compared_by_meaning_and_may_hold_several_words(spark):
+    shift = "{0} works {1} on Monday and {2} on Tuesday, so {0} rests for {3} on Sunday"
+    verdicts = {
+        shift.format("Bob", "1 hour", "5 hours", "one hr"): [(0, 19, 0, True)],
+        shift.format("Mary Jane", "6 days", "twenty-five days", "six days"): [(0, 22, 0, True)],
+        "Jean-Luc Picard asked. " * 200 + shift.format("Zoe", "1,000 min", "2 min", "1000 min"): [(800, 819, 0, True)],
+        shift.format("Bob", "1 hour", "5 hours", "two hours"): [],
+        shift.format("Bob", "1 hour", "5 days", "one hour"): [],
+    }
+    assert leaks_of(spark, [shift.format("Ann Lee", "3 hours", "2 hours", "3 hours")], verdicts) == verdicts
+
+
+def test_generated_variants_are_judged_as_a_plain_template_matcher_judges_them(spark):
+    rng = random.Random(2)
+    spellings = {
+        "name": [["Ann"], ["Bob"], ["Émile"], ["Mary Jane"], ["Jean-Luc"], ["Li Na Wong"]],
+        "number": [["1", "one"], ["3", "three"], ["4.5"], ["25", "twenty-five", "twenty five"], ["1250", "1,250"]],
+        "unit": [["hour", "hours"], ["km", "kilometres"], ["foot", "feet"], ["kg"]],
+    }
+    meaning = {word: same[0] for kind in spellings.values() for same in kind for word in same}
+
+    def question():
+        """Literal words and slots in turn. A slot is a kind and one of that kind's two roles."""
+        return [(sentence(rng, rng.randint(1, 3)), rng.choice(list(spellings)), rng.randrange(2)) for _ in range(6)]
+
+    def filled(parts, slips=0.0, spell=rng.choice):
+        cast = {kind: rng.sample(values, 2) for kind, values in spellings.items()}
+        return [spell(rng.choice(spellings[kind]) if rng.random() < slips else cast[kind][role]) for _, kind, role in parts]
+
+    def written(parts, values):
+        return " ".join(f"{literal} {value}" for (literal, _, _), value in zip(parts, values))
+
+    def is_variant(text, parts, asked):
+        slots = [f"({'|'.join(word for same in spellings[kind] for word in same)})" for _, kind, _ in parts]
+        if not (match := re.search(written(parts, slots) + r"\?", text)):
+            return False
+        pairs = {(value, meaning[found]) for value, found in zip(asked, match.groups())}
+        people = [found for _, found in pairs if found[0].isupper()]
+        ours, theirs = (brute_force.windows(re.split("[ -]", each), 10) for each in (match[0], written(parts, asked)))
+        return bool(set(ours) & set(theirs)) or len(pairs) == len(set(asked)) and len(people) == len(set(people))
+
+    items = [(parts, filled(parts, spell=min)) for parts in (question() for _ in range(20))]
+    variants = [written(parts, filled(parts)) for parts, _ in items * 15]
+    others = [written(parts, filled(parts, slips=0.5)) for parts, _ in items * 15]
+    others += [written(parts, filled(parts)) for parts in (question() for _ in range(300))]
+    texts = [f"{sentence(rng, 9)}. {text}? {sentence(rng, 5)}" for text in variants + others]
+    leaks = leaks_of(spark, [written(*item) for item in items], texts)
+    assert [bool(leaks[text]) for text in texts] == [any(is_variant(text, *item) for item in items) for text in texts]
+    assert all(leaks[text] for text in texts[:300]) and not any(leaks[text] for text in texts[600:])
+    assert 50 < sum(bool(leaks[text]) for text in texts[300:600]) < 250
+
+
 def test_one_window_is_found_wherever_it_lies_in_a_long_text(spark):
     rng = random.Random(1)
     item, starts = sentence(rng, 10), [0, *range(244, 259), 511, 512, 40_000]
