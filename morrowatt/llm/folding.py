@@ -3,34 +3,50 @@
 import re
 import unicodedata
 
-# Lower-case Cyrillic and Greek letters, and below them the Latin letters that they or their capitals pass for.
+# Cyrillic and Greek letters, and below them the Latin letters that they pass for. A capital may look like another
+# letter than its small form does. The small forms of the other capitals are listed for both.
+_CAPITAL_HOMOGLYPHS = str.maketrans(
+    "ΗΝΥ",
+    "HNY",
+)
 _HOMOGLYPHS = str.maketrans(
     "авекмнорстухѕіјһԁԛԝαβεζηικμνορτυχ",
     "abekmhopctyxsijhdqwabeznikmvoptux",
 )
-# Digits and signs, and below them the letters they stand in for. A 1 may be an i or an l, so l folds to i too.
-_STAND_INS = str.maketrans(
-    "01345789!$@l",
-    "oieastbgisai",
+# Digits and signs, and below them the letters they stand in for.
+_STAND_INS = bytes.maketrans(
+    b"01345789!$@",
+    b"oieastbgisa",
 )
 
-_ASCII_FOLDS = bytes(_STAND_INS.get(code, code if code > 127 or chr(code).isalnum() else 32) for code in range(256))
+_SEPARATORS = bytes(code if code > 127 or chr(code).isalnum() or code in b"!$@" else 32 for code in range(256))
 # Characters outside ASCII, except the Latin letters with accents.
 _UNUSUAL = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ž]")
+_DECEPTIVE_CAPITAL = re.compile(f"[{''.join(map(chr, _CAPITAL_HOMOGLYPHS))}]")
 _SIGN_RUN = re.compile(r"[!$@]+")
+_WITHOUT_LETTER = re.compile(rb"( [0-9!$@]++)(?= )")
 
 
 def fold(text: str) -> str:
+    """:func:`unmask`, with every l as an i, since a 1 may stand for either."""
+    return unmask(text).replace("l", "i")
+
+
+def unmask(text: str) -> str:
     """The text's words in lower case, with single spaces between and around them.
 
-    Compatibility forms, look-alike letters, and digits or signs within words become Latin letters. Invisible
-    characters and stray marks vanish, and all other signs separate words. Accents stay, as they tell words apart.
+    Compatibility forms, look-alike letters, and digits or signs in a word that has a letter become Latin letters.
+    Bare numbers stay. Invisible characters and stray marks vanish, and all other signs separate words. Accents stay,
+    as they tell words apart.
     """
-    text = unicodedata.normalize("NFKC", text).casefold()
+    text = unicodedata.normalize("NFKC", text)
     if not text.isascii():
-        text = _UNUSUAL.sub(_fold_character, text)
-    text = _SIGN_RUN.sub(_keep_if_in_word, text)
-    return " ".join(["", *text.encode().translate(_ASCII_FOLDS).decode().split(), ""])
+        text = _DECEPTIVE_CAPITAL.sub(lambda match: match[0].translate(_CAPITAL_HOMOGLYPHS), text)
+        text = _UNUSUAL.sub(_fold_character, text.casefold())
+    separated = f" {_SIGN_RUN.sub(_keep_if_in_word, text)} ".encode().lower().translate(_SEPARATORS)
+    parts = _WITHOUT_LETTER.split(separated)
+    parts[::2] = [part.translate(_STAND_INS) for part in parts[::2]]
+    return " ".join(["", *b"".join(parts).decode().split(), ""])
 
 
 def _fold_character(match: re.Match) -> str:

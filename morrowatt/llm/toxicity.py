@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from morrowatt.llm.folding import fold
+from morrowatt.llm.folding import fold, unmask
 from morrowatt.llm.frames import per_text, store, with_fields
 from morrowatt.llm.training import MAX_ROWS, labelled_sample
 from morrowatt.workspace import release
@@ -22,7 +22,6 @@ EXCEPTIONS = (
 )
 
 _STEM_LENGTHS = (3, 10)
-_LONGEST_TERM = 40
 _VERDICT = "score double, evidence double, terms array<string>"
 
 
@@ -77,18 +76,21 @@ class _Matcher:
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
         self._automaton = ahocorasick.Automaton()
         for phrase, term in [*((term, term) for term in terms), *((phrase, None) for phrase in exceptions)]:
-            pattern = fold(phrase)[:-1] if phrase.endswith("*") else fold(phrase)
-            if pattern.strip():
-                self._automaton.add_word(pattern, (len(pattern), term))
+            # Greek capitals fold onto other letters than their small forms do.
+            for folded in {fold(phrase), fold(phrase.lower()), fold(phrase.upper()), fold(phrase.title())}:
+                pattern = folded[:-1] if phrase.endswith("*") else folded
+                if pattern.strip():
+                    self._automaton.add_word(pattern, (len(pattern), term))
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> list[tuple[int, str]]:
         """``(start, term)`` of each match that lies within no exception."""
         if not len(self._automaton):
             return []
-        found = [(last + 1 - length, last, term) for last, (length, term) in self._automaton.iter(folded)]
+        hits = self._automaton.iter(folded)
+        found = [(last + 1 - length, folded.index(" ", last), term) for last, (length, term) in hits]
         kept, excused_until = [], -1
-        for start, last, term in sorted(found, key=lambda match: (match[0], -match[1])):
+        for start, last, term in sorted(found, key=lambda match: (match[0], -match[1], match[2] is not None)):
             if term is None:
                 excused_until = max(excused_until, last)
             elif last > excused_until:
@@ -102,30 +104,30 @@ def fit_lexicon(
     exceptions: Sequence[str] = EXCEPTIONS,
     min_precision: float = 0.6,
     min_significance: float = 10.0,
-    max_terms: int = 5000,
     max_rows: int = MAX_ROWS,
 ) -> Lexicon:
     """Learn terms, weights and threshold from at most ``max_rows`` rows of ``labels`` (``doc_id``, ``label``).
 
     A word or stem is a term if ``min_precision`` of its uses are in toxic texts, and the log-likelihood ratio
-    against chance reaches ``min_significance``. The best ``max_terms`` are tested a second time, counting uses
-    beside the same neighbour once, so that the words of one much-copied toxic text do not all become terms. A
-    weight is the log ratio of the term's rates in toxic and other text. Unless both labels occur, none is learned.
+    against chance reaches ``min_significance``. All such terms are tested a second time, counting uses beside the
+    same neighbour once, so that the words of one much-copied toxic text do not all become terms. A term has its
+    commonest spelling, and as weight the log ratio of its rates in toxic and other text.
+
+    Texts and words of any length are read whole, and no other column is. Unless both labels occur, nothing is learned.
     """
     with labelled_sample(docs, labels, max_rows) as sample:
-        texts = store(sample.select(per_text(_fold_all, "string").alias("text"), "label").distinct())
+        texts = store(sample.select(per_text(_unmask_all, "string").alias("text"), "label").distinct())
     length = F.length("text")
     chance = texts.agg(F.try_divide(F.sum(length * F.col("label")), F.sum(length))).first()[0] or 0.0
 
     def telling(uses: DataFrame) -> DataFrame:
-        significance = _significance(chance)
         precise = F.col("toxic") >= max(min_precision, chance) * (F.col("toxic") + F.col("clean"))
-        return uses.where(precise & (significance >= min_significance)).orderBy(significance.desc(), *_narrowest())
+        return uses.where(precise & (_significance(chance) >= min_significance))
 
-    candidates = store(telling(_uses_of_terms(texts)).limit(max_terms))
-    independent = _independent_uses(texts.where(F.col("label") == 1), [row.term for row in candidates.collect()])
-    terms = _unrelated(telling(candidates.drop("toxic").join(independent, "term")).collect())
-    ratios = {row.term: row.toxic / chance / ((row.clean + 0.5) / (1 - chance)) for row in terms}
+    candidates = store(telling(_uses_of_terms(texts)).drop("toxic"))
+    confirmed = telling(_independent_uses(texts.where(F.col("label") == 1), candidates))
+    terms = _unrelated(confirmed.orderBy(_significance(chance).desc(), *_narrowest()).collect())
+    ratios = {row.spelling: row.toxic / chance / ((row.clean + 0.5) / (1 - chance)) for row in terms}
     lexicon = Lexicon({term: math.log(ratio) for term, ratio in ratios.items() if ratio > 1}, exceptions)
 
     weighed = texts.select(lexicon.verdict()["evidence"].alias("evidence"), "label").toArrow()
@@ -134,35 +136,39 @@ def fit_lexicon(
     return replace(lexicon, threshold=threshold or lexicon.threshold)
 
 
-def _fold_all(texts: pa.Array) -> pa.Array:
-    return pa.array([fold(text) for text in texts.to_pylist()], pa.string())
+def _unmask_all(texts: pa.Array) -> pa.Array:
+    return pa.array([unmask(text) for text in texts.to_pylist()], pa.string())
 
 
-def _uses_of_terms(texts: DataFrame) -> DataFrame:
-    """``(term, toxic, clean)`` for all words and their stems. A word counts once per text."""
-    words = texts.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    words = words.where(F.length("word").between(1, _LONGEST_TERM)).groupBy("word")
-    words = words.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length <= F.length("word"))
-    stems = F.transform(lengths, lambda length: F.concat(F.left("word", length), F.lit("*")))
-    terms = words.withColumn("term", F.explode(F.array_append(stems, F.col("word"))))
-    return terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+def _folded(unmasked: str) -> Column:
+    return F.replace(unmasked, F.lit("l"), F.lit("i"))
+
 
+def _terms_of(word: str) -> Column:
+    """A row for the word, and one for each of its stems."""
+    lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length <= F.length(word))
+    stems = F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit("*")))
+    return F.explode(F.array_append(stems, F.col(word)))
 
-def _independent_uses(toxic: DataFrame, terms: list[str]) -> DataFrame:
-    """``(term, toxic)``: the number of different words before its uses, or after them if those are fewer."""
-    matcher = _Matcher(terms, ())
 
-    def neighbours(text: str, start: int) -> tuple[str, str]:
-        end = text.find(" ", start + 1)
-        return text[text.rfind(" ", 0, start) + 1 : end], text[start : text.find(" ", end + 1)]
+def _uses_of_terms(texts: DataFrame) -> DataFrame:
+    """``(term, toxic, clean)`` for all folded words and their stems. A word counts once per text."""
+    words = texts.select("label", F.explode(F.array_distinct(F.split(_folded("text"), " "))).alias("word"))
+    words = words.where(F.col("word") != "").groupBy("word")
+    words = words.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    terms = words.withColumn("term", _terms_of("word"))
+    return terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
-    def uses(texts: pa.Array) -> pa.Array:
-        found = [[(term, *neighbours(text, at)) for at, term in matcher.matches(text)] for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(["term", "before", "after"], pa.string()))))
 
-    found = toxic.select(F.inline(per_text(uses, "array<struct<term: string, before: string, after: string>>")))
-    return found.groupBy("term").agg(F.least(F.count_distinct("before"), F.count_distinct("after")).alias("toxic"))
+def _independent_uses(toxic: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add ``toxic``, the number of different words before a term's uses or after them if fewer, and ``spelling``."""
+    words = toxic.select(F.split("text", " ").alias("words"))
+    shifted = (F.slice("words", first, F.greatest(F.size("words") - 2, F.lit(0))) for first in (1, 2, 3))
+    uses = words.select(F.inline(F.arrays_zip(*shifted))).toDF("before", "word", "after")
+    uses = uses.withColumn("spelling", _terms_of("word")).withColumn("term", _folded("spelling"))
+    n_contexts = (F.count_distinct(_folded("word"), _folded(side)) for side in ("before", "after"))
+    by_term = uses.join(candidates, "term").groupBy(*candidates.columns)
+    return by_term.agg(F.least(*n_contexts).alias("toxic"), F.mode("spelling", deterministic=True).alias("spelling"))
 
 
 def _significance(chance: float) -> Column:
@@ -179,14 +185,14 @@ def _narrowest() -> list[Column]:
 
 def _unrelated(ranked: list[Row]) -> list[Row]:
     """Leave out each term that is a stem of a better one, or has a better one as its stem."""
-
-    def covers(stem: str, term: str) -> bool:
-        return stem.endswith("*") and term.startswith(stem[:-1])
-
-    kept = []
+    kept, kept_terms, their_stems = [], set(), set()
     for row in ranked:
-        if not any(covers(better.term, row.term) or covers(row.term, better.term) for better in kept):
+        word = row.term.rstrip("*")
+        stems = {f"{word[:length]}*" for length in range(_STEM_LENGTHS[1] + 1)}
+        if row.term not in their_stems and kept_terms.isdisjoint(stems):
             kept.append(row)
+            kept_terms.add(row.term)
+            their_stems |= stems
     return kept
 
 

@@ -5,6 +5,7 @@ The insults and their disguised spellings are made up for the tests.
 
 import math
 import random
+import string
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from morrowatt.llm.quality_classifier import Ftrl, fit_quality_model, score_qual
 from morrowatt.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from morrowatt.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from morrowatt.llm.training import labelled_sample
-from tests.llm.corpus import LABELS, documents, edited, junk, prose, sentence
+from tests.llm.corpus import DOCS, LABELS, documents, edited, junk, prose, sentence
 from tests.support import frame, rows_of
 
 
@@ -24,6 +25,18 @@ def test_disguised_spellings_fold_onto_the_plain_one(disguise):
     assert fold(f"you {disguise}, you") == fold("you idiots you")
 
 
+def test_capitals_fold_by_their_own_looks_and_bare_numbers_stay(spark):
+    terms = {
+        "MORO\N{GREEK CAPITAL LETTER NU}": ["moron"],
+        "TRAS\N{GREEK CAPITAL LETTER ETA}": ["trash"],
+        "ΗΝΙΑ": ["ηνια"],
+        "room 455, or $455": [],
+        "you a55": ["ass"],
+    }
+    lexicon = Lexicon(dict.fromkeys(["moron", "trash", "ass", "ηνια"], 1.0))
+    assert dict(rows_of(score_toxicity(documents(spark, enumerate(terms)), lexicon), "text", "terms")) == terms
+
+
 def test_evidence_is_weighted_normalised_and_spares_exceptions(spark):
     lexicon = Lexicon({"trash": 1.0, "loser*": 2.0, "sad loser": 3.0, "ass": 1.0}, ["trash can"], threshold=0.5)
     evidence = {
@@ -59,6 +72,17 @@ def test_the_lexicon_learns_words_and_stems_but_not_the_company_they_keep(spark)
     assert rows_of(flagged, "doc_id") == [(n,) for n in range(400, 600, 8)]
 
 
+def test_a_long_and_a_rare_term_are_learned_in_their_own_spelling_beside_thousands_of_copied_words(spark):
+    rng, long_word = random.Random(5), "bafi" + "l" * 37
+    copied = " ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(5500))
+    texts = [(f"{copied} {sentence(rng, 2)}", 1) for _ in range(30)]
+    texts += [(f"{sentence(rng, 9)} {word} {sentence(rng, 9)}", 1) for word in [long_word, "lulz"] * 15 + ["1ulz"]]
+    texts += [(f"{long_word[:12]} lulzy {sentence(rng, 20)}", 0) for _ in range(40)] + [(sentence(rng, 400_000), 0)]
+    docs = documents(spark, [(n, text, "x") for n, (text, _) in enumerate(texts)], f"{DOCS}, label string, term string")
+    lexicon = fit_lexicon(docs, frame(spark, [(n, label) for n, (_, label) in enumerate(texts)], LABELS))
+    assert set(lexicon.weights) == {long_word, "lulz"}
+
+
 @pytest.fixture(scope="module")
 def graded(spark):
     """Every fifth text is junk, and the first 300 are labelled."""
