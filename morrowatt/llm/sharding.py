@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.llm.frames import number_rows, uniform
+from morrowatt.functions import verbatim
+from morrowatt.llm.frames import number_rows, spare_name, store, uniform
 
 Shards = int | Mapping[int, float]
 
@@ -33,22 +34,43 @@ def rendezvous_shard(shards: Shards, keys: Sequence[str] = ("doc_id",), seed: in
 
 
 def assign_shards(
-    docs: DataFrame, shards: Shards, keys: Sequence[str] = ("doc_id",), seed: int = 0, cell_rows: int = CELL_ROWS
+    docs: DataFrame,
+    shards: Shards,
+    keys: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+    cell_rows: int = CELL_ROWS,
+    spread_copies: bool = False,
 ) -> DataFrame:
     """Add ``shard``, by :func:`rendezvous_shard`, and ``slot``: the row's place in its shard, from 0 without gaps.
 
     Slots follow a hash of key and text, which shuffles each shard the same way in every run. They are counted in
     ranges of that hash with about ``cell_rows`` rows, so no task sorts a whole shard, nor all rows of one key.
 
-    A null key is a key like any other. Repeated rows share a shard and get neighbouring slots. Texts, null or
+    A null key is a key like any other. Repeated rows share a shard. They get neighbouring slots, unless
+    ``spread_copies`` hashes each one's number too, so that a trainer does not see them in one batch. Texts, null or
     not, and all other columns pass through.
     """
-    placed = docs.withColumn("shard", rendezvous_shard(shards, keys, seed))
+    copy = [spare_name("copy")] if spread_copies else []
+    placed = (_number_copies(docs, *copy, cell_rows) if copy else docs).withColumn("shard", rendezvous_shard(shards, keys, seed))
     largest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
     n_cells = max(largest // cell_rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    place = F.xxhash64(F.lit(seed), *keys, "text")
+    place = F.xxhash64(F.lit(seed), *keys, "text", *copy)
     cell = F.shiftright(place, 64 - n_cells.bit_length())
-    return number_rows(placed, "slot", ["shard"], cell, [place, *map(F.col, keys)])
+    return number_rows(placed, "slot", ["shard"], cell, [place, *map(F.col, keys)]).drop(*copy)
+
+
+def _number_copies(docs: DataFrame, name: str, block_rows: int) -> DataFrame:
+    """Number from 0 the rows that are equal in every column.
+
+    They are counted before the shuffle and made anew after it, a large number of them in blocks by many tasks.
+    """
+    n_copies, first = spare_name("n_copies"), spare_name("first")
+    counted = store(docs.groupBy(*map(verbatim, docs.columns)).agg(F.count("*").alias(n_copies)))
+    blocks = counted.withColumn(first, F.explode(F.sequence(F.lit(0), F.col(n_copies) - 1, F.lit(block_rows))))
+    n_tasks, is_small = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(n_copies) <= block_rows
+    blocks = blocks.where(is_small).union(blocks.where(~is_small).repartition(n_tasks, first, "text"))
+    numbers = F.sequence(first, F.least(F.col(first) + block_rows, n_copies) - 1)
+    return blocks.withColumn(name, F.explode(numbers)).drop(n_copies, first)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
