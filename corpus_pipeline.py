@@ -1,17 +1,21 @@
 """From a raw corpus to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of the tables. All but
-the last return the columns that they were given, unchanged. Null and empty texts, null ids, repeated rows, extra
-columns and empty tables pass through every stage; :mod:`morrowatt.llm` gives the rules.
+the last return the columns that they were given, unchanged. Every stage takes null and empty texts, null ids,
+repeated rows, extra columns and empty tables; :mod:`morrowatt.llm` gives the rules.
+
+No stage looks for toxic text or secrets. Where those matter, apply :mod:`morrowatt.llm.toxicity` and
+:mod:`morrowatt.llm.secret_scan` to the documents first.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morrowatt.llm import jobs
 from morrowatt.llm.decontamination import Decontaminator
-from morrowatt.llm.frames import store
+from morrowatt.llm.frames import WORD, store
 from morrowatt.llm.jaccard_join import JaccardJoin
 from morrowatt.llm.mixing import repeat_documents
 from morrowatt.llm.quality_classifier import fit_quality_model
@@ -21,9 +25,9 @@ from morrowatt.workspace import release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's documents, which are those the labels name."""
+    """Drop texts without a word, and what the classifier rejects. It learns from the folder's labelled documents."""
     labelled, labels = jobs.read_table(spark, sf_dir, "documents"), jobs.training_labels(spark, sf_dir, "quality")
-    return docs.where(fit_quality_model(labelled, labels).score() >= jobs.MIN_QUALITY)
+    return docs.where(F.col("text").rlike(WORD)).where(fit_quality_model(labelled, labels).score() >= jobs.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row."""
-    return assign_shards(docs, jobs.N_SHARDS)
+    """Add ``shard`` and ``slot`` to every row. The copies of a document are scattered through its shard."""
+    return assign_shards(docs, jobs.N_SHARDS, spread_copies=True)
 
 
 STAGES = [
