@@ -116,6 +116,7 @@ def test_texts_without_words_have_defined_results(results):
     for (name, field), value in expected.items():
         assert [column(results, name, field)[case] for case in WORDLESS] == [value] * len(WORDLESS)
     assert [column(results, "lines", "kept_text")[case] for case in WORDLESS] == ["", "", "", " \n\t"]
+    assert column(results, "quality_classifier", "text").keys().isdisjoint(WORDLESS)
 
 
 def test_a_very_long_text_is_read_to_its_end(results):
