@@ -28,11 +28,9 @@ def zone_members(stations: DataFrame) -> DataFrame:
 
 
 def check_weights(stations: DataFrame) -> DataFrame:
-    """Tell for every station how many stations its zone has and whether their weights sum to 1."""
-    zones = stations.groupBy(*ZONE).agg(
-        F.count("*").alias("zone_stations"),
-        F.coalesce(F.abs(F.sum("weight") - 1) <= WEIGHT_TOLERANCE, F.lit(False)).alias("weights_ok"),
-    )
+    """Tell for every station how many stations its zone has and whether all have weights that sum to 1."""
+    weights_ok = F.every(F.col("weight").isNotNull()) & (F.abs(F.sum("weight") - 1) <= WEIGHT_TOLERANCE)
+    zones = stations.groupBy(*ZONE).agg(F.count("*").alias("zone_stations"), weights_ok.alias("weights_ok"))
     return stations.join(zones, list(ZONE), "left").select(*stations.columns, "zone_stations", "weights_ok")
 
 
@@ -61,13 +59,13 @@ def weighted_temperature(
 ) -> DataFrame:
     """Each zone's temperatures per instant, the sum of weight times value, from one row per station and instant.
 
-    A temperature is null unless every station of the zone has it, even one of weight 0: a partial sum
+    A temperature is null unless every station of the zone has it and a weight, even one of 0: a partial sum
     would pass for a cold snap. Adds ``n_stations`` and the aggregates in ``also``.
     """
 
     def combined(col: str) -> Column:
-        total = F.round(F.sum(F.col("weight") * F.col(col)), TEMPERATURE_DECIMALS)
-        return F.when(F.count(col) == F.col("n_stations"), total).alias(col)
+        share = F.col("weight") * F.col(col)
+        return F.when(F.count(share) == F.col("n_stations"), F.round(F.sum(share), TEMPERATURE_DECIMALS)).alias(col)
 
     weighted = values.join(zone_members(stations), list(STATION))
     return weighted.groupBy(*ZONE, "ds", "n_stations").agg(*map(combined, cols), *also)
