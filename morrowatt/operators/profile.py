@@ -1,6 +1,7 @@
 """Summaries of tables and load curves, for getting to know the data before modelling it."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,18 +51,34 @@ def describe_numeric(df: DataFrame, col: str, keys: Sequence[str] = SERIES) -> D
     return exact_quantiles(df, col, QUARTILES, keys, moments).select(*keys, "n", mean, std, least, *QUARTILES, greatest)
 
 
-def describe_families(df: DataFrame, families: Mapping[str, Sequence[str]], keys: Sequence[str] = SERIES) -> DataFrame:
+class Family(NamedTuple):
+    """Columns that belong together: those of these whole ``names``, and all whose name holds one of the ``parts``."""
+
+    names: Sequence[str] = ()
+    parts: Sequence[str] = ()
+
+    @classmethod
+    def parse(cls, listed: str) -> "Family":
+        """From a list like ``y,*y_lag_*``, in which a part stands between stars."""
+        entries = listed.split(",")
+        parts = [entry for entry in entries if len(entry) > 1 and entry[0] == entry[-1] == "*"]
+        return cls([entry for entry in entries if entry not in parts], [part[1:-1] for part in parts])
+
+    def columns(self, df: DataFrame) -> list[str]:
+        if absent := [name for name in self.names if name not in df.columns]:
+            raise ValueError(f"there is no column named {', '.join(absent)}")
+        return [*self.names, *(name for part in self.parts for name in select_family(df, contains=part).columns)]
+
+
+def describe_families(df: DataFrame, families: Mapping[str, Family], keys: Sequence[str] = SERIES) -> DataFrame:
     """:func:`describe_numeric` for many columns at once: a row per group and ``column_name``, with its ``family``.
 
-    A family lists case-sensitive parts of column names; a part that is a whole name picks only that column. A
-    column belongs to the first family that picks it, and is described over its own values, whatever the others
-    lack. Text counts as numbers, and text that is no number stops the job.
+    Names and parts are case-sensitive. A column belongs to the first family that picks it, and is described over its
+    own values, whatever the others lack. Text counts as numbers, and text that is no number stops the job.
     """
     family_of = {}
-    for family, parts in families.items():
-        for part in parts:
-            picked = [part] if part in df.columns else select_family(df.drop(*keys), contains=part).columns
-            family_of = dict.fromkeys(picked, family) | family_of
+    for name, family in families.items():
+        family_of = dict.fromkeys(family.columns(df.drop(*keys)), name) | family_of
     if not family_of:
         raise ValueError("the families pick no column")
     numbers = materialize(coerce_numeric(project(df, [*keys, *family_of]), list(family_of)))

@@ -18,7 +18,7 @@ from morrowatt.sources.tariffs import tariff_calendar
 from morrowatt.workspace import materialize
 
 PREVIEW_SECTIONS = {"head": slice(5), "slice": slice(450, 501), "tail": slice(-5, None)}
-FEATURE_FAMILIES = ("load=y,y_lag_", "temperature=temp_", "calendar=month,hour,weekday,day_of_year")
+FEATURE_FAMILIES = ("load=y,*y_lag_*", "temperature=*temp_*", "calendar=month,hour,weekday,day_of_year")
 
 
 def load_week_slice(spark: SparkSession, data_dir: str, start: Instant = "2016-12-20", days: int = 7) -> DataFrame:
@@ -49,11 +49,11 @@ def describe_features(
     """Describe all numeric columns of the feature table together, per series, picked by families of names.
 
     ``feature_table`` is the path of a Parquet table; without it the enriched features are built. A family is
-    given as ``name=part,part``, with case-sensitive parts of column names.
+    given like ``load=y,*y_lag_*``: whole column names, and between stars case-sensitive parts of names.
     """
     table = spark.read.parquet(feature_table) if feature_table else Inputs(spark, data_dir).enriched_rows()
     named = (family.split("=", 1) for family in families)
-    return profile.describe_families(table, {name: parts.split(",") for name, parts in named})
+    return profile.describe_families(table, {name: profile.Family.parse(listed) for name, listed in named})
 
 
 def describe_zone_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,12 +122,14 @@ def test_the_replay_knows_only_what_had_arrived_and_reports_both_errors(spark, t
 def test_a_feature_table_is_described_by_family_as_pandas_would(spark, tmp_path):
     table = pd.DataFrame({"series_id": 1, "y": [1.0, 4, None, 9], "Th_a": ["2", None, "-3.5", "8"], "Th_b": np.nan})
     table.assign(th_c=1, weekday="x").to_parquet(path := str(tmp_path / "features.parquet"))
-    described = to_pandas(exploration.describe_features(spark, "", path, ["load=y", "heat=Th_"]))
+    described = to_pandas(exploration.describe_features(spark, "", path, ["load=y", "heat=*Th_*"]))
     described = described.set_index("column_name").sort_index()
     assert described.family.to_dict() == {"Th_a": "heat", "Th_b": "heat", "y": "load"}
     np.testing.assert_allclose(described.iloc[:, 2:], table[described.index].astype(float).describe().T)
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
-        exploration.describe_features(spark, "", path, ["calendar=day"])
+    with pytest.raises(Exception, match="weekday holds 'x', which is no number"):
+        exploration.describe_features(spark, "", path, ["all=*y*"])
+    with pytest.raises(ValueError, match="no column named Th_"):
+        exploration.describe_features(spark, "", path, ["heat=Th_"])
 
 
 def test_a_rerun_of_the_daily_forecast_replaces_its_hours(spark, odd_dir, tmp_path):
