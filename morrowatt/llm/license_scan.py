@@ -28,7 +28,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS = "map<string, array<struct<phrase: int, position: int>>>"
 _PHRASES = "array<struct<template: int, position: int, words: array<string>, n_indexed: int>>"
 _TEMPLATES = (
-    "array<struct<label: string, length: int, slack: int, relevance: double, keys: array<string>, pairs: array<string>>>"
+    "array<struct<label: string, length: int, slack: int, relevance: double,"
+    " keys: array<string>, pairs: array<string>>>"
 )
 
 

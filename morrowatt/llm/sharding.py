@@ -51,7 +51,8 @@ def assign_shards(
     not, and all other columns pass through.
     """
     copy = [spare_name("copy")] if spread_copies else []
-    placed = (_number_copies(docs, *copy, cell_rows) if copy else docs).withColumn("shard", rendezvous_shard(shards, keys, seed))
+    rows = _number_copies(docs, *copy, cell_rows) if copy else docs
+    placed = rows.withColumn("shard", rendezvous_shard(shards, keys, seed))
     largest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
     n_cells = max(largest // cell_rows, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     place = F.xxhash64(F.lit(seed), *keys, "text", *copy)

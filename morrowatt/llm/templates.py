@@ -1,6 +1,7 @@
 """Texts as templates, in which names, numbers and units are typed slots. All of it is Spark SQL functions."""
 
 import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from morrowatt.llm.frames import let
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
-UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
+_UNSPACED_BLOCKS = "0E00-0EFF 1000-109F 1780-17FF 3040-30FF 3400-9FFF F900-FAFF 20000-3FFFF"
+UNSPACED = "[" + re.sub(r"(\w+) ?", r"\\x{\1}", _UNSPACED_BLOCKS) + "]"
 
 # A word, one letter of an unspaced script, a number with its separators, or the sign of a unit beside a number.
 WORD = "|".join(

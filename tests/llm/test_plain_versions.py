@@ -127,7 +127,8 @@ def test_the_flat_trees_equal_a_recursive_walk(graded):
 
     rows = (feature_matrix(text_statistics(pa.array([text])))[0] for text in texts)
     expected = [logistic(trees.bias + sum(leaf(tree, 0, x) for tree in range(len(trees.leaves)))) for x in rows]
-    assert [score for _, score in rows_of(apply_quality_rules(docs, trees), "doc_id", "score")] == pytest.approx(expected)
+    scores = [score for _, score in rows_of(apply_quality_rules(docs, trees), "doc_id", "score")]
+    assert scores == pytest.approx(expected)
     assert expected[-1] < 0.5 < expected[1]
 
 
@@ -172,7 +173,8 @@ def test_the_mix_equals_plain_water_filling_and_draws(spark, tmp_path):
 
 def test_all_secret_spans_equal_recounted_entropy(spark, tmp_path):
     rng, letters = random.Random(4), string.ascii_lowercase
-    alphabets = [string.digits, "0123456789abcdef", letters + string.digits, string.ascii_letters + "0123+/", "aB1", letters]
+    alphabets = [string.digits, "0123456789abcdef", letters + string.digits, string.ascii_letters + "0123+/"]
+    alphabets += ["aB1", letters]
 
     def piece() -> str:
         key = "".join(rng.choices(rng.choice(alphabets), k=rng.randint(15, 45)))
