@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from morrowatt.defaults import CUTOFF, PERIOD_END, PERIOD_START, SERIES, TRAIN_START, ZONE
 from morrowatt.functions.numbers import is_finite
 from morrowatt.functions.times import Instant, month_start
-from morrowatt.operators import datasets, gaps, outliers, profile, splits
+from morrowatt.operators import datasets, gaps, outliers, profile, repair, splits
 from morrowatt.operators.features import calendar_fields
-from morrowatt.operators.filters import drop_missing, in_period
-from morrowatt.operators.joins import attach_register
+from morrowatt.operators.filters import drop_missing, in_period, on_the_hour
+from morrowatt.operators.joins import attach_register, left_join_on_time
 from morrowatt.operators.revisions import reported_hours
 from morrowatt.operators.weather import monthly_forecast_error
 from morrowatt.plans.inputs import Inputs
-from morrowatt.workspace import materialize
+from morrowatt.sources.sinks import JobOutput
+from morrowatt.workspace import materialize, release
 
 FEEDS = ("load_readings", "station_weather", "issued_forecasts")
 
@@ -83,9 +84,34 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Flag the readings that lie far from their series' usual load for that month, kind of day and hour."""
+    return _unusual(materialize(Inputs(spark, data_dir).readings()), threshold)
+
+
+def _unusual(readings: DataFrame, threshold: float) -> DataFrame:
     occasion = ["month", "hour", "is_workday"]
-    readings = calendar_fields(materialize(Inputs(spark, data_dir).readings()), occasion)
-    return outliers.robust_outliers(readings, [*SERIES, *occasion], threshold).drop(*occasion)
+    dated = calendar_fields(readings, occasion)
+    return outliers.robust_outliers(dated, [*SERIES, *occasion], threshold).drop(*occasion)
+
+
+def repair_load_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    longest_run: int = repair.LONGEST_RUN,
+    threshold: float = 5.0,
+) -> DataFrame:
+    """Put each series on an unbroken hourly grid: replace outliers, fill gaps, and flag what was not measured.
+
+    Outliers are those of :func:`load_outliers`. Up to ``longest_run`` bad or missing hours in a row are interpolated,
+    and longer runs take the same hours of the weeks before and after. Writes ``repaired_history``.
+    """
+    readings = materialize(Inputs(spark, data_dir).readings())
+    far = on_the_hour(_unusual(readings, threshold)).select(*SERIES, "ds", "score")
+    judged = left_join_on_time(on_the_hour(readings), far)
+    hourly = materialize(judged.select(*SERIES, "ds", "y", F.col("score").isNull().alias("good")))
+    history = JobOutput(spark, output_dir).store("repaired_history", repair.repair_hours(hourly, longest_run))
+    release(readings, hourly)
+    return history
 
 
 def clipped_load_statistics(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:

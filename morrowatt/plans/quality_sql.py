@@ -84,3 +84,24 @@ spreads AS (SELECT *, median(abs(y - median_y)) OVER (PARTITION BY occasion) AS
 SELECT series_id, ds, y, median_y, mad, abs(y - median_y) / (1.4826 * mad) AS score
 FROM spreads WHERE mad > 0 AND score > 5
 """
+
+REPAIRED_HISTORY = f"""
+WITH {CLEANED_INPUTS},
+good AS (SELECT * FROM hourly ANTI JOIN ({LOAD_OUTLIERS}) USING (series_id, ds)),
+grid AS (SELECT series_id, unnest(generate_series(min(ds), max(ds), INTERVAL 1 HOUR)) AS ds FROM hourly GROUP BY 1),
+choices AS (
+    SELECT g.*, h.y AS raw_y, CASE WHEN a.ds = g.ds THEN a.y END AS measured,
+           CASE WHEN b.ds > a.ds AND b.ds <= a.ds + INTERVAL 4 HOUR
+                THEN a.y + (b.y - a.y) * epoch(g.ds - a.ds) / epoch(b.ds - a.ds) END AS interpolated,
+           list_avg([earlier.y, later.y]) AS weekly
+    FROM grid g
+    ASOF LEFT JOIN good a ON a.series_id = g.series_id AND a.ds <= g.ds
+    ASOF LEFT JOIN good b ON b.series_id = g.series_id AND b.ds >= g.ds
+    LEFT JOIN hourly h ON h.series_id = g.series_id AND h.ds = g.ds
+    LEFT JOIN good earlier ON earlier.series_id = g.series_id AND earlier.ds = g.ds - INTERVAL 168 HOUR
+    LEFT JOIN good later ON later.series_id = g.series_id AND later.ds = g.ds + INTERVAL 168 HOUR)
+SELECT series_id, ds, raw_y, coalesce(measured, interpolated, weekly) AS y,
+       CASE WHEN measured IS NOT NULL THEN 'measured' WHEN interpolated IS NOT NULL THEN 'interpolated'
+            WHEN weekly IS NOT NULL THEN 'weekly' ELSE 'unfilled' END AS status
+FROM choices
+"""
