@@ -4,6 +4,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -55,12 +56,19 @@ def jobs() -> Jobs:
     }
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if parameter.name == "password":
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    flag = "--" + name.replace("_", "-")
+    if is_dataclass(default):
+        for field in asdict(default).items():
+            _add_option(command, *field)
+    elif name == "password":
         # Other users of the machine can read a command line.
         command.epilog = f"The archives' password is taken from the environment variable {PASSWORD_VARIABLE}."
-    elif parameter.name == "output_dir":
+    elif name == "output_dir":
         command.add_argument(flag, help="the folder for what the job writes; without it nothing is kept")
     elif default is None:
         command.add_argument(flag)
@@ -79,8 +87,8 @@ def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", help="a new folder for the job's main result as Parquet; otherwise it is shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives one")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in _defaults(job).items():
+            _add_option(command, *parameter)
     return parser
 
 
@@ -88,6 +96,9 @@ def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None
     """Run the job that ``argv`` names, of those ``offered``; by default the forecasting jobs."""
     options = vars(build_parser(offered).parse_args(argv))
     job, save = (offered or jobs())[options.pop("job")], options.pop("save")
+    for name, default in _defaults(job).items():
+        if is_dataclass(default):
+            options[name] = replace(default, **{field: options.pop(field) for field in asdict(default)})
     result = job(build_session(options.pop("master")), **options)
     if save:
         write_dataset(result, save, "parquet")

@@ -29,9 +29,10 @@ def _require_none(offenders: DataFrame, fault: str) -> None:
         raise DataError(f"{fault}, for example {example.asDict()}")
 
 
-def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    """``keys`` must identify a row."""
-    _require_none(df.groupBy(*keys).count().where(F.col("count") > 1), f"several rows share {', '.join(keys)}")
+def require_unique(df: DataFrame, keys: Sequence[str], *origin: str) -> None:
+    """``keys`` must identify a row. The error also shows the ``origin`` columns of one row that breaks the rule."""
+    counts = df.groupBy(*keys).agg(F.count("*").alias("count"), *(F.max(name).alias(name) for name in origin))
+    _require_none(counts.where(F.col("count") > 1), f"several rows share {', '.join(keys)}")
 
 
 def require_same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

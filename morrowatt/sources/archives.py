@@ -7,23 +7,20 @@ task's function and never as a column or literal, which keeps it out of plans, l
 import io
 import lzma
 import os
+import re
 import struct
 import zipfile
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from typing import IO
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
-
-from morrowatt.functions import verbatim
-from morrowatt.functions.parsing import MISSING, to_utc
+from pyspark.sql.types import StructType
 
 PASSWORD_VARIABLE = "MORROWATT_ARCHIVE_PASSWORD"
-CHUNK_ROWS = 50_000
 CHUNK_BYTES = 4 << 20
 
 # What zipfile raises for a cut-off or damaged archive, a wrong password or an unknown method.
@@ -46,19 +43,36 @@ def _key(password: str | None) -> bytes | None:
     return password.encode() if password else None
 
 
-def _chunks(archive: zipfile.ZipFile, member: str, key: bytes | None, size: int) -> Iterator[tuple[int, bytes]]:
-    """The header with about ``size`` bytes of whole lines at a time, and how many lines lie between the two."""
+def _whole_records(stream: IO[bytes], size: int, record: re.Pattern | None) -> tuple[bytes, int]:
+    """A good ``size`` bytes, up to the end of a record, and the number of records that end in them."""
+    text = stream.read(size) + stream.readline()
+    if record is None or b'"' not in text:
+        return text, text.count(b"\n")
+    lines, taken, n_records, in_quotes = io.BytesIO(text), [], 0, False
+    while line := lines.readline() or in_quotes and stream.readline():
+        taken.append(line)
+        in_quotes = not record.fullmatch(b'"' * in_quotes + line)
+        n_records += not in_quotes
+    return b"".join(taken), n_records
+
+
+def _chunks(
+    archive: zipfile.ZipFile, member: str, key: bytes | None, size: int, record: re.Pattern | None
+) -> Iterator[tuple[int, bytes]]:
+    """The header with about ``size`` bytes of whole records at a time, and how many records lie between the two."""
     with archive.open(member, pwd=key) as stream:
-        header, n_skipped = stream.readline(), 0
+        (header, _), n_skipped = _whole_records(stream, 0, record), 0
         while True:
-            lines = stream.read(size) + stream.readline()
-            yield n_skipped, header + lines
-            n_skipped += lines.count(b"\n")
+            text, n_records = _whole_records(stream, size, record)
+            yield n_skipped, header + text
+            n_skipped += n_records
             if not stream.peek(1):
                 return
 
 
-def _extract(payload: bytes | None, member: str, key: bytes | None, size: int) -> Iterator[tuple]:
+def _extract(
+    payload: bytes | None, member: str, key: bytes | None, size: int, record: re.Pattern | None
+) -> Iterator[tuple]:
     """``(status, encrypted, lines_skipped, text)`` for each chunk, or once for an archive that gives none."""
     if payload is None:
         yield "no_payload", None, 0, None
@@ -67,28 +81,33 @@ def _extract(payload: bytes | None, member: str, key: bytes | None, size: int) -
         archive = zipfile.ZipFile(io.BytesIO(payload))
         encrypted = bool(archive.getinfo(member).flag_bits & 1)
         # Damage shows only in the checksum at the end, so a long member is read through before any of it is used.
-        (last,) = deque(_chunks(archive, member, key, size), maxlen=1)
+        (last,) = deque(_chunks(archive, member, key, size, record), maxlen=1)
     except KeyError:
         yield "no_member", None, 0, None
     except _ARCHIVE_ERRORS:
         yield "unreadable", None, 0, None
     else:
-        for n_skipped, text in _chunks(archive, member, key, size) if last[0] else [last]:
+        for n_skipped, text in _chunks(archive, member, key, size, record) if last[0] else [last]:
             yield "ok", encrypted, n_skipped, text.decode(errors="replace")
 
 
 def unzip_member(
-    archives: DataFrame, member: str, password: str | None = None, chunk_bytes: int = CHUNK_BYTES
+    archives: DataFrame,
+    member: str,
+    password: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    record_pattern: str | None = None,
 ) -> DataFrame:
     """Replace ``payload`` by ``status``, ``encrypted``, ``lines_skipped`` and the UTF-8 ``text`` of ``member``.
 
     A long member gives several rows. The text of each is the first line and about ``chunk_bytes`` of whole lines,
-    with ``lines_skipped`` lines left out between the two; that is 0 in exactly one row of every archive.
+    with ``lines_skipped`` lines left out between the two; that is 0 in exactly one row of every archive. Where quoted
+    fields may hold line ends, ``record_pattern`` tells a complete record, and records take the place of lines.
 
     ``status`` is ``ok``, ``no_payload``, ``unreadable`` or ``no_member``: a bad archive never stops the
     job. Without ``password``, that of the environment variable :data:`PASSWORD_VARIABLE` is used.
     """
-    key = _key(password)
+    key, record = _key(password), record_pattern and re.compile(rf"{record_pattern}(?:\r?\n)?".encode())
     added = StructType.fromDDL("status string, encrypted boolean, lines_skipped int, text string")
     fields = to_arrow_schema(added)
 
@@ -96,38 +115,10 @@ def unzip_member(
         for batch in batches:
             labels = batch.drop_columns("payload")
             for row, payload in enumerate(batch["payload"]):
-                for chunk in _extract(payload.as_py(), member, key, chunk_bytes):
+                for chunk in _extract(payload.as_py(), member, key, chunk_bytes, record):
                     result = labels.slice(row, 1)
                     for field, value in zip(fields, chunk):
                         result = result.append_column(field, pa.array([value], field.type))
                     yield result
 
     return archives.mapInArrow(unzip, StructType([*archives.drop("payload").schema, *added]))
-
-
-def read_zipped_csv(
-    spark: SparkSession, glob: str, member: str, schema: str, sep: str = ",", password: str | None = None
-) -> DataFrame:
-    """Read the CSV ``member`` of every archive that matches ``glob``, taking the columns of ``schema`` by name.
-
-    Members are inflated in chunks, so they can be far larger than a task's memory.
-    """
-    key = _key(password)
-    declared = StructType.fromDDL(schema)
-    names = declared.names
-    as_text = {"sep": sep, "usecols": names, "dtype": str, "keep_default_na": False, "na_values": MISSING}
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member, pwd=key) as text:
-                    yield from (chunk[names] for chunk in pd.read_csv(text, chunksize=CHUNK_ROWS, **as_text))
-
-    def typed(field: StructField) -> Column:
-        text = verbatim(field.name)
-        value = to_utc(text) if isinstance(field.dataType, TimestampType) else text.cast(field.dataType)
-        return value.alias(field.name)
-
-    files = spark.read.format("binaryFile").load(str(glob)).select("content")
-    texts = files.mapInPandas(read, StructType([StructField(name, StringType()) for name in names]))
-    return texts.select([typed(field) for field in declared])

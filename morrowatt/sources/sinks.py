@@ -1,13 +1,14 @@
 """Writing results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morrowatt.functions import verbatim
 from morrowatt.functions.times import utc_date
 from morrowatt.sources.delimited import CSV_DIALECT
-from morrowatt.workspace import run_together, scratch_path
+from morrowatt.workspace import Folder, cached, run_together, scratch_path
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
@@ -23,6 +24,16 @@ def write_dataset(
     df.write.options(**options).save(str(path), fmt, mode, list(partition_by) or None)
 
 
+def replace_partitions(df: DataFrame, table: Folder, column: str, values: Collection) -> None:
+    """Make ``df`` the whole content of these partitions of a Parquet table, and leave all others untouched."""
+    with cached(df) as rows:
+        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table.path, "overwrite", partitionBy=column)
+        emptied = set(values) - {value for (value,) in rows.select(column).distinct().collect()}
+    for value in emptied:
+        df.drop(column).limit(0).write.parquet((table / f"{column}={value}").path, "overwrite")
+
+
 class JobOutput:
     """The folder in which a job keeps its named results; a scratch folder if none is given.
 
@@ -58,4 +69,4 @@ class JobOutput:
         """Write a Parquet table, optionally in a folder per UTC date, and return a reader for further steps."""
         stored = df.withColumn("date", utc_date(by_date_of)) if by_date_of else df
         write_dataset(stored, self.path(name), "parquet", "overwrite", ["date"] if by_date_of else [])
-        return self.spark.read.schema(stored.schema).parquet(self.path(name)).select(df.columns)
+        return self.spark.read.schema(stored.schema).parquet(self.path(name)).select(*map(verbatim, df.columns))

@@ -40,6 +40,10 @@ class Folder:
         """Whether anything matches the path, taken as a glob."""
         return bool(self._files.globStatus(self._location))
 
+    def depth(self) -> int:
+        """The number of names in the path, counted from the file system's root."""
+        return self._files.makeQualified(self._location).depth()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is absent."""
         if not self.exists():

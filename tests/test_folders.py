@@ -1,13 +1,23 @@
 """Jobs on loose files. Their contents, damaged ones too, and the password are made up for the tests."""
 
+import math
+import os
+from dataclasses import asdict
+
 import pyarrow.parquet as pq
 import pytest
 
+from morrowatt import cli
+from morrowatt.operators.checks import DataError
 from morrowatt.operators.datasets import TARGET_SCHEMA
 from morrowatt.plans import folders, ingestion_sql
+from morrowatt.sources.data_folders import DataFolders, FolderNames
 from morrowatt.sources.delimited import read_delimited
-from morrowatt.sources.deliveries import KINDS, list_files, read_files
-from morrowatt.workspace import Folder
+from morrowatt.sources.deliveries import KINDS
+from morrowatt.sources.keyed_table import Layout
+from morrowatt.sources.listing import FileListing, NamePattern
+from morrowatt.streaming import ledger as ledgers
+from morrowatt.workspace import Folder, materialize
 from tests import brute_force
 from tests.sample import encrypted, zipped
 from tests.support import assert_same, at, rows_of, sql, to_pandas
@@ -18,6 +28,13 @@ def save(path, content):
     path.write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def scramble_unnoticed(path):
+    """Spoil the content but keep the size and the time, so that only opening the file again would show it."""
+    before = path.stat()
+    save(path, "?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_deliveries_load_once_in_any_order_and_across_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     inbox, output, files = tmp_path / "in box+é", tmp_path / "output", {}
     for name, kind in KINDS.items():
@@ -40,20 +57,101 @@ def test_deliveries_load_once_in_any_order_and_across_a_stop(spark, odd_dir, tmp
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Folder, "mark", stop)
         folders.ingest_delivery_folder(spark, inbox, output)
-    save(files["hourly_files", 2][0], "a loaded file is never opened again")
+    scramble_unnoticed(files["hourly_files", 2][0])
     ledger = to_pandas(folders.ingest_delivery_folder(spark, inbox, output)).set_index(["source_table", "file_id"])
 
     assert ledger.index.is_unique and ledger.n_bytes.to_dict() == sizes and 0 in sizes.values()
     assert_same(ledger.reset_index(), brute_force.delivery_ledger(odd_dir))
     for name, expected in brute_force.typed_tables(odd_dir).items():
-        assert_same(spark.read.parquet(f"{output}/{KINDS[name].table}"), expected)
+        assert_same(spark.read.parquet(f"{output}/{KINDS[name].table}").drop("month_start"), expected)
     rejected = sql(odd_dir, ingestion_sql.REJECTED_LOAD_LINES)
     hourly = rejected.pop("source_table") == "hourly_files"
-    assert_same(spark.read.parquet(f"{output}/rejected_lines/hourly_files"), rejected[hourly])
+    assert_same(spark.read.parquet(f"{output}/rejected_lines/hourly_files").drop("run"), rejected[hourly])
     failed = spark.read.parquet(f"{output}/failed_archives/weather_archives")
     assert rows_of(failed, "file_id", "status") == [(3, "unreadable"), (4, "no_member"), (7, "unreadable")]
 
 
+class Inbox:
+    """Hourly files and their ledger, with a partition per day."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.output = spark, folder / "inbox", folder / "output"
+        self.ledger = ledgers.FileLedger(spark, self.output, "hourly_files", KINDS["hourly_files"], Layout("day"))
+
+    def deliver(self, **files):
+        for name, lines in files.items():
+            save(self.folder / name, f"ds,y\n{lines}")
+        return [(path.rpartition("/")[2], reason) for path, _, reason in rows_of(self.ledger.update(self.folder))]
+
+    def written(self, name, *cols):
+        return rows_of(self.spark.read.parquet(f"{self.output}/{name}"), *cols)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path)
+
+
+def test_a_file_that_changes_takes_back_all_that_it_gave(inbox):
+    inbox.deliver(**{"1_4.csv": f"{at(24)},5\n", "1_5.csv": f"{at(24)},6\n{at(48)},7\nslip\n{at(0)},8"})
+    assert inbox.written("hourly_load", "y") == [(6,), (7,), (8,)]
+    assert inbox.written("rejected_lines/hourly_files", "line_text") == [("slip",)]
+    inbox.deliver(**{"1_5.csv": f"{at(0)},812.4\n{at(1)},800\n"})
+    assert inbox.written("hourly_load", "ds", "y") == [(at(0), 812.4), (at(1), 800), (at(24), 5)]
+    assert inbox.written("rejected_lines/hourly_files", "line_text") == []
+    assert rows_of(inbox.ledger.contributions().drop("n_bytes")) == [(4, True, 1, 0, 1), (5, True, 2, 0, 2)]
+
+
+def test_strays_and_second_names_for_one_id_are_set_aside(inbox):
+    assert inbox.deliver(**{"README.txt": ""}) == [("README.txt", "unknown_name")]
+    assert inbox.written("hourly_load", "y") == []
+    inbox.deliver(**{"1_05.csv": f"{at(0)},1\n"})
+    strays = inbox.deliver(**{"1_5.csv": f"{at(0)},2\n", "1_5.csv.bak": f"{at(0)},3\n", f"1_{10**30}.csv": ""})
+    assert dict(strays) == {"1_05.csv": "id_taken"} | dict.fromkeys(
+        ["1_5.csv.bak", f"1_{10**30}.csv", "README.txt"], "unknown_name"
+    )
+    assert inbox.written("hourly_load", "y") == [(2,)]
+    assert rows_of(inbox.ledger.contributions(), "file_id", "n_accepted") == [(5, 1)]
+
+
+def test_a_run_rewrites_only_the_periods_it_touches_and_finishes_a_stopped_one(spark, inbox, monkeypatch):
+    def parts():
+        return set(inbox.output.glob("hourly_load/*/part-*"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    inbox.deliver(**{"1_1.csv": f"{at(0)},1\n{at(24)},2\n{at(25)},3\n"})
+    before = parts()
+    inbox.deliver()
+    assert parts() == before
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ledgers, "replace_partitions", stop)
+        inbox.deliver(**{"1_2.csv": f"{at(24)},4\n"})
+    inbox.deliver()
+    assert {path.parent.name for path in parts() & before} == {"day_start=2017-11-27"}
+    assert inbox.written("hourly_load", "y", "file_id") == [(1, 1), (3, 1), (4, 2)]
+    assert rows_of(inbox.ledger.contributions(), "file_id", "n_current") == [(1, 2), (2, 1)]
+    with pytest.raises(ValueError, match="not written by month"):
+        ledgers.FileLedger(spark, inbox.output, "hourly_files", KINDS["hourly_files"]).update(inbox.folder)
+
+
+def test_only_the_chosen_files_of_a_listing_are_opened(spark, tmp_path):
+    for name, content in {"a b/new%.csv": "new", "a b/deep/empty": "", "c/old.csv": "old", "c/_hidden": "x"}.items():
+        save(tmp_path / name, content)
+    listing = FileListing(spark, tmp_path / "*")
+    files = materialize(listing.files())
+    places = [(f"file:{tmp_path}/{folder}", path) for folder, path in (("a b", "deep/empty"), ("a b", "new%.csv"))]
+    assert rows_of(files, "folder", "path") == [*places, (f"file:{tmp_path}/c", "old.csv")]
+    (tmp_path / "c/old.csv").unlink()
+    assert rows_of(listing.read(materialize(files.where("path != 'old.csv'"))), "payload") == [(b"",), (b"new",)]
+
+
+def test_a_name_pattern_takes_only_its_own_ids():
+    with pytest.raises(ValueError, match="may hold only these ids"):
+        NamePattern("{meter}.csv", ["series_id", "file_id"])
+
+
 @pytest.fixture(scope="module")
 def areas(tmp_path_factory):
     """Two folders that use the same station and file ids for different things."""
@@ -99,7 +197,76 @@ def test_one_folder_works_alone(spark, areas):
     assert rows_of(folders.prepare_dataset_from_folders(spark, areas / "south", start=at(24))) == SOUTH
 
 
-def test_a_file_whose_name_gives_no_ids_stops_the_job(spark, tmp_path):
-    save(tmp_path / "hourly_files/load.csv", "ds,y\n")
-    with pytest.raises(Exception, match="load.csv is not named <series_id>_<file_id>"):
-        read_files(spark, list_files(spark, f"{tmp_path}/hourly_files/*"), KINDS["hourly_files"].ids)
+OWN_NAMES = FolderNames(
+    load_files="meter {series_id} (v{file_id}).txt",
+    weather_archives="climate.zip",
+    weather_member="t/wide.txt",
+    weather_separator="|",
+    observed_column="T.{station_id}",
+    forecast_column="T.{station_id}+24",
+    station_file="masts.csv",
+    station_column="Code",
+    weight_column="Share",
+    holiday_file="f.csv",
+    date_column="Day",
+    holiday_column="Feast",
+)
+STUDY_HOURS = range(-500, 140)
+
+
+def own_folder(folder, test_factor=1):
+    """Two series under a user's names. The second one starts only after the cutoff."""
+    temperatures = {hour: round(8 + 5 * math.sin(hour / 7), 1) for hour in STUDY_HOURS}
+    loads = {hour: (50000 + 2400 * (15 - t)) * (test_factor if hour >= 96 else 1) for hour, t in temperatures.items()}
+    lines = [f"{at(hour)},{y}\n" for hour, y in loads.items()]
+    wide = "".join(f"{at(hour)}|0|{t - 3}|0|{t + 1}\n" for hour, t in temperatures.items())
+    save(folder / "meter 7 (v1).txt", "".join(["when,MW\n", *lines]))
+    save(folder / "meter 8 (v2).txt", "".join(["when,MW\n", *lines[-9:]]))
+    save(folder / "meter 7 (v3).txt.bak", f"when,MW\n{at(0)},1\n")
+    save(folder / "climate.zip", encrypted("t/wide.txt", f"when|T.002|T.002+24|T.010|T.010+24\n{wide}"))
+    save(folder / "masts.csv", "Share;Code\n0.25;002\n0.75;010\n")
+    save(folder / "f.csv", "Feast;Day\nFête;2017-11-28\n")
+    save(folder / "README.txt", "")
+    return loads
+
+
+def test_the_whole_study_runs_on_a_mixed_folder_under_a_users_names(spark, tmp_path):
+    loads, output = own_folder(tmp_path / "mine"), tmp_path / "study"
+    forecasts = folders.forecast_from_data_folder(spark, tmp_path / "mine", output, names=OWN_NAMES, trees=3, depth=4)
+    assert rows_of(forecasts, "series_id", "ds", "split", "y", "yhat_persistence") == [
+        (7, at(hour), "train" if hour < 96 else "test", y, loads.get(hour - 24)) for hour, y in loads.items()
+    ]
+    table = to_pandas(forecasts).sort_values("ds")
+    assert list(table.yhat_linear) == pytest.approx(list(table.y))
+    assert list(table.yhat_forest.notna()) == [hour - 168 in loads for hour in loads]
+
+    metrics = to_pandas(spark.read.parquet(f"{output}/metrics")).set_index(["model_name", "split"])
+    assert metrics.n.unstack().values.tolist() == [[44, 428], [44, 596], [44, 572]]
+    assert metrics.mape["linear", "test"] < metrics.mape["forest", "test"] < metrics.mape["persistence", "test"]
+    strays = rows_of(spark.read.parquet(f"{output}/stray_files"), "file_name")
+    assert strays == [(f"file:{tmp_path}/mine/{name}",) for name in ("README.txt", "meter 7 (v3).txt.bak")]
+    assert rows_of(spark.read.parquet(f"{output}/station_weights"), "n_stations", "weights_ok") == [(2, True)]
+
+    # Run again into the same folder, from the command line and with other test loads.
+    own_folder(tmp_path / "mine", test_factor=3)
+    options = [f"--{name.replace('_', '-')}={value}" for name, value in asdict(OWN_NAMES).items()]
+    options += [f"--output-dir={output}", "--trees=3", "--depth=4"]
+    cli.main(["forecast_from_data_folder", f"{tmp_path}/mine", *options])
+    assert_same(spark.read.parquet(f"{output}/forecasts").where("split = 'train'"), table.query("split == 'train'"))
+    assert read_delimited(spark, output / "target", TARGET_SCHEMA).count() == len(loads) + 9
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "complaint"),
+    [
+        ("a/masts.csv", "Share;Code\n0.25;002\n;010\n", "a/masts.csv: record 3 has no Share"),
+        ("a/masts.csv", "", "a/masts.csv has no header with Code"),
+        ("a/f.csv", "Feast;Day\nFête\n", "a/f.csv: record 2 has not as many fields"),
+        ("b/meter 9 (v1).txt", "", "b has load files but no masts.csv"),
+    ],
+)
+def test_a_folder_with_a_faulty_or_absent_register_is_refused(spark, tmp_path, name, content, complaint):
+    own_folder(tmp_path / "a")
+    save(tmp_path / name, content)
+    with pytest.raises(DataError, match=complaint):
+        DataFolders(spark, tmp_path / "*", OWN_NAMES)
