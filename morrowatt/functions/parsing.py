@@ -1,5 +1,7 @@
 """Parsers for the fields of delivered files. Text that does not qualify gives null."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def spelled(col: ColumnOrName, pattern: str) -> Column:
 
 def split_fields(line: ColumnOrName, sep: str) -> Column:
     """The fields of an unquoted line, trimmed of spaces."""
-    return F.transform(F.split(line, sep), lambda field: F.trim(field))
+    return F.transform(F.split(line, re.escape(sep)), lambda field: F.trim(field))
 
 
 def is_number_or_missing(col: ColumnOrName) -> Column:
