@@ -6,18 +6,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from morrowatt.llm.frames import let
-
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED_BLOCKS = "0E00-0EFF 1000-109F 1780-17FF 3040-30FF 3400-9FFF F900-FAFF 20000-3FFFF"
 UNSPACED = "[" + re.sub(r"(\w+) ?", r"\\x{\1}", _UNSPACED_BLOCKS) + "]"
+_SPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
 
 # A word, one letter of an unspaced script, a number with its separators, or the sign of a unit beside a number.
 WORD = "|".join(
     [
-        rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{UNSPACED}]])++",
+        f"[a-z]++{_SPACED_LETTER}*+|{_SPACED_LETTER}++",
         r"\p{L}\p{M}*+",
         r"\p{N}++(?:[.,:/]\p{N}++){0,8}+",
         r"[\p{Sc}%°](?:(?=\p{N})|(?<=\p{N} ?.))",
@@ -78,14 +77,11 @@ def sentences(text: Column) -> Column:
 
 def placeholder(token: Column) -> Column:
     """What a token is in a template. A name is a capital with small letters after it, even to open a sentence."""
-
-    def of_lower_case(word: Column) -> Column:
-        # Most tokens are plain small words, which the comparisons spare the patterns.
-        is_number = word.isin(*NUMBER_WORDS) | (~word.between("a", "{") & token.rlike(r"^\p{N}"))
-        is_name = (word != token) & token.rlike(r"^\p{Lu}\p{Ll}")
-        return F.when(is_number, NUMBER).when(word.isin(*UNITS), UNIT).when(is_name, NAME).otherwise(word)
-
-    return let(F.lower(token), of_lower_case)
+    word = F.lower(token)
+    listed = F.when(word.isin(*NUMBER_WORDS), NUMBER).otherwise(UNIT)
+    # Most tokens start with a small ASCII letter, and need no pattern tried on them.
+    kind = F.when(word.isin(*NUMBER_WORDS, *UNITS), listed).when((token >= "a") & (token < "{"), word)
+    return kind.when(token.rlike(r"^\p{N}"), NUMBER).when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME).otherwise(word)
 
 
 def is_slot(kind: Column) -> Column:
