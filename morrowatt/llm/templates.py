@@ -1,7 +1,6 @@
 """Texts as templates, in which names, numbers and units are typed slots. All of it is Spark SQL functions."""
 
 import json
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
-_UNSPACED_BLOCKS = "0E00-0EFF 1000-109F 1780-17FF 3040-30FF 3400-9FFF F900-FAFF 20000-3FFFF"
-UNSPACED = "[" + re.sub(r"(\w+) ?", r"\\x{\1}", _UNSPACED_BLOCKS) + "]"
+UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+)
 _SPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
 
 # A word, one letter of an unspaced script, a number with its separators, or the sign of a unit beside a number.
