@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 from morrowatt.functions import ColumnOrName, as_column
 
@@ -15,6 +16,18 @@ TIMESTAMP = f"{DATE} {CLOCK}:[0-5][0-9]{OFFSET}?"
 NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 MISSING = ("", "NA", "NaN")
 
+# The spellings that programs export, which are more than those of the suppliers.
+_FLOAT = r"[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|(?i:nan|inf|infinity))"
+_INSTANT = rf"{DATE}([ T][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}.*)?)?"
+_WHOLE_VALUES = {
+    FloatType(): _FLOAT,
+    DoubleType(): _FLOAT,
+    DateType(): rf"{DATE}([ T]00:00(:00(\.0+)?)?{OFFSET}?)?",
+    TimestampType(): _INSTANT,
+    TimestampNTZType(): _INSTANT,
+}
+_ZONE_AFTER_TIME = r":[0-9.]++\s*+[A-Za-z+-]"
+
 
 def spelled(col: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches ``pattern``."""
@@ -39,10 +52,25 @@ def parse_date(col: ColumnOrName) -> Column:
 
 
 def to_utc(col: ColumnOrName) -> Column:
-    """The instant that a text or a zoneless timestamp stands for. Without an offset it is taken as UTC."""
+    """The instant that a text or a zoneless timestamp stands for.
+
+    A zone may be written like ``+01:00``, ``+0100``, ``+01`` or ``Europe/Paris``. Without one, the time is UTC.
+    """
     text = as_column(col).cast("string")
     labelled = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
-    return F.when(text.rlike(rf"{OFFSET}\z"), text).otherwise(labelled).try_cast("timestamp")
+    return F.when(text.rlike(_ZONE_AFTER_TIME), text).otherwise(labelled).try_cast("timestamp")
+
+
+def strict_cast(col: ColumnOrName, data_type: DataType) -> Column:
+    """Text as a value of any type, or null unless it spells one whole value. Padding is allowed.
+
+    Spark's own casts complete or shorten a text until it fits: they take ``12f`` for 12, ``2017-12`` for the first
+    of that month, and ``2017-12-25 to 26`` for one day.
+    """
+    value = to_utc(F.trim(col)) if data_type == TimestampType() else as_column(col).try_cast(data_type)
+    if data_type not in _WHOLE_VALUES:
+        return value
+    return F.when(spelled(col, rf"\s*+(?:{_WHOLE_VALUES[data_type]})\s*"), value)
 
 
 def parse_timestamp(date: ColumnOrName, time: ColumnOrName | None = None, fmt: str | None = None) -> Column:

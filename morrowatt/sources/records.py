@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from morrowatt.functions.parsing import MISSING, TIMESTAMP, parse_number, spelled, to_utc
+from morrowatt.functions.parsing import MISSING, TIMESTAMP, parse_number, spelled, strict_cast, to_utc
 
 _BETWEEN_QUOTES = '(?:[^"]++|"")*+'
 _BYTE_ORDER_MARK = "\ufeff"
@@ -104,7 +104,7 @@ class CsvFiles:
         values, faults = [], [fault("field_count", ~F.col("fits"))]
         for number, column in enumerate(schema):
             text = F.col("texts")[number]
-            values.append(_typed(text, column.dataType).alias(column.name))
+            values.append(strict_cast(text, column.dataType).alias(column.name))
             if column.name not in optional:
                 faults.append(fault("no_column", F.col("places")[number] < 0, column.name))
             faults.append(fault("bad_value", text.isNotNull() & values[-1].isNull(), column.name))
@@ -135,7 +135,3 @@ class CsvFiles:
         records = records.withColumn("fields", self._fields(F.col("record_text"))).withColumns(described)
         # No filter can pass a generator. One that was pushed below here would split the record again.
         return records.select(F.inline(F.array(F.struct(*self.labels, *carry, *described, "fields", "record_text"))))
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    return to_utc(F.trim(text)) if isinstance(data_type, TimestampType) else text.try_cast(data_type)

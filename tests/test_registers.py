@@ -56,6 +56,7 @@ def test_own_column_names_another_separator_and_a_byte_order_mark(spark, tmp_pat
         ("station_id;weight\n002;\n", "record 2 has no weight"),
         ("station_id;weight\n;1\n", "record 2 has no station_id"),
         ("station_id;weight\n002;0,5\n", "record 2 has an unreadable weight"),
+        ("station_id;weight\n002;1d\n", "record 2 has an unreadable weight"),
         ("station_id;weight;weight\n002;1;0\n", "has weight twice"),
         ("station_id;weight;zone_id\n002;1;4\n003;1;\n", "station 003 has no zone_id"),
         ("station_id;weight\n002;0.5\n002;0.5\n", ""),
@@ -74,6 +75,8 @@ def test_a_faulty_station_register_is_refused_by_name(spark, tmp_path, text, com
         ("2017-12-25;Millers; Weavers", "feasts.csv: record 2 has not as many fields"),
         ("2017-12-25;", "feasts.csv: record 2 has no holiday"),
         ("2017-02-30;Leap", "feasts.csv: record 2 has an unreadable ds"),
+        ("2017-12;Frost", "feasts.csv: record 2 has an unreadable ds"),
+        ("2017-12-25 to 26;Frost", "feasts.csv: record 2 has an unreadable ds"),
         ("2017-12-25;One\n2017-12-25;Two", "several rows share holiday_date.*feasts.csv"),
     ],
 )
