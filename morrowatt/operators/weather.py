@@ -54,18 +54,22 @@ def unpivot_stations(wide: DataFrame, obs_suffix: str = "_0", fcst_suffix: str =
     return coerce_numeric(wide, observed + forecast).select("ds", F.inline(F.array(*stations)))
 
 
+def _share(col: str) -> Column:
+    return F.col("weight") * F.col(col)
+
+
 def weighted_temperature(
     values: DataFrame, stations: DataFrame, cols: Sequence[str] = TEMPERATURES, also: Sequence[Column] = ()
 ) -> DataFrame:
     """Each zone's temperatures per instant, the sum of weight times value, from one row per station and instant.
 
-    A temperature is null unless every station of the zone has it and a weight, even one of 0: a partial sum
-    would pass for a cold snap. Adds ``n_stations`` and the aggregates in ``also``.
+    A temperature is null unless every station of the zone has a finite value and weight, even a weight of 0: a partial
+    sum would pass for a cold snap. Adds ``n_stations`` and the aggregates in ``also``.
     """
 
     def combined(col: str) -> Column:
-        share = F.col("weight") * F.col(col)
-        return F.when(F.count(share) == F.col("n_stations"), F.round(F.sum(share), TEMPERATURE_DECIMALS)).alias(col)
+        complete = F.count_if(is_finite(_share(col))) == F.col("n_stations")
+        return F.when(complete, F.round(F.sum(_share(col)), TEMPERATURE_DECIMALS)).alias(col)
 
     weighted = values.join(zone_members(stations), list(STATION))
     return weighted.groupBy(*ZONE, "ds", "n_stations").agg(*map(combined, cols), *also)

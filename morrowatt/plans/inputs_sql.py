@@ -21,8 +21,10 @@ station_values AS (
 members AS (SELECT *, count(*) OVER (PARTITION BY zone_id) AS n_stations FROM weather_stations),
 zones AS (
     SELECT zone_id, ds,
-           CASE WHEN count(weight * temp_obs) = n_stations THEN round(sum(weight * temp_obs), 6) END AS temp_obs,
-           CASE WHEN count(weight * temp_fcst) = n_stations THEN round(sum(weight * temp_fcst), 6) END AS temp_fcst,
+           CASE WHEN count_if(isfinite(weight * temp_obs)) = n_stations
+                THEN round(sum(weight * temp_obs), 6) END AS temp_obs,
+           CASE WHEN count_if(isfinite(weight * temp_fcst)) = n_stations
+                THEN round(sum(weight * temp_fcst), 6) END AS temp_fcst,
            n_stations, count(temp_obs) AS n_obs, count(temp_fcst) AS n_fcst
     FROM station_values JOIN members USING (station_id) GROUP BY zone_id, ds, n_stations),
 day_ahead AS (
