@@ -1,6 +1,8 @@
-"""The wordings by which licences are recognised: their names, their standard notices and their main clauses."""
+"""The wordings by which licences are recognised: their names, headings, standard notices and main clauses."""
 
+import re
 from collections.abc import Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -17,6 +19,17 @@ class Template(NamedTuple):
     relevance: float = 1.0
 
 
+def read_templates(folder: str) -> list[Template]:
+    """A template for each UTF-8 file ``<label>.txt`` in a folder where the job starts, in order of name.
+
+    Key phrases are marked ``{{like this}}``. A folder without such files is refused.
+    """
+    texts = {path.stem: path.read_text("utf-8-sig") for path in sorted(Path(folder).glob("*.txt"))}
+    if not texts:
+        raise FileNotFoundError(f"{folder} holds no .txt templates")
+    return [Template(label, text, tuple(re.findall(r"(?s)\{\{(.*?)\}\}", text))) for label, text in texts.items()]
+
+
 # Naming a licence is weaker evidence than granting it.
 _NAMED, _GRANTED = 0.5, 0.9
 
@@ -29,15 +42,20 @@ FAMILY_NAMES = (
 _OTHER_NAMES = {
     "agpl": "Affero General Public License",
     "all-rights-reserved": "All rights reserved",
+    "apache-2.0": "Apache 2.0 License",
+    "artistic-2.0": "Artistic License 2.0",
     "bsd": "BSD License",
     "bsl-1.0": "Boost Software License",
     "cc0-1.0": "CC0 1.0",
+    "cddl": "Common Development and Distribution License",
     "epl": "Eclipse Public License",
+    "eupl": "European Union Public Licence",
     "gfdl": "GNU Free Documentation License",
     "isc": "ISC License",
     "lgpl": "Lesser General Public License",
     "mpl": "Mozilla Public License",
     "odbl": "Open Database License",
+    "ofl": "SIL Open Font License",
 }
 
 _GRANTS = {
@@ -47,6 +65,25 @@ _GRANTS = {
     "mit": "under the MIT License",
 }
 
+# The headings of full licence texts, many of which hold no notice and name other licences in passing.
+_HEADINGS = {
+    "agpl-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "apache-2.0": "Apache License, Version 2.0, January 2004",
+    "bsl-1.0": "Boost Software License, Version 1.0, August 17th, 2003",
+    "cc0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "gfdl-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "gfdl-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "gpl-1.0": "GNU General Public License, Version 1, February 1989",
+    "gpl-2.0": "GNU General Public License, Version 2, June 1991",
+    "gpl-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "lgpl-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "lgpl-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "lgpl-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "mpl-1.1": "Mozilla Public License, Version 1.1. 1. Definitions",
+    "mpl-2.0": "Mozilla Public License, Version 2.0. 1. Definitions",
+    "psf-2.0": "Python Software Foundation License, Version 2. 1. This License Agreement",
+}
+
 # The Creative Commons licences: their codes and full names, and their versions.
 _COMMONS = {
     "BY": "Attribution",
@@ -63,19 +100,33 @@ _SPDX_IDS = "AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 ISC L
 # The GNU licences that share one notice: the words before "General", and the version.
 _GNU = {
     "agpl-3.0": ("GNU Affero", "3"),
+    "gpl-1.0": ("GNU", "1"),
     "gpl-2.0": ("GNU", "2"),
     "gpl-3.0": ("GNU", "3"),
+    "lgpl-2.0": ("GNU Library", "2"),
     "lgpl-2.1": ("GNU Lesser", "2.1"),
     "lgpl-3.0": ("GNU Lesser", "3"),
 }
 
 _NOTICES = (
+    Template(
+        "0bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        'hereby granted. The software is provided "as is"',
+        ("with or without fee is hereby granted. The software is provided",),
+    ),
     Template(
         "apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
         ("Apache License, Version 2.0", "except in compliance with"),
     ),
+    Template(
+        "artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+        ("a Package may be copied", "semblance of artistic control"),
+    ),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -86,9 +137,10 @@ _NOTICES = (
     ),
     Template(
         "bsd-3-clause",
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission",
-        ("endorse or promote products", "prior written permission"),
+        "in the documentation and/or other materials provided with the distribution. Neither the name of the copyright "
+        "holder nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission",
+        ("other materials provided", "endorse or promote products", "prior written permission"),
     ),
     Template(
         "isc",
@@ -123,6 +175,15 @@ _NOTICES = (
         "must not be misrepresented",
         ("alter it and redistribute it freely", "must not be misrepresented"),
     ),
+    *(
+        Template(
+            f"{label}-only",
+            f"is free software; you can redistribute it and/or modify it under the terms of the {kind} General Public "
+            f"License version {version} as published by the Free Software Foundation",
+            (f"{kind} General Public License version {version} as published",),
+        )
+        for label, (kind, version) in _GNU.items()
+    ),
     *(
         Template(
             label,
@@ -139,6 +200,7 @@ TEMPLATES = (
     *FAMILY_NAMES,
     *(Template(label, name, relevance=_NAMED) for label, name in _OTHER_NAMES.items()),
     *(Template(label, grant, relevance=_GRANTED) for label, grant in _GRANTS.items()),
+    *(Template(label, heading, relevance=_GRANTED) for label, heading in _HEADINGS.items()),
     *(
         Template(f"cc-{code.lower()}-{version}", f"{name} {version}", relevance=_GRANTED)
         for code, full_name in _COMMONS.items()
