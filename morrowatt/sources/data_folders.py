@@ -16,7 +16,7 @@ from morrowatt.sources import load_files, weather_archives
 from morrowatt.sources.deliveries import KINDS, Kind, open_files
 from morrowatt.sources.lines import accepted, rejected
 from morrowatt.sources.listing import FileListing, NamePattern, stray_files
-from morrowatt.sources.registers import HOLIDAYS, read_register
+from morrowatt.sources.registers import HOLIDAYS, RegisterNames, read_register
 from morrowatt.sources.weather_archives import FORECAST_COLUMN, OBSERVED_COLUMN, TARGET_MEMBER
 from morrowatt.workspace import materialize, release, run_together
 
@@ -24,7 +24,7 @@ _WEIGHTS = "station_id string NOT NULL, weight double NOT NULL"
 
 
 @dataclass(frozen=True)
-class FolderNames:
+class FolderNames(RegisterNames):
     """What a data folder calls its files, as in :class:`~morrowatt.sources.listing.NamePattern`, and their columns.
 
     Load files have a time and a load, under any names. The weather table has a time first, under any name.
@@ -36,13 +36,6 @@ class FolderNames:
     weather_separator: str = ","
     observed_column: str = OBSERVED_COLUMN
     forecast_column: str = FORECAST_COLUMN
-    station_file: str = "stations.csv"
-    station_column: str = "station_id"
-    weight_column: str = "weight"
-    holiday_file: str = "holidays.csv"
-    date_column: str = "ds"
-    holiday_column: str = "holiday"
-    register_separator: str = ";"
 
 
 class DataFolders:
@@ -66,8 +59,8 @@ class DataFolders:
         weather = KINDS["target_weather_archives"]._replace(member=names.weather_member, judge=judge)
         steps = [
             partial(self._require_whole_folders, loads, stations, holidays),
-            partial(self._register, stations, _WEIGHTS, station_id=names.station_column, weight=names.weight_column),
-            partial(self._register, holidays, HOLIDAYS, ds=names.date_column, holiday=names.holiday_column),
+            partial(self._register, stations, _WEIGHTS, names.station_columns()),
+            partial(self._register, holidays, HOLIDAYS, names.holiday_columns()),
             partial(self._judge, loads, KINDS["hourly_files"]),
             partial(self._judge, archives, weather, password),
         ]
@@ -104,9 +97,9 @@ class DataFolders:
             raise DataError("{} has load files but no {}".format(*incomplete))
         require_unique(loads.pick(self._files).select("folder", *SERIES).distinct(), SERIES, "folder")
 
-    def _register(self, pattern: NamePattern, schema: str, **names: str) -> DataFrame:
+    def _register(self, pattern: NamePattern, schema: str, columns: dict[str, str]) -> DataFrame:
         files = self._listing.read(self._files.where(pattern.fits())).select(*ZONE, "file_name", "payload")
-        register = read_register(files, schema, names, self._names.register_separator)
+        register = read_register(files, schema, columns, **self._names.dialect())
         require_unique(register, [*ZONE, register.columns[0]], "file_name")
         return register
 

@@ -4,6 +4,8 @@ A slip in either would quietly falsify every temperature or a whole day's featur
 with one faulty line is refused as a whole.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,37 +20,76 @@ STATIONS = (
     " weight double NOT NULL"
 )
 HOLIDAYS = "ds date NOT NULL, holiday string NOT NULL"
+UTF_8 = "UTF-8"
 
 _COMPLAINTS = {
     "field_count": "has not as many fields as the header",
     "bad_value": "has an unreadable {}",
     "no_value": "has no {}",
+    "garbled": "is not UTF-8; name the file's encoding",
 }
 
 
-def read_register(files: DataFrame, schema: str, names: dict[str, str] | None = None, sep: str = ";") -> DataFrame:
+@dataclass(frozen=True)
+class RegisterNames:
+    """What a user calls the two files and their required columns, and how the files are written."""
+
+    station_file: str = "stations.csv"
+    station_column: str = "station_id"
+    weight_column: str = "weight"
+    holiday_file: str = "holidays.csv"
+    date_column: str = "ds"
+    holiday_column: str = "holiday"
+    register_separator: str = ";"
+    register_encoding: str = UTF_8
+
+    def station_columns(self) -> dict[str, str]:
+        return {"station_id": self.station_column, "weight": self.weight_column}
+
+    def holiday_columns(self) -> dict[str, str]:
+        return {"ds": self.date_column, "holiday": self.holiday_column}
+
+    def dialect(self) -> dict[str, str]:
+        return {"sep": self.register_separator, "encoding": self.register_encoding}
+
+
+def read_register(
+    files: DataFrame, schema: str, names: dict[str, str] | None = None, sep: str = ";", encoding: str = UTF_8
+) -> DataFrame:
     """A stored table of ``schema`` from each file's ``payload``, beside the file's other columns.
 
     Columns are taken by name from wherever a file's own header has them, however wide it is. ``names`` gives the
     header's name for those that it calls differently. A column that is not declared NOT NULL may be absent or empty.
+    ``encoding`` is any that Spark decodes, such as ``ISO-8859-1`` or ``UTF-16``.
 
     Raises :class:`DataError`, with the ``file_name``, for a header that lacks a column or has it twice, and for a line
-    that is too short, too long, or has a missing or unreadable value.
+    that is too short, too long, or has a missing, unreadable or garbled value in a column that is taken.
     """
     declared, labels = StructType.fromDDL(schema), files.drop("payload").columns
     wanted = StructType()
     for column in declared:
         wanted.add((names or {}).get(column.name, column.name), column.dataType, column.nullable)
-    tables = CsvFiles(files.select(*labels, as_text().alias("text")), labels, sep)
+    tables = CsvFiles(_decoded(files, encoding), [*labels, "decodes"], sep)
     _require_headers(tables, wanted)
 
     rows = materialize(tables.judged_rows(wanted, [each.name for each in wanted if each.nullable], exact_text))
-    if bad := rows.where(F.col("reason").isNotNull()).orderBy("file_name", "record_no").first():
+    garbled = ~F.col("decodes") & F.col("row").cast("string").contains("�")
+    faulty = rows.withColumn("reason", F.coalesce("reason", F.when(garbled, "garbled"))).dropna(subset="reason")
+    if bad := faulty.orderBy("file_name", "record_no").first():
         complaint = _COMPLAINTS[bad.reason].format(bad.column_name)
-        raise DataError(f"{bad.file_name}: record {bad.record_no} {complaint}: {bad.record_text!r}")
+        raise DataError(f"{bad.file_name}: record {bad.record_no} {complaint}: {bad.record_text or bad.row.asDict()!r}")
     return rows.select("row.*", *labels).toDF(*declared.names, *labels)
 
 
+def _decoded(files: DataFrame, encoding: str) -> DataFrame:
+    """Each file's ``text``, and whether it ``decodes`` without replacement characters being put in."""
+    if encoding.upper() == UTF_8:
+        text, decodes = as_text(), F.is_valid_utf8(F.col("payload").cast("string"))
+    else:
+        text, decodes = F.decode("payload", encoding), F.lit(True)
+    return files.withColumns({"text": text, "decodes": decodes}).drop("payload")
+
+
 def _require_headers(tables: CsvFiles, wanted: StructType) -> None:
     faults = []
     for column in wanted:
@@ -70,23 +111,28 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return files
 
 
-def read_holidays(spark: SparkSession, path: str, names: dict[str, str] | None = None, sep: str = ";") -> DataFrame:
+def read_holidays(
+    spark: SparkSession, path: str, names: dict[str, str] | None = None, sep: str = ";", encoding: str = UTF_8
+) -> DataFrame:
     """Read ``ds;holiday`` lines by the rules of :func:`read_register`, from a file, a folder or a glob.
 
     A date listed twice is refused, as it would double that day's loads in a join.
     """
-    holidays = read_register(_files(spark, path), HOLIDAYS, names, sep).withColumnRenamed("ds", "holiday_date")
+    holidays = read_register(_files(spark, path), HOLIDAYS, names, sep, encoding)
+    holidays = holidays.withColumnRenamed("ds", "holiday_date")
     require_unique(holidays, ["holiday_date"], "file_name")
     return holidays.drop("file_name")
 
 
-def read_stations(spark: SparkSession, path: str, names: dict[str, str] | None = None, sep: str = ";") -> DataFrame:
+def read_stations(
+    spark: SparkSession, path: str, names: dict[str, str] | None = None, sep: str = ";", encoding: str = UTF_8
+) -> DataFrame:
     """Read the station register by the rules of :func:`read_register`. It needs only ``station_id`` and ``weight``.
 
     A register without zones is zone 0. One that gives only some of its stations a zone is refused, and so is a
     station listed twice.
     """
-    stations = read_register(_files(spark, path), STATIONS, names, sep)
+    stations = read_register(_files(spark, path), STATIONS, names, sep, encoding)
     require_unique(stations, ["station_id"], "file_name")
     zoneless = F.min(F.when(F.col("zone_id").isNull(), F.struct("file_name", "station_id")))
     n_zoned, example = stations.agg(F.count("zone_id"), zoneless).first()

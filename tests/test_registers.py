@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from morrowatt.cli import main
 from morrowatt.operators.checks import DataError
 from morrowatt.plans.ingestion import ingest_registers
 from morrowatt.session import setting
@@ -86,6 +87,37 @@ def test_a_faulty_calendar_is_refused_by_name(spark, tmp_path, lines, complaint)
         read_holidays(spark, tmp_path)
 
 
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-16"])
+def test_a_calendar_in_another_encoding_is_refused_until_that_is_named(spark, tmp_path, encoding):
+    (tmp_path / "feasts.csv").write_text("ds;holiday\n2017-12-25;Noël\n", encoding)
+    with pytest.raises(DataError, match="feasts.csv(: record 2 is not UTF-8| has no header)"):
+        read_holidays(spark, tmp_path)
+    assert rows_of(read_holidays(spark, tmp_path, encoding=encoding)) == [(date(2017, 12, 25), "Noël")]
+
+
+def test_undecodable_notes_and_real_replacement_characters_do_no_harm(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("station_id;weight;note\n002;0.5;déplacée\n", "ISO-8859-1")
+    (tmp_path / "b.csv").write_text("station_id;weight;station_name\n003;0.5;N�mes\n", "UTF-8")
+    assert rows_of(read_stations(spark, tmp_path), "station_name") == [("N�mes",), (None,)]
+
+
+def test_the_job_takes_own_names_and_keeps_both_tables_when_one_file_is_refused(spark, tmp_path):
+    command = ["ingest_registers", str(tmp_path), "--output-dir", str(tmp_path / "tables")]
+    command += "--station-file masts.csv --station-column Code --weight-column Share --name-column Place".split()
+    command += "--register-encoding ISO-8859-1".split()
+    (tmp_path / "masts.csv").write_text("Code;Place;Share\n002;Nîmes;1\n", "ISO-8859-1")
+    (tmp_path / "holidays.csv").write_text("ds;holiday\n2017-12-25;Frost\n")
+    main(command)
+
+    (tmp_path / "masts.csv").write_text("Code;Place;Share\n002;Sete\n")
+    (tmp_path / "holidays.csv").write_text("ds;holiday\n2018-05-01;Thaw\n")
+    with pytest.raises(DataError, match="masts.csv"):
+        main(command)
+    tables = Tables(spark, tmp_path / "tables")
+    assert rows_of(tables["weather_stations"], "station_id", "station_name", "weight") == [("002", "Nîmes", 1)]
+    assert rows_of(tables["holidays"], "holiday") == [("Frost",)]
+
+
 def test_an_absent_register_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_stations(spark, tmp_path / "nowhere.csv")
