@@ -16,6 +16,7 @@ from morrowatt.operators.joins import attach_register, left_join_on_time
 from morrowatt.operators.lags import add_lags, lag_name, previous_day
 from morrowatt.operators.revisions import TEMPERATURES, last_finite
 from morrowatt.operators.smoothing import exponential_smooth
+from morrowatt.workspace import materialize
 
 # Rounding makes a zone's temperature independent of the order in which its stations were added up.
 TEMPERATURE_DECIMALS = 6
@@ -75,6 +76,35 @@ def weighted_temperature(
     return weighted.groupBy(*ZONE, "ds", "n_stations").agg(*map(combined, cols), *also)
 
 
+def station_outages(values: DataFrame, stations: DataFrame, cols: Sequence[str] = TEMPERATURES) -> DataFrame:
+    """Tell which stations are to blame for the nulls of :func:`weighted_temperature`, from the same inputs.
+
+    There is a row per listed station and ``temperature`` in ``cols``. Of the ``zone_hours`` in which any station of the
+    zone has a row, ``lost_hours`` have no zone temperature. This station lacks its part in ``missing_hours``, and is
+    the only one to do so in ``sole_hours``, which the zone would regain without it. No grid of hours is laid out.
+    """
+    slot = F.row_number().over(Window.partitionBy(*ZONE).orderBy(*STATION)).cast("long")
+    kinds = F.explode(F.array(*map(F.lit, cols)))
+    members = zone_members(stations).withColumn("slot", slot)
+    parts = (F.struct(F.lit(col).alias("temperature"), is_finite(_share(col)).alias("given")) for col in cols)
+    reports = values.join(members, list(STATION)).select(*ZONE, "ds", "n_stations", "slot", F.inline(F.array(*parts)))
+
+    n_stations, n_given, zone = F.col("n_stations"), F.count_if("given"), [*ZONE, "temperature"]
+    # The slots of a zone add up to a known total, so the shortfall names the one that is missing.
+    shortfall = F.shiftright(n_stations * (n_stations + 1), 1) - F.sum(F.col("slot") * F.col("given").cast("int"))
+    hours = reports.groupBy(*zone, "ds", "n_stations").agg(
+        (n_given < n_stations).alias("lost"), F.when(n_given == n_stations - 1, shortfall).otherwise(0).alias("slot")
+    )
+    by_culprit = hours.groupBy(*zone, "slot").agg(F.count("*").alias("n_hours"), F.count_if("lost").alias("n_lost"))
+    by_culprit = materialize(by_culprit)
+    totals = by_culprit.groupBy(*zone).agg(F.sum("n_hours").alias("zone_hours"), F.sum("n_lost").alias("lost_hours"))
+    given = reports.groupBy(*zone, "slot").agg(n_given.alias("n_given"))
+    counted = members.withColumn("temperature", kinds).join(totals, zone, "left")
+    counted = counted.join(given, [*zone, "slot"], "left").join(by_culprit, [*zone, "slot"], "left").fillna(0)
+    missing = (F.col("zone_hours") - F.col("n_given")).alias("missing_hours")
+    return counted.select(*STATION, *zone, "zone_hours", "lost_hours", missing, F.col("n_lost").alias("sole_hours"))
+
+
 def align_weather(
     df: DataFrame, horizon: int = HOURS_PER_DAY, keyed_by: str = "target", keys: Sequence[str] = ZONE
 ) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from morrowatt.defaults import CUTOFF, PERIOD_END, PERIOD_START, SERIES, TRAIN_START, ZONE
 from morrowatt.functions.numbers import is_finite
 from morrowatt.functions.times import Instant, month_start
-from morrowatt.operators import datasets, gaps, outliers, profile, repair, splits
+from morrowatt.operators import datasets, gaps, outliers, profile, repair, splits, weather
 from morrowatt.operators.features import calendar_fields
 from morrowatt.operators.filters import drop_missing, in_period, on_the_hour
 from morrowatt.operators.joins import attach_register, left_join_on_time
 from morrowatt.operators.revisions import reported_hours
-from morrowatt.operators.weather import monthly_forecast_error
 from morrowatt.plans.inputs import Inputs
 from morrowatt.sources.sinks import JobOutput
 from morrowatt.workspace import materialize, release
@@ -79,7 +78,13 @@ def split_summary(
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each station's day-ahead temperature forecasts against its observations, month by month."""
-    return monthly_forecast_error(Inputs(spark, data_dir).station_values())
+    return weather.monthly_forecast_error(Inputs(spark, data_dir).station_values())
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stations whose missing values cost their zones a temperature, and the hours that each alone costs."""
+    inputs = Inputs(spark, data_dir)
+    return weather.station_outages(inputs.station_values(), inputs["weather_stations"])
 
 
 def load_outliers(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:

@@ -76,6 +76,20 @@ SELECT station_id, date_trunc('month', ds)::DATE AS month_start, count(*) AS n,
 FROM station_values WHERE temp_obs IS NOT NULL AND temp_fcst IS NOT NULL GROUP BY ALL
 """
 
+STATION_OUTAGES = f"""
+WITH {CLEANED_INPUTS},
+grid AS (
+    SELECT station_id, zone_id, ds, unnest(['temp_obs', 'temp_fcst']) AS temperature,
+           weight * unnest([v.temp_obs, v.temp_fcst]) AS share
+    FROM zones JOIN members USING (zone_id) LEFT JOIN station_values v USING (station_id, ds)),
+marked AS (SELECT *, isfinite(share) IS NOT TRUE AS missing FROM grid),
+counted AS (SELECT *, count(*) FILTER (missing) OVER (PARTITION BY zone_id, ds, temperature) AS n_missing FROM marked)
+SELECT station_id, zone_id, temperature, count(ds) AS zone_hours, count(*) FILTER (n_missing > 0) AS lost_hours,
+       count(*) FILTER (missing) AS missing_hours, count(*) FILTER (missing AND n_missing = 1) AS sole_hours
+FROM (SELECT *, unnest(['temp_obs', 'temp_fcst']) AS temperature FROM weather_stations)
+LEFT JOIN counted USING (station_id, zone_id, temperature) GROUP BY ALL
+"""
+
 LOAD_OUTLIERS = f"""
 WITH {CLEANED_INPUTS},
 occasions AS (SELECT *, (series_id, month(ds), hour(ds), isodow(ds) <= 5) AS occasion FROM readings),
