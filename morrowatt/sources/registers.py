@@ -73,7 +73,7 @@ def read_register(
     _require_headers(tables, wanted)
 
     rows = materialize(tables.judged_rows(wanted, [each.name for each in wanted if each.nullable], exact_text))
-    garbled = ~F.col("decodes") & F.col("row").cast("string").contains("�")
+    garbled = ~F.col("decodes") & F.col("row").cast("string").contains("\N{REPLACEMENT CHARACTER}")
     faulty = rows.withColumn("reason", F.coalesce("reason", F.when(garbled, "garbled"))).dropna(subset="reason")
     if bad := faulty.orderBy("file_name", "record_no").first():
         complaint = _COMPLAINTS[bad.reason].format(bad.column_name)

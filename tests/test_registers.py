@@ -97,11 +97,12 @@ def test_a_calendar_in_another_encoding_is_refused_until_that_is_named(spark, tm
 
 def test_undecodable_notes_and_real_replacement_characters_do_no_harm(spark, tmp_path):
     (tmp_path / "a.csv").write_text("station_id;weight;note\n002;0.5;déplacée\n", "ISO-8859-1")
-    (tmp_path / "b.csv").write_text("station_id;weight;station_name\n003;0.5;N�mes\n", "UTF-8")
-    assert rows_of(read_stations(spark, tmp_path), "station_name") == [("N�mes",), (None,)]
+    (tmp_path / "b.csv").write_text("station_id;weight;station_name\n003;0.5;N\ufffdmes\n", "UTF-8")
+    assert rows_of(read_stations(spark, tmp_path), "station_name") == [("N\ufffdmes",), (None,)]
 
 
-def test_the_job_takes_own_names_and_keeps_both_tables_when_one_file_is_refused(spark, tmp_path):
+def test_the_job_takes_own_names_and_keeps_both_tables_when_one_file_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("morrowatt.cli.build_session", lambda master: spark)
     command = ["ingest_registers", str(tmp_path), "--output-dir", str(tmp_path / "tables")]
     command += "--station-file masts.csv --station-column Code --weight-column Share --name-column Place".split()
     command += "--register-encoding ISO-8859-1".split()
