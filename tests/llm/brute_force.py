@@ -92,11 +92,11 @@ def base_statistics(text: str | None) -> tuple[int, ...]:
     return len(own), len("".join(own)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
