@@ -1,5 +1,6 @@
 """Building small frames and comparing results."""
 
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -76,3 +77,13 @@ def assert_same(actual, expected, rtol: float = 1e-9, atol: float = 1e-9) -> Non
         else:
             differing = ~((values == wanted) | (values.isna() & wanted.isna()))
             assert not differing.any(), f"{name}:\n{actual[differing].head()}\n{expected[differing].head()}"
+
+
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The shuffle files that a local session holds at this moment, with their sizes."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
