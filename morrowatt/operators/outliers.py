@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from morrowatt.functions.numbers import deviation, quantile_of_sorted
+from morrowatt.functions import verbatim
+from morrowatt.functions.numbers import deviation
 from morrowatt.operators.groups import GROUP_LIMIT, apply_to_groups, join_summary, split_by_group_size
 from morrowatt.operators.quantiles import narrowed_quantiles
 from morrowatt.workspace import materialize, release
@@ -24,6 +26,9 @@ MAD_TO_SIGMA = 1.4826
 # Keeps a value that lies exactly on the clipping limit from being removed by rounding noise.
 LIMIT_SLACK = 1 + 1e-12
 
+# Small groups are judged together, about this many rows at a time.
+PART_ROWS = 100_000
+
 CLIPPED_SCHEMA = "n bigint, n_kept bigint, n_rounds int, mean_y double, std_y double, min_y double, max_y double"
 
 
@@ -34,22 +39,45 @@ def robust_outliers(
 
     Adds ``median_y``, ``mad`` (the median absolute deviation) and ``score``. A group without spread has no outliers.
     """
-    small, large = split_by_group_size(df, keys, group_limit)
-    centres = _gathered_centres(small, keys)
+    rows = df.select(*keys, *map(verbatim, df.drop(*keys).columns))
+    small, large = split_by_group_size(rows, keys, group_limit)
+    judged = _gathered_candidates(small, keys, threshold, n_parts=df.count() // PART_ROWS + 1)
     if large is not None:
-        centres = centres.unionByName(_distributed_centres(large, keys, group_limit))
+        centres = materialize(_distributed_centres(large, keys, group_limit))
+        judged = judged.unionByName(join_summary(large, centres, keys))
     score = F.try_divide(F.abs(F.col("y") - F.col("median_y")), MAD_TO_SIGMA * F.col("mad"))
-    return join_summary(df, materialize(centres), keys).withColumn("score", score).where(F.col("score") > threshold)
-
-
-def _gathered_centres(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        df.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("y")).alias("values"))
-        .withColumn("median_y", quantile_of_sorted("values", 0.5))
-        .withColumn("distances", F.sort_array(F.transform("values", lambda y: F.abs(y - F.col("median_y")))))
-        .select(*keys, "median_y", quantile_of_sorted("distances", 0.5).alias("mad"))
-    )
+    return judged.withColumn("score", score).where(F.col("score") > threshold)
+
+
+def _gathered_candidates(df: DataFrame, keys: Sequence[str], threshold: float, n_parts: int) -> DataFrame:
+    """The far rows of small groups, with their centres. Rows are shuffled once, into parts of many whole groups."""
+    result = StructType([*df.schema, *StructType.fromDDL("median_y double, mad double")]).toNullable()
+    for name in (*keys, "y"):
+        df = df.where(F.col(name).isNotNull())
+    parts = df.withColumn("_part", F.pmod(F.xxhash64(*keys, F.lit(0)), F.lit(n_parts))).groupBy("_part")
+    return parts.applyInArrow(lambda rows: _far_rows(rows.drop_columns("_part"), keys, threshold), result)
+
+
+def _far_rows(rows: pa.Table, keys: Sequence[str], threshold: float) -> pa.Table:
+    groups = np.zeros(rows.num_rows, np.int64)
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode().indices.to_numpy()
+        groups = pa.array(groups * rows.num_rows + codes).dictionary_encode().indices.to_numpy().astype(np.int64)
+    sizes = np.bincount(groups)
+    starts = sizes.cumsum() - sizes
+
+    def medians(values: np.ndarray) -> np.ndarray:
+        by_value = np.argsort(values)
+        order = by_value[np.sort(groups[by_value] << 32 | np.arange(len(values))) & 0xFFFFFFFF]
+        lower, upper = values[order[starts + (sizes - 1) // 2]], values[order[starts + sizes // 2]]
+        return (lower + (sizes - 1) % 2 / 2 * (upper - lower))[groups]
+
+    y = rows["y"].to_numpy().astype(float)
+    with np.errstate(all="ignore"):
+        median = medians(y)
+        mad = medians(np.abs(y - median))
+        far = (mad != 0) & ~(np.abs(y - median) / (MAD_TO_SIGMA * mad) <= threshold)
+    return rows.filter(far).append_column("median_y", pa.array(median[far])).append_column("mad", pa.array(mad[far]))
 
 
 def _distributed_centres(df: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame:
