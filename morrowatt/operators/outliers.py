@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from morrowatt.functions import verbatim
@@ -55,7 +56,9 @@ def _gathered_candidates(df: DataFrame, keys: Sequence[str], threshold: float, n
     for name in (*keys, "y"):
         df = df.where(F.col(name).isNotNull())
     parts = df.withColumn("_part", F.pmod(F.xxhash64(*keys, F.lit(0)), F.lit(n_parts))).groupBy("_part")
-    return parts.applyInArrow(lambda rows: _far_rows(rows.drop_columns("_part"), keys, threshold), result)
+    # Times arrive in the session's zone and must go back in UTC.
+    types = to_arrow_schema(result)
+    return parts.applyInArrow(lambda rows: _far_rows(rows.drop_columns("_part"), keys, threshold).cast(types), result)
 
 
 def _far_rows(rows: pa.Table, keys: Sequence[str], threshold: float) -> pa.Table:
