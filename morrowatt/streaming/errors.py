@@ -56,7 +56,9 @@ class DailyErrorStream(StreamJob):
         upserts = [lambda: self.loads.upsert(usable_readings(batch)), lambda: self.forecasts.upsert(batch)]
         run_together(self.output.spark, upserts)
 
-        with cached(batch.select(*SERIES, midnight(utc_date()).alias("ds")).distinct()) as touched:
+        # A day without a forecast has no pairs, so its loads need not be read back.
+        delivered = batch.select(*SERIES, midnight(utc_date()).alias("ds")).distinct()
+        with cached(self.forecasts.on_stored_days(delivered)) as touched:
             pairs = join_on_time(self.forecasts.read(touched), self.loads.read(touched))
             days = error_metrics(pairs.withColumn("error_date", utc_date()), [*FORECAST, "error_date"])
             alert = F.coalesce(F.col("max_ape") >= self.alert, F.lit(False))

@@ -19,7 +19,8 @@ class StreamJob(ABC):
         self.layout = layout
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], reduce: Reducer) -> KeyedTable:
-        return KeyedTable(self.output.spark, self.output.path(name), schema, keys, reduce, self.layout)
+        path, by_instant = self.output.path(name), keys[-1] == "ds"
+        return KeyedTable(self.output.spark, path, schema, keys, reduce, self.layout, packed=by_instant)
 
     def derived_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """A table of rows that are computed anew: they get a ``batch_id``, and that of the latest batch stands."""
