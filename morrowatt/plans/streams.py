@@ -62,7 +62,7 @@ def follow_expert_forecast(
     It first fills in the forecasts that earlier runs could not make for lack of weather.
     """
     inputs, layout = Inputs(spark, data_dir), Layout(period)
-    job = ExpertForecastStream(spark, inputs["load_series"], inputs.zone_temperatures(), output_dir, layout)
+    job = ExpertForecastStream(spark, inputs["load_series"], inputs.zone_temperatures(packed=True), output_dir, layout)
     return job.run(inputs.stream("load_readings", files_per_batch))
 
 

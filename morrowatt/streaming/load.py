@@ -6,13 +6,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrowatt.defaults import SERIES
+from morrowatt.defaults import SERIES, ZONE
 from morrowatt.functions.numbers import is_finite
 from morrowatt.functions.times import hour_of, is_whole_hour, midnight, shift_days, shift_hours, utc_date
 from morrowatt.models.baselines import expert_forecast
+from morrowatt.operators.datasets import KNOWN_TEMPERATURES
 from morrowatt.operators.filters import on_the_hour, within_forecast_span
 from morrowatt.operators.gaps import bit_at
-from morrowatt.operators.revisions import keep_greatest, usable_readings
+from morrowatt.operators.revisions import gather_versions, keep_greatest, usable_readings
 from morrowatt.operators.weather import align_weather, attach_weather
 from morrowatt.sources.keyed_table import KeyedTable, Layout
 from morrowatt.streaming.runner import StreamJob
@@ -62,7 +63,8 @@ class ExpertForecastStream(StreamJob):
     ):
         super().__init__(spark, output_dir, layout)
         self.series = series
-        self.weather = materialize(align_weather(zone_temperatures).sortWithinPartitions("ds"))
+        known = align_weather(zone_temperatures).select(*ZONE, "ds", *KNOWN_TEMPERATURES)
+        self.weather = materialize(known.sortWithinPartitions("ds"))
         schema = "series_id bigint, ds timestamp, y_lag_1d double, yhat double, received_at timestamp"
         self.table = self.keyed_table("expert_forecast", schema, HOUR_KEY, self._standing)
 
@@ -82,9 +84,9 @@ class ExpertForecastStream(StreamJob):
         tomorrow = usable_readings(on_the_hour(batch)).select(
             *SERIES, shift_days("ds", 1).alias("ds"), F.col("y").alias("y_lag_1d"), "received_at"
         )
-        latest = keep_greatest(tomorrow, HOUR_KEY, ["received_at", "y_lag_1d"])
+        latest = keep_greatest(gather_versions(tomorrow, SERIES, ["y_lag_1d"]), HOUR_KEY, ["received_at", "y_lag_1d"])
         weather = within_forecast_span(self.weather, tomorrow)
-        self.table.upsert(expert_forecast(attach_weather(latest, self.series, weather)))
+        self.table.upsert(expert_forecast(attach_weather(latest, self.series, weather, packed=True)))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("received_at")
