@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from morrowatt.defaults import SERIES
 from morrowatt.functions.times import HOURS_PER_WEEK, HOURS_PER_YEAR, epoch_hour, from_epoch_hour
+from morrowatt.operators.filters import drop_missing, on_the_hour
 from morrowatt.operators.ordering import overlapping_blocks
+from morrowatt.operators.parcels import gather
 
 LONGEST_RUN = 3
 
@@ -22,6 +24,19 @@ def hourly_grid(df: DataFrame, keys: Sequence[str] = SERIES, block_hours: int =
     return blocks.select(*keys, hours).select(*keys, from_epoch_hour("hour").alias("ds"))
 
 
+def _loads_on_grid(hourly: DataFrame, keys: Sequence[str], block_hours: int, overlap: int) -> DataFrame:
+    """The grid with ``raw_y`` and the good ``y``, in overlapping blocks. Grid and loads meet in the blocks' shuffle."""
+    loads = on_the_hour(drop_missing(hourly, keys)).select(*keys, "ds", "y", "good")
+    hours = hourly_grid(hourly, keys, block_hours).unionByName(loads, allowMissingColumns=True)
+    copies = overlapping_blocks(hours.withColumn("row_no", epoch_hour()), block_hours, overlap)
+    return (
+        gather(copies.drop("row_no", "_place"), [*keys, "_block"])
+        .groupBy(*keys, "_block", "ds")
+        .agg(F.max("y").alias("raw_y"), F.max(F.when(F.col("good"), F.col("y"))).alias("y"))
+        .withColumns({"row_no": epoch_hour(), "_place": epoch_hour() - F.col("_block") * block_hours})
+    )
+
+
 def repair_hours(
     hourly: DataFrame, longest_run: int = LONGEST_RUN, keys: Sequence[str] = SERIES, block_hours: int = HOURS_PER_YEAR
 ) -> DataFrame:
@@ -38,10 +53,8 @@ def repair_hours(
     """
     if longest_run < 0:
         raise ValueError("the longest run to interpolate cannot be negative")
-    loads = hourly.select(*keys, "ds", F.col("y").alias("raw_y"), F.when(F.col("good"), F.col("y")).alias("y"))
-    grid = hourly_grid(hourly, keys, block_hours).join(loads, [*keys, "ds"], "left").withColumn("row_no", epoch_hour())
     reach = max(HOURS_PER_WEEK, longest_run)
-    blocks = overlapping_blocks(grid, block_hours, 2 * reach)
+    blocks = _loads_on_grid(hourly, keys, block_hours, 2 * reach)
 
     hour, y, block = F.col("row_no"), F.col("y"), Window.partitionBy(*keys, "_block")
     nearest_good = F.last(F.when(y.isNotNull(), F.struct(hour, y)), ignorenulls=True)

@@ -11,7 +11,7 @@ from morrowatt.functions.times import Instant, month_start
 from morrowatt.operators import datasets, gaps, outliers, profile, repair, splits, weather
 from morrowatt.operators.features import calendar_fields
 from morrowatt.operators.filters import drop_missing, in_period, on_the_hour
-from morrowatt.operators.joins import attach_register, left_join_on_time
+from morrowatt.operators.joins import attach_register, left_join_by_week
 from morrowatt.operators.revisions import reported_hours
 from morrowatt.plans.inputs import Inputs
 from morrowatt.sources.sinks import JobOutput
@@ -110,10 +110,10 @@ def repair_load_history(
     Outliers are those of :func:`load_outliers`. Up to ``longest_run`` bad or missing hours in a row are interpolated,
     and longer runs take the same hours of the weeks before and after. Writes ``repaired_history``.
     """
-    readings = materialize(Inputs(spark, data_dir).readings())
+    readings = materialize(Inputs(spark, data_dir).readings(packed=True), compact=True)
     far = on_the_hour(_unusual(readings, threshold)).select(*SERIES, "ds", "score")
-    judged = left_join_on_time(on_the_hour(readings), far)
-    hourly = materialize(judged.select(*SERIES, "ds", "y", F.col("score").isNull().alias("good")))
+    judged = left_join_by_week(on_the_hour(readings), far, SERIES)
+    hourly = materialize(judged.select(*SERIES, "ds", "y", F.col("score").isNull().alias("good")), compact=True)
     history = JobOutput(spark, output_dir).store("repaired_history", repair.repair_hours(hourly, longest_run))
     release(readings, hourly)
     return history
