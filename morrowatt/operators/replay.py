@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from morrowatt.defaults import SERIES
 from morrowatt.functions.times import hour_of, midnight, utc_date
 from morrowatt.operators.filters import on_the_hour
-from morrowatt.operators.revisions import usable_readings
+from morrowatt.operators.revisions import gather_versions, usable_readings
 
 
 def known_at_midnight(readings: DataFrame) -> DataFrame:
@@ -17,17 +17,19 @@ def known_at_midnight(readings: DataFrame) -> DataFrame:
 
     A reading plays three parts, each on one day: it is its own day's load, the next day's hindsight, and news
     from the first midnight after both its day and its arrival. What is known is the running maximum of the news,
-    over one row per day for each series and hour of the day.
+    over one row per day for each series and hour of the day. The readings are shuffled once, before they take their
+    parts.
     """
     day, arrival = utc_date(), utc_date("received_at")
     first_midnight = F.date_add(arrival, (F.col("received_at") > midnight(arrival)).cast("int"))
     parts = {"actual": day, "hindsight": F.date_add(day, 1), "news": F.greatest(F.date_add(day, 1), first_midnight)}
+    days_late = F.date_diff(parts["news"], day).alias("days_late")
 
     def standing(place: int) -> Column:
         return F.max(F.when(F.col("part") == place, F.struct("ds", "received_at", "y")))
 
     days = (
-        usable_readings(on_the_hour(readings))
+        gather_versions(usable_readings(on_the_hour(readings)), SERIES, ["y"], days_late)
         .select(*SERIES, "ds", "received_at", "y", F.posexplode(F.array(*parts.values())).alias("part", "day"))
         .groupBy(*SERIES, hour_of().alias("hour"), "day")
         .agg(*(standing(place).alias(name) for place, name in enumerate(parts)))
