@@ -135,7 +135,8 @@ def _unforecast_series(series: DataFrame, wanted_hours: DataFrame, forecasts: Da
 
 def rolling_backtest(spark: SparkSession, data_dir: str, min_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
     """Refit the regression every month on all earlier history and score the month, to see it through the seasons."""
-    months = linear.monthly_backtest(materialize(Inputs(spark, data_dir).regression_rows()), min_rows=min_hours)
+    rows = materialize(Inputs(spark, data_dir).regression_rows(), compact=True)
+    months = linear.monthly_backtest(rows, min_rows=min_hours)
     return months.select(*SERIES, "month_start", "n_train", "n_test", "mape", "rmse")
 
 
