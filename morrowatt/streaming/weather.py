@@ -42,10 +42,12 @@ class ZoneTemperatureStream(StreamJob):
         self.station_hours.upsert(reports.withColumn("first_received_at", F.col("received_at")))
 
         with cached(reports.select(ZONE_KEY).distinct()) as touched:
-            members = self.station_hours.read(touched).join(touched, ZONE_KEY, "left_semi")
+            # Whole days are added up where they were read, so only the zones' sums meet the touched hours.
+            members = self.station_hours.read(touched)
             complete_at = F.max("first_received_at").alias("complete_at")
             zones = weighted_temperature(members.drop(*ZONE), self.stations, ["temp_fcst"], [complete_at])
-            self.zone_hours.upsert(drop_missing(zones, ["temp_fcst"]).withColumn("batch_id", F.lit(batch_id)))
+            complete = drop_missing(zones, ["temp_fcst"]).join(touched, ZONE_KEY, "left_semi")
+            self.zone_hours.upsert(complete.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         return self.zone_hours.read().drop("batch_id")
