@@ -31,6 +31,7 @@ from morrowatt.models.least_squares import LinearModel, block_factors, complete_
 from morrowatt.models.seasonal import DAILY, WEEKLY, YEARLY, SeasonalSpec
 from morrowatt.operators.groups import apply_to_groups, join_summary
 from morrowatt.operators.lags import add_lags
+from morrowatt.operators.parcels import gather
 from morrowatt.operators.quantiles import exact_quantiles
 from morrowatt.workspace import materialize, release
 
@@ -76,7 +77,7 @@ def _robust_deviation(df: DataFrame, col: str, keys: Sequence[str], name: str, *
 def _noise(model: LinearModel, train: DataFrame) -> DataFrame:
     """A series' ``noise``, and the share of an independent observation that an hour is ``worth``."""
     residuals = model.score(train).select(*model.keys, "ds", (F.col("y") - F.col("yhat")).alias("residual"))
-    residuals = materialize(add_lags(residuals, "residual", [1], keys=model.keys))
+    residuals = materialize(add_lags(residuals, "residual", [1], keys=model.keys), compact=True)
     agreement = F.avg(F.signum("residual") * F.signum("residual_lag_1h"))
     r = F.greatest(F.sin(math.pi / 2 * agreement), F.lit(0.0))
     # All hours together are worth one observation at least.
@@ -115,7 +116,10 @@ def credible_bands(
     and so bound the load itself. Both inputs are read several times, so pass stored tables.
     """
     keys, design = spec.keys, spec.design
+    inputs = ["ds", "y", *spec.regressors, *(["holiday"] if spec.holidays else [])]
     histories = spec.histories(train)
+    # Joining the coefficients and lagging the residuals then share one narrow shuffle.
+    by_series = spec.features(gather(train.select(*keys, *inputs), keys), histories)
     train = spec.features(train, histories)
     variation = _robust_deviation(train, "y", keys, "variation")
     factors = materialize(join_summary(block_factors(train, design, keys), variation, keys))
@@ -125,11 +129,13 @@ def credible_bands(
 
     # Before any residuals exist, all of the load's variation counts as noise.
     pilot = materialize(posteriors(factors.withColumns({"noise": F.col("variation"), "worth": F.lit(1.0)})))
-    final = posteriors(join_summary(factors, _noise(LinearModel(design, keys, pilot), train), keys))
+    final = posteriors(join_summary(factors, _noise(LinearModel(design, keys, pilot), by_series), keys))
 
-    rows = complete_rows(spec.features(future, histories), design)
-    rows = rows.select(*keys, year_of().alias("_year"), "ds", "y", *design.columns)
-    yearly_posteriors = materialize(join_summary(rows.select(*keys, "_year").distinct(), final, keys))
+    future = future.select(*keys, year_of().alias("_year"), *inputs)
+    years = complete_rows(spec.features(future, histories), design).select(*keys, "_year").distinct()
+    yearly_posteriors = materialize(join_summary(years, final, keys))
+    rows = complete_rows(spec.features(gather(future, [*keys, "_year"]), histories), design)
+    rows = rows.select(*keys, "_year", "ds", "y", *design.columns)
     figures = [f"{name}{bound}" for name in _parts(design) for bound in ("", "_lower", "_upper")]
     schema = ", ".join(["ds timestamp", *(f"{name} double" for name in ("y", *figures, "y_lower", "y_upper"))])
     bands = partial(_bands, design=design, reach=NormalDist().inv_cdf((1 + level) / 2))
