@@ -22,7 +22,7 @@ from morrowatt.functions.times import HOURS_PER_DAY, Instant, hour_of, to_dateti
 from morrowatt.models import baselines
 from morrowatt.operators.evaluation import error_metrics, readable_report, train_test_report, with_errors
 from morrowatt.operators.filters import drop_missing, time_slice, value_at
-from morrowatt.operators.joins import attach_register, join_on_time, lookup_offset
+from morrowatt.operators.joins import attach_register, left_join_by_week, lookup_offset
 from morrowatt.operators.lags import previous_day
 from morrowatt.operators.quantiles import approx_quantiles
 from morrowatt.operators.replay import known_at_midnight
@@ -71,9 +71,11 @@ def station_expert_forecast(
 ) -> DataFrame:
     """Forecast from yesterday's load and, in cold hours, the change in the forecast of the series' own station."""
     inputs = Inputs(spark, data_dir)
-    load = previous_day(attach_register(inputs.hourly(), inputs["load_series"], *STATION, "size_ratio"), ["y"])
-    forecasts = previous_day(inputs.station_values(["temp_fcst"]), ["temp_fcst"], STATION)
-    rows = drop_missing(join_on_time(load, forecasts, STATION), ["y_lag_1d", "temp_fcst_lag_1d", "size_ratio"])
+    listed = attach_register(inputs.hourly(packed=True), inputs["load_series"], *STATION, "size_ratio")
+    load = previous_day(drop_missing(listed, STATION), ["y"])
+    forecasts = previous_day(inputs.station_values(["temp_fcst"], packed=True), ["temp_fcst"], STATION)
+    joined = left_join_by_week(load, forecasts, STATION, [*SERIES, "size_ratio"])
+    rows = drop_missing(joined, ["y_lag_1d", "temp_fcst_lag_1d", "size_ratio"])
     scored = baselines.station_expert_forecast(rows, gradient, gate)
     return scored.select(*SERIES, "ds", "y", "temp_fcst", "temp_fcst_lag_1d", "yhat")
 
